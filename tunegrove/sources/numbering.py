@@ -1,0 +1,33 @@
+"""Consecutive row numbers across partitions, without moving the rows to one task."""
+
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tunegrove.session import small_table
+from tunegrove.sources.scratch import materialize
+
+
+def number_runs(
+    frame: DataFrame, run_keys: Mapping[str, Column], name: str, first: int
+) -> tuple[DataFrame, int]:
+    """Number rows as they lie, from ``first``, and return the table with its row count.
+
+    ``run_keys`` identify and order the runs of adjacent rows: the splits of a file, or the
+    partitions of a sort. Tasks number their own rows; one size per run is then enough to shift
+    those numbers into place. The rows are written first, so the numbers cannot change later.
+    """
+    keys = list(run_keys)
+    placed = materialize(frame.withColumns({**run_keys, name: F.monotonically_increasing_id()}))
+    sizes = placed.groupBy(*keys).agg(F.min(name).alias("start"), F.count("*").alias("rows"))
+    runs = sorted(sizes.collect())
+    offsets = list(accumulate((run.rows for run in runs), initial=first))
+    shifts = small_table(
+        frame.sparkSession,
+        [(*run[: len(keys)], offset - run.start) for run, offset in zip(runs, offsets)],
+        f"{placed.select(*keys).schema.toDDL()}, _shift bigint",
+    )
+    numbered = placed.join(shifts, keys).withColumn(name, F.col(name) + F.col("_shift"))
+    return numbered.select(*frame.columns, name), offsets[-1] - first
