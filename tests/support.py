@@ -1,6 +1,7 @@
 """Helpers that write small inputs and compare results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -98,10 +99,11 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence], tolerance: floa
 
 
 def assert_matches_definition(actual: DataFrame, name: str, folder: str) -> None:
-    """The result equals the SQL definition of the job ``name`` on ``folder``."""
+    """The result equals the job's SQL definition, and took no product or row-wise Python."""
     expected = run_sql(folder, sql_definitions()[name])
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(actual))
 
 
 @contextmanager
@@ -120,7 +122,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return the physical plan that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    return physical_plan(frame).partition("== Initial Plan")[0]

@@ -38,6 +38,14 @@ DOUBLE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 BLANKS = "".join(map(chr, range(0x21)))
 
 
+def with_ints(layout: str) -> str:
+    """A pattern in which each ``#`` of ``layout`` stands for an ``INT``.
+
+    Nearly all numbers are short and plain, so a much cheaper form of the layout is tried first.
+    """
+    return f"(?:{layout.replace('#', '-?+[0-9]{1,9}+')}|{layout.replace('#', INT)})"
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` matches. Unlike ``$``, this forgives no final line separator."""
     return text.rlike(rf"^(?:{pattern})\z")

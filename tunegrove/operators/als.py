@@ -16,7 +16,12 @@ from tunegrove.operators.factors import FactorModel
 from tunegrove.operators.joins import lookup
 from tunegrove.operators.least_squares import LeastSquares
 from tunegrove.session import concurrently, task_count
-from tunegrove.sources.scratch import checkpoint_folder, materialize, materialize_measured
+from tunegrove.sources.scratch import (
+    checkpoint_folder,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 SIDES = ("user_id", "artist_id")
 # MLlib takes 32-bit ids, and keeps all plays of one id in the memory of one task.
@@ -104,19 +109,15 @@ class AlsTrainer:
 
 @dataclass(frozen=True)
 class _Side:
-    """The stored vectors of users or of artists, with what the other side's solve needs."""
+    """The stored vectors of users or of artists."""
 
     key: str
     vectors: DataFrame
     rows: int
-    gram: list[float]
 
     @classmethod
-    def store(cls, vectors: DataFrame, key: str, equations: LeastSquares) -> "_Side":
-        table, measured = materialize_measured(
-            vectors.select(key, "features"), rows=F.count("*"), gram=equations.gram_cells()
-        )
-        return cls(key, table, **measured)
+    def store(cls, vectors: DataFrame, key: str) -> "_Side":
+        return cls(key, *materialize_counted(vectors.select(key, "features")))
 
     def solve_other(self, pairs: DataFrame, key: str, equations: LeastSquares) -> "_Side":
         """New vectors for the ids in ``key``, whose ``pairs`` lie together in blocks.
@@ -127,9 +128,10 @@ class _Side:
         if self.rows * equations.size <= BROADCAST_VALUES:
             joined = pairs.join(F.broadcast(self.vectors), self.key)
         else:
-            joined = lookup(pairs, self.vectors, self.key, "inner").repartition("block")
-        solved = equations.solve(equations.sums(joined, key), key, self.gram)
-        return _Side.store(solved, key, equations)
+            joined = lookup(pairs, self.vectors, self.key, "inner")
+            joined = joined.repartition("block").sortWithinPartitions(key)
+        sums = equations.partial_sums(joined, key)
+        return _Side.store(equations.solve(sums, key, equations.gram(self.vectors)), key)
 
 
 def refresh(plays: DataFrame, artists: DataFrame, settings: AlsSettings) -> FactorModel:
@@ -140,7 +142,7 @@ def refresh(plays: DataFrame, artists: DataFrame, settings: AlsSettings) -> Fact
     if settings.iterations < 1:
         raise ValueError("Training needs at least one iteration")
     equations = settings.equations
-    pairs = materialize(equations.weigh(plays))
+    pairs, pair_count = materialize_counted(equations.weigh(plays))
 
     def in_blocks(*order: str) -> DataFrame:
         ranges = pairs.repartitionByRange(*order).sortWithinPartitions(order[0])
@@ -149,20 +151,26 @@ def refresh(plays: DataFrame, artists: DataFrame, settings: AlsSettings) -> Fact
     def starting_artists() -> _Side:
         played = lookup(pairs.select("artist_id").distinct(), artists, "artist_id")
         vector = F.coalesce("features", F.array_repeat(F.lit(0.0), equations.size))
-        return _Side.store(played.withColumn("features", vector), "artist_id", equations)
+        return _Side.store(played.withColumn("features", vector), "artist_id")
 
     by_user, by_artist, artist_side = concurrently(
         plays.sparkSession,
         [lambda: in_blocks(*SIDES), lambda: in_blocks(*reversed(SIDES)), starting_artists],
     )
-    for _ in range(settings.iterations):
+    for _ in range(settings.iterations if pair_count else 1):
         user_side = artist_side.solve_other(by_user, "user_id", equations)
         artist_side = user_side.solve_other(by_artist, "artist_id", equations)
     return FactorModel(user_side.vectors, artist_side.vectors, equations.size)
 
 
+def user_sums(plays: DataFrame, artists: DataFrame, equations: LeastSquares) -> DataFrame:
+    """The partial sums of each user's equations, over their plays of artists with a vector."""
+    pairs = lookup(equations.weigh(plays), artists, "artist_id", "inner")
+    return equations.partial_sums(pairs.sortWithinPartitions("user_id"), "user_id")
+
+
 def fold_in_users(plays: DataFrame, artists: DataFrame, equations: LeastSquares) -> DataFrame:
     """``user_id, reports, features`` of the users who liked an artist that has a vector."""
-    pairs = lookup(equations.weigh(plays), artists, "artist_id", "inner")
-    sums = equations.sums(pairs, "user_id").where(F.col("liked") > 0)
-    return equations.solve(sums, "user_id", equations.gram(artists))
+    sums = user_sums(plays, artists, equations)
+    users = equations.solve(sums, "user_id", equations.gram(artists))
+    return users.where("liked > 0").drop("liked")

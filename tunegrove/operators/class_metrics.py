@@ -77,22 +77,31 @@ def overall_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_share(counts: DataFrame, amount: str, name: str) -> DataFrame:
-    """Add each row's share of the whole table's ``amount``, or 0 if that is 0."""
-    return counts.withColumn(name, share(amount, counts.agg(F.sum(amount)).scalar()))
+def class_counts(rows: DataFrame, label: str = "label") -> DataFrame:
+    """``label, rows`` for each class of the labelled rows."""
+    labels = rows.select(F.col(label).alias("label")).where("label IS NOT NULL")
+    return labels.groupBy("label").agg(F.count("*").alias("rows"))
 
 
-def class_shares(rows: DataFrame, label: str = "label") -> DataFrame:
-    """``label, rows, prior`` for each class of the labelled rows."""
-    labels = rows.select(F.col(label).alias("label")).dropna()
-    return with_share(labels.groupBy("label").agg(F.count("*").alias("rows")), "rows", "prior")
+def class_shares(counts: DataFrame) -> DataFrame:
+    """Add to ``class_counts`` each class's share of all rows, its ``prior``."""
+    return counts.withColumn("prior", F.col("rows") / counts.agg(F.sum("rows")).scalar())
 
 
-def guess_accuracy(priors: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The accuracy to expect, on ``label, checks``, from guessing by the ``class_shares`` priors.
+def accuracy_against_guessing(
+    counts: DataFrame, priors: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """``accuracy``, and the ``guess_accuracy`` to expect from guessing by ``class_shares``.
 
     Shares are matched by class, so a class that one side lacks adds nothing.
     """
-    guessed = counts.join(priors.select("label", "prior"), "label", "left")
+    correct = checks_where(F.col("label") == F.col("prediction"))
     lucky = F.sum(F.col("checks") * F.col("prior"))
-    return guessed.groupBy(*by).agg(share(lucky, F.sum("checks")).alias("guess_accuracy"))
+    return (
+        counts.join(priors.select("label", "prior"), "label", "left")
+        .groupBy(*by)
+        .agg(
+            share(correct, F.sum("checks")).alias("accuracy"),
+            share(lucky, F.sum("checks")).alias("guess_accuracy"),
+        )
+    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunegrove.functions.text import BIGINT, DOUBLE, INT, matches
+from tunegrove.functions.text import BIGINT, DOUBLE, INT, matches, with_ints
 from tunegrove.session import small_table
 from tunegrove.sources.schemas import (
     COVER_CLASSES,
@@ -19,7 +19,8 @@ from tunegrove.sources.schemas import (
 # Every spelling of an indicator (0 or 1) and of a class, and a whole well-formed line.
 INDICATOR = r"(?>\+?0*1|[+-]?0+)"
 CLASS = rf"\+?0*[{COVER_CLASSES[0]}-{COVER_CLASSES[-1]}]"
-COVER_LINE = f"(?:{INT},){{{len(MEASURES)}}}(?>[01],|{INDICATOR},){{{len(INDICATORS)}}}{CLASS}"
+_INDICATORS = f"(?:(?:[01],){{{len(INDICATORS)}}}|(?:{INDICATOR},){{{len(INDICATORS)}}})"
+COVER_LINE = with_ints(f"(?:#,){{{len(MEASURES)}}}") + _INDICATORS + CLASS
 
 # Column types from the narrowest to the widest, with the values that fit them.
 NUMBER_TYPES = {"int": INT, "bigint": BIGINT, "double": DOUBLE}
@@ -27,12 +28,14 @@ NUMBER_TYPES = {"int": INT, "bigint": BIGINT, "double": DOUBLE}
 
 def parse_cover(lines: DataFrame) -> DataFrame:
     """The well-formed lines as ``line_no``, the 54 int features and a double ``cover_type``."""
-    fields = lines.where(matches(F.col("line"), COVER_LINE)).select(
-        "line_no", F.split("line", ",").alias("fields")
+    # The class is cut from the line's end, so a job that needs no feature never splits the line.
+    fields = lines.where(matches(F.col("line"), COVER_LINE)).selectExpr(
+        "line_no",
+        "split(line, ',') AS fields",
+        f"double(try_cast(substring_index(line, ',', -1) AS int)) AS {COVER_TYPE}",
     )
     features = [f"try_cast(get(fields, {i}) AS int) AS {n}" for i, n in enumerate(WIDE_FEATURES)]
-    label = f"double(try_cast(get(fields, {len(WIDE_FEATURES)}) AS int)) AS {COVER_TYPE}"
-    return fields.selectExpr("line_no", *features, label)
+    return fields.selectExpr("line_no", *features, COVER_TYPE)
 
 
 def _field_fault(value: Column, position: Column) -> Column:
@@ -71,7 +74,7 @@ def infer_column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     lines are taken apart field by field.
     """
     line = F.col("line")
-    all_ints = matches(line, f"(?:{INT},){{{len(names) - 1}}}{INT}")
+    all_ints = matches(line, with_ints(f"(?:#,){{{len(names) - 1}}}#"))
     evidence = F.when(all_ints, ",".join("0" * len(names))).otherwise(line)
     fields = F.split("line", ",")
     cells = (

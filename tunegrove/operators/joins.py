@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,10 +13,10 @@ def lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "left") ->
     No broadcast is forced. Spark broadcasts ``details`` if it measures small; otherwise adaptive
     execution cuts a hot key's partition into several tasks. It can only do that when both sides
     come straight from a shuffle and nothing later counts on the join's partitioning, which is not
-    so next to an aggregate on the same key. Joining on ``key + 0`` always gives that shape.
+    so next to an aggregate on the same key. Joining on ``key | 0`` always gives that shape.
     """
     details = details.withColumnRenamed(key, "_lookup_key")
-    return facts.join(details, F.col(key) + 0 == F.col("_lookup_key") + 0, how).drop("_lookup_key")
+    return facts.join(details, F.expr(f"(`{key}` | 0) = (_lookup_key | 0)"), how).drop("_lookup_key")
 
 
 def keep_ids(rows: DataFrame, key: str, wanted: DataFrame | Iterable[int]) -> DataFrame:
@@ -40,3 +40,10 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several tables of at most one row; nulls for an empty one."""
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
     return rows.agg(*(F.first(name, ignorenulls=True).alias(name) for name in rows.columns))
+
+
+def with_totals(summary: DataFrame, **totals: Column) -> DataFrame:
+    """Put whole-table aggregates on each row of a ``summary`` that has a fixed handful of rows."""
+    named = [aggregate.alias(name) for name, aggregate in totals.items()]
+    packed = summary.agg(F.collect_list(F.struct("*")).alias("_rows"), *named)
+    return packed.select(F.inline("_rows"), *totals)

@@ -7,12 +7,13 @@ import sys
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Queries and candidates multiplied at a time; the products then stay in the processor's cache.
-QUERY_TILE = 512
+QUERY_TILE = 2_048
 CANDIDATE_TILE = 512
 # Far above the relative error of a dot product, so that no bound rules out a true match.
 RELATIVE_SLACK = 1e-12
@@ -37,6 +38,35 @@ def representatives(left, right, left_lots, right_lots):
     return ids[by_lot], ids[by_lot][parent]
 
 
+def as_lists(rows):
+    """A matrix as an Arrow column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+
+
+def sum_runs(chunks):
+    """Sum the rows of each run of equal keys, over a stream of ``(keys, rows)`` chunks."""
+    open_key = open_sum = None
+    for keys, rows in chunks:
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        keys, sums = keys[starts], np.add.reduceat(rows, starts)
+        if open_key is not None and open_key[0] == keys[0]:
+            sums[:1] += open_sum
+        elif open_key is not None:
+            keys, sums = np.r_[open_key, keys], np.r_[open_sum, sums]
+        open_key, open_sum = keys[-1:], sums[-1:]
+        if len(keys) > 1:
+            yield keys[:-1], sums[:-1]
+    if open_key is not None:
+        yield open_key, open_sum
+
+
+def equation_terms(tallies, preference, confidence, vectors):
+    """Per row: the ``tallies``, ``preference * y`` and the upper triangle of ``confidence * y y'``."""
+    factors = np.ascontiguousarray(vectors.T)
+    triangle = [confidence * factor * factors[i:] for i, factor in enumerate(factors)]
+    return np.vstack([*tallies, preference * factors, *triangle]).T
+
+
 def solve_symmetric(upper, targets, ridges):
     """Solve ``(U + ridge * I) x = target`` for each row, ``U`` being given by its upper triangle.
 
@@ -48,7 +78,7 @@ def solve_symmetric(upper, targets, ridges):
     place[rows, columns] = place[columns, rows] = np.arange(len(rows))
     live = targets.any(axis=1)
     systems = upper[live][:, place] + ridges[live, None, None] * np.eye(size)
-    solved = np.zeros_like(targets)
+    solved = np.zeros(targets.shape)
     solved[live] = np.linalg.solve(systems, targets[live, :, None])[:, :, 0]
     return solved
 
@@ -114,20 +144,28 @@ class Shelf(NamedTuple):
         """Walk down ``places`` until the candidates are too short to matter to any query."""
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
         lengths = np.linalg.norm(queries, axis=1)
-        slack = RELATIVE_SLACK * lengths * self.norms[0] + rounding_step(decimals)
+        scales = np.where(lengths > 0, lengths, 1)
+        directions = (queries / scales[:, None]).astype(np.float32)
+        error = 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps
         barred_keys = np.sort(barred[0] * len(self.ids) + barred[1])
         needed = k + np.bincount(barred[0], minlength=len(queries))
         for start in range(0, len(places), CANDIDATE_TILE):
             tile = places[start : start + CANDIDATE_TILE]
-            bar = np.maximum(floors, scores[:, -1])
-            active = np.flatnonzero(lengths * self.norms[tile[0]] + slack >= bar)
+            # Rough scores only screen. They are single precision, in units of the most possible.
+            longest = self.norms[tile[0]] or 1.0
+            slack = error + rounding_step(decimals) / (scales * longest)
+            bar = np.maximum(floors, scores[:, -1]) / (scales * longest)
+            active = np.flatnonzero(bar - slack <= 1)
             if not len(active):
                 break
-            rough, bar = queries[active] @ self.vectors[tile].T, bar[active]
+            rough = directions[active] @ (self.vectors[tile] / longest).astype(np.float32).T
+            bar = bar[active]
             fresh = np.flatnonzero(np.isneginf(bar) & (needed[active] <= len(tile)))
             bar[fresh] = np.sort(rough[fresh])[np.arange(len(fresh)), -needed[active[fresh]]]
-            passed = np.flatnonzero(rough >= (bar - slack[active])[:, None])
-            rows, hits = active[passed // len(tile)], tile[passed % len(tile)]
+            bar -= slack[active]
+            hopeful = np.flatnonzero(rough.max(axis=1) >= bar)
+            rows, columns = np.nonzero(rough[hopeful] >= bar[hopeful, None])
+            rows, hits = active[hopeful[rows]], tile[columns]
             allowed = ~_among(rows * len(self.ids) + hits, barred_keys)
             rows, hits = rows[allowed], hits[allowed]
             exact = _ordered_dot(queries[rows], self.vectors[hits], decimals)

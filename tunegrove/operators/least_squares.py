@@ -8,19 +8,25 @@ and in agreement with MLlib, the vector ``x`` of a user or an artist solves
 The sums run over its plays, with count ``c`` and the other side's vector ``y``. The right-hand sum
 covers only the ``n`` plays with ``c > 0``, and ``G`` is the sum of ``y y'`` over the other side.
 
-Everything but the final solve is a plain sum. Spark therefore adds up a heavy user's plays in many
-tasks, and sums from different batches of a stream can be added later.
+Everything but the final solve is a plain sum. So many tasks can each add up a share of a heavy
+user's plays, and sums from different batches of a stream can be added later.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunegrove.operators.kernels import solve_symmetric
+from tunegrove.operators.kernels import as_lists, equation_terms, matrix, solve_symmetric, sum_runs
+
+Batches = Iterator[pa.RecordBatch]
+
+# A row of sums starts with the number of plays and with ``n``. The right-hand side follows, and
+# then the upper triangle of the left-hand sum.
+TALLIES = ("reports", "liked")
 
 
 @dataclass(frozen=True)
@@ -31,68 +37,80 @@ class LeastSquares:
     reg_param: float
     alpha: float
 
-    @property
-    def sum_columns(self) -> list[str]:
-        """The additive columns that ``sums`` returns beside the key."""
-        cells = [f"cell_{i}_{j}" for i, j in self._upper_cells()]
-        return ["reports", "liked", *(f"target_{i}" for i in range(self.size)), *cells]
-
-    def _upper_cells(self) -> list[tuple[int, int]]:
-        return [(i, j) for i in range(self.size) for j in range(i, self.size)]
-
     def weigh(self, plays: DataFrame) -> DataFrame:
         """One row per ``user_id, artist_id`` that weighs exactly as its separate plays would."""
         count = F.col("play_count").cast("double")
         return plays.groupBy("user_id", "artist_id").agg(
             F.count("*").alias("reports"),
             F.count_if(count > 0).alias("liked"),
-            F.sum(self.alpha * F.abs(count)).alias("confidence"),
             F.sum(F.when(count > 0, 1 + self.alpha * count).otherwise(0.0)).alias("preference"),
+            F.sum(self.alpha * F.abs(count)).alias("confidence"),
         )
 
-    def sums(self, pairs: DataFrame, key: str) -> DataFrame:
-        """Both sums for each ``key``, from weighed pairs with the other side's ``features``."""
-        values = [f"double(features[{i}]) AS y{i}" for i in range(self.size)]
-        flat = pairs.selectExpr(key, "reports", "liked", "confidence", "preference", *values)
-        terms = [
-            "reports",
-            "liked",
-            *(f"preference * y{i}" for i in range(self.size)),
-            *(f"confidence * y{i} * y{j}" for i, j in self._upper_cells()),
-        ]
-        return flat.groupBy(key).agg(
-            *(F.expr(f"sum({term}) AS {name}") for term, name in zip(terms, self.sum_columns))
-        )
+    def partial_sums(self, pairs: DataFrame, key: str) -> DataFrame:
+        """``key, sums`` for each run of weighed pairs that have the other side's ``features``.
 
-    def add_up(self, sums: DataFrame, key: str) -> DataFrame:
-        """Merge rows of ``sums`` that were taken over different plays of the same ``key``."""
-        return sums.groupBy(key).agg(*(F.expr(f"sum({c}) AS {c}") for c in self.sum_columns))
+        Any order gives the right total, but pairs sorted by ``key`` give one row per id and task.
+        """
+        size = self.size
 
-    def gram_cells(self) -> Column:
-        """An aggregate over a table of ``features``: the upper triangle of ``G``, as an array."""
-        cells = ", ".join(
-            f"coalesce(sum(double(features[{i}]) * double(features[{j}])), 0D)"
-            for i, j in self._upper_cells()
-        )
-        return F.expr(f"array({cells})")
+        def terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            ids, *tallies, preference, confidence = (c.to_numpy() for c in batch.columns[:-1])
+            vectors = matrix(batch["features"], size)
+            return ids, equation_terms(tallies, preference, confidence, vectors)
 
-    def gram(self, vectors: DataFrame) -> list[float]:
-        """``gram_cells`` of a whole table."""
-        return vectors.agg(self.gram_cells()).first()[0]
+        def add(batches: Batches) -> Batches:
+            for ids, sums in sum_runs(map(terms, batches)):
+                yield pa.record_batch({key: ids, "sums": as_lists(sums)})
 
-    def solve(self, sums: DataFrame, key: str, gram: list[float]) -> DataFrame:
-        """``key, reports, features`` from the ``sums``; the vector is zero where ``n`` is 0."""
+        used = pairs.selectExpr(f"bigint({key})", *TALLIES, "preference", "confidence", "features")
+        return used.mapInArrow(add, f"{key} bigint, sums array<double>")
+
+    def add_up(self, partial_sums: DataFrame, key: str) -> DataFrame:
+        """One row of ``key, sums`` per id."""
+        return self._per_id(
+            partial_sums,
+            key,
+            lambda ids, sums: {key: ids, "sums": as_lists(sums)},
+            "sums array<double>",
+        )
+
+    def solve(self, partial_sums: DataFrame, key: str, gram: np.ndarray) -> DataFrame:
+        """``key, reports, liked, features`` per id; the vector is zero where nothing was liked."""
         size, reg_param = self.size, self.reg_param
 
-        def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def solve_rows(ids: np.ndarray, sums: np.ndarray) -> dict:
+            tallies, targets, upper = np.hsplit(sums, [len(TALLIES), len(TALLIES) + size])
+            reports, liked = tallies.T.astype(np.int64)
+            solved = solve_symmetric(upper + gram, targets, reg_param * liked)
+            return {key: ids, "reports": reports, "liked": liked, "features": as_lists(solved)}
+
+        columns = "reports bigint, liked bigint, features array<double>"
+        return self._per_id(partial_sums, key, solve_rows, columns)
+
+    def _per_id(self, partial_sums: DataFrame, key: str, finish: Callable, columns: str) -> DataFrame:
+        """Add each id's partial sums as they stream past, and ``finish`` the totals."""
+        width = len(TALLIES) + self.size * (self.size + 3) // 2
+
+        def add(batches: Batches) -> Batches:
+            chunks = ((batch[key].to_numpy(), matrix(batch["sums"], width)) for batch in batches)
+            for ids, sums in sum_runs(chunks):
+                yield pa.record_batch(finish(ids, sums))
+
+        gathered = partial_sums.repartition(key).sortWithinPartitions(key)
+        return gathered.mapInArrow(add, f"{key} bigint, {columns}")
+
+    def gram(self, vectors: DataFrame) -> np.ndarray:
+        """The upper triangle of ``G`` for a table of ``features``; each task sends one triangle."""
+        size = self.size
+        upper = np.triu_indices(size)
+
+        def add(batches: Batches) -> Batches:
+            total = np.zeros((size, size))
             for batch in batches:
-                ids, reports, liked, *cells = batch.columns
-                targets, upper = np.hsplit(np.column_stack(cells), [size])
-                solved = solve_symmetric(upper + gram, targets, reg_param * liked.to_numpy())
-                vectors = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * size, solved.ravel())
-                yield pa.record_batch([ids, reports, vectors], names=[key, "reports", "features"])
-
-        schema = f"{key} bigint, reports bigint, features array<double>"
-        return sums.select(F.col(key).cast("bigint"), *self.sum_columns).mapInArrow(
-            solve_batches, schema
-        )
+                rows = matrix(batch["features"], size)
+                total += rows.T @ rows
+            yield pa.record_batch({"cells": as_lists(total[upper][None])})
+
+        triangles = vectors.select("features").mapInArrow(add, "cells array<double>").collect()
+        return sum((row.cells for row in triangles), np.zeros(len(upper[0])))

@@ -7,14 +7,14 @@ all the others with a ``reason``, and says whether the fault is ``fatal`` to a s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunegrove.functions.text import INT, int_field, matches, trim_blanks
+from tunegrove.functions.text import int_field, matches, trim_blanks, with_ints
 
 # What a well-formed line of each file looks like. Trailing separators are forgiven.
-PLAY_LINE = f"{INT} {INT} {INT} *"
-ALIAS_LINE = rf"{INT}\t{INT}\t*"
+PLAY_LINE = with_ints("# # # *")
+ALIAS_LINE = with_ints(r"#\t#\t*")
 # How a line starts that holds a user and an artist, or an artist's id and name.
-ID_PAIR_START = rf"^{INT} {INT}(?: |\z)"
-ARTIST_START = rf"^{INT}\t"
+ID_PAIR_START = "^" + with_ints(r"# #(?: |\z)")
+ARTIST_START = "^" + with_ints(r"#\t")
 
 
 class MalformedInput(ValueError):

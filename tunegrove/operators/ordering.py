@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunegrove.sources.numbering import number_runs
-from tunegrove.sources.scratch import materialize_counted
+from tunegrove.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # The largest group that is summed in one piece.
 WINDOW_ROWS = 1_000_000
@@ -18,8 +18,21 @@ MAX_CUTS = 200_000
 def number_rows(
     frame: DataFrame, order_by: Sequence[Column | str], name: str, first: int = 1
 ) -> tuple[DataFrame, int]:
-    """Number all rows in an order without ties; return the table and its row count."""
-    return number_runs(frame.orderBy(*order_by), {"_range": F.spark_partition_id()}, name, first)
+    """Number all rows in an order without ties; return the table and its row count.
+
+    Each partition of a range sort counts its own rows, and the partitions' sizes then shift those
+    counts into place. The sorted rows are stored first, so the numbers cannot change later.
+    """
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(frame.orderBy(*order_by).withColumns(places))
+    ranges = sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts = np.zeros(ranges[-1][0] + 1 if ranges else 1, dtype=np.int64)
+    total = 0
+    for partition, start, rows in ranges:
+        shifts[partition] = first + total - start
+        total += rows
+    numbered = placed.withColumn(name, F.col(name) + F.get(F.lit(shifts), "_range"))
+    return numbered.drop("_range"), total
 
 
 def top_rows(frame: DataFrame, by: str, tie_break: str, k: int) -> DataFrame:
@@ -41,22 +54,28 @@ def top_per_group(frame: DataFrame, group: str, by: str, tie_break: str, k: int)
     return frame.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
+def largest_group(table: DataFrame, key: str) -> int:
+    """The number of rows of the most frequent ``key``."""
+    return table.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
 def running_sums(
     frame: DataFrame,
     amounts: Sequence[str],
     group_by: Sequence[str],
     order_by: Sequence[str],
-    largest_group: int | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add ``AMOUNT_before`` and ``AMOUNT_total``: sums over a group's earlier rows and all rows.
 
-    ``order_by`` ascends and must not repeat within a group. A caller that knows a bound on the
-    size of its groups passes it as ``largest_group``, which saves measuring the input.
+    ``order_by`` ascends; rows that tie in it are summed in any order and never parted. A caller
+    that knows a bound on its groups passes ``most_rows``, which saves measuring the input.
     """
-    if largest_group is None or largest_group > WINDOW_ROWS:
+    if most_rows is None or most_rows > WINDOW_ROWS:
         frame, rows = materialize_counted(frame)
-        if rows > WINDOW_ROWS:
-            return _sliced_sums(frame, rows, amounts, group_by, order_by)
+        sliced = slice_large_groups(frame, rows, group_by, order_by)
+        if sliced is not None:
+            return _sliced_sums(sliced, amounts, group_by, order_by)
     return _window_sums(frame, amounts, group_by, order_by)
 
 
@@ -72,17 +91,12 @@ def _window_sums(
 
 
 def _sliced_sums(
-    table: DataFrame,
-    rows: int,
-    amounts: Sequence[str],
-    group_by: Sequence[str],
-    order_by: Sequence[str],
+    sliced: DataFrame, amounts: Sequence[str], group_by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Sum within slices of each group, then add what the group's other slices hold."""
-    sliced = slice_groups(table, rows, group_by, order_by)
+    """Sum within the slices of each group, then add what the group's other slices hold."""
     group = F.struct(*group_by).alias("_group")
     slice_sums = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where("_is_large")
         .groupBy(group, "_slice")
         .agg(*(F.sum(name).alias(f"_{name}") for name in amounts))
     )
@@ -92,28 +106,39 @@ def _sliced_sums(
     joined = within.select("*", group).join(F.broadcast(carried), ["_group", "_slice"], "left")
     before = {f"{n}_before": F.col(f"{n}_before") + F.zeroifnull(f"_{n}_before") for n in amounts}
     totals = {f"{n}_total": F.coalesce(f"_{n}_total", f"{n}_total") for n in amounts}
-    return joined.withColumns(before | totals).select(*table.columns, *before, *totals)
+    return joined.withColumns(before | totals).select(*sliced.columns[:-2], *before, *totals)
 
 
-def slice_groups(
+def slice_large_groups(
     table: DataFrame, rows: int, group_by: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Add ``_slice``, which rises along each group's order and is null in an uncut group.
+) -> DataFrame | None:
+    """Add ``_is_large``, and a ``_slice`` that rises along a large group's order and is else 0.
 
     Every row has the same small chance to become a cut point. So slices are of similar size
-    however the values are spread, and small groups are hardly ever cut.
+    however the values are spread, and a group's number of cuts tells roughly whether it is large. Returns
+    None if no group is.
     """
-    stride = max(WINDOW_ROWS // 8, math.ceil(2 * rows / MAX_CUTS), 1)
+    if rows <= WINDOW_ROWS:
+        return None
+    stride = max(math.ceil(WINDOW_ROWS / 8), math.ceil(2 * rows / MAX_CUTS))
     group, place = F.struct(*group_by).alias("_group"), F.struct(*order_by)
-    chosen = table.where(F.pmod(F.xxhash64(*group_by, *order_by), stride) == 0)
-    cuts, cut_count = materialize_counted(chosen.select(group, place.alias("_cut")).limit(MAX_CUTS))
-    cut_lists = cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    cut_lists, measured = materialize_measured(
+        table.where(F.pmod(F.xxhash64(*group_by, *order_by), stride) == 0)
+        .limit(MAX_CUTS)
+        .groupBy(group)
+        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+        .where(F.size("_cuts") >= WINDOW_ROWS / (2 * stride)),
+        most_cuts=F.max(F.size("_cuts")),
+    )
+    if not measured["most_cuts"]:
+        return None
 
     sliced = table.select("*", group).join(F.broadcast(cut_lists), "_group", "left")
-    sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
-    # A binary search for the number of cuts before the row, one halving per projection.
-    for bit in reversed(range(cut_count.bit_length())):
+    sliced = sliced.withColumns({"_is_large": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
+    # A binary search for the number of cuts before the row, one halving per projection. Never
+    # filter on its result: the optimizer would inline every halving into the next, three times.
+    for bit in reversed(range(measured["most_cuts"].bit_length())):
         ahead = F.col("_slice") + (1 << bit)
         passed = F.get("_cuts", ahead - 1) < place
         sliced = sliced.withColumn("_slice", F.when(passed, ahead).otherwise(F.col("_slice")))
-    return sliced.select(*table.columns, "_slice")
+    return sliced.select(*table.columns, "_is_large", "_slice")

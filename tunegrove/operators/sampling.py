@@ -57,7 +57,7 @@ def sample_negatives(
     own = lookup(positives, pool.table, "artist_id", "inner").select(
         "user_id", "artist_index", F.lit(1).alias("own")
     )
-    ranked = running_sums(own, ["own"], ["user_id"], ["artist_index"], largest_group=pool.size)
+    ranked = running_sums(own, ["own"], ["user_id"], ["artist_index"], most_rows=pool.size)
 
     unplayed = pool.size - F.col("own_total")
     draw_no = F.col("own_before") + 1
@@ -70,7 +70,7 @@ def sample_negatives(
     ).withColumn("own", 1 - F.col("drawn"))
 
     merged = running_sums(
-        marks, ["own"], ["user_id"], ["slot", "drawn", "draw_no"], largest_group=2 * pool.size
+        marks, ["own"], ["user_id"], ["slot", "drawn", "draw_no"], most_rows=2 * pool.size
     )
     draws = merged.where(F.col("drawn") == 1).select(
         "user_id", "draw_no", (F.col("slot") + F.col("own_before")).alias("artist_index")

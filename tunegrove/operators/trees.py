@@ -6,12 +6,12 @@ saved, loaded and applied without this package.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
@@ -26,18 +26,24 @@ NODES = (
 
 
 @dataclass(frozen=True)
-class Problem:
-    """What is learned from what. ``key`` is unique, and labels are used without renumbering.
+class Examples:
+    """Rows to learn from, with a unique ``key``. Labels are used without renumbering.
 
-    With ``categorical``, features that have few distinct values are treated as unordered.
+    ``size`` is roughly their number, and sets how many tasks share a fit. With ``categorical``,
+    features that have few distinct values are treated as unordered.
     """
 
+    rows: DataFrame
+    size: int
     key: str
     features: Sequence[str]
     label: str
     classes: range
     categorical: bool = False
 
+    def where(self, condition: Column) -> "Examples":
+        return replace(self, rows=self.rows.where(condition))
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -84,25 +90,24 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(rows: DataFrame, problem: Problem) -> Iterator[TrainingSet]:
-    """Assemble, index and cache ``rows`` once, for any number of fits inside the block.
+def training_set(examples: Examples) -> Iterator[TrainingSet]:
+    """Assemble, index and cache ``examples`` once, for any number of fits inside the block.
 
     Rows are laid out by their key. MLlib samples by position, so this makes a seed repeat its
     model, and lets a lost partition be rebuilt with the same samples.
     """
-    spark = rows.sparkSession
+    spark = examples.rows.sparkSession
     checkpoint_folder(spark)
-    row_count = rows.count()
-    if not row_count:
-        raise ValueError("There are no rows to train on")
-    tasks = task_count(spark, row_count, fewest_rows=5_000, most_rows=2_000_000)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": problem.classes.stop}}
-    label = F.col(problem.label).cast("double").alias("_label", metadata=classes)
-    packer = assembler(problem.features)
-    laid_out = rows.repartition(tasks, problem.key).sortWithinPartitions(problem.key)
+    tasks = task_count(spark, examples.size, fewest_rows=5_000, most_rows=2_000_000)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": examples.classes.stop}}
+    label = F.col(examples.label).cast("double").alias("_label", metadata=classes)
+    packer = assembler(examples.features)
+    laid_out = examples.rows.repartition(tasks, examples.key).sortWithinPartitions(examples.key)
     vectors = packer.transform(laid_out).select(packer.getOutputCol(), label).persist()
     try:
-        if problem.categorical:
+        if not vectors.count():
+            raise ValueError("There are no rows to train on")
+        if examples.categorical:
             categories = indexer().fit(vectors)
             # Only later rows need an index for unseen values. In training it would take up a bin.
             lenient = categories.copy({categories.handleInvalid: "keep"})
@@ -114,10 +119,10 @@ def training_set(rows: DataFrame, problem: Problem) -> Iterator[TrainingSet]:
 
 
 def fit_model(
-    rows: DataFrame, problem: Problem, settings: TreeSettings, seed: int = DEFAULT_SEED
+    examples: Examples, settings: TreeSettings, seed: int = DEFAULT_SEED
 ) -> PipelineModel:
     """Fit one tree or forest."""
-    with training_set(rows, problem) as prepared:
+    with training_set(examples) as prepared:
         return prepared.fit(settings, seed)
 
 

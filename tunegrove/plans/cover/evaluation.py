@@ -7,11 +7,12 @@ from tunegrove.functions.bands import first_set
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.functions.shares import share
 from tunegrove.operators import class_metrics
-from tunegrove.operators.joins import lookup
+from tunegrove.operators.joins import lookup, with_totals
 from tunegrove.operators.ordering import number_rows
 from tunegrove.operators.sampling import is_held_out
 from tunegrove.plans.cover.inputs import LandCover
 from tunegrove.sources.schemas import COVER_CLASSES, COVER_TYPE, INDICATOR_GROUPS
+from tunegrove.sources.scratch import materialize
 
 PER_MODEL = ("model_id",)
 
@@ -39,14 +40,12 @@ def per_class_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the classifiers by accuracy, beside that of guessing by the CSV file's class shares."""
-    counts = confusion_counts(spark, folder)
-    priors = class_metrics.class_shares(LandCover(spark, folder).labelled, COVER_TYPE)
-    models = class_metrics.accuracy(counts, PER_MODEL).join(
-        class_metrics.guess_accuracy(priors, counts, PER_MODEL), "model_id"
+    classes = materialize(class_metrics.class_counts(LandCover(spark, folder).labelled, COVER_TYPE))
+    models = class_metrics.accuracy_against_guessing(
+        confusion_counts(spark, folder), class_metrics.class_shares(classes), PER_MODEL
     )
     ranked, _ = number_rows(models, [F.desc("accuracy"), "model_id"], "rank")
-    rank = F.col("rank").cast("int")
-    return ranked.select("model_id", "accuracy", "guess_accuracy", rank, (rank == 1).alias("is_best"))
+    return ranked.withColumns({"rank": F.col("rank").cast("int"), "is_best": F.col("rank") == 1})
 
 
 def accuracy_by_terrain(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,15 +68,14 @@ def guessing_by_class(rows: DataFrame, seed: int) -> DataFrame:
         F.count_if(~is_test).alias("train_rows"),
         F.count_if(is_test).alias("test_rows"),
     )
-    # Well-formed lines have seven classes at most, so one row can carry them with their totals.
-    totals = classes.agg(
-        F.collect_list(F.struct("*")).alias("classes"),
-        F.sum("train_rows").alias("train"),
-        F.sum("test_rows").alias("test"),
-        F.sum(F.col("train_rows").cast("double") * F.col("test_rows")).alias("agreeing"),
+    totals = with_totals(
+        classes,
+        train=F.sum("train_rows"),
+        test=F.sum("test_rows"),
+        agreeing=F.sum(F.col("train_rows").cast("double") * F.col("test_rows")),
     )
     expected = share("agreeing", F.col("train").cast("double") * F.col("test"))
-    return totals.select("*", F.inline("classes")).select(
+    return totals.select(
         *classes.columns,
         share("train_rows", "train").alias("train_share"),
         share("test_rows", "test").alias("test_share"),

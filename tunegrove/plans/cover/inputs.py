@@ -1,5 +1,6 @@
 """The land-cover data of one input folder, as the jobs see it."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tunegrove.operators.cover_lines import parse_cover
 from tunegrove.operators.features import all_present, decode_one_hot
-from tunegrove.operators.trees import Problem
+from tunegrove.operators.trees import Examples
 from tunegrove.sources.folders import InputFolder
 from tunegrove.sources.schemas import (
     COVER_CLASSES,
@@ -19,19 +20,20 @@ from tunegrove.sources.schemas import (
 from tunegrove.sources.text import read_lines
 
 
-def wide_problem(key: str) -> Problem:
-    """Learn the cover type from the ten measures and the 44 indicators."""
-    return Problem(key, WIDE_FEATURES, COVER_TYPE, COVER_CLASSES)
+def decoded(rows: DataFrame) -> DataFrame:
+    """``rows`` with the codes ``wilderness`` and ``soil`` in place of the indicators."""
+    return decode_one_hot(rows, INDICATOR_GROUPS)
 
 
-def decoded_problem(key: str) -> Problem:
-    """Learn the cover type from ``decoded`` rows: ten measures, wilderness and soil."""
-    return Problem(key, DECODED_FEATURES, COVER_TYPE, COVER_CLASSES, categorical=True)
+def with_categories(examples: Examples) -> Examples:
+    """The same examples on the twelve ``decoded`` features instead of the 54."""
+    rows = decoded(examples.rows)
+    return replace(examples, rows=rows, features=DECODED_FEATURES, categorical=True)
 
 
-def decoded(rows: DataFrame) -> DataFrame:
-    """``rows`` with the codes ``wilderness`` and ``soil`` in place of the indicators."""
-    return decode_one_hot(rows, INDICATOR_GROUPS)
+def cover_examples(rows: DataFrame, size: int, key: str) -> Examples:
+    """Examples for learning the cover type from the ten measures and the 44 indicators."""
+    return Examples(rows, size, key, WIDE_FEATURES, COVER_TYPE, COVER_CLASSES)
 
 
 class LandCover:
@@ -65,6 +67,14 @@ class LandCover:
         is_valid = F.col(COVER_TYPE).between(COVER_CLASSES[0], COVER_CLASSES[-1])
         return self.plots.where(all_present(WIDE_FEATURES) & is_valid)
 
+    @cached_property
+    def line_examples(self) -> Examples:
+        return cover_examples(self.labelled, self.lines.count(), "line_no")
+
+    @cached_property
+    def plot_examples(self) -> Examples:
+        return cover_examples(self.training_plots, self.plots.count(), "plot_id")
+
     @cached_property
     def checks(self) -> DataFrame:
         """Predictions of other classifiers beside the class seen in the field."""

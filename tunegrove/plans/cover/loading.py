@@ -34,7 +34,7 @@ def cover_csv_load(spark: SparkSession, folder: str, *, output: str | None = Non
     return rows
 
 
-def cover_preview(spark: SparkSession, folder: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
+def preview_rows(spark: SparkSession, folder: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the first well-formed rows of the CSV file, without loading it."""
     return _first_rows(LandCover(spark, folder).labelled, rows)
 

@@ -9,32 +9,28 @@ from pyspark.sql import functions as F
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import class_metrics, trees, tuning
 from tunegrove.operators.joins import stack
-from tunegrove.plans.cover.inputs import LandCover, decoded, decoded_problem, wide_problem
+from tunegrove.plans.cover.inputs import LandCover, decoded, with_categories
 from tunegrove.session import concurrently
 from tunegrove.sources.folders import OutputFolder
 from tunegrove.sources.schemas import COVER_CLASSES, COVER_TYPE
 
-WIDE, DECODED = wide_problem("plot_id"), decoded_problem("plot_id")
-
 
 def tree_nodes(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train the default decision tree on the plots and list its splits and leaves."""
-    model = trees.fit_model(LandCover(spark, folder).training_plots, WIDE, trees.SIMPLE_TREE, seed)
+    model = trees.fit_model(LandCover(spark, folder).plot_examples, trees.SIMPLE_TREE, seed)
     return trees.node_table(spark, model, COVER_CLASSES).withColumnRenamed("rows", "plots")
 
 
 def feature_importances(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the features by how much the default tree and a random forest rely on them."""
-    plots = LandCover(spark, folder).training_plots
+    plots = LandCover(spark, folder).plot_examples
 
-    def rank(
-        name: str, rows: DataFrame, problem: trees.Problem, settings: trees.TreeSettings
-    ) -> DataFrame:
-        ranking = trees.importances(spark, trees.fit_model(rows, problem, settings, seed))
+    def rank(name: str, examples: trees.Examples, settings: trees.TreeSettings) -> DataFrame:
+        ranking = trees.importances(spark, trees.fit_model(examples, settings, seed))
         return ranking.select(F.lit(name).alias("model"), "*")
 
-    tree = partial(rank, "tree", plots, WIDE, trees.SIMPLE_TREE)
-    forest = partial(rank, "forest", decoded(plots), DECODED, trees.FOREST)
+    tree = partial(rank, "tree", plots, trees.SIMPLE_TREE)
+    forest = partial(rank, "forest", with_categories(plots), trees.FOREST)
     return stack(concurrently(spark, [tree, forest]))
 
 
@@ -50,8 +46,8 @@ def tree_cross_validation(
 
     Writes the table ``fold_accuracy``, with each fold's accuracy and the mean of them all.
     """
-    plots = LandCover(spark, folder).training_plots
-    predictions = tuning.cross_predict(plots, WIDE, trees.DEEP_TREE, folds, seed).select(
+    plots = LandCover(spark, folder).plot_examples
+    predictions = tuning.cross_predict(plots, trees.DEEP_TREE, folds, seed).select(
         "plot_id", F.col(COVER_TYPE).alias("label"), "fold", "prediction"
     )
     counts = class_metrics.confusion_counts(predictions, ["fold"])
@@ -69,6 +65,6 @@ def forest_predict_plots(
     Writes ``forest_model``. A plot with a null measure gets a null prediction.
     """
     land = LandCover(spark, folder)
-    forest = trees.fit_model(decoded(land.labelled), decoded_problem("line_no"), trees.FOREST, seed)
+    forest = trees.fit_model(with_categories(land.line_examples), trees.FOREST, seed)
     saved = PipelineModel.load(OutputFolder(spark, output).model("forest_model", forest))
     return trees.predict(saved, decoded(land.plots.drop(COVER_TYPE)))

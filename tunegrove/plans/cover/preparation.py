@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import features, profiling
-from tunegrove.operators.class_metrics import class_shares
+from tunegrove.operators.class_metrics import class_counts, class_shares
 from tunegrove.operators.sampling import is_held_out, is_validation
 from tunegrove.operators.trees import SIMPLE_TREE
 from tunegrove.plans.cover.inputs import LandCover, decoded
@@ -35,7 +35,7 @@ def plot_holdout_split(spark: SparkSession, folder: str, *, seed: int = DEFAULT_
 
 def class_priors(spark: SparkSession, folder: str) -> DataFrame:
     """Give each cover class's share of the labelled plots."""
-    shares = class_shares(LandCover(spark, folder).plots, COVER_TYPE)
+    shares = class_shares(class_counts(LandCover(spark, folder).plots, COVER_TYPE))
     return shares.withColumnRenamed("rows", "plots")
 
 

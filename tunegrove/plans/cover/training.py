@@ -10,7 +10,7 @@ from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import class_metrics, trees, tuning
 from tunegrove.operators.sampling import is_held_out
 from tunegrove.plans.cover.evaluation import guessing_by_class
-from tunegrove.plans.cover.inputs import LandCover, decoded, decoded_problem, wide_problem
+from tunegrove.plans.cover.inputs import LandCover, cover_examples, with_categories
 from tunegrove.session import concurrently, small_table
 from tunegrove.sources.folders import OutputFolder
 from tunegrove.sources.schemas import COVER_CLASSES, COVER_TYPE
@@ -18,7 +18,6 @@ from tunegrove.sources.scratch import materialize_measured
 
 Grid = Sequence[trees.TreeSettings]
 
-WIDE, DECODED = wide_problem("line_no"), decoded_problem("line_no")
 TRIALS = (
     "trial_no int, impurity string, max_depth int, max_bins int, min_info_gain double, "
     "num_trees int, validation_accuracy double, rank int, test_accuracy double, "
@@ -40,10 +39,12 @@ class Experiment:
         self.rows, self.sizes = materialize_measured(
             LandCover(spark, path).labelled, total=F.count("*"), test=F.count_if(self.is_test)
         )
+        self.wide = cover_examples(self.rows, self.sizes["total"], "line_no")
+        self.decoded = with_categories(self.wide)
 
     def simple_tree(self) -> dict[str, DataFrame]:
         """Fit the default tree and write its predictions and reports, which are also returned."""
-        model = trees.fit_model(self.rows.where(~self.is_test), WIDE, trees.SIMPLE_TREE, self.seed)
+        model = trees.fit_model(self.wide.where(~self.is_test), trees.SIMPLE_TREE, self.seed)
         split = F.when(self.is_test, "test").otherwise("train").alias("split")
         predicted = trees.predict(model, self.rows).withColumnRenamed(COVER_TYPE, "label")
         predictions, nodes = concurrently(
@@ -66,21 +67,20 @@ class Experiment:
         )
         return {"simple_tree_predictions": predictions, **reports}
 
-    def search(self, name: str, problem: trees.Problem, trials: Grid) -> DataFrame:
+    def search(self, name: str, examples: trees.Examples, trials: Grid) -> DataFrame:
         """Run one search and return its trials; only the winner has test and train accuracies.
 
         Writes the refitted winner as ``NAME_model``, with the tables ``NAME_trials``,
         ``NAME_importances`` and ``NAME_test_predictions``.
         """
-        rows = decoded(self.rows) if problem.categorical else self.rows
-        train, test = rows.where(~self.is_test), rows.where(self.is_test)
-        search = tuning.search_trees(train, problem, trials, self.seed)
-        unlabelled = trees.predict(search.winner, test.drop(problem.label))
+        train, test = examples.where(~self.is_test), examples.where(self.is_test)
+        search = tuning.search_trees(train, trials, self.seed)
+        unlabelled = trees.predict(search.winner, test.rows.drop(test.label))
         test_accuracy, train_accuracy, *_ = concurrently(
             self.spark,
             [
-                partial(tuning.model_accuracy, search.winner, test, problem.label),
-                partial(tuning.model_accuracy, search.winner, train, problem.label),
+                partial(tuning.model_accuracy, search.winner, test),
+                partial(tuning.model_accuracy, search.winner, train),
                 partial(self.delivery.model, f"{name}_model", search.winner),
                 partial(self.delivery.table, f"{name}_test_predictions", unlabelled),
             ],
@@ -124,7 +124,7 @@ def tree_grid_search(
 ) -> DataFrame:
     """Tune a decision tree on the 54 features, and test the winner, saved as ``tuned_tree_model``."""
     experiment = Experiment(spark, folder, output, seed)
-    return experiment.search("tuned_tree", WIDE, trials).drop("num_trees")
+    return experiment.search("tuned_tree", experiment.wide, trials).drop("num_trees")
 
 
 def categorical_tree_search(
@@ -139,7 +139,8 @@ def categorical_tree_search(
 
     It is saved, with the categories that it learned, as ``categorical_tree_model``.
     """
-    searched = Experiment(spark, folder, output, seed).search("categorical_tree", DECODED, trials)
+    experiment = Experiment(spark, folder, output, seed)
+    searched = experiment.search("categorical_tree", experiment.decoded, trials)
     return searched.drop("num_trees", "train_accuracy")
 
 
@@ -155,7 +156,8 @@ def forest_grid_search(
 
     Writes ``forest_model``, ``forest_importances`` and ``forest_test_predictions``.
     """
-    searched = Experiment(spark, folder, output, seed).search("forest", DECODED, trials)
+    experiment = Experiment(spark, folder, output, seed)
+    searched = experiment.search("forest", experiment.decoded, trials)
     return searched.drop("impurity", "max_depth", "max_bins", "train_accuracy")
 
 
@@ -177,24 +179,24 @@ def classifier_run(
 
     def simple_tree() -> tuple:
         scores = experiment.simple_tree()["simple_tree_scores"]
-        return "simple_tree", len(WIDE.features), "train", scores.first().accuracy
+        return "simple_tree", len(experiment.wide.features), "train", scores.first().accuracy
 
     def random_guess() -> tuple:
         classes = guessing_by_class(experiment.rows, seed)
         return "random_guess", 0, "test", classes.first().expected_accuracy
 
-    def search(name: str, problem: trees.Problem, trials: Grid) -> tuple:
-        winner = experiment.search(name, problem, trials).where("rank = 1").first()
-        return name, len(problem.features), "test", winner.test_accuracy
+    def search(name: str, examples: trees.Examples, trials: Grid) -> tuple:
+        winner = experiment.search(name, examples, trials).where("rank = 1").first()
+        return name, len(examples.features), "test", winner.test_accuracy
 
     stages = concurrently(
         spark,
         [
             simple_tree,
             random_guess,
-            partial(search, "tuned_tree", WIDE, tree_trials),
-            partial(search, "categorical_tree", DECODED, tree_trials),
-            partial(search, "forest", DECODED, forest_trials),
+            partial(search, "tuned_tree", experiment.wide, tree_trials),
+            partial(search, "categorical_tree", experiment.decoded, tree_trials),
+            partial(search, "forest", experiment.decoded, forest_trials),
         ],
     )
     sizes = experiment.sizes["total"], experiment.sizes["test"]

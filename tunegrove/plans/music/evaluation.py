@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tunegrove.functions.bands import power_of_ten_band
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import auc
-from tunegrove.operators.joins import keep_ids, lookup, side_by_side, stack
+from tunegrove.operators.joins import keep_ids, lookup, stack
+from tunegrove.operators.ordering import largest_group
 from tunegrove.operators.popularity import Popularity
 from tunegrove.operators.sampling import ArtistPool, is_held_out, sample_negatives
 from tunegrove.plans.music.inputs import TOP_K, Listening, unique_reports
@@ -25,6 +26,11 @@ def _evaluation_log(spark: SparkSession, folder: str) -> DataFrame:
     return auc.label_weights(InputFolder(spark, folder).table("scored_pairs"))
 
 
+def _logged_tallies(spark: SparkSession, folder: str) -> DataFrame:
+    log = _evaluation_log(spark, folder)
+    return auc.pair_tallies(log, most_rows=largest_group(log, "user_id"))
+
+
 def artist_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Number the artists of the history and the feed from 0, as the pool for negative sampling."""
     listening = Listening(spark, folder)
@@ -58,7 +64,7 @@ def popularity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Give each user's pair counts and AUC from a log of scored positive and negative artists."""
-    return auc.auc_per_user(_evaluation_log(spark, folder))
+    return auc.auc_per_user(_logged_tallies(spark, folder))
 
 
 def score_pair_tallies(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +76,10 @@ def mean_user_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Average per-user AUC with ('keep') and without ('drop') the rows that could not be scored."""
     both, kept = F.lit(["keep", "drop"]), F.lit(["keep"])
     is_scored = F.col("score").isNotNull() & ~F.isnan("score")
-    rows = _evaluation_log(spark, folder).withColumn(
+    rows = _logged_tallies(spark, folder).withColumn(
         "cold_start", F.explode(F.when(is_scored, both).otherwise(kept))
     )
-    users = auc.auc_per_user(rows, by=["cold_start", "user_id"]).select("cold_start", "auc")
+    users = auc.auc_per_user(rows, by=["cold_start"]).select("cold_start", "auc")
     always = spark.range(1, numPartitions=1).select(F.explode(both).alias("cold_start"))
     return (
         users.unionByName(always, allowMissingColumns=True)
@@ -105,7 +111,7 @@ def popularity_auc(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED
     baseline, positives = _baseline_and_positives(spark, folder)
     pool = _pool(baseline.totals, positives)
     labelled = auc.with_sampled_negatives(positives, pool, seed)
-    return auc.mean_auc(labelled, baseline.score, most_scores=pool.size)
+    return auc.mean_auc(labelled, baseline.score, pool)
 
 
 def popularity_auc_all_artists(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +135,7 @@ def factor_model_auc(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SE
     def measure(cold_start: str, positives: DataFrame) -> DataFrame:
         pool = ArtistPool.of(positives)
         labelled = auc.with_sampled_negatives(positives, pool, seed)
-        summary = auc.mean_auc(labelled, model.score, most_scores=pool.size)
+        summary = auc.mean_auc(labelled, model.score, pool)
         return summary.select(F.lit(cold_start).alias("cold_start"), "*")
 
     modes = [partial(measure, "keep", every_pair), partial(measure, "drop", known_pairs)]

@@ -1,7 +1,7 @@
 """The listening data of one input folder, as the jobs see it."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +31,10 @@ class Listening:
     def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         self.folder = InputFolder(spark, folder)
         self.strict = strict
+        self._lines = cache(self.folder.lines)
 
-    def checked_lines(self, name: str, faults: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        lines = self.folder.lines(name)
+    def _checked_lines(self, name: str, faults: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        lines = self._lines(name)
         if self.strict:
             listening_lines.reject_fatal(faults(lines), name)
         return lines
@@ -41,12 +42,12 @@ class Listening:
     @cached_property
     def catalogue(self) -> DataFrame:
         """The well-formed artist lines. Their ids are not passed through aliases."""
-        return listening_lines.parse_artists(self.folder.lines("artist_lines"))
+        return listening_lines.parse_artists(self._lines("artist_lines"))
 
     @cached_property
     def alias_links(self) -> DataFrame:
         """The well-formed alias lines, including those that a later line overrides."""
-        lines = self.checked_lines("alias_lines", listening_lines.alias_faults)
+        lines = self._checked_lines("alias_lines", listening_lines.alias_faults)
         return listening_lines.parse_aliases(lines)
 
     @cached_property
@@ -54,10 +55,16 @@ class Listening:
         """The alias in force for each bad id."""
         return alias_map(self.alias_links)
 
+    @cached_property
+    def id_pairs(self) -> DataFrame:
+        """The play lines that start with two ids, whatever follows them."""
+        lines = self._checked_lines("play_lines", listening_lines.id_pair_faults)
+        return listening_lines.parse_id_pairs(lines)
+
     @cached_property
     def raw_history(self) -> DataFrame:
         """The well-formed play lines, repeats kept, with artist ids as written."""
-        lines = self.checked_lines("play_lines", listening_lines.play_faults)
+        lines = self._checked_lines("play_lines", listening_lines.play_faults)
         return listening_lines.parse_plays(lines)
 
     @cached_property

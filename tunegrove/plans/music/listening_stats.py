@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunegrove.functions.shares import share
 from tunegrove.operators.catalogue import attach_latest_name
-from tunegrove.operators.class_metrics import with_share
-from tunegrove.operators.joins import lookup, stack
+from tunegrove.operators.joins import lookup, stack, with_totals
 from tunegrove.operators.ordering import number_rows, top_per_group
 from tunegrove.operators.profiling import quantiles
 from tunegrove.plans.music.inputs import TOP_K, Listening
@@ -64,7 +64,8 @@ def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
         [(user, artist) for user in (True, False) for artist in (True, False)],
         "user_known boolean, artist_known boolean",
     )
-    return with_share(cases.join(counted, list(flags), "left").fillna(0), "reports", "share")
+    report = with_totals(cases.join(counted, list(flags), "left").fillna(0), all=F.sum("reports"))
+    return report.withColumn("share", share("reports", "all")).drop("all")
 
 
 def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:

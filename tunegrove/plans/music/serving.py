@@ -20,7 +20,7 @@ def factor_scores(spark: SparkSession, folder: str) -> DataFrame:
     return listening.stored_model.score(pairs)
 
 
-def user_candidates(spark: SparkSession, folder: str, *, user_id: int = EXAMPLE_USER) -> DataFrame:
+def candidate_items(spark: SparkSession, folder: str, *, user_id: int = EXAMPLE_USER) -> DataFrame:
     """Score every artist of the stored model for one user, for a later stage to rank."""
     return Listening(spark, folder).stored_model.candidates(user_id)
 

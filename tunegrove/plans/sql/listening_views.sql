@@ -33,6 +33,11 @@ aliases AS (
     FROM alias_links
     QUALIFY line_no = max(line_no) OVER (PARTITION BY bad_id)
 ),
+id_pairs AS (
+    SELECT line_no, ints[1] AS user_id, ints[2] AS artist_id
+    FROM listening_fields
+    WHERE source = 'play_lines' AND list_count(ints[1:2]) = 2
+),
 raw_history AS (
     SELECT line_no, ints[1] AS user_id, ints[2] AS artist_id, CAST(ints[3] AS INTEGER) AS play_count
     FROM listening_fields

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, through Hadoop's file systems."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -13,33 +15,34 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def resolve(self) -> tuple:
+    @cached_property
+    def hadoop(self) -> tuple:
         """Hadoop's ``FileSystem`` and ``Path`` objects for this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return path.getFileSystem(settings), path
 
     def exists(self) -> bool:
-        system, path = self.resolve()
+        system, path = self.hadoop
         return system.exists(path)
 
     def is_folder(self) -> bool:
-        system, path = self.resolve()
+        system, path = self.hadoop
         return system.isDirectory(path)
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
-        system, path = self.resolve()
+        system, path = self.hadoop
         if not system.isDirectory(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def size(self) -> int:
         """Bytes stored at or below this path."""
-        system, path = self.resolve()
+        system, path = self.hadoop
         return system.getContentSummary(path).getLength()
 
     def touch(self) -> None:
         """Create an empty file. It appears at once or not at all, also on object stores."""
-        system, path = self.resolve()
+        system, path = self.hadoop
         system.create(path, False).close()

@@ -28,7 +28,7 @@ class _OwnFolder:
 
     def __init__(self, parent: Location):
         self.location = parent / f"tunegrove-{uuid.uuid4().hex}"
-        self._system, self._path = self.location.resolve()
+        self._system, self._path = self.location.hadoop
         self._system.mkdirs(self._path)
 
     def remove(self) -> None:
@@ -84,9 +84,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once and return it as a table, read by ``reader`` or its own session."""
-    spark = reader or frame.sparkSession
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and return it as a stored table."""
+    spark = frame.sparkSession
     path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -1,21 +1,38 @@
 """Readers for headerless text and CSV files."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegrove.sources.numbering import number_runs
+from tunegrove.session import small_table
+from tunegrove.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 text as ``line_no, line``, counting from 1 in file order.
 
-    ``path`` may be one file of any size or a folder of parts, which are taken in name order.
+    ``path`` may be one file of any size or a folder of parts, which are taken in name order. Tasks
+    count the lines of their own splits, and the size of each split then shifts those counts into
+    place. The text is read once and never shuffled.
     """
-    split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
-    numbered, _ = number_runs(spark.read.text(path), split, "line_no", first=1)
-    return numbered.select("line_no", F.col("value").alias("line"))
+    counted = materialize(
+        spark.read.text(path).selectExpr(
+            "value AS line",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS byte",
+            "monotonically_increasing_id() AS position",
+        )
+    )
+    splits = sorted(counted.groupBy("file", "byte").agg(F.min("position"), F.count("*")).collect())
+    firsts = accumulate((lines for *_, lines in splits), initial=1)
+    shifts = small_table(
+        spark,
+        [(file, byte, first - position) for (file, byte, position, _), first in zip(splits, firsts)],
+        "file string, byte bigint, shift bigint",
+    )
+    return counted.join(shifts, ["file", "byte"]).selectExpr("position + shift AS line_no", "line")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

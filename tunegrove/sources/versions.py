@@ -9,6 +9,7 @@ So a run that stops midway leaves the table as it was, and a numbered change tha
 recognised and skipped. Nothing is overwritten or removed. A table has one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -18,14 +19,13 @@ from pyspark.sql import DataFrame
 from tunegrove.sources.files import Location
 
 # A table up to this size is rewritten with every change.
-REWRITE_BYTES = 32 * 2**20
+SMALL_BYTES = 32 * 2**20
 # A larger one gathers up to this many changes beside it, and reading merges them in.
 MAX_PENDING_CHANGES = 32
 
 
 class _Write(NamedTuple):
     version: int
-    is_whole: bool
     location: Location
 
 
@@ -41,54 +41,71 @@ class VersionedTable:
     ):
         self.location = location
         self.combine = combine
+        self._written_schema = None
 
-    def _live_writes(self) -> list[_Write]:
+    def _live_writes(self, as_of: float = math.inf) -> list[_Write]:
         """The last whole version and the changes after it, oldest first."""
         writes = []
         for name in reversed((self.location / "_done").names()):
             version, kind, _ = name.split("-")
-            writes.insert(0, _Write(int(version), kind == "whole", self.location / name))
-            if writes[0].is_whole:
-                break
+            if int(version) <= as_of:
+                writes.insert(0, _Write(int(version), self.location / name))
+                if kind == "whole":
+                    break
         return writes
 
     def _rows(self, writes: list[_Write]) -> DataFrame:
-        return self.location.spark.read.parquet(*(write.location.path for write in writes))
+        paths = [write.location.path for write in writes]
+        return self.location.spark.read.load(paths, "parquet", self._written_schema)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet((self.location / name).path)
         (self.location / "_done" / name).touch()
+        self._written_schema = rows.schema
 
-    @property
-    def version(self) -> int:
+    def version(self, as_of: float = math.inf) -> int:
         """The number of the last completed write, or -1 before the first."""
-        return max((write.version for write in self._live_writes()), default=-1)
+        return max((write.version for write in self._live_writes(as_of)), default=-1)
 
-    @property
     def folder(self) -> Location:
         """The plain Parquet folder of the last whole version."""
         return self._live_writes()[0].location
 
-    def read(self) -> DataFrame:
-        """The table as of its last completed write. Later writes do not disturb the result."""
+    def is_small(self) -> bool:
+        """Whether the table is cheaper to go through in full than to treat in parts."""
         writes = self._live_writes()
+        return len(writes) <= 1 and all(write.location.size() <= SMALL_BYTES for write in writes)
+
+    def read(self, keys: DataFrame | None = None, as_of: float = math.inf) -> DataFrame:
+        """The table as of a version, by default the last. Later writes do not disturb the result.
+
+        With ``keys``, only rows that agree with one of its rows are read and combined.
+        """
+        writes = self._live_writes(as_of)
         if not writes:
             raise FileNotFoundError(f"Nothing has been written to {self.location.path} yet")
-        return self._rows(writes) if len(writes) == 1 else self.combine(self._rows(writes))
+        rows = self._rows(writes)
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        return rows if len(writes) == 1 else self.combine(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the next version."""
-        self._write(rows, self.version + 1, "whole")
+        self._write(rows, self.version() + 1, "whole")
+
+    def append(self, changes: DataFrame, version: int) -> None:
+        """Store ``changes`` beside the table as ``version``, unless it has already got that far."""
+        if self.version() < version:
+            self._write(self.combine(changes), version, "change")
 
     def merge(self, changes: DataFrame, version: int) -> None:
-        """Merge in ``changes`` as ``version``, unless the table has already got that far."""
+        """Like ``append``, but rewrite the table if it is small or has many changes beside it."""
         writes = self._live_writes()
-        if not writes:
-            self._write(self.combine(changes), version, "whole")
-        elif writes[-1].version >= version:
+        if writes and writes[-1].version >= version:
             return
-        elif len(writes) > MAX_PENDING_CHANGES or writes[0].location.size() <= REWRITE_BYTES:
-            self._write(self.combine(self._rows(writes).unionByName(changes)), version, "whole")
+        if len(writes) > MAX_PENDING_CHANGES or self.is_small():
+            rows = self._rows(writes).unionByName(changes) if writes else changes
+            self._write(self.combine(rows), version, "whole")
         else:
-            self._write(self.combine(changes), version, "change")
+            self.append(changes, version)

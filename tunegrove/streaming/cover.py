@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import trees
-from tunegrove.plans.cover.inputs import LandCover, wide_problem
+from tunegrove.plans.cover.inputs import LandCover
 from tunegrove.sources.schemas import COVER_TYPE
 from tunegrove.sources.versions import VersionedTable
 from tunegrove.streaming.runner import StreamJob
@@ -19,7 +19,7 @@ def _saved_tree(job: StreamJob, land: LandCover, seed: int) -> PipelineModel:
     models = job.home / "model"
     if not (models / "_done").names():
         name = uuid.uuid4().hex
-        tree = trees.fit_model(land.labelled, wide_problem("line_no"), trees.SIMPLE_TREE, seed)
+        tree = trees.fit_model(land.line_examples, trees.SIMPLE_TREE, seed)
         tree.save((models / name).path)
         (models / "_done" / name).touch()
         return tree

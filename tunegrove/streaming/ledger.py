@@ -1,0 +1,37 @@
+"""An exact record of the ids that a stream has already delivered."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tunegrove.operators.joins import lookup
+from tunegrove.sources.files import Location
+from tunegrove.sources.versions import VersionedTable
+
+
+class SeenIds:
+    """A set of 64-bit ids, stored as one bit each in blocks of 64.
+
+    A copy may come at any later time, so no id can ever be forgotten, and Spark's state store would
+    hold a row for each. Ids that are handed out in sequence fill their blocks: they take a 64th of
+    the rows here, and full blocks compress to almost nothing.
+    """
+
+    def __init__(self, location: Location, id_column: str):
+        self._block = F.expr(f"shiftright(`{id_column}`, 6) AS _block")
+        self._bit = F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
+        self._table = VersionedTable(
+            location, lambda rows: rows.groupBy("_block").agg(F.bit_or("_bits").alias("_bits"))
+        )
+
+    def unseen(self, batch: DataFrame, version: int) -> DataFrame:
+        """The rows of ``batch`` whose id no earlier version had, even if this one is recorded."""
+        if self._table.version(as_of=version - 1) < 0:
+            return batch
+        touched = None if self._table.is_small() else batch.select(self._block)
+        seen = self._table.read(touched, as_of=version - 1)
+        marked = lookup(batch.select("*", self._block), seen, "_block")
+        return marked.where(F.zeroifnull("_bits").bitwiseAND(self._bit) == 0).select(*batch.columns)
+
+    def record(self, batch: DataFrame, version: int) -> None:
+        """Note the ids of ``batch`` as seen from ``version`` on."""
+        self._table.merge(batch.select(self._block, self._bit.alias("_bits")), version)

@@ -1,12 +1,14 @@
 """Streaming jobs of the music recommender.
 
 A play report may be delivered again at any later time, and counts however late it comes. So there
-is no watermark: the ids already seen are kept in the state store, on disk and spread by id.
-Aliases and stored vectors are read once per run.
+is no watermark, and each job keeps a ledger of the ids that it has seen. Aliases and stored vectors
+are read once per run.
 """
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,25 +17,37 @@ from tunegrove.functions.bands import utc_date
 from tunegrove.operators import als
 from tunegrove.operators.aliases import canonicalize
 from tunegrove.operators.factors import FactorModel, vector_size
-from tunegrove.operators.joins import keep_ids, lookup
 from tunegrove.operators.listening_lines import parse_plays, play_faults
 from tunegrove.operators.ordering import top_per_group
 from tunegrove.plans.music.inputs import TOP_K, Listening, unique_reports
+from tunegrove.session import concurrently
 from tunegrove.sources.scratch import materialize
 from tunegrove.sources.versions import VersionedTable
+from tunegrove.streaming.ledger import SeenIds
 from tunegrove.streaming.runner import StreamJob
 
 # Live scores are compared at this precision, so that the order of summing cannot change a rank.
 SCORE_DECIMALS = 9
 
 
-def _drain_reports(
-    job: StreamJob, listening: Listening, apply: Callable[[DataFrame, int], None]
-) -> None:
-    """Pass each batch's new reports, with canonical artist ids, to ``apply``."""
+class _Batch(NamedTuple):
+    """The rows of the feed as they were ``delivered``, and the new, canonical ``reports`` in them."""
+
+    delivered: DataFrame
+    reports: DataFrame
+    version: int
+
+
+def _drain_feed(job: StreamJob, listening: Listening, update: Callable[[_Batch], None]) -> None:
     aliases = materialize(listening.aliases)
-    reports = unique_reports(job.arrivals("plays"))
-    job.drain(reports, lambda batch, version: apply(canonicalize(batch, aliases), version))
+    seen = SeenIds(job.home / "seen", "play_id")
+
+    def handle(delivered: DataFrame, version: int) -> None:
+        reports = canonicalize(seen.unseen(unique_reports(delivered), version), aliases)
+        batch = _Batch(delivered, reports, version)
+        concurrently(job.spark, [partial(update, batch), partial(seen.record, delivered, version)])
+
+    job.drain(job.arrivals("plays"), handle)
 
 
 def _play_totals(job: StreamJob, *keys: str) -> VersionedTable:
@@ -86,14 +100,14 @@ def play_totals_upsert(spark: SparkSession, folder: str, *, output: str | None =
     """
     job, listening = StreamJob(spark, folder, output, "play_totals"), Listening(spark, folder)
     totals = _play_totals(job, *als.SIDES)
-    if totals.version < 0:
+    if totals.version() < 0:
         undated = listening.history.withColumn("played_at", F.lit(None).cast("timestamp"))
         totals.merge(_as_totals(undated, *als.SIDES).withColumn("reports", F.lit(0)), version=0)
 
-    def update(reports: DataFrame, version: int) -> None:
-        totals.merge(_as_totals(reports, *als.SIDES), version)
+    def update(batch: _Batch) -> None:
+        totals.merge(_as_totals(batch.reports, *als.SIDES), batch.version)
 
-    _drain_reports(job, listening, update)
+    _drain_feed(job, listening, update)
     return totals.read()
 
 
@@ -104,10 +118,10 @@ def stream_artist_popularity(
     job = StreamJob(spark, folder, output, "artist_popularity")
     totals = _play_totals(job, "artist_id")
 
-    def update(reports: DataFrame, version: int) -> None:
-        totals.merge(_as_totals(reports, "artist_id"), version)
+    def update(batch: _Batch) -> None:
+        totals.merge(_as_totals(batch.reports, "artist_id"), batch.version)
 
-    _drain_reports(job, Listening(spark, folder), update)
+    _drain_feed(job, Listening(spark, folder), update)
     return totals.read().select("artist_id", "reports", "total_plays", "last_played_at")
 
 
@@ -124,18 +138,15 @@ def stream_daily_chart(
         ),
     )
 
-    def update(reports: DataFrame, version: int) -> None:
-        dated = reports.where("played_at IS NOT NULL").select(
-            utc_date(F.col("played_at")).alias("play_date"),
-            "artist_id",
-            F.col("play_count").alias("total_plays"),
-        )
-        totals.merge(dated, version)
-        touched = totals.read().join(dated.select("play_date").distinct(), "play_date", "left_semi")
+    def update(batch: _Batch) -> None:
+        date = utc_date(F.col("played_at")).alias("play_date")
+        dated = batch.reports.select(date, "artist_id", F.col("play_count").alias("total_plays"))
+        totals.merge(dated.where("play_date IS NOT NULL"), batch.version)
+        touched = totals.read(batch.delivered.select(date))
         best = top_per_group(touched, "play_date", "total_plays", "artist_id", k)
-        chart.merge(best.withColumn("version", F.lit(version)), version)
+        chart.merge(best.withColumn("version", F.lit(batch.version)), batch.version)
 
-    _drain_reports(job, Listening(spark, folder), update)
+    _drain_feed(job, Listening(spark, folder), update)
     return chart.read().select("play_date", "rank", "artist_id", "total_plays")
 
 
@@ -144,9 +155,13 @@ def stream_factor_scores(
 ) -> DataFrame:
     """Append each arriving report's score under the stored model to the table ``scores``."""
     job, listening = StreamJob(spark, folder, output, "factor_scores"), Listening(spark, folder)
-    reports = unique_reports(job.arrivals("plays")).select("play_id", *als.SIDES)
-    scores = listening.stored_model.score(canonicalize(reports, materialize(listening.aliases)))
-    return job.append(scores=scores)["scores"]
+    model, scores = listening.stored_model, VersionedTable(job.home / "scores")
+
+    def update(batch: _Batch) -> None:
+        scores.append(model.score(batch.reports.select("play_id", *als.SIDES)), batch.version)
+
+    _drain_feed(job, listening, update)
+    return scores.read()
 
 
 def stream_recommendations(
@@ -164,13 +179,12 @@ def stream_recommendations(
     lists = _top_lists(job, "lists", "user_id")
     sums = VersionedTable(job.home / "sums", lambda rows: equations.add_up(rows, "user_id"))
 
-    def update(reports: DataFrame, version: int) -> None:
-        pairs = lookup(equations.weigh(reports), artists, "artist_id", "inner")
-        sums.merge(equations.sums(pairs, "user_id"), version)
-        touched = keep_ids(sums.read(), "user_id", reports).where("liked > 0")
-        users = materialize(equations.solve(touched, "user_id", gram))
+    def update(batch: _Batch) -> None:
+        sums.merge(als.user_sums(batch.reports, artists, equations), batch.version)
+        touched = sums.read(batch.delivered.select("user_id"))
+        users = materialize(equations.solve(touched, "user_id", gram).where("liked > 0"))
         best = FactorModel(users, artists, equations.size).top_artists(k, decimals=SCORE_DECIMALS)
-        lists.merge(best.withColumn("version", F.lit(version)), version)
+        lists.merge(best.withColumn("version", F.lit(batch.version)), batch.version)
 
-    _drain_reports(job, listening, update)
+    _drain_feed(job, listening, update)
     return lists.read().drop("version")

@@ -6,26 +6,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tunegrove.session import default_settings
+from tunegrove.session import task_count
 from tunegrove.sources import schemas
 from tunegrove.sources.files import Location
 from tunegrove.sources.folders import InputFolder, OutputFolder
-from tunegrove.sources.scratch import materialize, scratch_scope
+from tunegrove.sources.scratch import scratch_scope
 from tunegrove.sources.versions import VersionedTable
 
 # A backlog is taken in about this many batches, unless a batch would then have too many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
-# State goes to disk rather than the heap, and each batch uploads only what it changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob:
     """One job's place under ``output``, which holds its tables and how far it has got."""
@@ -51,9 +42,11 @@ class StreamJob:
 
     def _replay_parts(self, table: str) -> Location:
         parts = VersionedTable(self.home / "replay")
-        if parts.version < 0:
-            parts.replace(self.inputs.table(table).repartition(BACKLOG_BATCHES))
-        return parts.folder
+        if parts.version() < 0:
+            rows = self.inputs.table(table)
+            tasks = task_count(self.spark, rows.count() // BACKLOG_BATCHES, 10_000, 2_000_000)
+            parts.replace(rows.repartition(BACKLOG_BATCHES * tasks))
+        return parts.folder()
 
     def append(self, **streams: DataFrame) -> dict[str, DataFrame]:
         """Append each stream to the Parquet table of its name, and return those tables."""
@@ -76,14 +69,13 @@ class StreamJob:
         """Call ``apply(batch, version)`` for each batch, with versions that count from 1.
 
         After an interruption the last batch comes again under its old version, which a
-        ``VersionedTable`` recognises. A batch is a stored table: it can be used several times, and
-        gets the adaptive handling of skewed joins that a stateful stream lacks. If nothing has
-        ever arrived, an empty version 0 lets the job create its tables.
+        ``VersionedTable`` recognises. If nothing has ever arrived, an empty version 0 lets the job
+        create its tables.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                apply(materialize(batch, reader=self.spark), batch_id + 1)
+                apply(batch, batch_id + 1)
 
         query = self._start(rows.writeStream.foreachBatch(handle), "batches")
         try:
@@ -95,6 +87,4 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", (self.home / "progress" / name).path)
-        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
-        with default_settings(self.spark, STATE_SETTINGS | partitions):
-            return writer.trigger(availableNow=True).start()
+        return writer.trigger(availableNow=True).start()
