@@ -54,6 +54,9 @@ ARTIST_LINES = [
     "2\tTwo again",
     "+02\tTwo",
     "3\tA\tB",
+    "15\ta-b",
+    "16\tA.B.",
+    "300\tAB",
     "4\t",
     "5\t\x00\x01 \x1f",
     "6\t ",

@@ -212,3 +212,11 @@ def test_the_saved_forest_predicts_every_plot_that_has_its_measures(spark, folde
         else:
             assert probability is None
     assert np.mean(right) > 0.75
+
+
+def test_calibration_bands_hold_every_visited_plot(spark, small):
+    bands = plot_models.tree_calibration(spark, small).collect()
+    [(plots,)] = select(small, "SELECT count(DISTINCT plot_id) FROM plot_values WHERE is_training_plot")
+    assert sum(band.checks for band in bands) == plots
+    assert all(0 <= band.mean_confidence - band.min_confidence + 1e-9 <= 0.11 for band in bands)
+    assert sum(band.checks * abs(band.mean_confidence - band.accuracy) for band in bands) < plots / 10

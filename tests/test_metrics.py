@@ -119,3 +119,9 @@ def test_classifier_measures_agree_with_mllib(spark, tiny):
     for metric, value in {"accuracy": ours.accuracy, "f1": ours.weighted_f1}.items():
         evaluator = MulticlassClassificationEvaluator(metricName=metric)
         assert value == pytest.approx(evaluator.evaluate(checks))
+
+
+def test_calibration_by_hand(spark):
+    rows = [(1, 1, [0.0, 1.0]), (0, 1, [0.2, 0.8]), (0, 0, [0.6, 0.4]), (1, None, None)]
+    predictions = small_table(spark, rows, "label int, prediction int, probability array<double>")
+    assert_rows(class_metrics.calibration(predictions, 4), [(0.5, 1, 0.6, 1), (0.75, 2, 0.9, 0.5)])

@@ -64,7 +64,7 @@ def test_a_shelf_finds_the_true_best(seed, count, size, k, spread, barred_share)
 def layout(request, monkeypatch):
     if request.param == "head and tail":
         sizes = {"HEAD_ROWS": 20, "SMALLEST_IDS": 6, "PACK_ROWS": 30, "VISITOR_ROWS": 50}
-        for name, value in sizes.items():
+        for name, value in (sizes | {"WHOLE_HEAD_VALUES": 0}).items():
             monkeypatch.setattr(nearest, name, value)
 
 

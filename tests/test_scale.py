@@ -47,7 +47,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
 def test_results_hold_when_every_size_limit_is_exceeded(spark, tiny, monkeypatch, name):
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 24)
     monkeypatch.setattr(versions, "SMALL_BYTES", 0)
-    for limit in ("HEAD_ROWS", "SMALLEST_IDS", "PACK_ROWS", "VISITOR_ROWS"):
+    for limit in ("WHOLE_HEAD_VALUES", "HEAD_ROWS", "SMALLEST_IDS", "PACK_ROWS", "VISITOR_ROWS"):
         monkeypatch.setattr(nearest, limit, 8)
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_matches_definition(all_jobs()[name](spark, tiny), name, tiny)

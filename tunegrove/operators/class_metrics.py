@@ -105,3 +105,18 @@ def accuracy_against_guessing(
             share(lucky, F.sum("checks")).alias("guess_accuracy"),
         )
     )
+
+
+def calibration(predictions: DataFrame, bands: int, label: str = "label") -> DataFrame:
+    """Mean confidence beside accuracy, in equally wide bands of the top class's ``probability``."""
+    confidence = F.array_max("probability")
+    band = F.least(F.floor(confidence * bands), F.lit(bands - 1))
+    return (
+        predictions.dropna(subset=[label, "prediction"])
+        .groupBy((band / bands).alias("min_confidence"))
+        .agg(
+            F.count("*").alias("checks"),
+            F.avg(confidence).alias("mean_confidence"),
+            F.avg((F.col(label) == F.col("prediction")).cast("double")).alias("accuracy"),
+        )
+    )

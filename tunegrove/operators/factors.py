@@ -98,14 +98,38 @@ class FactorModel:
         return replace(self, artists=self.artists.where(length >= (cut or 0.0)))
 
 
-def nearest_artists(artists: DataFrame, k: int) -> DataFrame:
-    """``artist_id, rank, similar_id, similarity``: the ``k`` others with the highest cosine.
-
-    A vector of zeros has no direction, so it neither has neighbours nor is one.
-    """
-    size = vector_size(artists)
+def _directions(artists: DataFrame, size: int) -> DataFrame:
+    """``artist_id, direction`` of length 1. A vector of zeros has none, and is left out."""
     measured = artists.withColumn("length", norm("features", size)).where(F.col("length") > 0)
     scaled = ", ".join(f"features[{i}] / length" for i in range(size))
-    directions = measured.selectExpr("artist_id", f"array({scaled})")
+    return measured.selectExpr("artist_id", f"array({scaled}) AS direction")
+
+
+def nearest_artists(artists: DataFrame, k: int) -> DataFrame:
+    """``artist_id, rank, similar_id, similarity``: the ``k`` others with the highest cosine."""
+    size = vector_size(artists)
+    directions = _directions(artists, size)
     matches = Search(k, size, SIMILARITY_DECIMALS, skip_self=True).run(directions, directions)
     return matches.toDF("artist_id", "rank", "similar_id", "similarity")
+
+
+def closest_played(lists: DataFrame, plays: DataFrame, artists: DataFrame) -> DataFrame:
+    """``user_id, rank, played_id, similarity``: the played artist most like each listed one.
+
+    A user's short list travels to each of their plays, so the plays are never gathered.
+    """
+    size = vector_size(artists)
+    directions = _directions(artists, size)
+    entry = F.struct("rank", F.col("direction").alias("listed"))
+    packed = (
+        lookup(lists, directions, "artist_id", "inner")
+        .groupBy("user_id")
+        .agg(F.collect_list(entry).alias("entries"))
+    )
+    played = lookup(plays.select("user_id", "artist_id"), directions, "artist_id", "inner")
+    compared = lookup(played, packed, "user_id", "inner").select("*", F.inline("entries"))
+    unlike = -F.round(dot("direction", "listed", size), SIMILARITY_DECIMALS)
+    closest = F.min(F.struct(unlike.alias("unlike"), "artist_id"))
+    return compared.groupBy("user_id", "rank").agg(
+        closest.artist_id.alias("played_id"), (-closest.unlike).alias("similarity")
+    )

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``facts``, in which one integer ``key`` may be very frequent, to its ``details``.
+    """Join ``facts``, in which one integer or string ``key`` may be very frequent, to ``details``.
 
     No broadcast is forced. Spark broadcasts ``details`` if it measures small; otherwise adaptive
     execution cuts a hot key's partition into several tasks. It can only do that when both sides
     come straight from a shuffle and nothing later counts on the join's partitioning, which is not
-    so next to an aggregate on the same key. Joining on ``key | 0`` always gives that shape.
+    so next to an aggregate on the same key. Joining on an expression that merely restates the key
+    always gives that shape.
     """
-    details = details.withColumnRenamed(key, "_lookup_key")
-    return facts.join(details, F.expr(f"(`{key}` | 0) = (_lookup_key | 0)"), how).drop("_lookup_key")
+    restated = "substr(`{}`, 1)" if dict(details.dtypes)[key] == "string" else "(`{}` | 0)"
+    condition = F.expr(f"{restated.format(key)} = {restated.format('_key')}")
+    return facts.join(details.withColumnRenamed(key, "_key"), condition, how).drop("_key")
 
 
 def keep_ids(rows: DataFrame, key: str, wanted: DataFrame | Iterable[int]) -> DataFrame:

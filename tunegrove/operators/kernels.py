@@ -12,9 +12,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Queries and candidates multiplied at a time; the products then stay in the processor's cache.
+# How many queries and candidates are multiplied at a time.
 QUERY_TILE = 2_048
-CANDIDATE_TILE = 512
+FIRST_CANDIDATE_TILE = 256
+LAST_CANDIDATE_TILE = 1_024
 # Far above the relative error of a dot product, so that no bound rules out a true match.
 RELATIVE_SLACK = 1e-12
 
@@ -123,56 +124,70 @@ class Shelf(NamedTuple):
         found = np.searchsorted(self.ids, barred_ids, sorter=self.by_id) % len(self.ids)
         here = self.ids[self.by_id[found]] == barred_ids
         barred_rows, barred_places = barred_rows[here], self.by_id[found[here]]
-        # Ties go to the smaller id, so only this many candidates of any one tie can be chosen.
-        depth = k + np.bincount(barred_rows, minlength=1).max()
-        is_zero = ~queries.any(axis=1)
+        # Ties go to the smaller id, so a query needs only the first few candidates of any tie:
+        # those that it takes and those barred to it. Queries with similar needs are scanned together.
+        needs = k + np.bincount(barred_rows, minlength=len(queries))
+        depths = 8 ** np.ceil(np.log2(needs) / 3).astype(int)
+        kinds = np.column_stack([depths, ~queries.any(axis=1)])
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
-        for rows, places in (
-            (np.flatnonzero(~is_zero), np.flatnonzero(self.earlier_copies < depth)),
-            (np.flatnonzero(is_zero), np.sort(self.by_id[:depth])),
-        ):
+        for depth, ties_with_all in np.unique(kinds, axis=0):
+            rows = np.flatnonzero((kinds == (depth, ties_with_all)).all(axis=1))
+            if ties_with_all:
+                places = np.sort(self.by_id[:depth])
+            else:
+                places = np.flatnonzero(self.earlier_copies < depth)
             for start in range(0, len(rows), QUERY_TILE):
                 tile = rows[start : start + QUERY_TILE]
                 own = np.isin(barred_rows, tile)
-                barred = np.searchsorted(tile, barred_rows[own]), barred_places[own]
+                barred = np.searchsorted(tile, barred_rows[own]) * len(self.ids) + barred_places[own]
                 ids[tile], scores[tile] = self._scan(
-                    queries[tile], floors[tile], barred, places, k, decimals
+                    queries[tile], floors[tile], np.sort(barred), places, k, decimals
                 )
         return ids, scores
 
     def _scan(self, queries, floors, barred, places, k, decimals):
-        """Walk down ``places`` until the candidates are too short to matter to any query."""
+        """Walk down ``places`` until the candidates are too short to matter to any query.
+
+        ``barred`` holds ``query * len(ids) + place``, sorted.
+        """
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
         lengths = np.linalg.norm(queries, axis=1)
-        scales = np.where(lengths > 0, lengths, 1)
-        directions = (queries / scales[:, None]).astype(np.float32)
+        lengths[lengths == 0] = 1
+        directions = (queries / lengths[:, None]).astype(np.float32)
         error = 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps
-        barred_keys = np.sort(barred[0] * len(self.ids) + barred[1])
-        needed = k + np.bincount(barred[0], minlength=len(queries))
-        for start in range(0, len(places), CANDIDATE_TILE):
-            tile = places[start : start + CANDIDATE_TILE]
+        needs = k + np.bincount(barred // len(self.ids), minlength=len(queries))
+        for tile in _growing_tiles(places):
             # Rough scores only screen. They are single precision, in units of the most possible.
             longest = self.norms[tile[0]] or 1.0
-            slack = error + rounding_step(decimals) / (scales * longest)
-            bar = np.maximum(floors, scores[:, -1]) / (scales * longest)
+            slack = error + rounding_step(decimals) / (lengths * longest)
+            bar = np.maximum(floors, scores[:, -1]) / (lengths * longest)
             active = np.flatnonzero(bar - slack <= 1)
             if not len(active):
                 break
             rough = directions[active] @ (self.vectors[tile] / longest).astype(np.float32).T
             bar = bar[active]
-            fresh = np.flatnonzero(np.isneginf(bar) & (needed[active] <= len(tile)))
-            bar[fresh] = np.sort(rough[fresh])[np.arange(len(fresh)), -needed[active[fresh]]]
-            bar -= slack[active]
+            fresh = np.flatnonzero(np.isneginf(bar) & (needs[active] <= len(tile)))
+            bar[fresh] = np.sort(rough[fresh])[np.arange(len(fresh)), -needs[active[fresh]]]
+            bar = (bar - slack[active]).clip(min=-2).astype(np.float32)
             hopeful = np.flatnonzero(rough.max(axis=1) >= bar)
-            rows, columns = np.nonzero(rough[hopeful] >= bar[hopeful, None])
-            rows, hits = active[hopeful[rows]], tile[columns]
-            allowed = ~_among(rows * len(self.ids) + hits, barred_keys)
+            passed = np.flatnonzero(rough[hopeful] >= bar[hopeful, None])
+            rows, hits = active[hopeful[passed // len(tile)]], tile[passed % len(tile)]
+            allowed = ~_among(rows * len(self.ids) + hits, barred)
             rows, hits = rows[allowed], hits[allowed]
             exact = _ordered_dot(queries[rows], self.vectors[hits], decimals)
             _admit(ids, scores, rows, self.ids[hits], exact)
         return ids, scores
 
 
+def _growing_tiles(places):
+    """Small tiles while the best lists change fast, and larger ones once they have settled."""
+    start = 0
+    while start < len(places):
+        width = min(max(start // 8, FIRST_CANDIDATE_TILE), LAST_CANDIDATE_TILE)
+        yield places[start : start + width]
+        start += width
+
+
 def rounding_step(decimals):
     """How far apart two scores can be and still tie when they are rounded."""
     return 0.0 if decimals is None else 10.0**-decimals

@@ -28,12 +28,13 @@ from tunegrove.operators.kernels import (
     matrix,
     rounding_step,
 )
-from tunegrove.operators.ordering import number_rows, top_per_group
+from tunegrove.operators.ordering import number_rows, running_sums, top_per_group
 from tunegrove.session import task_count
 from tunegrove.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# The longest candidates that are broadcast: 12 MB at ten factors.
-HEAD_ROWS = 131_072
+# Up to this many numbers, 40 MB, all candidates form the head; beyond it, only the longest do.
+WHOLE_HEAD_VALUES = 5_000_000
+HEAD_ROWS = 65_536
 # The smallest ids join the head too, because they win where all scores tie at zero.
 SMALLEST_IDS = 64
 # Candidates per pack, and the queries that one call scores against a pack.
@@ -74,23 +75,29 @@ class Search:
         candidate_count = candidates.count()
         if not candidate_count:
             return queries.sparkSession.createDataFrame([], MATCHES)
-        if candidate_count <= HEAD_ROWS:
+        if candidate_count * self.size <= WHOLE_HEAD_VALUES:
             return self._search_head(queries, candidates, barred)
-        head, tail = self._divide(candidates, keep_copies=barred is not None)
+        head, tail = self._divide(candidates, candidate_count, any_barred=barred is not None)
         found = materialize(self._search_head(queries, head, barred))
         return self._search_tail(queries, tail, barred, found)
 
-    def _divide(self, candidates: DataFrame, keep_copies: bool) -> tuple[DataFrame, DataFrame]:
-        """The head and the tail. Of many equal vectors, only the first ids can ever match."""
-        measured = candidates.withColumn("length", norm("vector", self.size))
-        if not keep_copies:
-            measured = top_per_group(measured, "vector", "length", "match_id", self.k + 1)
-        ordered, _ = number_rows(measured, [F.desc("length"), "match_id"], "place")
+    def _divide(
+        self, candidates: DataFrame, count: int, any_barred: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        """The head and the tail.
+
+        Of many equal vectors, the later ids are spares, needed only where the first are barred.
+        """
+        measured = candidates.withColumns({"length": norm("vector", self.size), "copies": F.lit(1)})
+        measured = running_sums(measured, ["copies"], ["vector"], ["match_id"], most_rows=count)
+        is_spare = F.col("copies_before") > self.k
+        useful = measured.drop("copies", "copies_total").where(F.lit(any_barred) | ~is_spare)
+        ordered, _ = number_rows(useful, [is_spare, F.desc("length"), "match_id"], "place")
         longest = ordered.where(F.col("place") <= HEAD_ROWS)
         rest = ordered.where(F.col("place") > HEAD_ROWS)
         smallest = materialize(rest.orderBy("match_id").limit(SMALLEST_IDS))
         head = longest.unionByName(smallest).select("match_id", "vector")
-        return head, drop_ids(rest, "match_id", smallest).select("match_id", "vector", "length")
+        return head, drop_ids(rest, "match_id", smallest).drop("place")
 
     def _search_head(
         self, queries: DataFrame, head: DataFrame, barred: DataFrame | None
@@ -107,7 +114,7 @@ class Search:
         queries = queries.repartition(tasks, "query_id")
         if barred is not None:
             # One query's list is no longer than the head.
-            in_head = lookup(barred, head.select("match_id"), "match_id", "left_semi")
+            in_head = barred.join(F.broadcast(head.select("match_id")), "match_id", "left_semi")
             lists = in_head.groupBy("query_id").agg(F.collect_set("match_id").alias("barred"))
             queries = queries.join(lists, "query_id", "left")
         return queries.mapInArrow(search, MATCHES)
@@ -118,6 +125,8 @@ class Search:
         tail, extent = materialize_measured(
             tail, rows=F.count("*"), length=F.max("length"), first_id=F.min("match_id")
         )
+        if not extent["rows"]:
+            return found
         cones = None
         for own_cone in (True, False):
             unsettled, count = materialize_counted(self._unsettled(queries, found, extent))
@@ -151,7 +160,10 @@ class Search:
             )
             return pa.table(match(batch, shelve(pack)))
 
-        visits = materialize(visits)
+        if barred is not None:
+            spares_needed = lookup(visits, barred.groupBy("query_id").count(), "query_id")
+            visits = spares_needed.where(F.col("copies_before") <= self.k + F.zeroifnull("count"))
+        visits = materialize(visits.select("query_id", "vector", "floor", "pack"))
         copies = visits.groupBy("pack").agg(F.ceil(F.count("*") / VISITOR_ROWS).alias("copies"))
         if barred is not None:
             # One list is no longer than its pack.
@@ -220,7 +232,9 @@ class _Cones:
         pack = F.col("place") - (F.col("place") - F.col("start")) % PACK_ROWS
         self.members = lookup(ordered, starts, "cone", "inner").withColumn("pack", pack)
         self.packs = materialize(
-            self.members.groupBy("cone", "pack").agg(F.max("length").alias("longest"))
+            self.members.groupBy("cone", "pack").agg(
+                F.max("length").alias("longest"), F.min("copies_before").alias("copies_before")
+            )
         )
         self.longest = np.zeros(len(axes))
         for cone, length in self.packs.groupBy("cone").agg(F.max("longest")).collect():
@@ -255,5 +269,4 @@ class _Cones:
                     yield routed.append_column("reach", pa.array(reach[rows, cones]))
 
         routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, cone bigint, reach double")
-        visits = lookup(routed, self.packs, "cone", "inner").where("reach * longest >= floor")
-        return visits.select(*queries.columns, "pack")
+        return lookup(routed, self.packs, "cone", "inner").where("reach * longest >= floor")

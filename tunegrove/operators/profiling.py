@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunegrove.functions.shares import entropy, gini, total
+from tunegrove.operators.features import as_array
 from tunegrove.operators.ordering import running_sums
 
 IMPURITIES = {"gini": gini, "entropy": entropy}
-# Gains are compared at this precision, so that equally good thresholds tie.
-GAIN_DECIMALS = 9
+# Gains and gaps are compared at this precision, so that equal ones tie.
+TIE_DECIMALS = 9
 
 
 def column_profiles(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -81,7 +82,7 @@ def best_thresholds(
     def gain(impurity: str) -> Column:
         mixed = {name: IMPURITIES[impurity](F.col(name), F.col(f"{name}_rows")) for name in sides}
         after = mixed["left"] * F.col("left_rows") + mixed["right"] * F.col("right_rows")
-        rounded = F.round(mixed["whole"] - after / F.col("whole_rows"), GAIN_DECIMALS)
+        rounded = F.round(mixed["whole"] - after / F.col("whole_rows"), TIE_DECIMALS)
         return F.struct(F.lit(impurity).alias("impurity"), rounded.alias("gain"))
 
     rated = splits.where("right_rows > 0").select("*", F.inline(F.array(*map(gain, IMPURITIES))))
@@ -95,3 +96,31 @@ def best_thresholds(
         "best.left_rows",
         "best.right_rows",
     )
+
+
+def distribution_gaps(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The exact Kolmogorov-Smirnov ``distance`` between two tables for each feature.
+
+    It is the widest gap between their shares of values at or below a point, and ``at_value`` is the
+    smallest such point. Nulls are skipped, and a feature needs values on both sides.
+    """
+    cell = F.posexplode(as_array(features)).alias("feature_no", "value")
+    cells = old.select(cell, F.lit(True).alias("is_old")).union(new.select(cell, F.lit(False)))
+    histogram = (
+        cells.where("value IS NOT NULL")
+        .groupBy("feature_no", "value")
+        .agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
+    )
+    gap = F.expr("abs((old_before + old) / old_total - (new_before + new) / new_total)")
+    widest = F.min(F.struct((-F.round(gap, TIE_DECIMALS)).alias("closeness"), "value"))
+    return (
+        running_sums(histogram, ["old", "new"], ["feature_no"], ["value"])
+        .where("old_total > 0 AND new_total > 0")
+        .groupBy(F.get(F.lit(list(features)), "feature_no").alias("feature"))
+        .agg(
+            F.sum("old").alias("old_values"),
+            F.sum("new").alias("new_values"),
+            F.abs(widest.closeness).alias("distance"),
+            widest.value.alias("at_value"),
+        )
+    )

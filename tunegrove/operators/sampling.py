@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED, pick, uniform
-from tunegrove.operators.joins import lookup
+from tunegrove.operators.joins import lookup, stack
 from tunegrove.operators.ordering import number_rows, running_sums
 
 HELD_OUT_SHARE = 0.1
@@ -35,9 +35,9 @@ class ArtistPool:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "ArtistPool":
-        """The distinct artists of ``rows``."""
-        artists = rows.select("artist_id").distinct()
+    def of(cls, *tables: DataFrame) -> "ArtistPool":
+        """The distinct artists of ``tables``."""
+        artists = stack(table.select("artist_id") for table in tables).distinct()
         return cls(*number_rows(artists, ["artist_id"], "artist_index", first=0))
 
 

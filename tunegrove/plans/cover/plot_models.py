@@ -68,3 +68,12 @@ def forest_predict_plots(
     forest = trees.fit_model(with_categories(land.line_examples), trees.FOREST, seed)
     saved = PipelineModel.load(OutputFolder(spark, output).model("forest_model", forest))
     return trees.predict(saved, decoded(land.plots.drop(COVER_TYPE)))
+
+
+def tree_calibration(
+    spark: SparkSession, folder: str, *, bands: int = 10, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Check on visited plots whether the default tree of the CSV file is as right as it is sure."""
+    land = LandCover(spark, folder)
+    tree = trees.fit_model(land.line_examples, trees.SIMPLE_TREE, seed)
+    return class_metrics.calibration(trees.predict(tree, land.training_plots), bands, COVER_TYPE)

@@ -99,3 +99,12 @@ def single_split_gains(spark: SparkSession, folder: str) -> DataFrame:
     plots = LandCover(spark, folder).training_plots
     best = profiling.best_thresholds(plots, WIDE_FEATURES, COVER_TYPE, COVER_CLASSES)
     return best.withColumnsRenamed({"left_rows": "left_plots", "right_rows": "right_plots"})
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how far each decoded feature of the newer plots has moved from the CSV file.
+
+    A model trained on the file is applied to the plots, so a large distance calls for retraining.
+    """
+    land = LandCover(spark, folder)
+    return profiling.distribution_gaps(decoded(land.labelled), decoded(land.plots), DECODED_FEATURES)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegrove.operators.aliases import canonicalize, moved_plays
-from tunegrove.operators.catalogue import attach_all_names
+from tunegrove.operators.aliases import moved_plays
+from tunegrove.operators.catalogue import attach_all_names, latest_names
 from tunegrove.operators.graphs import connected_groups, follow_chains
-from tunegrove.operators.joins import keep_ids, lookup
+from tunegrove.operators.joins import drop_ids, keep_ids, lookup
 from tunegrove.plans.music.inputs import Listening
+from tunegrove.sources.scratch import materialize
 
 
 def alias_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +38,7 @@ def alias_groups(spark: SparkSession, folder: str) -> DataFrame:
 def played_artist_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the catalogue down to the canonical artists that any row of the play feed mentions."""
     listening = Listening(spark, folder)
-    mentioned = listening.feed.select("artist_id").distinct()
-    return keep_ids(listening.catalogue, "artist_id", canonicalize(mentioned, listening.aliases))
+    return keep_ids(listening.catalogue, "artist_id", listening.artists_in(listening.feed))
 
 
 def unnamed_artists(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +61,31 @@ def unnamed_artists(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("play_count").alias("total_plays"),
         )
     )
+
+
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Propose aliases between uncorrected ids whose names differ only in case or punctuation.
+
+    Each id is judged by its latest name, and points to the most-played id of that spelling.
+    """
+    listening = Listening(spark, folder)
+    corrected = listening.aliases.where("bad_id != good_id").selectExpr("bad_id AS artist_id")
+    spelling = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{M}\p{N}]", "")
+    artists = materialize(
+        listening.popularity.score(drop_ids(latest_names(listening.catalogue), "artist_id", corrected))
+        .select("artist_id", "name", F.zeroifnull("score").alias("plays"), spelling.alias("spelling"))
+        .where("spelling != ''")
+    )
+    leader = F.min(F.struct(-F.col("plays"), "artist_id", "name"))
+    leaders = artists.groupBy("spelling").agg(leader.alias("leader"), F.count("*").alias("ids"))
+    return (
+        lookup(artists, leaders.where("ids > 1"), "spelling", "inner")
+        .where("artist_id != leader.artist_id")
+        .selectExpr(
+            "artist_id AS bad_id",
+            "leader.artist_id AS good_id",
+            "name AS bad_name",
+            "leader.name AS good_name",
+            "plays AS moved_plays",
+        )
+    )

@@ -12,14 +12,15 @@ from tunegrove.operators.joins import keep_ids, lookup, stack
 from tunegrove.operators.ordering import largest_group
 from tunegrove.operators.popularity import Popularity
 from tunegrove.operators.sampling import ArtistPool, is_held_out, sample_negatives
-from tunegrove.plans.music.inputs import TOP_K, Listening, unique_reports
+from tunegrove.plans.music.inputs import TOP_K, Listening, complete_reports, unique_reports
 from tunegrove.session import concurrently
 from tunegrove.sources.folders import InputFolder
 from tunegrove.sources.scratch import materialize
 
 
-def _pool(*tables: DataFrame) -> ArtistPool:
-    return ArtistPool.of(stack(table.select("artist_id") for table in tables))
+def _whole_pool(listening: Listening) -> ArtistPool:
+    reports = complete_reports(listening.feed)
+    return ArtistPool.of(listening.artists_in(listening.raw_history, reports))
 
 
 def _evaluation_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +34,7 @@ def _logged_tallies(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Number the artists of the history and the feed from 0, as the pool for negative sampling."""
-    listening = Listening(spark, folder)
-    return _pool(listening.history, listening.deliveries).table
+    return _whole_pool(Listening(spark, folder)).table
 
 
 def play_holdout_split(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -50,16 +50,15 @@ def negative_sample(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEE
     A user who has reported over half of all artists gets only as many as there are others.
     """
     listening = Listening(spark, folder)
-    pool = _pool(listening.history, listening.deliveries)
-    reported = listening.deliveries.select("user_id", "artist_id").distinct()
-    return sample_negatives(reported, pool, seed, limited_tries=True)
+    pool = _whole_pool(listening)
+    return sample_negatives(listening.reported_pairs, pool, seed, limited_tries=True)
 
 
 def popularity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each play report with its artist's total plays in the history, or null without any."""
     listening = Listening(spark, folder)
     reports = listening.reports.select("play_id", "user_id", "artist_id")
-    return Popularity.of(listening.history).score(reports)
+    return listening.popularity.score(reports)
 
 
 def user_auc(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +100,7 @@ def auc_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
 def _baseline_and_positives(spark: SparkSession, folder: str) -> tuple[Popularity, DataFrame]:
     """The history's most-played baseline and the feed's pairs, both stored for repeated use."""
     listening = Listening(spark, folder)
-    tables = [Popularity.of(listening.history).totals, auc.positive_pairs(listening.reports)]
+    tables = [listening.popularity.totals, auc.positive_pairs(listening.reports)]
     totals, positives = concurrently(spark, [partial(materialize, table) for table in tables])
     return Popularity(totals), positives
 
@@ -109,7 +108,7 @@ def _baseline_and_positives(spark: SparkSession, folder: str) -> tuple[Popularit
 def popularity_auc(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Estimate the most-played baseline's mean per-user AUC on the feed, by sampled negatives."""
     baseline, positives = _baseline_and_positives(spark, folder)
-    pool = _pool(baseline.totals, positives)
+    pool = ArtistPool.of(baseline.totals, positives)
     labelled = auc.with_sampled_negatives(positives, pool, seed)
     return auc.mean_auc(labelled, baseline.score, pool)
 
@@ -148,12 +147,12 @@ def top_five_hit_rates(spark: SparkSession, folder: str, *, k: int = TOP_K) -> D
     Both are judged on the users who have a stored vector and a report.
     """
     listening = Listening(spark, folder)
-    pairs = listening.deliveries.select("user_id", "artist_id").distinct()
-    reported = materialize(keep_ids(pairs, "user_id", listening.stored_model.users))
+    model = listening.stored_model
+    reported = materialize(keep_ids(listening.reported_pairs, "user_id", model.users))
     users = materialize(reported.groupBy("user_id").agg(F.count("*").alias("artists")))
     lists = {
-        "factors": listening.stored_model.for_users(users).top_artists(k),
-        "popularity": Popularity.of(listening.history).recommend(users, k),
+        "factors": model.for_users(users).top_artists(k),
+        "popularity": listening.popularity.recommend(users, k),
     }
     shown = stack(
         rows.select(F.lit(scorer).alias("scorer"), "user_id", "artist_id")

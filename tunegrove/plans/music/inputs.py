@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tunegrove.operators import listening_lines
 from tunegrove.operators.aliases import alias_map, canonicalize
 from tunegrove.operators.factors import FactorModel, vector_size
+from tunegrove.operators.joins import stack
+from tunegrove.operators.popularity import Popularity
 from tunegrove.sources.folders import InputFolder
 
 # The listener shown when no other is asked for, and the length of a list of recommendations.
@@ -72,6 +74,12 @@ class Listening:
         """The well-formed play lines, repeats kept, with canonical artist ids."""
         return canonicalize(self.raw_history, self.aliases)
 
+    @cached_property
+    def popularity(self) -> Popularity:
+        """The history's plays per artist. Summing comes first, so aliases meet ids, not lines."""
+        as_written = Popularity.of(self.raw_history).totals.withColumnRenamed("score", "play_count")
+        return Popularity.of(canonicalize(as_written, self.aliases))
+
     @cached_property
     def feed(self) -> DataFrame:
         """The play reports that came after the history, exactly as delivered."""
@@ -83,9 +91,15 @@ class Listening:
         return canonicalize(unique_reports(self.feed), self.aliases)
 
     @cached_property
-    def deliveries(self) -> DataFrame:
-        """``reports`` with repeats left in, which saves a shuffle where only sets matter."""
-        return canonicalize(complete_reports(self.feed), self.aliases)
+    def reported_pairs(self) -> DataFrame:
+        """The distinct users and artists of ``reports``, for which repeats need no removing."""
+        pairs = complete_reports(self.feed).select("user_id", "artist_id")
+        return canonicalize(pairs, self.aliases).distinct()
+
+    def artists_in(self, *uncorrected: DataFrame) -> DataFrame:
+        """The distinct canonical artists of some tables whose ids are still as written."""
+        as_written = stack(table.select("artist_id") for table in uncorrected).distinct()
+        return canonicalize(as_written, self.aliases).distinct()
 
     @cached_property
     def stored_model(self) -> FactorModel:

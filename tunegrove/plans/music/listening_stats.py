@@ -48,11 +48,14 @@ def cold_start_report(spark: SparkSession, folder: str) -> DataFrame:
     There are always four rows, by whether the history knows the user and the artist.
     """
     listening = Listening(spark, folder)
-    flags = {"user_known": "user_id", "artist_known": "artist_id"}
+    flags = {
+        "user_known": listening.raw_history.select("user_id").distinct(),
+        "artist_known": listening.artists_in(listening.raw_history),
+    }
     reports = listening.reports
-    for flag, key in flags.items():
-        known = listening.history.select(key).distinct().withColumn(flag, F.lit(True))
-        reports = lookup(reports, known, key).fillna({flag: False})
+    for flag, known in flags.items():
+        marked = lookup(reports, known.withColumn(flag, F.lit(True)), known.columns[0])
+        reports = marked.fillna({flag: False})
     counted = reports.groupBy(*flags).agg(
         F.count("*").alias("reports"),
         F.count_distinct("user_id").alias("users"),
@@ -96,12 +99,12 @@ def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_play_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how plays are spread over lines, users and artists, to choose ``alpha`` by."""
-    history = Listening(spark, folder).history
-    total = F.sum("play_count")
+    listening = Listening(spark, folder)
+    history = listening.raw_history
     levels = {
         "line": history.select(F.col("play_count").cast("bigint").alias("line")),
-        "user": history.groupBy("user_id").agg(total.alias("user")),
-        "artist": history.groupBy("artist_id").agg(total.alias("artist")),
+        "user": history.groupBy("user_id").agg(F.sum("play_count").alias("user")),
+        "artist": listening.popularity.totals.withColumnRenamed("score", "artist"),
     }
     shares = [permille / 1000 for permille in PERMILLES]
     found = stack(quantiles(rows, [level], shares, 0.0005) for level, rows in levels.items())

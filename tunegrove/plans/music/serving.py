@@ -7,7 +7,6 @@ from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators.catalogue import attach_latest_name
 from tunegrove.operators.factors import nearest_artists
 from tunegrove.operators.joins import drop_ids, lookup, stack
-from tunegrove.operators.popularity import Popularity
 from tunegrove.plans.music.inputs import EXAMPLE_USER, TOP_K, Listening
 from tunegrove.sources.folders import InputFolder, OutputFolder
 from tunegrove.sources.versions import VersionedTable
@@ -16,8 +15,7 @@ from tunegrove.sources.versions import VersionedTable
 def factor_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each distinct user and artist of the play feed; NaN where either has no vector."""
     listening = Listening(spark, folder)
-    pairs = listening.deliveries.select("user_id", "artist_id").distinct()
-    return listening.stored_model.score(pairs)
+    return listening.stored_model.score(listening.reported_pairs)
 
 
 def candidate_items(spark: SparkSession, folder: str, *, user_id: int = EXAMPLE_USER) -> DataFrame:
@@ -80,7 +78,7 @@ def recommendation_table_publish(
     strangers = drop_ids(active, "user_id", model.users)
     lists = {
         "model": model.for_users(active).top_artists(k),
-        "popular": Popularity.of(listening.history).recommend(strangers, k),
+        "popular": listening.popularity.recommend(strangers, k),
     }
     served = stack(rows.withColumn("source", F.lit(source)) for source, rows in lists.items())
     named = attach_latest_name(served, listening.catalogue)

@@ -1,13 +1,3 @@
-WITH vectors AS (
-    SELECT artist_id, vector, sqrt(list_dot_product(vector, vector)) AS norm
-    FROM (SELECT artist_id, CAST(features AS DOUBLE[]) AS vector FROM artist_factors)
-),
-cosines AS (
-    SELECT a.artist_id, b.artist_id AS similar_id,
-           round(list_dot_product(a.vector, b.vector) / (a.norm * b.norm), 9) AS similarity
-    FROM vectors a, vectors b
-    WHERE a.artist_id <> b.artist_id AND a.norm > 0 AND b.norm > 0
-)
 SELECT artist_id,
        CAST(row_number() OVER (PARTITION BY artist_id ORDER BY similarity DESC, similar_id)
             AS INTEGER) AS rank,

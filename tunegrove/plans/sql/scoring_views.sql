@@ -12,6 +12,16 @@ model_top AS (
     FROM model_scores
     QUALIFY rank <= 5
 ),
+artist_vectors AS (
+    SELECT artist_id, vector, sqrt(list_dot_product(vector, vector)) AS norm
+    FROM (SELECT artist_id, CAST(features AS DOUBLE[]) AS vector FROM artist_factors)
+),
+cosines AS (
+    SELECT a.artist_id, b.artist_id AS similar_id,
+           round(list_dot_product(a.vector, b.vector) / (a.norm * b.norm), 9) AS similarity
+    FROM artist_vectors a, artist_vectors b
+    WHERE a.artist_id <> b.artist_id AND a.norm > 0 AND b.norm > 0
+),
 logged_pairs AS (
     SELECT user_id,
            coalesce(p.score > n.score, false) AS is_correct,
