@@ -159,7 +159,8 @@ def _cover_plots(chance: random.Random) -> list[list]:
 
 def _plays(chance: random.Random) -> list[tuple]:
     start = datetime(2024, 3, 4, tzinfo=timezone.utc)
-    moments = [None, start - timedelta(microseconds=1), datetime(1969, 12, 31, 23, tzinfo=timezone.utc)]
+    before_epoch = datetime(1969, 12, 31, 23, tzinfo=timezone.utc)
+    moments = [None, start - timedelta(microseconds=1), before_epoch]
     moments += [start + timedelta(hours=7 * step) for step in range(8)]
     users = [None, 1, 1, 1, 2, 3, 5, 77, EXAMPLE_USER, LONG_MAX, LONG_MIN]
     artists = [None, *range(1, 12), 20, 40, 999, INT_MAX, LONG_MAX]
@@ -182,7 +183,7 @@ def _vectors(chance: random.Random, ids: list[int]) -> list[tuple]:
 
 def write_awkward_inputs(folder: Path) -> str:
     chance = random.Random(7)
-    history = [f"{chance.randrange(8)} {chance.randrange(26)} {chance.randrange(9)}" for _ in range(150)]
+    history = [" ".join(str(chance.randrange(n)) for n in (8, 26, 9)) for _ in range(150)]
     scores = [None, NAN, INF, -INF, 0.0, -0.0, 0.5, 0.5, 1.25, -3.0]
     logged = [
         (chance.randrange(12), chance.randrange(9), chance.random() < 0.5, chance.choice(scores))

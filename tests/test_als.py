@@ -50,9 +50,10 @@ def folded_in(folder):
 
 def assert_one_side_is_solved(plays, users, artists):
     swapped = [(artist, user, count) for user, artist, count in plays]
+    sides = (users, solve_side(plays, artists)), (artists, solve_side(swapped, users))
     assert any(
         all(np.linalg.norm(side[key] - x) <= 0.01 * np.linalg.norm(x) for key, x in exact.items())
-        for side, exact in ((users, solve_side(plays, artists)), (artists, solve_side(swapped, users)))
+        for side, exact in sides
     )
 
 

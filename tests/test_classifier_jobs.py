@@ -46,10 +46,12 @@ def test_strict_feature_jobs_fail_on_unusable_plots(spark, awkward):
 
 def test_recoded_plots_equal_what_a_model_sees(spark, awkward):
     land, packer = LandCover(spark, awkward), features.assembler(DECODED_FEATURES)
-    stage = features.indexer().setHandleInvalid("keep").fit(packer.transform(decoded(land.labelled)))
+    lines = packer.transform(decoded(land.labelled))
+    stage = features.indexer().setHandleInvalid("keep").fit(lines)
     plots = packer.transform(decoded(land.plots).dropna(subset=DECODED_FEATURES))
     seen = stage.transform(plots).select("plot_id", vector_to_array(stage.getOutputCol()))
-    assert_rows(preparation.category_index_apply(spark, awkward).drop("unseen_values"), rows_of(seen))
+    recoded = preparation.category_index_apply(spark, awkward)
+    assert_rows(recoded.drop("unseen_values"), rows_of(seen))
 
 
 def test_forty_categories_fit_forty_bins_and_unseen_ones_are_predicted(spark):
@@ -71,7 +73,7 @@ def test_training_on_nothing_fails_plainly(spark, empty):
 def test_tree_nodes_equal_a_recount_of_the_plots(spark, folder):
     nodes = {node.node_id: node for node in plot_models.tree_nodes(spark, folder).collect()}
     usable = "list_count(features) = 54 AND label BETWEEN 1 AND 7"
-    plots = np.array([r[0] for r in select(folder, f"SELECT features || [label] FROM plots WHERE {usable}")])
+    plots = np.array(select(folder, f"SELECT features || [label] FROM plots WHERE {usable}"))[:, 0]
 
     def right_below(node_id, rows):
         node = nodes.pop(node_id)
@@ -96,7 +98,8 @@ def test_tree_nodes_equal_a_recount_of_the_plots(spark, folder):
 @pytest.mark.parametrize("folder", ["small", "awkward"], indirect=True)
 def test_simple_tree_probabilities_are_the_train_shares_of_its_leaves(spark, folder, tmp_path):
     rows = rows_of(training.simple_tree_training(spark, folder, output=str(tmp_path)))
-    assert [row[:2] for row in rows] == select(folder, "SELECT line_no, numbers[55] FROM cover_rows")
+    lines = select(folder, "SELECT line_no, numbers[55] FROM cover_rows")
+    assert [row[:2] for row in rows] == lines
     leaves, pairs = defaultdict(list), Counter()
     for _, label, split, prediction, probability in rows:
         assert prediction == np.argmax(probability)
@@ -134,6 +137,9 @@ def test_categorical_search_delivers_its_categories(spark, small, tmp_path):
     assert winner.max_depth == 20 and winner.test_accuracy > 0.7
     model = PipelineModel.load(str(tmp_path / "categorical_tree_model"))
     assert DECODED_FEATURES.index("wilderness") in model.stages[1].categoryMaps
+    plots = decoded(LandCover(spark, small).training_plots)
+    plain = model.transform(plots).select("plot_id", "prediction")
+    assert_rows(trees.predict(model, plots).select("plot_id", "prediction"), rows_of(plain))
     strange = small_table(spark, [[77] * 12], ", ".join(f"{name} int" for name in DECODED_FEATURES))
     assert trees.predict(model, strange).first().prediction in range(1, 8)
 
@@ -216,7 +222,8 @@ def test_the_saved_forest_predicts_every_plot_that_has_its_measures(spark, folde
 
 def test_calibration_bands_hold_every_visited_plot(spark, small):
     bands = plot_models.tree_calibration(spark, small).collect()
-    [(plots,)] = select(small, "SELECT count(DISTINCT plot_id) FROM plot_values WHERE is_training_plot")
+    plots = len(select(small, "SELECT DISTINCT plot_id FROM plot_values WHERE is_training_plot"))
     assert sum(band.checks for band in bands) == plots
     assert all(0 <= band.mean_confidence - band.min_confidence + 1e-9 <= 0.11 for band in bands)
-    assert sum(band.checks * abs(band.mean_confidence - band.accuracy) for band in bands) < plots / 10
+    misjudged = sum(band.checks * abs(band.mean_confidence - band.accuracy) for band in bands)
+    assert misjudged < plots / 10

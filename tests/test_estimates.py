@@ -2,8 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 
-import numpy as np
-
 from tests.support import rows_of, select
 from tunegrove.plans.cover.preparation import approx_measure_bins
 from tunegrove.plans.music.listening_stats import (

@@ -114,7 +114,8 @@ def test_guessing_matches_shares_by_class(spark):
 
 
 def test_classifier_measures_agree_with_mllib(spark, tiny):
-    checks = LandCover(spark, tiny).checks.dropna().selectExpr("double(label)", "double(prediction)")
+    checks = LandCover(spark, tiny).checks.dropna()
+    checks = checks.selectExpr("double(label)", "double(prediction)")
     ours = class_metrics.overall_scores(class_metrics.confusion_counts(checks)).first()
     for metric, value in {"accuracy": ours.accuracy, "f1": ours.weighted_f1}.items():
         evaluator = MulticlassClassificationEvaluator(metricName=metric)

@@ -27,7 +27,7 @@ def test_integer_patterns_accept_exactly_what_fits(spark, pattern, bits):
     limit, chance = 2 ** (bits - 1), random.Random(1)
     numbers = [limit + step * 10**place for place in range(20) for step in range(-9, 10)]
     numbers += [chance.randrange(10 ** chance.randrange(1, 22)) for _ in range(500)]
-    values = [f"{sign}{zeros}{n}" for n in numbers for sign in ("", "+", "-") for zeros in ("", "00")]
+    values = [f"{start}{n}" for n in numbers for start in ("", "+", "-", "00", "+00", "-00")]
     values += ["", "-", " 1", "1 ", "1.0", "١"]
     accepted = lines_of(spark, *values).where(text.matches(F.col("line"), pattern))
     assert_rows(

@@ -22,7 +22,9 @@ def test_trials_rank_by_metric_then_by_the_tie_break():
 @pytest.mark.parametrize("folder", ["tiny", "awkward"], indirect=True)
 def test_one_user_gets_five_ranked_artists_with_all_their_names(spark, folder, job):
     rows = sorted(job(spark, folder).collect())
-    names = dict(select(folder, "SELECT artist_id, list(name ORDER BY line_no) FROM catalogue GROUP BY 1"))
+    names = dict(
+        select(folder, "SELECT artist_id, list(name ORDER BY line_no) FROM catalogue GROUP BY 1")
+    )
     known = {artist for (artist,) in select(folder, "SELECT artist_id FROM popularity")}
     assert [row.rank for row in rows] == [1, 2, 3, 4, 5]
     assert rows == sorted(rows, key=lambda row: (-row.score, row.artist_id))

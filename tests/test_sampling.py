@@ -35,8 +35,8 @@ def test_play_split_has_each_report_once(spark, folder):
     split = play_holdout_split(spark, folder)
     complete = "SELECT DISTINCT * EXCLUDE (played_at) FROM plays SEMI JOIN reports USING (play_id)"
     assert_rows(split.drop("split"), select(folder, complete))
-    for user in split.rollup("user_id").agg(F.expr("count_if(split = 'holdout')"), F.count("*")).collect():
-        assert is_about(user[1], user[2], 0.1)
+    sizes = split.rollup("user_id").agg(F.expr("count_if(split = 'holdout')"), F.count("*"))
+    assert all(is_about(held_out, rows, 0.1) for _, held_out, rows in sizes.collect())
 
 
 def test_plot_split_has_the_expected_shares(spark, folder):
@@ -77,7 +77,8 @@ def test_each_user_gets_their_number_of_other_artists(spark, folder):
 def test_draws_are_uniform_over_the_other_artists(spark):
     own = [0, 10, 20, 70, 110]
     positives = small_table(spark, [(user, a) for user in range(2000) for a in own], PAIRS)
-    drawn = Counter(row.artist_id for row in sample_negatives(positives, pool_of(spark, 12)).collect())
+    negatives = sample_negatives(positives, pool_of(spark, 12)).collect()
+    drawn = Counter(row.artist_id for row in negatives)
     assert set(drawn) == set(range(0, 120, 10)) - set(own)
     assert all(is_about(times, 10_000, 1 / 7) for times in drawn.values())
 

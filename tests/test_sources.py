@@ -27,8 +27,8 @@ def test_lines_are_numbered_in_file_order_across_splits_and_parts(spark, tmp_pat
     (tmp_path / "b.txt").write_bytes("\r\n".join(lines[200:2900]).encode())
     (tmp_path / "c.txt").write_text("")
     (tmp_path / "d.txt.gz").write_bytes(gzip.compress("\n".join(lines[2900:]).encode()))
-    splitting = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, splitting):
+    splits = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, splits):
         assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines, start=1))
 
 

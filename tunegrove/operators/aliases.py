@@ -38,7 +38,9 @@ def moved_plays(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     # Two views of the same rows in one pass: by original id, and by listener.
     views = spellings.groupingSets(
         [["artist_id", "source_id"], ["artist_id", "user_id"]], "artist_id", "source_id", "user_id"
-    ).agg(F.count("*").alias("spellings"), F.sum("rows").alias("rows"), F.sum("plays").alias("plays"))
+    ).agg(
+        F.count("*").alias("spellings"), F.sum("rows").alias("rows"), F.sum("plays").alias("plays")
+    )
     by_source = F.col("source_id").isNotNull()
     moved = F.col("source_id") != F.col("artist_id")
     impact = views.groupBy("artist_id").agg(

@@ -67,15 +67,15 @@ class AlsTrainer:
         per_id = self.plays.groupingSets([[side] for side in SIDES], *SIDES).count()
         return not per_id.where(F.col("count") > MLLIB_PLAYS_PER_ID).isEmpty()
 
-    def fit(self, settings: AlsSettings, seed: int = DEFAULT_SEED) -> FactorModel:
-        """Train from a random start.
+    def fit(self, settings: AlsSettings, seed: int = DEFAULT_SEED, fits: int = 1) -> FactorModel:
+        """Train from a random start, as one of ``fits`` that run side by side.
 
         MLlib does the work where it can. Ids beyond 32 bits, an id with too many plays for one
         task, and data too thin for MLlib's solver go to ``refresh``, which has the same equations.
         """
         if self.suits_mllib:
             try:
-                return self._fit_mllib(settings, seed)
+                return self._fit_mllib(settings, seed, fits)
             except Py4JJavaError as error:
                 if "SingularMatrixException" not in str(error):
                     raise
@@ -84,10 +84,10 @@ class AlsTrainer:
         start = artists.withColumn("features", F.array(*(draw - 0.5 for draw in draws)))
         return refresh(self.plays, start, settings)
 
-    def _fit_mllib(self, settings: AlsSettings, seed: int) -> FactorModel:
+    def _fit_mllib(self, settings: AlsSettings, seed: int, fits: int) -> FactorModel:
         spark = self.plays.sparkSession
         checkpoint_folder(spark)
-        blocks = task_count(spark, self.rows, fewest_rows=60_000, most_rows=5_000_000)
+        blocks = task_count(spark, self.rows, fewest_rows=60_000, most_rows=5_000_000, actions=fits)
         model = ALS(
             implicitPrefs=True,
             rank=settings.factor_count,

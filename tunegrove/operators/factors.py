@@ -91,10 +91,11 @@ class FactorModel:
         drawn = uniform(seed, "panel", "user_id") < PANEL_USERS / user_count
         panel = replace(self, users=self.users.where(drawn & (length > 0)))
         chosen = lookup(panel.top_artists(k), self.artists, "artist_id", "inner")
-        # The shortest choice of one user is a cut that leaves at least k artists.
         choices = chosen.groupBy("user_id").agg(F.collect_list(length).alias("lengths"))
-        cuts = choices.select(F.array_min("lengths").alias("safe"), F.explode("lengths").alias("at"))
-        cut = cuts.agg(F.least(F.percentile("at", 1 - recall), F.max("safe"))).first()[0]
+        # A cut at any one user's shortest choice is sure to leave k artists.
+        highest_cut = F.max(F.array_min("lengths"))
+        cuts = choices.withColumn("length", F.explode("lengths"))
+        cut = cuts.agg(F.least(F.percentile("length", 1 - recall), highest_cut)).first()[0]
         return replace(self, artists=self.artists.where(length >= (cut or 0.0)))
 
 

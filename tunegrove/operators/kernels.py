@@ -62,7 +62,7 @@ def sum_runs(chunks):
 
 
 def equation_terms(tallies, preference, confidence, vectors):
-    """Per row: the ``tallies``, ``preference * y`` and the upper triangle of ``confidence * y y'``."""
+    """Per row: tallies, ``preference * y`` and the upper triangle of ``confidence * y y'``."""
     factors = np.ascontiguousarray(vectors.T)
     triangle = [confidence * factor * factors[i:] for i, factor in enumerate(factors)]
     return np.vstack([*tallies, preference * factors, *triangle]).T
@@ -125,7 +125,7 @@ class Shelf(NamedTuple):
         here = self.ids[self.by_id[found]] == barred_ids
         barred_rows, barred_places = barred_rows[here], self.by_id[found[here]]
         # Ties go to the smaller id, so a query needs only the first few candidates of any tie:
-        # those that it takes and those barred to it. Queries with similar needs are scanned together.
+        # those that it takes and those barred to it. Similar needs are scanned together.
         needs = k + np.bincount(barred_rows, minlength=len(queries))
         depths = 8 ** np.ceil(np.log2(needs) / 3).astype(int)
         kinds = np.column_stack([depths, ~queries.any(axis=1)])
@@ -139,7 +139,7 @@ class Shelf(NamedTuple):
             for start in range(0, len(rows), QUERY_TILE):
                 tile = rows[start : start + QUERY_TILE]
                 own = np.isin(barred_rows, tile)
-                barred = np.searchsorted(tile, barred_rows[own]) * len(self.ids) + barred_places[own]
+                barred = tile.searchsorted(barred_rows[own]) * len(self.ids) + barred_places[own]
                 ids[tile], scores[tile] = self._scan(
                     queries[tile], floors[tile], np.sort(barred), places, k, decimals
                 )

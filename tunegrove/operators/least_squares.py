@@ -88,7 +88,9 @@ class LeastSquares:
         columns = "reports bigint, liked bigint, features array<double>"
         return self._per_id(partial_sums, key, solve_rows, columns)
 
-    def _per_id(self, partial_sums: DataFrame, key: str, finish: Callable, columns: str) -> DataFrame:
+    def _per_id(
+        self, partial_sums: DataFrame, key: str, finish: Callable, columns: str
+    ) -> DataFrame:
         """Add each id's partial sums as they stream past, and ``finish`` the totals."""
         width = len(TALLIES) + self.size * (self.size + 3) // 2
 

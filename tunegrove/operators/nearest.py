@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tunegrove.functions.vectors import norm
@@ -138,7 +138,7 @@ class Search:
             found = materialize(best)
         return found
 
-    def _unsettled(self, queries: DataFrame, found: DataFrame, tail: dict) -> DataFrame:
+    def _unsettled(self, queries: DataFrame, found: DataFrame, tail: Row) -> DataFrame:
         """``query_id, vector, floor`` of the queries that the tail might still serve better."""
         last = found.where(F.col("rank") == self.k)
         floor = F.coalesce(F.col("score") - rounding_step(self.decimals), F.lit(-np.inf))
@@ -199,7 +199,8 @@ class Search:
             if "barred" in batch.column_names:
                 rows = np.r_[rows, batch["barred"].value_parent_indices().to_numpy()]
                 banned = np.r_[banned, batch["barred"].flatten().to_numpy()]
-            ids, scores = shelf.best(matrix(batch["vector"], size), floors, rows, banned, k, decimals)
+            vectors = matrix(batch["vector"], size)
+            ids, scores = shelf.best(vectors, floors, rows, banned, k, decimals)
             rows, places = np.nonzero(scores > -np.inf)
             return pa.record_batch(
                 {

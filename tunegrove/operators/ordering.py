@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,13 +25,13 @@ def number_rows(
     places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     placed = materialize(frame.orderBy(*order_by).withColumns(places))
     ranges = sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect())
-    shifts = np.zeros(ranges[-1][0] + 1 if ranges else 1, dtype=np.int64)
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     total = 0
     for partition, start, rows in ranges:
         shifts[partition] = first + total - start
         total += rows
-    numbered = placed.withColumn(name, F.col(name) + F.get(F.lit(shifts), "_range"))
-    return numbered.drop("_range"), total
+    shift = F.expr(f"get(array({', '.join(map(str, shifts))}), _range)")
+    return placed.withColumn(name, F.col(name) + shift).drop("_range"), total
 
 
 def top_rows(frame: DataFrame, by: str, tie_break: str, k: int) -> DataFrame:
@@ -115,8 +114,8 @@ def slice_large_groups(
     """Add ``_is_large``, and a ``_slice`` that rises along a large group's order and is else 0.
 
     Every row has the same small chance to become a cut point. So slices are of similar size
-    however the values are spread, and a group's number of cuts tells roughly whether it is large. Returns
-    None if no group is.
+    however the values are spread, and a group's number of cuts tells roughly whether it is large.
+    Returns None if no group is.
     """
     if rows <= WINDOW_ROWS:
         return None

@@ -10,12 +10,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
-from tunegrove.operators.features import all_present, assembler, indexer
+from tunegrove.operators.features import all_present, as_array, assembler, indexer
 from tunegrove.session import small_table, task_count
 from tunegrove.sources.scratch import checkpoint_folder, scratch_path
 
@@ -55,6 +55,11 @@ class TreeSettings:
     min_info_gain: float = 0.0
     num_trees: int | None = None
 
+    @property
+    def effort(self) -> tuple:
+        """A key that sorts settings by how long they take to fit."""
+        return self.max_depth, self.num_trees or 1, self.max_bins, -self.min_info_gain
+
     def estimator(self, seed: int) -> DecisionTreeClassifier | RandomForestClassifier:
         growth = {
             "impurity": self.impurity,
@@ -90,15 +95,16 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(examples: Examples) -> Iterator[TrainingSet]:
+def training_set(examples: Examples, fits: int = 1) -> Iterator[TrainingSet]:
     """Assemble, index and cache ``examples`` once, for any number of fits inside the block.
 
     Rows are laid out by their key. MLlib samples by position, so this makes a seed repeat its
-    model, and lets a lost partition be rebuilt with the same samples.
+    model, and lets a lost partition be rebuilt with the same samples. Every task reports on every
+    node of a tree, so when several ``fits`` run side by side, each gets fewer tasks.
     """
     spark = examples.rows.sparkSession
     checkpoint_folder(spark)
-    tasks = task_count(spark, examples.size, fewest_rows=5_000, most_rows=2_000_000)
+    tasks = task_count(spark, examples.size, fewest_rows=5_000, most_rows=2_000_000, actions=fits)
     classes = {"ml_attr": {"type": "nominal", "num_vals": examples.classes.stop}}
     label = F.col(examples.label).cast("double").alias("_label", metadata=classes)
     packer = assembler(examples.features)
@@ -138,8 +144,15 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """
     features = feature_names(model)
     others = [name for name in rows.columns if name not in features]
-    filled = rows.withColumn("_complete", all_present(features)).fillna(0, features)
-    return model.transform(filled).select(
+    # This stands in for the model's first stage, which is slower and fails on a null.
+    packer, *later_stages = model.stages
+    values = F.when(all_present(features), as_array(features))
+    vector = array_to_vector(values.otherwise(F.array_repeat(F.lit(0.0), len(features))))
+    packed = rows.select(
+        *others, all_present(features).alias("_complete"), vector.alias(packer.getOutputCol())
+    )
+    predicted = PipelineModel(later_stages).transform(packed)
+    return predicted.select(
         *others,
         F.when(F.col("_complete"), F.col("prediction")).alias("prediction"),
         F.when(F.col("_complete"), vector_to_array("probability")).alias("probability"),

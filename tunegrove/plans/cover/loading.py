@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegrove.operators.cover_lines import cover_faults, infer_column_types
+from tunegrove.operators.cover_lines import cover_faults, infer_column_types, parse_cover
 from tunegrove.operators.joins import side_by_side
 from tunegrove.plans.cover.inputs import LandCover
+from tunegrove.session import spread
 from tunegrove.sources.folders import OutputFolder
 from tunegrove.sources.schemas import COVER_COLUMNS
 
@@ -13,7 +14,9 @@ PREVIEW_ROWS = 20
 
 
 def _first_rows(rows: DataFrame, count: int) -> DataFrame:
-    return rows.orderBy("line_no").limit(count)
+    """Find the last line number first, so that only those few rows are read in full."""
+    last = rows.select("line_no").orderBy("line_no").limit(count).agg(F.max("line_no")).first()[0]
+    return rows.where(F.col("line_no") <= F.lit(last)).orderBy("line_no").limit(count)
 
 
 def cover_csv_load(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -23,7 +26,7 @@ def cover_csv_load(spark: SparkSession, folder: str, *, output: str | None = Non
     were loaded and how many were malformed).
     """
     land, delivery = LandCover(spark, folder), OutputFolder(spark, output)
-    rows = delivery.table("cover", land.labelled)
+    rows = delivery.table("cover", parse_cover(spread(land.lines)))
     counts = side_by_side(
         land.lines.agg(F.count("*").alias("lines")), rows.agg(F.count("*").alias("loaded"))
     )

@@ -10,7 +10,7 @@ from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import class_metrics, trees, tuning
 from tunegrove.operators.joins import stack
 from tunegrove.plans.cover.inputs import LandCover, decoded, with_categories
-from tunegrove.session import concurrently
+from tunegrove.session import concurrently, spread
 from tunegrove.sources.folders import OutputFolder
 from tunegrove.sources.schemas import COVER_CLASSES, COVER_TYPE
 
@@ -67,7 +67,7 @@ def forest_predict_plots(
     land = LandCover(spark, folder)
     forest = trees.fit_model(with_categories(land.line_examples), trees.FOREST, seed)
     saved = PipelineModel.load(OutputFolder(spark, output).model("forest_model", forest))
-    return trees.predict(saved, decoded(land.plots.drop(COVER_TYPE)))
+    return trees.predict(saved, spread(decoded(land.plots.drop(COVER_TYPE))))
 
 
 def tree_calibration(

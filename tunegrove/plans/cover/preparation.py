@@ -9,7 +9,7 @@ from tunegrove.operators.class_metrics import class_counts, class_shares
 from tunegrove.operators.sampling import is_held_out, is_validation
 from tunegrove.operators.trees import SIMPLE_TREE
 from tunegrove.plans.cover.inputs import LandCover, decoded
-from tunegrove.session import small_table
+from tunegrove.session import small_table, spread
 from tunegrove.sources.schemas import (
     COVER_CLASSES,
     COVER_TYPE,
@@ -24,7 +24,7 @@ def _label() -> Column:
 
 
 def plot_holdout_split(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split the training plots repeatably: a tenth to 'test', a tenth of the rest to 'validation'."""
+    """Split the training plots repeatably: a tenth to test, a tenth of the rest to validation."""
     split = (
         F.when(is_held_out("plot_id", seed), "test")
         .when(is_validation("plot_id", seed), "validation")
@@ -56,11 +56,9 @@ def feature_vectors(spark: SparkSession, folder: str, *, strict: bool = False) -
 def category_index_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Find which of the CSV file's twelve decoded features are categorical, and their values."""
     found = features.learn_categories(decoded(LandCover(spark, folder).labelled), DECODED_FEATURES)
-    return small_table(
-        spark,
-        [(no, name, name in found, found.get(name, [])) for no, name in enumerate(DECODED_FEATURES)],
-        "feature_no int, feature string, is_categorical boolean, categories array<double>",
-    )
+    rows = [(no, f, f in found, found.get(f, [])) for no, f in enumerate(DECODED_FEATURES)]
+    columns = "feature_no int, feature string, is_categorical boolean, categories array<double>"
+    return small_table(spark, rows, columns)
 
 
 def category_index_apply(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
@@ -85,7 +83,8 @@ def approx_measure_bins(
 ) -> DataFrame:
     """Estimate the cut points that divide each measure into equally filled bins."""
     shares = [cut / bins for cut in range(1, bins)]
-    cuts = profiling.quantiles(LandCover(spark, folder).plots, MEASURES, shares, rank_error=0.001)
+    measures = spread(LandCover(spark, folder).plots.select(*MEASURES))
+    cuts = profiling.quantiles(measures, MEASURES, shares, rank_error=0.001)
     return cuts.select(
         F.col("column").alias("measure"),
         (F.col("share_no") + 1).alias("cut_no"),
@@ -107,4 +106,5 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     A model trained on the file is applied to the plots, so a large distance calls for retraining.
     """
     land = LandCover(spark, folder)
-    return profiling.distribution_gaps(decoded(land.labelled), decoded(land.plots), DECODED_FEATURES)
+    old, new = decoded(land.labelled), decoded(land.plots)
+    return profiling.distribution_gaps(old, new, DECODED_FEATURES)

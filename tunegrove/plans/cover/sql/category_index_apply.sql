@@ -1,12 +1,7 @@
-WITH cells AS (
-    SELECT plot_id, unnest(range(12)) AS feature_no,
-           CAST(unnest(features[1:10] || [wilderness, soil]) AS DOUBLE) AS number
-    FROM plots
-    WHERE list_count(features[1:10]) = 10
-)
 SELECT plot_id,
        list(coalesce(list_position(categories, number) - 1, len(categories), number)
             ORDER BY feature_no) AS indexed,
        CAST(count(*) FILTER (NOT list_contains(categories, number)) AS INTEGER) AS unseen_values
-FROM cells LEFT JOIN cover_categories USING (feature_no)
+FROM decoded_plot_values LEFT JOIN cover_categories USING (feature_no)
 GROUP BY plot_id
+HAVING count(number) = 12

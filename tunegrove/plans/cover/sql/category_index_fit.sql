@@ -1,8 +1,3 @@
-WITH decoded_columns (feature_no, feature) AS (
-    SELECT field_no, column_name FROM cover_columns WHERE field_no < 10
-    UNION ALL
-    VALUES (10, 'wilderness'), (11, 'soil')
-)
 SELECT decoded_columns.feature_no, feature,
        categories IS NOT NULL AS is_categorical,
        coalesce(categories, []) AS categories

@@ -1,4 +1,4 @@
-"""Jobs that train and tune classifiers on the labelled CSV file, holding a tenth out for testing."""
+"""Jobs that train and tune classifiers on the CSV file, holding a tenth out for testing."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import class_metrics, trees, tuning
+from tunegrove.operators.cover_lines import parse_cover
 from tunegrove.operators.sampling import is_held_out
 from tunegrove.plans.cover.evaluation import guessing_by_class
 from tunegrove.plans.cover.inputs import LandCover, cover_examples, with_categories
-from tunegrove.session import concurrently, small_table
+from tunegrove.session import concurrently, small_table, spread
 from tunegrove.sources.folders import OutputFolder
 from tunegrove.sources.schemas import COVER_CLASSES, COVER_TYPE
 from tunegrove.sources.scratch import materialize_measured
@@ -37,7 +38,9 @@ class Experiment:
         self.delivery = OutputFolder(spark, output)
         self.is_test = is_held_out("line_no", seed)
         self.rows, self.sizes = materialize_measured(
-            LandCover(spark, path).labelled, total=F.count("*"), test=F.count_if(self.is_test)
+            parse_cover(spread(LandCover(spark, path).lines)),
+            total=F.count("*"),
+            test=F.count_if(self.is_test),
         )
         self.wide = cover_examples(self.rows, self.sizes["total"], "line_no")
         self.decoded = with_categories(self.wide)
@@ -122,7 +125,7 @@ def tree_grid_search(
     trials: Grid = tuning.TREE_GRID,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Tune a decision tree on the 54 features, and test the winner, saved as ``tuned_tree_model``."""
+    """Tune a decision tree on the 54 features; the winner is saved as ``tuned_tree_model``."""
     experiment = Experiment(spark, folder, output, seed)
     return experiment.search("tuned_tree", experiment.wide, trials).drop("num_trees")
 

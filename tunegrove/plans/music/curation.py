@@ -71,9 +71,10 @@ def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     listening = Listening(spark, folder)
     corrected = listening.aliases.where("bad_id != good_id").selectExpr("bad_id AS artist_id")
     spelling = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{M}\p{N}]", "")
+    named = drop_ids(latest_names(listening.catalogue), "artist_id", corrected)
     artists = materialize(
-        listening.popularity.score(drop_ids(latest_names(listening.catalogue), "artist_id", corrected))
-        .select("artist_id", "name", F.zeroifnull("score").alias("plays"), spelling.alias("spelling"))
+        listening.popularity.score(named)
+        .withColumns({"plays": F.zeroifnull("score"), "spelling": spelling})
         .where("spelling != ''")
     )
     leader = F.min(F.struct(-F.col("plays"), "artist_id", "name"))

@@ -35,19 +35,23 @@ cover_rows AS (
     GROUP BY line_no
     HAVING count(fault) = 0
 ),
+decoded_columns (feature_no, feature) AS (
+    SELECT field_no, column_name FROM cover_columns WHERE field_no < 10
+    UNION ALL
+    VALUES (10, 'wilderness'), (11, 'soil')
+),
+decoded_line_values AS (
+    SELECT unnest(range(12)) AS feature_no,
+           CAST(unnest(numbers[1:10] || [coalesce(list_position(numbers[11:14], 1), 0) - 1,
+                                         coalesce(list_position(numbers[15:54], 1), 0) - 1])
+                AS DOUBLE) AS number
+    FROM cover_rows
+),
 cover_categories AS (
     SELECT feature_no,
-           coalesce(list(CAST(number AS DOUBLE) ORDER BY number <> 0, number)
-                        FILTER (number IS NOT NULL), []) AS categories
-    FROM range(12) features (feature_no)
-    LEFT JOIN (
-        SELECT DISTINCT generate_subscripts(decoded, 1) - 1 AS feature_no, unnest(decoded) AS number
-        FROM (
-            SELECT numbers[1:10] || [coalesce(list_position(numbers[11:14], 1), 0) - 1,
-                                     coalesce(list_position(numbers[15:54], 1), 0) - 1] AS decoded
-            FROM cover_rows
-        )
-    ) USING (feature_no)
+           coalesce(list(number ORDER BY number <> 0, number) FILTER (number IS NOT NULL), [])
+               AS categories
+    FROM decoded_columns LEFT JOIN (SELECT DISTINCT * FROM decoded_line_values) USING (feature_no)
     GROUP BY feature_no
     HAVING count(number) <= 40
 ),
@@ -61,6 +65,11 @@ plots AS (
         FROM cover_plots
     )
 ),
+decoded_plot_values AS (
+    SELECT plot_id, unnest(range(12)) AS feature_no,
+           CAST(unnest(features[1:10] || [wilderness, soil]) AS DOUBLE) AS number
+    FROM plots
+),
 plot_values AS (
     SELECT plot_id, label, field_no, column_name, features[field_no + 1] AS number,
            list_count(features) = 54 AND label BETWEEN 1 AND 7 AS is_training_plot

@@ -39,10 +39,22 @@ def concurrently(
             pool.shutdown(cancel_futures=True)
 
 
-def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
-    """One task per core, unless tasks would get under ``fewest_rows`` or over ``most_rows``."""
+def task_count(
+    spark: SparkSession, rows: int, fewest_rows: int, most_rows: int, actions: int = 1
+) -> int:
+    """One task per core, unless tasks would get under ``fewest_rows`` or over ``most_rows``.
+
+    Several ``actions`` that run ``concurrently`` share two tasks per core between them.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))
+    fair_share = min(cores, math.ceil(2 * cores / min(actions, CONCURRENT_ACTIONS)))
+    return max(1, min(fair_share, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Share out a stored table that is too compact to occupy the cores, ahead of costly work."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -11,8 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from tunegrove.sources.files import Location
 
@@ -92,15 +91,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``frame`` and take whole-table aggregates of it in the same pass."""
-    named = [measure.alias(name) for name, measure in measures.items()]
-    observation = Observation()
-    table = materialize(frame.observe(observation, *named))
-    return table, observation.get
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``frame`` and count its rows, which takes only the files' footers."""
+    table = materialize(frame)
+    return table, table.count()
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``frame`` and count its rows in the same pass."""
-    table, measured = materialize_measured(frame, rows=F.count(F.lit(1)))
-    return table, measured["rows"]
+def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """Materialize ``frame`` and take some whole-table aggregates of it."""
+    table = materialize(frame)
+    return table, table.agg(*(value.alias(name) for name, value in measures.items())).first()

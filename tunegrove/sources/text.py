@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     firsts = accumulate((lines for *_, lines in splits), initial=1)
     shifts = small_table(
         spark,
-        [(file, byte, first - position) for (file, byte, position, _), first in zip(splits, firsts)],
+        [(file, byte, first - start) for (file, byte, start, _), first in zip(splits, firsts)],
         "file string, byte bigint, shift bigint",
     )
     return counted.join(shifts, ["file", "byte"]).selectExpr("position + shift AS line_no", "line")

@@ -62,7 +62,8 @@ def stream_model_accuracy(
 
     def update(visits: DataFrame, version: int) -> None:
         counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
-        table.merge(visits.groupBy("model_id").agg(*counts).withColumn("accuracy", accuracy), version)
+        figures = visits.groupBy("model_id").agg(*counts)
+        table.merge(figures.withColumn("accuracy", accuracy), version)
 
     job.drain(job.arrivals("cover_checks"), update)
     return table.read()

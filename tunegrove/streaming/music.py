@@ -31,7 +31,7 @@ SCORE_DECIMALS = 9
 
 
 class _Batch(NamedTuple):
-    """The rows of the feed as they were ``delivered``, and the new, canonical ``reports`` in them."""
+    """Rows of the feed as they were ``delivered``, and the new, canonical ``reports`` in them."""
 
     delivered: DataFrame
     reports: DataFrame

@@ -38,6 +38,8 @@ class StreamJob:
         files = [name for name in source.names() if not name.startswith(("_", "."))]
         per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(len(files) / BACKLOG_BATCHES)))
         reader = self.spark.readStream.schema(schemas.TABLES[table])
+        # By default Spark would pass over a file that is dated a week before the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", per_batch).parquet(source.path)
 
     def _replay_parts(self, table: str) -> Location:
