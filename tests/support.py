@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,17 @@ def assert_matches_definition(actual: DataFrame, name: str, folder: str) -> None
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(actual))
 
 
+def brute_force(queries, candidates, k, barred=frozenset(), decimals=None):
+    """``query_id, rank, match_id, score`` for two dicts of vectors, by scoring all pairs."""
+    ids, vectors = np.array(list(candidates)), np.array(list(candidates.values()))
+    for query_id, query in queries.items():
+        scores = np.cumsum(vectors * query, axis=1)[:, -1]
+        scores = scores if decimals is None else scores.round(decimals)
+        order = (at for at in np.lexsort((ids, -scores)) if (query_id, ids[at]) not in barred)
+        for rank, at in zip(range(1, k + 1), order):
+            yield query_id, rank, int(ids[at]), float(scores[at])
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -6,8 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, rows_of, select, settings
-from tests.test_nearest import brute_force
+from tests.support import assert_rows, brute_force, rows_of, select, settings
 from tunegrove.operators import als
 from tunegrove.plans.music.serving import factor_top_artists
 from tunegrove.plans.music.training import factor_model_fit, factor_model_refresh, new_user_factors

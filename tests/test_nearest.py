@@ -5,23 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_rows
+from tests.support import assert_rows, brute_force
 from tunegrove.operators import kernels, nearest
 from tunegrove.operators.factors import FactorModel
 from tunegrove.session import small_table
 
 
-def brute_force(queries, candidates, k, barred=frozenset(), decimals=None):
-    """``query_id, rank, match_id, score`` for two dicts of vectors."""
-    ids, vectors = np.array(list(candidates)), np.array(list(candidates.values()))
-    for query_id, query in queries.items():
-        scores = np.cumsum(vectors * query, axis=1)[:, -1]
-        scores = scores if decimals is None else scores.round(decimals)
-        order = (at for at in np.lexsort((ids, -scores)) if (query_id, ids[at]) not in barred)
-        for rank, at in zip(range(1, k + 1), order):
-            yield query_id, rank, int(ids[at]), float(scores[at])
-
-
 def random_vectors(chance, count, size, spread=0.3):
     """Vectors under scattered ids. A third are copies of one another, and some are zero."""
     vectors = chance.normal(size=(count, size))

@@ -10,6 +10,7 @@ from tunegrove.jobs import all_jobs
 from tunegrove.operators import nearest, ordering
 from tunegrove.operators.joins import lookup
 from tunegrove.sources import versions
+from tunegrove.streaming.runner import StreamJob
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -27,6 +28,12 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
         assert "skew=true" in final_plan(lookup(facts, details, "key", how).groupBy("key").max())
 
 
+def test_stream_batches_are_several_and_planned_adaptively(spark, tiny):
+    job, plans = StreamJob(spark, tiny, None, "probe"), []
+    job.drain(job.arrivals("plays"), lambda batch, _: plans.append(final_plan(batch.distinct())))
+    assert len(plans) == 3 and all("AQEShuffleRead" in plan for plan in plans)
+
+
 @pytest.mark.parametrize(
     "name",
     [

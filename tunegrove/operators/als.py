@@ -5,6 +5,7 @@ two reports of 2 and 3 plays do not give the same model as one report of 5.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.ml.recommendation import ALS
@@ -16,12 +17,7 @@ from tunegrove.operators.factors import FactorModel
 from tunegrove.operators.joins import lookup
 from tunegrove.operators.least_squares import LeastSquares
 from tunegrove.session import concurrently, task_count
-from tunegrove.sources.scratch import (
-    checkpoint_folder,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-)
+from tunegrove.sources.scratch import LatestState, checkpoint_folder, materialize
 
 SIDES = ("user_id", "artist_id")
 # MLlib takes 32-bit ids, and keeps all plays of one id in the memory of one task.
@@ -54,12 +50,10 @@ class AlsTrainer:
     """Plays that are stored and measured once, for any number of fits."""
 
     def __init__(self, plays: DataFrame):
-        narrow = [F.col(side).between(MLLIB_IDS[0], MLLIB_IDS[-1]) for side in SIDES]
-        self.plays, measured = materialize_measured(
-            plays, rows=F.count("*"), wide_ids=F.count_if(~(narrow[0] & narrow[1]))
-        )
-        self.rows = measured["rows"]
-        self.suits_mllib = self.rows > 0 and not measured["wide_ids"] and not self._has_hot_id()
+        self.plays = materialize(plays)
+        is_wide = (F.least(*SIDES) < MLLIB_IDS[0]) | (F.greatest(*SIDES) > MLLIB_IDS[-1])
+        self.rows, wide_ids = self.plays.agg(F.count("*"), F.count_if(is_wide)).first()
+        self.suits_mllib = self.rows > 0 and not wide_ids and not self._has_hot_id()
 
     def _has_hot_id(self) -> bool:
         if self.rows <= MLLIB_PLAYS_PER_ID:
@@ -107,60 +101,58 @@ class AlsTrainer:
         return FactorModel(users, artists, settings.factor_count)
 
 
-@dataclass(frozen=True)
 class _Side:
-    """The stored vectors of users or of artists."""
+    """The weighed pairs laid out for solving users, or artists.
 
-    key: str
-    vectors: DataFrame
-    rows: int
+    They lie in blocks of about equal size in the order of that side's ids. Most ids fall within one
+    block, and an id with very many pairs spreads over several.
+    """
 
-    @classmethod
-    def store(cls, vectors: DataFrame, key: str) -> "_Side":
-        return cls(key, *materialize_counted(vectors.select(key, "features")))
+    def __init__(self, pairs: DataFrame, key: str, other_key: str):
+        self.key, self.other_key = key, other_key
+        ranges = pairs.repartitionByRange(key, other_key).sortWithinPartitions(key)
+        self.pairs = materialize(ranges.withColumn("block", F.spark_partition_id()))
+        self.state = LatestState()
 
-    def solve_other(self, pairs: DataFrame, key: str, equations: LeastSquares) -> "_Side":
-        """New vectors for the ids in ``key``, whose ``pairs`` lie together in blocks.
+    def solve(self, others: DataFrame, equations: LeastSquares) -> DataFrame:
+        """This side's best vectors for the given vectors of the other side.
 
         Partial sums are much wider than pairs, so an id's pairs should meet before they are
         summed. A broadcast leaves them together; after a shuffled join they return to their block.
         """
-        if self.rows * equations.size <= BROADCAST_VALUES:
-            joined = pairs.join(F.broadcast(self.vectors), self.key)
+        gram = equations.gram(others)
+        if gram.vectors * equations.size <= BROADCAST_VALUES:
+            joined = self.pairs.join(F.broadcast(others), self.other_key)
         else:
-            joined = lookup(pairs, self.vectors, self.key, "inner")
-            joined = joined.repartition("block").sortWithinPartitions(key)
-        sums = equations.partial_sums(joined, key)
-        return _Side.store(equations.solve(sums, key, equations.gram(self.vectors)), key)
+            joined = lookup(self.pairs, others, self.other_key, "inner")
+            joined = joined.repartition("block").sortWithinPartitions(self.key)
+        solved = equations.solve(equations.partial_sums(joined, self.key), self.key, gram)
+        return self.state.store(solved.select(self.key, "features"))
 
 
-def refresh(plays: DataFrame, artists: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Train in double precision, starting from given artist vectors; missing ones start at zero.
+def refresh(plays: DataFrame, start: DataFrame, settings: AlsSettings) -> FactorModel:
+    """Train in double precision from the artist vectors in ``start``; missing ones start at zero.
 
     Each iteration solves all users and then all artists. Only ids that have plays take part.
     """
     if settings.iterations < 1:
         raise ValueError("Training needs at least one iteration")
     equations = settings.equations
-    pairs, pair_count = materialize_counted(equations.weigh(plays))
-
-    def in_blocks(*order: str) -> DataFrame:
-        ranges = pairs.repartitionByRange(*order).sortWithinPartitions(order[0])
-        return materialize(ranges.withColumn("block", F.spark_partition_id()))
-
-    def starting_artists() -> _Side:
-        played = lookup(pairs.select("artist_id").distinct(), artists, "artist_id")
-        vector = F.coalesce("features", F.array_repeat(F.lit(0.0), equations.size))
-        return _Side.store(played.withColumn("features", vector), "artist_id")
-
-    by_user, by_artist, artist_side = concurrently(
+    pairs = materialize(equations.weigh(plays))
+    played = lookup(pairs.select("artist_id").distinct(), start, "artist_id")
+    vector = F.coalesce("features", F.array_repeat(F.lit(0.0), equations.size)).alias("features")
+    user_side, artist_side, artists = concurrently(
         plays.sparkSession,
-        [lambda: in_blocks(*SIDES), lambda: in_blocks(*reversed(SIDES)), starting_artists],
+        [
+            partial(_Side, pairs, "user_id", "artist_id"),
+            partial(_Side, pairs, "artist_id", "user_id"),
+            partial(materialize, played.select("artist_id", vector)),
+        ],
     )
-    for _ in range(settings.iterations if pair_count else 1):
-        user_side = artist_side.solve_other(by_user, "user_id", equations)
-        artist_side = user_side.solve_other(by_artist, "artist_id", equations)
-    return FactorModel(user_side.vectors, artist_side.vectors, equations.size)
+    for _ in range(1 if pairs.isEmpty() else settings.iterations):
+        users = user_side.solve(artists, equations)
+        artists = artist_side.solve(users, equations)
+    return FactorModel(users, artists, equations.size)
 
 
 def user_sums(plays: DataFrame, artists: DataFrame, equations: LeastSquares) -> DataFrame:

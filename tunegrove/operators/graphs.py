@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tunegrove.operators.joins import lookup, stack
 from tunegrove.operators.kernels import representatives
-from tunegrove.sources.scratch import materialize, materialize_counted, materialize_measured
+from tunegrove.sources.scratch import LatestState, materialize, materialize_counted
 
-# Pointers followed between two writes. Each pass multiplies the distance covered by one more.
+# Pointers followed between two writes. With three, each pass covers four times the distance.
 JUMPS_PER_PASS = 3
 
 
@@ -32,12 +32,12 @@ def follow_chains(pointers: DataFrame, source: str, target: str) -> DataFrame:
         (F.col(source) != F.col(target)).cast("bigint").alias("hops"),
         F.col("_moves").isNotNull().alias("loops"),
     )
-    unfinished = None
+    state, unfinished = LatestState(), None
     while True:
-        paths, measured = materialize_measured(paths, unfinished=F.count_if("loops"))
-        if measured["unfinished"] in (0, unfinished):
+        paths = state.store(paths)
+        before, unfinished = unfinished, paths.where("loops").count()
+        if unfinished in (0, before):
             break
-        unfinished = measured["unfinished"]
         paths = paths.where("NOT loops").unionByName(_jump(paths, source))
     ended = ~F.col("loops")
     return paths.withColumns(

@@ -14,6 +14,7 @@ user's plays, and sums from different batches of a stream can be added later.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,13 @@ Batches = Iterator[pa.RecordBatch]
 TALLIES = ("reports", "liked")
 
 
+class Gram(NamedTuple):
+    """The upper triangle of ``G``, and the number of vectors in it."""
+
+    upper: np.ndarray
+    vectors: int
+
+
 @dataclass(frozen=True)
 class LeastSquares:
     """The equations for vectors of ``size`` factors."""
@@ -75,14 +83,14 @@ class LeastSquares:
             "sums array<double>",
         )
 
-    def solve(self, partial_sums: DataFrame, key: str, gram: np.ndarray) -> DataFrame:
+    def solve(self, partial_sums: DataFrame, key: str, gram: Gram) -> DataFrame:
         """``key, reports, liked, features`` per id; the vector is zero where nothing was liked."""
-        size, reg_param = self.size, self.reg_param
+        size, reg_param, shared = self.size, self.reg_param, gram.upper
 
         def solve_rows(ids: np.ndarray, sums: np.ndarray) -> dict:
             tallies, targets, upper = np.hsplit(sums, [len(TALLIES), len(TALLIES) + size])
             reports, liked = tallies.T.astype(np.int64)
-            solved = solve_symmetric(upper + gram, targets, reg_param * liked)
+            solved = solve_symmetric(upper + shared, targets, reg_param * liked)
             return {key: ids, "reports": reports, "liked": liked, "features": as_lists(solved)}
 
         columns = "reports bigint, liked bigint, features array<double>"
@@ -102,17 +110,19 @@ class LeastSquares:
         gathered = partial_sums.repartition(key).sortWithinPartitions(key)
         return gathered.mapInArrow(add, f"{key} bigint, {columns}")
 
-    def gram(self, vectors: DataFrame) -> np.ndarray:
-        """The upper triangle of ``G`` for a table of ``features``; each task sends one triangle."""
+    def gram(self, vectors: DataFrame) -> Gram:
+        """``G`` for a table of ``features``. Each task sends back one triangle."""
         size = self.size
         upper = np.triu_indices(size)
 
         def add(batches: Batches) -> Batches:
-            total = np.zeros((size, size))
+            total, count = np.zeros((size, size)), 0
             for batch in batches:
                 rows = matrix(batch["features"], size)
-                total += rows.T @ rows
-            yield pa.record_batch({"cells": as_lists(total[upper][None])})
+                total, count = total + rows.T @ rows, count + len(rows)
+            yield pa.record_batch({"cells": as_lists(total[upper][None]), "rows": [count]})
 
-        triangles = vectors.select("features").mapInArrow(add, "cells array<double>").collect()
-        return sum((row.cells for row in triangles), np.zeros(len(upper[0])))
+        parts = vectors.select("features").mapInArrow(add, "cells array<double>, rows bigint")
+        tasks = parts.collect()
+        cells = sum((task.cells for task in tasks), np.zeros(len(upper[0])))
+        return Gram(cells, sum(task.rows for task in tasks))

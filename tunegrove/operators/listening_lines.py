@@ -26,7 +26,7 @@ def _id_field(fields: Column, position: int, name: str) -> Column:
 
 
 def _fields(separator: str) -> Column:
-    return F.split(F.rtrim("line", F.lit(separator)), separator)
+    return F.split(F.expr(f"trim(TRAILING '{separator}' FROM line)"), separator)
 
 
 def _faults(malformed: DataFrame, reason: Column, fatal: Column) -> DataFrame:

@@ -111,13 +111,12 @@ class Search:
                 yield match(batch, Shelf(*arrays.value))
 
         tasks = task_count(spark, queries.count(), fewest_rows=2_000, most_rows=500_000)
-        queries = queries.repartition(tasks, "query_id")
         if barred is not None:
             # One query's list is no longer than the head.
             in_head = barred.join(F.broadcast(head.select("match_id")), "match_id", "left_semi")
             lists = in_head.groupBy("query_id").agg(F.collect_set("match_id").alias("barred"))
             queries = queries.join(lists, "query_id", "left")
-        return queries.mapInArrow(search, MATCHES)
+        return queries.repartition(tasks, "query_id").mapInArrow(search, MATCHES)
 
     def _search_tail(
         self, queries: DataFrame, tail: DataFrame, barred: DataFrame | None, found: DataFrame

@@ -140,7 +140,8 @@ def feature_names(model: PipelineModel) -> list[str]:
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Replace the features of ``rows`` by a ``prediction`` and a ``probability`` per class from 0.
 
-    Both are null for a row with a null feature. No label is needed, and ``rows`` may be a stream.
+    Ties go to the smaller class, and both are null for a row with a null feature. No label is
+    needed, and ``rows`` may be a stream.
     """
     features = feature_names(model)
     others = [name for name in rows.columns if name not in features]
@@ -152,10 +153,10 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
         *others, all_present(features).alias("_complete"), vector.alias(packer.getOutputCol())
     )
     predicted = PipelineModel(later_stages).transform(packed)
-    return predicted.select(
-        *others,
-        F.when(F.col("_complete"), F.col("prediction")).alias("prediction"),
-        F.when(F.col("_complete"), vector_to_array("probability")).alias("probability"),
+    probability = F.when(F.col("_complete"), vector_to_array("probability")).alias("probability")
+    likeliest = F.expr("double(array_position(probability, array_max(probability)) - 1)")
+    return predicted.select(*others, probability).select(
+        *others, likeliest.alias("prediction"), "probability"
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunegrove.session import concurrently
 from tunegrove.sources import schemas
 from tunegrove.sources.files import Location
-from tunegrove.sources.scratch import scratch_path
+from tunegrove.sources.scratch import scratch_path, write_table
 from tunegrove.sources.text import read_lines
 
 
@@ -44,9 +44,7 @@ class OutputFolder:
 
     def table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write ``frame`` as Parquet and return what was written."""
-        path = (self.location / f"{name}.parquet").path
-        frame.write.parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        return write_table(frame, (self.location / f"{name}.parquet").path)
 
     def tables(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write several independent tables side by side."""

@@ -83,12 +83,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` as a new Parquet table and return what was written."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it as a stored table."""
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, scratch_path(frame.sparkSession))
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -101,3 +104,17 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     """Materialize ``frame`` and take some whole-table aggregates of it."""
     table = materialize(frame)
     return table, table.agg(*(value.alias(name) for name, value in measures.items())).first()
+
+
+class LatestState:
+    """Room for the state of a loop. Each state is removed once its successor is stored."""
+
+    def __init__(self):
+        self._folder = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, _OwnFolder(_current_folder(frame.sparkSession))
+        table = write_table(frame, (self._folder.location / "state").path)
+        if previous:
+            previous.remove()
+        return table
