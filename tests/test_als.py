@@ -131,3 +131,11 @@ def test_training_goes_on_where_mllib_cannot(spark, monkeypatch, plays, plays_pe
 def test_no_plays_give_an_empty_model(spark, empty):
     assert factor_model_fit(spark, empty).isEmpty()
     assert factor_model_refresh(spark, empty).isEmpty()
+
+
+def test_a_model_outlives_the_loss_of_every_cached_block(spark, tiny):
+    model = als.AlsTrainer(small_table(spark, reports_of(tiny), PLAYS)).fit(als.QUICK)
+    before = rows_of(model.top_artists(2))
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert_rows(model.top_artists(2), before, tolerance=1e-5)

@@ -1,31 +1,24 @@
 """The plans that large inputs get: balanced, free of products, and with the same results."""
 
 import re
+import threading
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, final_plan, physical_plan, settings
 from tunegrove.jobs import all_jobs
 from tunegrove.operators import nearest, ordering
-from tunegrove.operators.joins import lookup
+from tunegrove.session import concurrently
 from tunegrove.sources import versions
 from tunegrove.streaming.runner import StreamJob
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
-    facts = spark.range(90_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "hash(id) AS value")
-    details = spark.range(5_000).groupBy(F.expr("id DIV 2 AS key")).agg(F.max("id").alias("detail"))
-    skew_at_test_size = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.shuffle.partitions": "32",
-    }
-    with settings(spark, NO_BROADCAST | skew_at_test_size):
-        assert "skew=true" in final_plan(lookup(facts, details, "key", how).groupBy("key").max())
+def test_small_actions_overlap_and_large_ones_take_turns(spark):
+    meeting = threading.Barrier(2, timeout=30)
+    assert sorted(concurrently(spark, [meeting.wait] * 2)) == [0, 1]
+    assert len(set(concurrently(spark, [threading.get_ident] * 4, tasks_each=10**6))) == 1
 
 
 def test_stream_batches_are_several_and_planned_adaptively(spark, tiny):

@@ -122,7 +122,9 @@ def test_changes_merge_once_whether_rewritten_or_kept_beside(
     monkeypatch.setattr(versions, "SMALL_BYTES", small_bytes)
     monkeypatch.setattr(versions, "MAX_PENDING_CHANGES", 2)
     table = VersionedTable(
-        Location(spark, str(tmp_path)), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+        Location(spark, str(tmp_path)),
+        lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
+        key="key",
     )
     for version in (0, 1, 1, 2, 3, 0, 4, 5, 6):
         table.merge(small_table(spark, [(9, 1), (version, 1)], "key int, n bigint"), version)

@@ -61,6 +61,11 @@ class AlsTrainer:
         per_id = self.plays.groupingSets([[side] for side in SIDES], *SIDES).count()
         return not per_id.where(F.col("count") > MLLIB_PLAYS_PER_ID).isEmpty()
 
+    def tasks(self, fits: int) -> int:
+        """Tasks for each of several fits."""
+        spark = self.plays.sparkSession
+        return task_count(spark, self.rows, fewest_rows=60_000, most_rows=5_000_000, actions=fits)
+
     def fit(self, settings: AlsSettings, seed: int = DEFAULT_SEED, fits: int = 1) -> FactorModel:
         """Train from a random start, as one of ``fits`` that run side by side.
 
@@ -69,7 +74,7 @@ class AlsTrainer:
         """
         if self.suits_mllib:
             try:
-                return self._fit_mllib(settings, seed, fits)
+                return self._fit_mllib(settings, seed, self.tasks(fits))
             except Py4JJavaError as error:
                 if "SingularMatrixException" not in str(error):
                     raise
@@ -78,10 +83,8 @@ class AlsTrainer:
         start = artists.withColumn("features", F.array(*(draw - 0.5 for draw in draws)))
         return refresh(self.plays, start, settings)
 
-    def _fit_mllib(self, settings: AlsSettings, seed: int, fits: int) -> FactorModel:
-        spark = self.plays.sparkSession
-        checkpoint_folder(spark)
-        blocks = task_count(spark, self.rows, fewest_rows=60_000, most_rows=5_000_000, actions=fits)
+    def _fit_mllib(self, settings: AlsSettings, seed: int, blocks: int) -> FactorModel:
+        checkpoint_folder(self.plays.sparkSession)
         model = ALS(
             implicitPrefs=True,
             rank=settings.factor_count,

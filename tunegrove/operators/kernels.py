@@ -4,6 +4,7 @@ The module travels with the tasks that use it, so executors need no copy of the
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Array = np.ndarray
+
 # How many queries and candidates are multiplied at a time.
 QUERY_TILE = 2_048
 FIRST_CANDIDATE_TILE = 256
@@ -20,12 +23,14 @@ LAST_CANDIDATE_TILE = 1_024
 RELATIVE_SLACK = 1e-12
 
 
-def matrix(vectors, size):
+def matrix(vectors: pa.ListArray, size: int) -> Array:
     """An Arrow column of equally long lists as a matrix of doubles."""
     return np.asarray(vectors.flatten(), dtype=np.float64).reshape(-1, size)
 
 
-def representatives(left, right, left_lots, right_lots):
+def representatives(
+    left: Array, right: Array, left_lots: Array, right_lots: Array
+) -> tuple[Array, Array]:
     """The distinct ids of some links and, for each, the connected id that drew the lowest lot."""
     ids, seen_at, ends = np.unique(np.r_[left, right], return_index=True, return_inverse=True)
     by_lot = np.argsort(np.r_[left_lots, right_lots][seen_at])
@@ -39,12 +44,12 @@ def representatives(left, right, left_lots, right_lots):
     return ids[by_lot], ids[by_lot][parent]
 
 
-def as_lists(rows):
+def as_lists(rows: Array) -> pa.ListArray:
     """A matrix as an Arrow column of lists."""
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
-def sum_runs(chunks):
+def sum_runs(chunks: Iterable[tuple[Array, Array]]) -> Iterator[tuple[Array, Array]]:
     """Sum the rows of each run of equal keys, over a stream of ``(keys, rows)`` chunks."""
     open_key = open_sum = None
     for keys, rows in chunks:
@@ -61,14 +66,16 @@ def sum_runs(chunks):
         yield open_key, open_sum
 
 
-def equation_terms(tallies, preference, confidence, vectors):
+def equation_terms(
+    tallies: list[Array], preference: Array, confidence: Array, vectors: Array
+) -> Array:
     """Per row: tallies, ``preference * y`` and the upper triangle of ``confidence * y y'``."""
     factors = np.ascontiguousarray(vectors.T)
     triangle = [confidence * factor * factors[i:] for i, factor in enumerate(factors)]
     return np.vstack([*tallies, preference * factors, *triangle]).T
 
 
-def solve_symmetric(upper, targets, ridges):
+def solve_symmetric(upper: Array, targets: Array, ridges: Array) -> Array:
     """Solve ``(U + ridge * I) x = target`` for each row, ``U`` being given by its upper triangle.
 
     A target of zero gives zero, even where its matrix is singular.
@@ -84,7 +91,7 @@ def solve_symmetric(upper, targets, ridges):
     return solved
 
 
-def cone_cosines(directions, axes):
+def cone_cosines(directions: Array, axes: Array) -> tuple[Array, Array]:
     """Each direction's own cone, and a bound on its cosine with any vector of every cone.
 
     A cone holds the vectors nearest to its axis. All of them lie beyond the plane halfway between
@@ -100,14 +107,14 @@ def cone_cosines(directions, axes):
 class Shelf(NamedTuple):
     """A bounded set of candidate vectors, longest first, with equal vectors in id order."""
 
-    ids: np.ndarray
-    vectors: np.ndarray
-    norms: np.ndarray
-    by_id: np.ndarray
-    earlier_copies: np.ndarray
+    ids: Array
+    vectors: Array
+    norms: Array
+    by_id: Array
+    earlier_copies: Array
 
     @classmethod
-    def of(cls, ids, vectors):
+    def of(cls, ids: Array, vectors: Array) -> "Shelf":
         norms = np.linalg.norm(vectors, axis=1)
         order = np.lexsort((ids, vectors[:, 0], -norms))
         ids, vectors, places = ids[order], vectors[order], np.arange(len(ids))
@@ -179,7 +186,7 @@ class Shelf(NamedTuple):
         return ids, scores
 
 
-def _growing_tiles(places):
+def _growing_tiles(places: Array) -> Iterator[Array]:
     """Small tiles while the best lists change fast, and larger ones once they have settled."""
     start = 0
     while start < len(places):
@@ -188,16 +195,16 @@ def _growing_tiles(places):
         start += width
 
 
-def rounding_step(decimals):
+def rounding_step(decimals: int | None) -> float:
     """How far apart two scores can be and still tie when they are rounded."""
     return 0.0 if decimals is None else 10.0**-decimals
 
 
-def _among(keys, sorted_keys):
+def _among(keys: Array, sorted_keys: Array) -> Array:
     return np.searchsorted(sorted_keys, keys) < np.searchsorted(sorted_keys, keys, side="right")
 
 
-def _ordered_dot(left, right, decimals):
+def _ordered_dot(left: Array, right: Array, decimals: int | None) -> Array:
     """Dot products summed first to last, so that equal vectors tie wherever they are scored."""
     products = np.cumsum(left * right, axis=1)[:, -1]
     if decimals is not None:
@@ -206,7 +213,7 @@ def _ordered_dot(left, right, decimals):
     return products + 0.0
 
 
-def _admit(ids, scores, rows, new_ids, new_scores):
+def _admit(ids: Array, scores: Array, rows: Array, new_ids: Array, new_scores: Array) -> None:
     """Merge new matches into the sorted best lists of their ``rows``, in place."""
     k = ids.shape[1]
     touched = np.unique(rows)

@@ -20,14 +20,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tunegrove.functions.vectors import norm
-from tunegrove.operators.joins import drop_ids, lookup
-from tunegrove.operators.kernels import (
-    RELATIVE_SLACK,
-    Shelf,
-    cone_cosines,
-    matrix,
-    rounding_step,
-)
+from tunegrove.operators.joins import drop_ids, lookup, stack
+from tunegrove.operators.kernels import RELATIVE_SLACK, Shelf, cone_cosines, matrix, rounding_step
 from tunegrove.operators.ordering import number_rows, running_sums, top_per_group
 from tunegrove.session import task_count
 from tunegrove.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -102,6 +96,7 @@ class Search:
     def _search_head(
         self, queries: DataFrame, head: DataFrame, barred: DataFrame | None
     ) -> DataFrame:
+        """Every query's best matches within ``head``, whose size the caller has bounded."""
         spark = queries.sparkSession
         shelve, match = self._matcher()
         arrays = spark.sparkContext.broadcast(tuple(shelve(head.toArrow())))
@@ -121,21 +116,23 @@ class Search:
     def _search_tail(
         self, queries: DataFrame, tail: DataFrame, barred: DataFrame | None, found: DataFrame
     ) -> DataFrame:
+        """Improve the matches ``found`` in the head wherever the tail has better ones."""
         tail, extent = materialize_measured(
             tail, rows=F.count("*"), length=F.max("length"), first_id=F.min("match_id")
         )
         if not extent["rows"]:
             return found
-        cones = None
+        cones, settled = None, []
         for own_cone in (True, False):
-            unsettled, count = materialize_counted(self._unsettled(queries, found, extent))
+            queries, count = materialize_counted(self._unsettled(queries, found, extent))
             if not count:
                 break
+            settled.append(drop_ids(found, "query_id", queries))
             cones = cones or _Cones(tail, extent["rows"], self.size)
-            more = self._search_packs(cones.visits(unsettled, own_cone), cones.members, barred)
-            best = top_per_group(found.unionByName(more), "query_id", "score", "match_id", self.k)
-            found = materialize(best)
-        return found
+            more = self._search_packs(cones.visits(queries, own_cone), cones.members, barred)
+            rivals = lookup(found, queries, "query_id", "left_semi").unionByName(more)
+            found = materialize(top_per_group(rivals, "query_id", "score", "match_id", self.k))
+        return stack([*settled, found])
 
     def _unsettled(self, queries: DataFrame, found: DataFrame, tail: Row) -> DataFrame:
         """``query_id, vector, floor`` of the queries that the tail might still serve better."""

@@ -44,6 +44,12 @@ class Examples:
     def where(self, condition: Column) -> "Examples":
         return replace(self, rows=self.rows.where(condition))
 
+    def tasks(self, fits: int) -> int:
+        """Tasks for each of several fits. Every task reports on every node, so few are cheaper."""
+        return task_count(
+            self.rows.sparkSession, self.size, fewest_rows=5_000, most_rows=2_000_000, actions=fits
+        )
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -96,15 +102,13 @@ class TrainingSet:
 
 @contextmanager
 def training_set(examples: Examples, fits: int = 1) -> Iterator[TrainingSet]:
-    """Assemble, index and cache ``examples`` once, for any number of fits inside the block.
+    """Assemble, index and cache ``examples`` once, for the given number of fits in the block.
 
     Rows are laid out by their key. MLlib samples by position, so this makes a seed repeat its
-    model, and lets a lost partition be rebuilt with the same samples. Every task reports on every
-    node of a tree, so when several ``fits`` run side by side, each gets fewer tasks.
+    model, and lets a lost partition be rebuilt with the same samples.
     """
-    spark = examples.rows.sparkSession
-    checkpoint_folder(spark)
-    tasks = task_count(spark, examples.size, fewest_rows=5_000, most_rows=2_000_000, actions=fits)
+    checkpoint_folder(examples.rows.sparkSession)
+    tasks = examples.tasks(fits)
     classes = {"ml_attr": {"type": "nominal", "num_vals": examples.classes.stop}}
     label = F.col(examples.label).cast("double").alias("_label", metadata=classes)
     packer = assembler(examples.features)

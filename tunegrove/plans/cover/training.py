@@ -1,6 +1,7 @@
 """Jobs that train and tune classifiers on the CSV file, holding a tenth out for testing."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,18 +89,11 @@ class Experiment:
                 partial(self.delivery.table, f"{name}_test_predictions", unlabelled),
             ],
         )
-        records = [
-            (
-                number,
-                *vars(settings).values(),
-                validation_accuracy,
-                rank,
-                *((test_accuracy, train_accuracy) if rank == 1 else (None, None)),
-            )
-            for number, (settings, validation_accuracy, rank) in enumerate(
-                zip(trials, search.validation_accuracies, search.ranks), start=1
-            )
-        ]
+        records = []
+        for place, (settings, rank) in enumerate(zip(trials, search.ranks)):
+            validated = search.validation_accuracies[place]
+            refitted = (test_accuracy, train_accuracy) if rank == 1 else (None, None)
+            records.append((place + 1, *astuple(settings), validated, rank, *refitted))
         table = small_table(self.spark, records, TRIALS)
         ranking = trees.importances(self.spark, search.winner)
         self.delivery.tables(**{f"{name}_trials": table, f"{name}_importances": ranking})
@@ -201,6 +195,7 @@ def classifier_run(
             partial(search, "categorical_tree", experiment.decoded, tree_trials),
             partial(search, "forest", experiment.decoded, forest_trials),
         ],
+        experiment.wide.tasks(len(tree_trials)),
     )
     sizes = experiment.sizes["total"], experiment.sizes["test"]
     return small_table(spark, [(*stage, *sizes, accuracy) for *stage, accuracy in stages], STAGES)

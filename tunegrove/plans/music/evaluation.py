@@ -9,11 +9,12 @@ from tunegrove.functions.bands import power_of_ten_band
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import auc
 from tunegrove.operators.joins import keep_ids, lookup, stack
+from tunegrove.operators.list_metrics import hit_rates, relevant_counts
 from tunegrove.operators.ordering import largest_group
 from tunegrove.operators.popularity import Popularity
 from tunegrove.operators.sampling import ArtistPool, is_held_out, sample_negatives
 from tunegrove.plans.music.inputs import TOP_K, Listening, complete_reports, unique_reports
-from tunegrove.session import concurrently
+from tunegrove.session import concurrently, small_table
 from tunegrove.sources.folders import InputFolder
 from tunegrove.sources.scratch import materialize
 
@@ -79,7 +80,7 @@ def mean_user_auc(spark: SparkSession, folder: str) -> DataFrame:
         "cold_start", F.explode(F.when(is_scored, both).otherwise(kept))
     )
     users = auc.auc_per_user(rows, by=["cold_start"]).select("cold_start", "auc")
-    always = spark.range(1, numPartitions=1).select(F.explode(both).alias("cold_start"))
+    always = small_table(spark, [("keep",), ("drop",)], "cold_start string")
     return (
         users.unionByName(always, allowMissingColumns=True)
         .groupBy("cold_start")
@@ -149,35 +150,9 @@ def top_five_hit_rates(spark: SparkSession, folder: str, *, k: int = TOP_K) -> D
     listening = Listening(spark, folder)
     model = listening.stored_model
     reported = materialize(keep_ids(listening.reported_pairs, "user_id", model.users))
-    users = materialize(reported.groupBy("user_id").agg(F.count("*").alias("artists")))
+    users = materialize(relevant_counts(reported))
     lists = {
         "factors": model.for_users(users).top_artists(k),
         "popularity": listening.popularity.recommend(users, k),
     }
-    shown = stack(
-        rows.select(F.lit(scorer).alias("scorer"), "user_id", "artist_id")
-        for scorer, rows in lists.items()
-    )
-    worth = lookup(reported, users, "user_id").withColumn("recall", 1 / F.col("artists"))
-    totals = (
-        shown.join(worth, ["user_id", "artist_id"], "left")
-        .unionByName(
-            spark.range(1, numPartitions=1).select(F.explode(F.lit(list(lists))).alias("scorer")),
-            allowMissingColumns=True,
-        )
-        .groupBy("scorer")
-        .agg(
-            F.count("recall").alias("hits"),
-            F.zeroifnull(F.sum("recall")).alias("recall"),
-            F.count_distinct("artist_id").alias("artists_shown"),
-        )
-    )
-    user_count = F.lit(users.count()).cast("bigint")
-    return totals.select(
-        "scorer",
-        user_count.alias("users"),
-        "hits",
-        F.try_divide("hits", k * user_count).alias("mean_precision"),
-        F.try_divide("recall", user_count).alias("mean_recall"),
-        "artists_shown",
-    )
+    return hit_rates(lists, reported, users, k)

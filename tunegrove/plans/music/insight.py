@@ -1,28 +1,23 @@
 """Jobs that look beyond AUC, at the short lists that listeners actually see."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.functions.bands import power_of_ten_band
 from tunegrove.functions.shares import share
 from tunegrove.operators.factors import closest_played
 from tunegrove.operators.joins import lookup, with_totals
-from tunegrove.operators.ordering import top_per_group
+from tunegrove.operators.list_metrics import top_of_list_quality
 from tunegrove.plans.music.inputs import TOP_K, Listening
 from tunegrove.sources.folders import InputFolder
 from tunegrove.sources.scratch import materialize
 
 
-def _discount(rank: Column) -> Column:
-    return 1 / F.log2(rank + 1)
-
-
 def ranking_quality(spark: SparkSession, folder: str, *, k: int = TOP_K) -> DataFrame:
     """Give each user's hits, reciprocal rank and NDCG among their ``k`` best logged artists.
 
-    AUC weighs all places alike, while these measures reward only the top. Unscored rows are left
-    out; an artist has its highest score and is relevant if any of its rows is positive. Users
-    without a relevant artist have no row.
+    Unscored rows are left out. An artist has its highest score, and is relevant if any of its rows
+    is positive. Users without a relevant artist have no row.
     """
     artists = (
         InputFolder(spark, folder)
@@ -31,22 +26,7 @@ def ranking_quality(spark: SparkSession, folder: str, *, k: int = TOP_K) -> Data
         .groupBy("user_id", "artist_id")
         .agg(F.max("score").alias("score"), F.bool_or("is_positive").alias("is_relevant"))
     )
-    artists = materialize(artists)
-    relevant = artists.where("is_relevant").groupBy("user_id").agg(F.count("*").alias("relevant"))
-    hits = (
-        top_per_group(artists, "user_id", "score", "artist_id", k)
-        .where("is_relevant")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("hits"),
-            (1 / F.min("rank")).alias("reciprocal_rank"),
-            F.sum(_discount(F.col("rank"))).alias("gain"),
-        )
-    )
-    best_ranks = F.sequence(F.lit(1), F.least("relevant", F.lit(k)))
-    best_gain = F.aggregate(best_ranks, F.lit(0.0), lambda gain, rank: gain + _discount(rank))
-    users = relevant.join(hits, "user_id", "left").fillna(0)
-    return users.withColumn("ndcg", F.col("gain") / best_gain).drop("gain")
+    return top_of_list_quality(materialize(artists), k)
 
 
 def recommendation_exposure(spark: SparkSession, folder: str, *, k: int = TOP_K) -> DataFrame:

@@ -14,21 +14,22 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-# How many independent fits or writes are submitted to the cluster at one time.
+# The most actions that run side by side, and the tasks per core that they have between them.
 CONCURRENT_ACTIONS = 8
+TASKS_PER_CORE = 2
 
 
 def concurrently(
-    spark: SparkSession,
-    actions: Iterable[Callable[[], Result]],
-    at_once: int = CONCURRENT_ACTIONS,
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], tasks_each: int = 1
 ) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Iterative fits leave executors idle between their many short stages; overlapping them fills
-    the gaps. Each action keeps the caller's job group, so it can be cancelled with it.
+    Small iterative fits leave executors idle between their many short stages, and overlapping them
+    fills the gaps. Actions whose ``tasks_each`` fill the cluster anyway run one after another, so
+    that their caches do not compete. Each action keeps the caller's job group.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    room = TASKS_PER_CORE * spark.sparkContext.defaultParallelism // tasks_each
+    with ThreadPoolExecutor(max(1, min(room, CONCURRENT_ACTIONS))) as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
@@ -44,10 +45,10 @@ def task_count(
 ) -> int:
     """One task per core, unless tasks would get under ``fewest_rows`` or over ``most_rows``.
 
-    Several ``actions`` that run ``concurrently`` share two tasks per core between them.
+    Several ``actions`` that will run ``concurrently`` share the cores.
     """
     cores = spark.sparkContext.defaultParallelism
-    fair_share = min(cores, math.ceil(2 * cores / min(actions, CONCURRENT_ACTIONS)))
+    fair_share = min(cores, TASKS_PER_CORE * cores // min(actions, CONCURRENT_ACTIONS))
     return max(1, min(fair_share, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))
 
 

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunegrove.sources.files import Location
 
@@ -33,14 +34,19 @@ class VersionedTable:
     """A table that is replaced as a whole, or has numbered changes merged into it.
 
     ``combine`` turns stored rows and changed rows, taken together, into the new rows: a sum per
-    key, say. It must return the columns that it gets, and give the same in one step as in several.
+    id, say. It must return the columns that it gets, and give the same in one step as in several.
+    Files are sorted by ``key``, if there is one, so that reading a few keys can skip most of them.
     """
 
     def __init__(
-        self, location: Location, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        location: Location,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: str | None = None,
     ):
         self.location = location
         self.combine = combine
+        self.key = key
         self._written_schema = None
 
     def _live_writes(self, as_of: float = math.inf) -> list[_Write]:
@@ -60,7 +66,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet((self.location / name).path)
+        laid_out = rows.sortWithinPartitions(self.key) if self.key else rows
+        laid_out.write.parquet((self.location / name).path)
         (self.location / "_done" / name).touch()
         self._written_schema = rows.schema
 
@@ -77,17 +84,20 @@ class VersionedTable:
         writes = self._live_writes()
         return len(writes) <= 1 and all(write.location.size() <= SMALL_BYTES for write in writes)
 
-    def read(self, keys: DataFrame | None = None, as_of: float = math.inf) -> DataFrame:
+    def read(self, touching: DataFrame | None = None, as_of: float = math.inf) -> DataFrame:
         """The table as of a version, by default the last. Later writes do not disturb the result.
 
-        With ``keys``, only rows that agree with one of its rows are read and combined.
+        With ``touching``, only the rows whose ``key`` occurs in that table are read and combined.
         """
         writes = self._live_writes(as_of)
         if not writes:
             raise FileNotFoundError(f"Nothing has been written to {self.location.path} yet")
         rows = self._rows(writes)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        if touching is not None:
+            if not self.is_small():
+                lowest, highest = touching.agg(F.min(self.key), F.max(self.key)).first()
+                rows = rows.where(F.col(self.key).between(lowest, highest))
+            rows = rows.join(touching.select(self.key).distinct(), self.key, "left_semi")
         return rows if len(writes) == 1 else self.combine(rows)
 
     def replace(self, rows: DataFrame) -> None:

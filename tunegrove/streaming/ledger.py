@@ -20,7 +20,9 @@ class SeenIds:
         self._block = F.expr(f"shiftright(`{id_column}`, 6) AS _block")
         self._bit = F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
         self._table = VersionedTable(
-            location, lambda rows: rows.groupBy("_block").agg(F.bit_or("_bits").alias("_bits"))
+            location,
+            lambda rows: rows.groupBy("_block").agg(F.bit_or("_bits").alias("_bits")),
+            key="_block",
         )
 
     def unseen(self, batch: DataFrame, version: int) -> DataFrame:

@@ -136,6 +136,7 @@ def stream_daily_chart(
         lambda rows: rows.groupBy("play_date", "artist_id").agg(
             F.sum("total_plays").alias("total_plays")
         ),
+        key="play_date",
     )
 
     def update(batch: _Batch) -> None:
@@ -177,7 +178,7 @@ def stream_recommendations(
     equations = replace(als.TUNED.equations, size=vector_size(artists))
     gram = equations.gram(artists)
     lists = _top_lists(job, "lists", "user_id")
-    sums = VersionedTable(job.home / "sums", lambda rows: equations.add_up(rows, "user_id"))
+    sums = VersionedTable(job.home / "sums", partial(equations.add_up, key="user_id"), "user_id")
 
     def update(batch: _Batch) -> None:
         sums.merge(als.user_sums(batch.reports, artists, equations), batch.version)
