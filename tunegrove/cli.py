@@ -16,7 +16,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if isinstance(default, bool):
             command.add_argument(flag, action="store_true")
         elif isinstance(default, int | float):
-            command.add_argument(flag, type=type(default), default=default, help="%(default)s")
+            kind = type(default)
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
         elif default is None:
             command.add_argument(flag)
 
@@ -30,7 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("folder", help="the folder of input files and tables")
         command.add_argument("--save", metavar="PATH", help="write the result as a new table")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="%(default)s")
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         _add_job_options(command, job)
     return parser
 

@@ -97,6 +97,7 @@ class AlsTrainer:
             ratingCol="play_count",
             numUserBlocks=blocks,
             numItemBlocks=blocks,
+            # Short lineages make tasks quicker to send, and a lost executor cheaper to recover.
             checkpointInterval=4,
         ).fit(self.plays)
         users = model.userFactors.selectExpr("bigint(id) AS user_id", "features")

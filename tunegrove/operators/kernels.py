@@ -5,6 +5,7 @@ The module travels with the tasks that use it, so executors need no copy of the
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -49,11 +50,15 @@ def as_lists(rows: Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
+def _run_starts(keys: Array) -> Array:
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+
+
 def sum_runs(chunks: Iterable[tuple[Array, Array]]) -> Iterator[tuple[Array, Array]]:
     """Sum the rows of each run of equal keys, over a stream of ``(keys, rows)`` chunks."""
     open_key = open_sum = None
     for keys, rows in chunks:
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        starts = _run_starts(keys)
         keys, sums = keys[starts], np.add.reduceat(rows, starts)
         if open_key is not None and open_key[0] == keys[0]:
             sums[:1] += open_sum
@@ -66,13 +71,14 @@ def sum_runs(chunks: Iterable[tuple[Array, Array]]) -> Iterator[tuple[Array, Arr
         yield open_key, open_sum
 
 
-def equation_terms(
-    tallies: list[Array], preference: Array, confidence: Array, vectors: Array
-) -> Array:
-    """Per row: tallies, ``preference * y`` and the upper triangle of ``confidence * y y'``."""
-    factors = np.ascontiguousarray(vectors.T)
-    triangle = [confidence * factor * factors[i:] for i, factor in enumerate(factors)]
-    return np.vstack([*tallies, preference * factors, *triangle]).T
+def equation_sums(
+    keys: Array, tallies: list[Array], preference: Array, confidence: Array, vectors: Array
+) -> tuple[Array, Array]:
+    """Per run of keys: tallies, ``preference * y`` and the triangle of ``confidence * yy'``."""
+    starts, factors = _run_starts(keys), np.ascontiguousarray(vectors.T)
+    triangle = (confidence * factor * factors[i:] for i, factor in enumerate(factors))
+    terms = chain(tallies, [preference * factors], triangle)
+    return keys[starts], np.vstack([np.add.reduceat(term, starts, axis=-1) for term in terms]).T
 
 
 def solve_symmetric(upper: Array, targets: Array, ridges: Array) -> Array:

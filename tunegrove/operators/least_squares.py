@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunegrove.operators.kernels import as_lists, equation_terms, matrix, solve_symmetric, sum_runs
+from tunegrove.operators.kernels import as_lists, equation_sums, matrix, solve_symmetric, sum_runs
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -62,13 +62,13 @@ class LeastSquares:
         """
         size = self.size
 
-        def terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        def batch_sums(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             ids, *tallies, preference, confidence = (c.to_numpy() for c in batch.columns[:-1])
             vectors = matrix(batch["features"], size)
-            return ids, equation_terms(tallies, preference, confidence, vectors)
+            return equation_sums(ids, tallies, preference, confidence, vectors)
 
         def add(batches: Batches) -> Batches:
-            for ids, sums in sum_runs(map(terms, batches)):
+            for ids, sums in sum_runs(map(batch_sums, batches)):
                 yield pa.record_batch({key: ids, "sums": as_lists(sums)})
 
         used = pairs.selectExpr(f"bigint({key})", *TALLIES, "preference", "confidence", "features")

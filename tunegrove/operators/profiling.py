@@ -41,12 +41,12 @@ def quantiles(
     ``n`` non-null values is off by at most ``rank_error * n``.
     """
     # Merging many sketches can cost precision, so they are kept twice as fine as is promised.
-    accuracy = int(2 / rank_error)
+    accuracy, wanted = int(2 / rank_error), F.lit(list(shares))
     sketches = [
         F.struct(
             F.lit(name).alias("column"),
             F.count(name).alias("n"),
-            F.percentile_approx(name, list(shares), accuracy).alias("values"),
+            F.percentile_approx(name, wanted, accuracy).alias("values"),
         )
         for name in columns
     ]

@@ -62,12 +62,13 @@ class Experiment:
             ],
         )
         counts = class_metrics.confusion_counts(predictions.where("split = 'train'"))
+        matrix = class_metrics.confusion_matrix(counts, COVER_CLASSES)
         reports = self.delivery.tables(
             simple_tree_nodes=nodes,
             simple_tree_importances=trees.importances(self.spark, model),
             simple_tree_scores=class_metrics.overall_scores(counts),
             simple_tree_confusion_counts=counts,
-            simple_tree_confusion_matrix=class_metrics.confusion_matrix(counts, COVER_CLASSES),
+            simple_tree_confusion_matrix=matrix.orderBy("label"),
         )
         return {"simple_tree_predictions": predictions, **reports}
 
