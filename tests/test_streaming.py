@@ -14,11 +14,14 @@ from tests.support import assert_matches_definition, assert_rows, rows_of, selec
 from tunegrove.jobs import all_jobs
 from tunegrove.plans.music.serving import recommendation_table_publish
 from tunegrove.session import small_table
+from tunegrove.sources import versions
 from tunegrove.sources.files import Location
+from tunegrove.sources.schemas import TABLES
 from tunegrove.sources.versions import VersionedTable
 from tunegrove.streaming.cover import stream_cover_predictions
 from tunegrove.streaming.ledger import SeenIds
-from tunegrove.streaming.music import stream_daily_chart, stream_recommendations
+from tunegrove.streaming.music import play_totals_upsert, stream_daily_chart, stream_recommendations
+from tunegrove.streaming.tables import LiveTables
 
 STREAMED_TABLE = {
     "stream_play_counts": "play_lines",
@@ -35,10 +38,11 @@ class Inbox:
 
     def __init__(self, source: str, table: str, home: Path):
         file = f"{table}.parquet"
-        self.folder = str(shutil.copytree(source, home / "in", ignore=lambda *_: [file]))
-        self.output = str(home / "out")
+        self.folder, self.output = str(home / "in"), str(home / "out")
         self.watched = home / "in" / file
-        self.watched.mkdir()
+        self.watched.mkdir(parents=True)
+        for other in TABLES.keys() - {table}:
+            shutil.copyfile(f"{source}/{other}.parquet", f"{self.folder}/{other}.parquet")
         rows = pq.read_table(f"{source}/{file}")
         shuffled = np.random.default_rng(10).permutation(len(rows))
         self.parts = [rows.take(part) for part in np.array_split(shuffled, 3)]
@@ -50,7 +54,7 @@ class Inbox:
 
     def forget_last_batch(self) -> None:
         """Leave things as after a crash between writing a batch and noting that it is done."""
-        for commits in Path(self.output).glob("*/progress/*/commits"):
+        for commits in Path(self.output).glob("state/*/progress/*/commits"):
             last = max(int(file.name) for file in commits.glob("[0-9]*"))
             (commits / str(last)).unlink()
             (commits / f".{last}.crc").unlink()
@@ -73,9 +77,9 @@ def test_a_stream_resumes_as_files_arrive(spark, awkward, tmp_path, name):
     "job, table",
     [
         (stream_daily_chart, "seen"),
-        (stream_daily_chart, "totals"),
-        (stream_daily_chart, "chart"),
-        (stream_recommendations, "lists"),
+        (stream_daily_chart, "daily_totals"),
+        (stream_daily_chart, "daily_chart"),
+        (stream_recommendations, "recommendations"),
     ],
 )
 def test_a_crash_between_the_tables_of_one_batch(spark, awkward, tmp_path, monkeypatch, job, table):
@@ -92,6 +96,13 @@ def test_a_crash_between_the_tables_of_one_batch(spark, awkward, tmp_path, monke
     assert_rows(job(spark, awkward, output=str(tmp_path)), rows_of(job(spark, awkward)))
 
 
+def test_another_reader_sees_pending_changes_merged_in(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "SMALL_BYTES", 0)
+    play_totals_upsert(spark, awkward, output=str(tmp_path))
+    totals = LiveTables(spark, str(tmp_path)).play_totals.read()
+    assert_matches_definition(totals, "play_totals_upsert", awkward)
+
+
 def test_chart_days_are_utc_in_any_session(spark, awkward):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_matches_definition(stream_daily_chart(spark, awkward), "stream_daily_chart", awkward)

@@ -17,3 +17,8 @@ def dot(left: str, right: str, size: int) -> Column:
 def norm(vector: str, size: int) -> Column:
     """The Euclidean length of a named column."""
     return F.sqrt(dot(vector, vector, size))
+
+
+def has_no_nulls(values: Column) -> Column:
+    """Whether an array of numbers is complete: only then is a vain search false, not null."""
+    return F.array_contains(values, float("nan")).isNotNull()

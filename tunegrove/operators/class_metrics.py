@@ -16,10 +16,11 @@ def confusion_counts(
     predictions: DataFrame, by: Sequence[str] = (), label: str = "label"
 ) -> DataFrame:
     """``label, prediction, checks`` for each combination that occurs; rows with a null drop out."""
+    # Nulls go uncounted instead of being filtered, because a filter would run a model twice.
     return (
-        predictions.dropna(subset=[label, "prediction"])
-        .groupBy(*by, F.col(label).alias("label"), "prediction")
-        .agg(F.count("*").alias("checks"))
+        predictions.groupBy(*by, F.col(label).alias("label"), "prediction")
+        .agg(F.count(F.col(label) == F.col("prediction")).alias("checks"))
+        .where("checks > 0")
     )
 
 
@@ -111,12 +112,14 @@ def calibration(predictions: DataFrame, bands: int, label: str = "label") -> Dat
     """Mean confidence beside accuracy, in equally wide bands of the top class's ``probability``."""
     confidence = F.array_max("probability")
     band = F.least(F.floor(confidence * bands), F.lit(bands - 1))
+    is_right = F.col(label) == F.col("prediction")
     return (
-        predictions.dropna(subset=[label, "prediction"])
+        predictions.where(F.col(label).isNotNull())
         .groupBy((band / bands).alias("min_confidence"))
         .agg(
-            F.count("*").alias("checks"),
+            F.count(is_right).alias("checks"),
             F.avg(confidence).alias("mean_confidence"),
-            F.avg((F.col(label) == F.col("prediction")).cast("double")).alias("accuracy"),
+            F.avg(is_right.cast("double")).alias("accuracy"),
         )
+        .where("checks > 0")
     )

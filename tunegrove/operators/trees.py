@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
-from tunegrove.operators.features import all_present, as_array, assembler, indexer
+from tunegrove.functions.vectors import has_no_nulls
+from tunegrove.operators.features import as_array, assembler, indexer
 from tunegrove.session import small_table, task_count
 from tunegrove.sources.scratch import checkpoint_folder, scratch_path
 
@@ -149,13 +150,12 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """
     features = feature_names(model)
     others = [name for name in rows.columns if name not in features]
-    # This stands in for the model's first stage, which is slower and fails on a null.
+    # This stands in for the model's first stage, which fails on a null.
     packer, *later_stages = model.stages
-    values = F.when(all_present(features), as_array(features))
-    vector = array_to_vector(values.otherwise(F.array_repeat(F.lit(0.0), len(features))))
-    packed = rows.select(
-        *others, all_present(features).alias("_complete"), vector.alias(packer.getOutputCol())
-    )
+    values = rows.select(*others, as_array(features).alias("_values"))
+    checked = values.withColumn("_complete", has_no_nulls(F.col("_values")))
+    vector = array_to_vector(F.expr(f"if(_complete, _values, array_repeat(0D, {len(features)}))"))
+    packed = checked.withColumn(packer.getOutputCol(), vector)
     predicted = PipelineModel(later_stages).transform(packed)
     probability = F.when(F.col("_complete"), vector_to_array("probability")).alias("probability")
     likeliest = F.expr("double(array_position(probability, array_max(probability)) - 1)")

@@ -76,4 +76,5 @@ def tree_calibration(
     """Check on visited plots whether the default tree of the CSV file is as right as it is sure."""
     land = LandCover(spark, folder)
     tree = trees.fit_model(land.line_examples, trees.SIMPLE_TREE, seed)
-    return class_metrics.calibration(trees.predict(tree, land.training_plots), bands, COVER_TYPE)
+    predictions = trees.predict(tree, spread(land.training_plots))
+    return class_metrics.calibration(predictions, bands, COVER_TYPE)

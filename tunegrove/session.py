@@ -55,7 +55,7 @@ def task_count(
 def spread(table: DataFrame) -> DataFrame:
     """Share out a stored table that is too compact to occupy the cores, ahead of costly work."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -10,13 +10,13 @@ from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import trees
 from tunegrove.plans.cover.inputs import LandCover
 from tunegrove.sources.schemas import COVER_TYPE
-from tunegrove.sources.versions import VersionedTable
 from tunegrove.streaming.runner import StreamJob
+from tunegrove.streaming.tables import add_checks
 
 
 def _saved_tree(job: StreamJob, land: LandCover, seed: int) -> PipelineModel:
     """The job's tree. Only the first run fits it; a save that was cut short does not count."""
-    models = job.home / "model"
+    models = job.state / "model"
     if not (models / "_done").names():
         name = uuid.uuid4().hex
         tree = trees.fit_model(land.line_examples, trees.SIMPLE_TREE, seed)
@@ -29,7 +29,7 @@ def _saved_tree(job: StreamJob, land: LandCover, seed: int) -> PipelineModel:
 def stream_cover_predictions(
     spark: SparkSession, folder: str, *, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Classify plots as they arrive with a saved tree, appending to the table ``predictions``.
+    """Classify plots as they arrive with a saved tree, appending to ``plot_predictions``.
 
     ``confidence`` is the predicted class's share of its leaf. A plot with a null feature is kept,
     but not ``scored``.
@@ -42,7 +42,7 @@ def stream_cover_predictions(
         "prediction",
         F.array_max("probability").alias("confidence"),
     )
-    return job.append(predictions=predictions)["predictions"]
+    return job.append(plot_predictions=predictions)["plot_predictions"]
 
 
 def stream_model_accuracy(
@@ -52,18 +52,11 @@ def stream_model_accuracy(
     job = StreamJob(spark, folder, output, "model_accuracy")
     is_right = F.col("label") == F.col("prediction")
     tallies = {"checks": is_right.isNotNull(), "correct": is_right, "skipped": is_right.isNull()}
-    accuracy = F.try_divide("correct", "checks")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("model_id").agg(*(F.sum(name).alias(name) for name in tallies))
-        return totals.withColumn("accuracy", accuracy)
-
-    table = VersionedTable(job.home / "accuracy", add_up)
+    ones = [F.when(holds, 1).otherwise(0).alias(name) for name, holds in tallies.items()]
+    table = job.tables.model_accuracy
 
     def update(visits: DataFrame, version: int) -> None:
-        counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
-        figures = visits.groupBy("model_id").agg(*counts)
-        table.merge(figures.withColumn("accuracy", accuracy), version)
+        table.merge(add_checks(visits.select("model_id", *ones)), version)
 
     job.drain(job.arrivals("cover_checks"), update)
     return table.read()

@@ -10,7 +10,7 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.functions.bands import utc_date
@@ -40,7 +40,7 @@ class _Batch(NamedTuple):
 
 def _drain_feed(job: StreamJob, listening: Listening, update: Callable[[_Batch], None]) -> None:
     aliases = materialize(listening.aliases)
-    seen = SeenIds(job.home / "seen", "play_id")
+    seen = SeenIds(job.state / "seen", "play_id")
 
     def handle(delivered: DataFrame, version: int) -> None:
         reports = canonicalize(seen.unseen(unique_reports(delivered), version), aliases)
@@ -50,35 +50,14 @@ def _drain_feed(job: StreamJob, listening: Listening, update: Callable[[_Batch],
     job.drain(job.arrivals("plays"), handle)
 
 
-def _play_totals(job: StreamJob, *keys: str) -> VersionedTable:
-    """A table of ``total_plays, reports, last_played_at`` per key."""
-    return VersionedTable(
-        job.home / "totals",
-        lambda rows: rows.groupBy(*keys).agg(
-            F.sum("total_plays").alias("total_plays"),
-            F.sum("reports").alias("reports"),
-            F.max("last_played_at").alias("last_played_at"),
-        ),
-    )
-
-
 def _as_totals(reports: DataFrame, *keys: str) -> DataFrame:
     return reports.selectExpr(
         *keys, "play_count AS total_plays", "1 AS reports", "played_at AS last_played_at"
     )
 
 
-def _top_lists(job: StreamJob, name: str, owner: str) -> VersionedTable:
-    """A table of short lists, where the list with the latest ``version`` replaces older ones."""
-    latest = F.max("version").over(Window.partitionBy(owner))
-    return VersionedTable(
-        job.home / name,
-        lambda rows: rows.withColumn("latest", latest).where("version = latest").drop("latest"),
-    )
-
-
 def stream_play_counts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
-    """Parse play lines as they arrive, appending to the tables ``counts`` and ``quarantine``.
+    """Parse play lines as they arrive, appending to ``play_counts`` and ``play_quarantine``.
 
     Returns every line once, with the ``status`` 'loaded' or 'quarantined'.
     """
@@ -86,11 +65,11 @@ def stream_play_counts(spark: SparkSession, folder: str, *, output: str | None =
     aliases = materialize(Listening(spark, folder).aliases)
     lines = job.arrivals("play_lines")
     tables = job.append(
-        counts=canonicalize(parse_plays(lines), aliases), quarantine=play_faults(lines)
+        play_counts=canonicalize(parse_plays(lines), aliases), play_quarantine=play_faults(lines)
     )
-    loaded = tables["counts"].withColumn("status", F.lit("loaded"))
-    quarantined = tables["quarantine"].select("line_no", F.lit("quarantined").alias("status"))
-    return quarantined.unionByName(loaded, allowMissingColumns=True)
+    loaded = tables["play_counts"].withColumn("status", F.lit("loaded"))
+    held = tables["play_quarantine"].select("line_no", F.lit("quarantined").alias("status"))
+    return held.unionByName(loaded, allowMissingColumns=True)
 
 
 def play_totals_upsert(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -99,7 +78,7 @@ def play_totals_upsert(spark: SparkSession, folder: str, *, output: str | None =
     Known pairs are updated and new ones inserted. A batch that comes again changes nothing.
     """
     job, listening = StreamJob(spark, folder, output, "play_totals"), Listening(spark, folder)
-    totals = _play_totals(job, *als.SIDES)
+    totals = job.tables.play_totals
     if totals.version() < 0:
         undated = listening.history.withColumn("played_at", F.lit(None).cast("timestamp"))
         totals.merge(_as_totals(undated, *als.SIDES).withColumn("reports", F.lit(0)), version=0)
@@ -116,7 +95,7 @@ def stream_artist_popularity(
 ) -> DataFrame:
     """Keep each artist's reports, total plays and time of last play current from the feed."""
     job = StreamJob(spark, folder, output, "artist_popularity")
-    totals = _play_totals(job, "artist_id")
+    totals = job.tables.artist_totals
 
     def update(batch: _Batch) -> None:
         totals.merge(_as_totals(batch.reports, "artist_id"), batch.version)
@@ -130,14 +109,7 @@ def stream_daily_chart(
 ) -> DataFrame:
     """Keep each UTC day's most-played artists current, correcting past days for late reports."""
     job = StreamJob(spark, folder, output, "daily_chart")
-    chart = _top_lists(job, "chart", "play_date")
-    totals = VersionedTable(
-        job.home / "totals",
-        lambda rows: rows.groupBy("play_date", "artist_id").agg(
-            F.sum("total_plays").alias("total_plays")
-        ),
-        key="play_date",
-    )
+    totals, chart = job.tables.daily_totals, job.tables.daily_chart
 
     def update(batch: _Batch) -> None:
         date = utc_date(F.col("played_at")).alias("play_date")
@@ -154,9 +126,9 @@ def stream_daily_chart(
 def stream_factor_scores(
     spark: SparkSession, folder: str, *, output: str | None = None
 ) -> DataFrame:
-    """Append each arriving report's score under the stored model to the table ``scores``."""
+    """Append each arriving report's score under the stored model to ``report_scores``."""
     job, listening = StreamJob(spark, folder, output, "factor_scores"), Listening(spark, folder)
-    model, scores = listening.stored_model, VersionedTable(job.home / "scores")
+    model, scores = listening.stored_model, job.tables.report_scores
 
     def update(batch: _Batch) -> None:
         scores.append(model.score(batch.reports.select("play_id", *als.SIDES)), batch.version)
@@ -177,8 +149,8 @@ def stream_recommendations(
     artists = listening.folder.table("artist_factors")
     equations = replace(als.TUNED.equations, size=vector_size(artists))
     gram = equations.gram(artists)
-    lists = _top_lists(job, "lists", "user_id")
-    sums = VersionedTable(job.home / "sums", partial(equations.add_up, key="user_id"), "user_id")
+    lists = job.tables.recommendations
+    sums = VersionedTable(job.state / "sums", partial(equations.add_up, key="user_id"), "user_id")
 
     def update(batch: _Batch) -> None:
         sums.merge(als.user_sums(batch.reports, artists, equations), batch.version)

@@ -12,6 +12,7 @@ from tunegrove.sources.files import Location
 from tunegrove.sources.folders import InputFolder, OutputFolder
 from tunegrove.sources.scratch import scratch_scope
 from tunegrove.sources.versions import VersionedTable
+from tunegrove.streaming.tables import LiveTables
 
 # A backlog is taken in about this many batches, unless a batch would then have too many files.
 BACKLOG_BATCHES = 3
@@ -19,12 +20,14 @@ MAX_FILES_PER_BATCH = 2_000
 
 
 class StreamJob:
-    """One job's place under ``output``, which holds its tables and how far it has got."""
+    """One job's view of ``output``: the tables there, and its own ``state`` folder."""
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None, name: str):
         self.spark = spark
         self.inputs = InputFolder(spark, folder)
-        self.home = OutputFolder(spark, output).location / name
+        self.output = OutputFolder(spark, output).location
+        self.tables = LiveTables(spark, self.output.path)
+        self.state = self.output / "state" / name
 
     def arrivals(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema.
@@ -43,7 +46,7 @@ class StreamJob:
         return reader.option("maxFilesPerTrigger", per_batch).parquet(source.path)
 
     def _replay_parts(self, table: str) -> Location:
-        parts = VersionedTable(self.home / "replay")
+        parts = VersionedTable(self.state / "replay")
         if parts.version() < 0:
             rows = self.inputs.table(table)
             tasks = task_count(self.spark, rows.count() // BACKLOG_BATCHES, 10_000, 2_000_000)
@@ -52,10 +55,11 @@ class StreamJob:
 
     def append(self, **streams: DataFrame) -> dict[str, DataFrame]:
         """Append each stream to the Parquet table of its name, and return those tables."""
+        paths = {name: (self.output / name).path for name in streams}
         queries = []
         try:
             for name, rows in streams.items():
-                writer = rows.writeStream.format("parquet").option("path", (self.home / name).path)
+                writer = rows.writeStream.format("parquet").option("path", paths[name])
                 queries.append(self._start(writer, name))
             for query in queries:
                 query.awaitTermination()
@@ -63,7 +67,7 @@ class StreamJob:
             for query in queries:
                 query.stop()
         return {
-            name: self.spark.read.schema(rows.schema).parquet((self.home / name).path)
+            name: self.spark.read.schema(rows.schema).parquet(paths[name])
             for name, rows in streams.items()
         }
 
@@ -84,9 +88,9 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if not (self.home / "progress/batches/commits").names():
+        if not (self.state / "progress/batches/commits").names():
             apply(self.spark.createDataFrame([], rows.schema), 0)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", (self.home / "progress" / name).path)
+        writer = writer.option("checkpointLocation", (self.state / "progress" / name).path)
         return writer.trigger(availableNow=True).start()
