@@ -31,10 +31,10 @@ def parse_cover(lines: DataFrame) -> DataFrame:
     # The class is cut from the line's end, so a job that needs no feature never splits the line.
     fields = lines.where(matches(F.col("line"), COVER_LINE)).selectExpr(
         "line_no",
-        "split(line, ',') AS fields",
+        "try_cast(split(line, ',') AS array<int>) AS fields",
         f"double(try_cast(substring_index(line, ',', -1) AS int)) AS {COVER_TYPE}",
     )
-    features = [f"try_cast(get(fields, {i}) AS int) AS {n}" for i, n in enumerate(WIDE_FEATURES)]
+    features = [f"get(fields, {position}) AS {name}" for position, name in enumerate(WIDE_FEATURES)]
     return fields.selectExpr("line_no", *features, COVER_TYPE)
 
 
