@@ -112,15 +112,15 @@ def test_a_fitted_model_is_solved_saved_and_prefers_played_artists(spark, small,
 
 
 @pytest.mark.parametrize(
-    "plays, plays_per_id",
+    "plays, plays_per_block",
     [
         pytest.param([(2**40, 1, 3), (2**40, -(2**50), 1), (5, 1, 2)], 100, id="wide ids"),
         pytest.param([(1, 1, 3), (1, 2, 0), (2, 1, -1)], 100, id="singular for MLlib"),
         pytest.param([(1, n % 7, n) for n in range(40)] + [(2, 1, 1)], 10, id="hot user"),
     ],
 )
-def test_training_goes_on_where_mllib_cannot(spark, monkeypatch, plays, plays_per_id):
-    monkeypatch.setattr(als, "MLLIB_PLAYS_PER_ID", plays_per_id)
+def test_training_goes_on_where_mllib_cannot(spark, monkeypatch, plays, plays_per_block):
+    monkeypatch.setattr(als, "MLLIB_PLAYS_PER_BLOCK", plays_per_block)
     model = als.AlsTrainer(small_table(spark, plays, PLAYS)).fit(replace(als.TUNED, iterations=2))
     assert dict(model.users.dtypes)["features"] == "array<double>"
     users, artists = vectors_of(rows_of(model.users)), vectors_of(rows_of(model.artists))
@@ -128,6 +128,15 @@ def test_training_goes_on_where_mllib_cannot(spark, monkeypatch, plays, plays_pe
     assert users[plays[0][0]] @ artists[1] > 0.5
 
 
+@pytest.mark.parametrize("stride, vector_type", [(1, "array<float>"), (4, "array<double>")])
+def test_mllib_trains_only_if_ids_spread_over_its_blocks(spark, monkeypatch, stride, vector_type):
+    monkeypatch.setattr(als, "MLLIB_PLAYS_PER_BLOCK", 20)
+    monkeypatch.setattr(als.AlsTrainer, "tasks", lambda trainer, fits: 4)
+    plays = small_table(spark, [(stride * n, n % 20, 1) for n in range(40)], PLAYS)
+    model = als.AlsTrainer(plays).fit(replace(als.TUNED, iterations=1))
+    assert dict(model.users.dtypes)["features"] == vector_type
+
+
 def test_no_plays_give_an_empty_model(spark, empty):
     assert factor_model_fit(spark, empty).isEmpty()
     assert factor_model_refresh(spark, empty).isEmpty()

@@ -16,13 +16,16 @@ from tunegrove.functions.chance import DEFAULT_SEED, uniform
 from tunegrove.operators.factors import FactorModel
 from tunegrove.operators.joins import lookup
 from tunegrove.operators.least_squares import LeastSquares
+from tunegrove.operators.ordering import largest_group
 from tunegrove.session import concurrently, task_count
 from tunegrove.sources.scratch import LatestState, checkpoint_folder, materialize
 
 SIDES = ("user_id", "artist_id")
-# MLlib takes 32-bit ids, and keeps all plays of one id in the memory of one task.
+# MLlib takes 32-bit ids and deals them into blocks by their remainder. One task holds all plays of
+# a block in memory, and every task has a buffer for each pair of a user and an artist block.
 MLLIB_IDS = range(-(2**31), 2**31)
-MLLIB_PLAYS_PER_ID = 20_000_000
+MLLIB_PLAYS_PER_BLOCK = 20_000_000
+MLLIB_BLOCKS = 1_000
 # Up to this many numbers, a table of vectors is broadcast to the plays: 32 MB.
 BROADCAST_VALUES = 4_000_000
 
@@ -52,14 +55,15 @@ class AlsTrainer:
     def __init__(self, plays: DataFrame):
         self.plays = materialize(plays)
         is_wide = (F.least(*SIDES) < MLLIB_IDS[0]) | (F.greatest(*SIDES) > MLLIB_IDS[-1])
-        self.rows, wide_ids = self.plays.agg(F.count("*"), F.count_if(is_wide)).first()
-        self.suits_mllib = self.rows > 0 and not wide_ids and not self._has_hot_id()
+        self.rows, self._wide_ids = self.plays.agg(F.count("*"), F.count_if(is_wide)).first()
 
-    def _has_hot_id(self) -> bool:
-        if self.rows <= MLLIB_PLAYS_PER_ID:
+    def _suits_mllib(self, blocks: int) -> bool:
+        if not self.rows or self._wide_ids or blocks > MLLIB_BLOCKS:
             return False
-        per_id = self.plays.groupingSets([[side] for side in SIDES], *SIDES).count()
-        return not per_id.where(F.col("count") > MLLIB_PLAYS_PER_ID).isEmpty()
+        if self.rows <= MLLIB_PLAYS_PER_BLOCK:
+            return True
+        dealt = self.plays.select(F.posexplode(F.array(*(F.pmod(side, blocks) for side in SIDES))))
+        return largest_group(dealt, *dealt.columns) <= MLLIB_PLAYS_PER_BLOCK
 
     def tasks(self, fits: int) -> int:
         """Tasks for each of several fits."""
@@ -69,12 +73,13 @@ class AlsTrainer:
     def fit(self, settings: AlsSettings, seed: int = DEFAULT_SEED, fits: int = 1) -> FactorModel:
         """Train from a random start, as one of ``fits`` that run side by side.
 
-        MLlib does the work where it can. Ids beyond 32 bits, an id with too many plays for one
-        task, and data too thin for MLlib's solver go to ``refresh``, which has the same equations.
+        MLlib does the work where it can. Plays that are too many, too skewed or too thin for it,
+        or have ids beyond 32 bits, go to ``refresh``, which solves the same equations.
         """
-        if self.suits_mllib:
+        blocks = self.tasks(fits)
+        if self._suits_mllib(blocks):
             try:
-                return self._fit_mllib(settings, seed, self.tasks(fits))
+                return self._fit_mllib(settings, seed, blocks)
             except Py4JJavaError as error:
                 if "SingularMatrixException" not in str(error):
                     raise

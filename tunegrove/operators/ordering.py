@@ -53,9 +53,9 @@ def top_per_group(frame: DataFrame, group: str, by: str, tie_break: str, k: int)
     return frame.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
-def largest_group(table: DataFrame, key: str) -> int:
-    """The number of rows of the most frequent ``key``."""
-    return table.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+def largest_group(table: DataFrame, *keys: str) -> int:
+    """The number of rows of the most frequent value of ``keys``."""
+    return table.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
 def running_sums(
