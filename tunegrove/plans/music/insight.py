@@ -58,7 +58,7 @@ def recommendation_reasons(spark: SparkSession, folder: str, *, k: int = TOP_K)
     """
     listening = Listening(spark, folder)
     model = listening.stored_model
-    history = materialize(listening.history.select("user_id", "artist_id"))
+    history = materialize(listening.history.select("user_id", "artist_id").distinct())
     lists = materialize(model.top_artists(k, heard=history))
     reasons = closest_played(lists, history, model.artists)
     return lists.join(reasons, ["user_id", "rank"], "left")
