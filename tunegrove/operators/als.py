@@ -121,7 +121,7 @@ class _Side:
         self.key, self.other_key = key, other_key
         ranges = pairs.repartitionByRange(key, other_key).sortWithinPartitions(key)
         self.pairs = materialize(ranges.withColumn("block", F.spark_partition_id()))
-        self.state = LatestState()
+        self.state = LatestState(pairs.sparkSession)
 
     def solve(self, others: DataFrame, equations: LeastSquares) -> DataFrame:
         """This side's best vectors for the given vectors of the other side.

@@ -32,7 +32,7 @@ def follow_chains(pointers: DataFrame, source: str, target: str) -> DataFrame:
         (F.col(source) != F.col(target)).cast("bigint").alias("hops"),
         F.col("_moves").isNotNull().alias("loops"),
     )
-    state, unfinished = LatestState(), None
+    state, unfinished = LatestState(pointers.sparkSession), None
     while True:
         paths = state.store(paths)
         before, unfinished = unfinished, paths.where("loops").count()

@@ -109,11 +109,11 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
 class LatestState:
     """Room for the state of a loop. Each state is removed once its successor is stored."""
 
-    def __init__(self):
-        self._folder = None
+    def __init__(self, spark: SparkSession):
+        self._parent, self._folder = _current_folder(spark), None
 
     def store(self, frame: DataFrame) -> DataFrame:
-        previous, self._folder = self._folder, _OwnFolder(_current_folder(frame.sparkSession))
+        previous, self._folder = self._folder, _OwnFolder(self._parent)
         table = write_table(frame, (self._folder.location / "state").path)
         if previous:
             previous.remove()
