@@ -51,7 +51,7 @@ class RepeatScanner:
         """``ANCHORS`` of all pieces of ``row_id, text, repeated``."""
         for batch in text_slices(batches):
             pieces = cut_at_anchors(batch["text"], self.min_bytes, self.anchor_bytes)
-            owners = batch.drop_columns("text").take(pieces.owners)
+            owners = batch.select(["row_id", "repeated"]).take(pieces.owners)
             starts = pa.array(pieces.starts, pa.int32())
             yield owners.append_column("start", starts).append_column("anchor", pieces.anchors)
 
