@@ -42,6 +42,8 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte
 # The sample: so many documents by default, each as so many subwords drawn from its whole text.
 SAMPLE_DOCUMENTS = 10_000
 SAMPLE_SUBWORDS = 512
+# They are drawn in runs, so that a small part of a bag tells as little as a short text does.
+RUN_SUBWORDS = 32
 # Steps take bags of these sizes in turn, so that the model also learns short texts.
 BAG_SIZES = (8, 32, 128, 512)
 BATCH_DOCUMENTS = 16
@@ -55,14 +57,17 @@ DAMPINGS = (0, 2, 8, 32, 128)
 
 
 def subword_buckets(words: bytes, starts: int) -> Array:
-    """Hashes of the n-grams of 2 to 4 bytes, within one word and its spaces, at the first ``starts``."""
+    """Hashes of the n-grams that lie within one word and its spaces, at the first ``starts``."""
     data = np.frombuffer(words, np.uint8)
-    grams, in_word = lanes(data), data != ord(" ")
-    fits, found = in_word[:-1] | in_word[1:], []
-    for size in range(2, LONGEST_SUBWORD + 1):
-        found.append(grams[fits[:starts].nonzero()] & FIRST_BYTES[size])
-        fits = fits[:-1] & in_word[size - 1 : -1]
-    return ((np.concatenate(found) * ODD) >> (64 - BUCKET_BITS)).view(np.int64)
+    in_word = data != ord(" ")
+    fits, usable = in_word[:-1] | in_word[1:], np.zeros((len(data), LONGEST_SUBWORD), bool)
+    for last in range(1, LONGEST_SUBWORD):
+        usable[: len(fits), last] = fits
+        fits = fits[:-1] & in_word[last:-1]
+    found = np.flatnonzero(usable[:starts])
+    places = found // LONGEST_SUBWORD
+    grams = lanes(data).take(places) & FIRST_BYTES[1:].take(found - places * LONGEST_SUBWORD)
+    return ((grams * ODD) >> (64 - BUCKET_BITS)).view(np.int64)
 
 
 def subword_chunks(text: str) -> Iterator[Array]:
@@ -197,14 +202,14 @@ def _draw_sample(usable: DataFrame, max_documents: int, seed: int) -> tuple[list
 
 
 def _draw_bag(text: str, seed: int) -> bytes:
-    """Each place in the bag is equally likely to hold any subword of the whole text."""
+    """Runs of subwords, each equally likely to start anywhere in the whole text."""
     random = np.random.default_rng([seed, len(text)])
-    bag, seen = np.zeros(SAMPLE_SUBWORDS, np.int32), 0
+    bag, seen = np.zeros(SAMPLE_SUBWORDS, np.int32).reshape(-1, RUN_SUBWORDS), 0
     for buckets in filter(len, subword_chunks(text)):
         seen += len(buckets)
         draws = random.integers(seen, size=len(bag))
         replaced = draws < len(buckets)
-        bag[replaced] = buckets[draws[replaced]]
+        bag[replaced] = buckets.take(draws[replaced, None] + np.arange(RUN_SUBWORDS), mode="wrap")
     return bag.tobytes()
 
 
