@@ -1,26 +1,29 @@
-"""Sets of word shingles, as sorted arrays of 64-bit hashes."""
+"""Sets of word shingles, as sorted arrays of 64-bit hashes, and signatures of such sets."""
 
+import math
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tunegrove.llm.kernels.batches import Array, offsets_of
+from tunegrove.llm.kernels.batches import Array
 from tunegrove.llm.kernels.words import ODD, Words, mix
 
-# A hash starts with so many bits that fall as the shingle gets longer, because long ones are rare.
-LENGTH_BITS = 6
+# A set is dealt into at least so many parts, and so many for each shingle that may differ.
+FEWEST_PARTS = 32
+PARTS_PER_DIFFERENCE = 3
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[Array]:
     """The distinct runs of ``width`` words of each text; a text of fewer words is one shingle."""
     words = Words.of(texts)
     hashes = words.hashes()
-    shingles = _shingles(hashes, words.lengths, width)
+    shingles = _shingles(hashes, width)
     for first, end in pairwise(words.bounds.tolist()):
         if end - first < width:
-            yield _shingles(hashes[first:end], words.lengths[first:end], max(1, end - first))
+            yield _shingles(hashes[first:end], max(1, end - first))
         else:
             found = np.sort(shingles[first : end - width + 1])
             fresh = np.ones(len(found), bool)
@@ -28,11 +31,34 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[Array]:
             yield found[fresh]
 
 
-def _shingles(hashes: Array, lengths: Array, width: int) -> Array:
-    count = max(0, len(hashes) - width + 1)
-    combined = np.zeros(count, np.uint64)
+def _shingles(hashes: Array, width: int) -> Array:
+    combined = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for skip in range(width):
-        combined = combined * ODD + hashes[skip : skip + count]
-    ends = offsets_of(lengths)
-    shortness = np.maximum(2**LENGTH_BITS - 1 - (ends[width:] - ends[:count]), 0)
-    return (shortness.astype(np.uint64) << (64 - LENGTH_BITS)) | (mix(combined) >> LENGTH_BITS)
+        combined = combined * ODD + hashes[skip : skip + len(combined)]
+    return mix(combined)
+
+
+def signatures(shingles: Array, rarities: Array, threshold: Fraction) -> Array:
+    """Hashes of which any set that is ``threshold`` alike has at least one too.
+
+    Two sets are dealt by hash into as many parts as the smaller one calls for. Each shingle in which
+    they differ spoils one part (Deng, Li, Wen and Feng, "An Efficient Partition Based Method for
+    Exact Set Similarity Joins", 2015). So if both sign one part more than can be spoilt, rarest
+    first, both sign the rarest of their equal parts. Unrelated sets hardly ever have an equal part.
+    """
+    alike, whole = threshold.as_integer_ratio()
+
+    def differences(size: int) -> int:
+        return size * (whole - alike) // alike
+
+    def part_bits(size: int) -> int:
+        return math.ceil(math.log2(max(FEWEST_PARTS, PARTS_PER_DIFFERENCE * differences(size))))
+
+    signed, smallest_partner = [], -(-len(shingles) * alike // whole)
+    for bits in range(part_bits(smallest_partner), part_bits(len(shingles)) + 1):
+        parts = (shingles >> (64 - bits)).view(np.int64)
+        hashes = np.arange(1 << bits, 2 << bits, dtype=np.uint64) * ODD
+        np.add.at(hashes, parts, shingles)
+        order = np.argsort(-np.bincount(parts, rarities, len(hashes)), kind="stable")
+        signed.append(hashes[order[: differences(len(shingles)) + 1]])
+    return np.concatenate(signed).view(np.int64)

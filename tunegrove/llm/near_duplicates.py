@@ -2,9 +2,9 @@
 
 1. Documents with equal shingle sets form a *class*, and only its first document goes on.
 2. Unrelated texts are all at distance 1 from one another, so pivots drawn from the whole corpus
-   would separate nothing. The first pivots are found by a lossless prefix filter instead: two
-   linked sets share one of their rarest shingles, and the first set with that shingle is a pivot
-   whose *region* both join. A set that shares none of its rarest shingles is in no region.
+   would separate nothing. The first pivots come from a lossless filter instead: two linked sets
+   share a signature (``kernels.shingles``), and the first set with that signature is a pivot whose
+   *region* both join. A set that shares no signature is in no region.
 3. A region too large for a task draws pivots and falls into Voronoi cells. Sets in the windows
    along the borders are copied, and the cells are regions again. Tasks go on dividing in the same
    way, and decide the remaining pairs exactly (``kernels.metric_join``).
@@ -34,7 +34,7 @@ from tunegrove.llm.kernels.batches import (
     whole_groups,
 )
 from tunegrove.llm.kernels.metric_join import PAIRS_LEFT, PIVOTS, SetSpace, voronoi_cells
-from tunegrove.llm.kernels.shingles import shingle_sets
+from tunegrove.llm.kernels.shingles import shingle_sets, signatures
 from tunegrove.llm.steps import ARRAY_PARTS, array_parts, stored, sum_arrays, tiles_of
 from tunegrove.operators.graphs import connected_groups
 from tunegrove.operators.joins import lookup, stack
@@ -114,8 +114,8 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(profiles, groups, "class_id").select("row_id", "n_shingles", first_row)
 
 
-def _commonness(texts: DataFrame, width: int) -> Array:
-    """For each counter, about the logarithm of how far it stands out over the typical one."""
+def _rarities(texts: DataFrame, width: int) -> Array:
+    """A weight for each counter, which falls as its count stands out over the typical one."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(COUNTERS, np.uint32)
@@ -126,7 +126,9 @@ def _commonness(texts: DataFrame, width: int) -> Array:
             yield array_parts(counts)
 
     counts = sum_arrays(texts.mapInArrow(count, ARRAY_PARTS), COUNTERS, np.uint32)
-    return np.ceil(np.log2(1 + np.maximum(counts - np.median(counts), 0))).astype(np.uint8)
+    typical = np.median(counts)
+    excess = np.maximum(counts - typical, 0) / (1 + np.sqrt(typical))
+    return np.ceil(np.iinfo(np.uint16).max / (1 + excess)).astype(np.uint16)
 
 
 def _counters_of(shingles: Array) -> Array:
@@ -135,51 +137,46 @@ def _counters_of(shingles: Array) -> Array:
 
 @stored
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``row_id, n_shingles, class_id, rarest``.
+    """``row_id, n_shingles, class_id, signatures``.
 
-    All sets order their shingles alike, and ``rarest`` is one more than a partner can lack. The
-    order decides how much is compared later, but never what is found.
+    The rarities decide how much is compared later, but never what is found.
     """
     width, ratio = similarity.width, similarity.ratio
-    commonness = _commonness(texts, width)
-
-    def rarest_of(shingles: Array) -> Array:
-        spare = len(shingles) * (ratio.denominator - ratio.numerator) // ratio.denominator
-        return shingles[np.argsort(commonness[_counters_of(shingles)], kind="stable")[: spare + 1]]
+    rarities = _rarities(texts, width)
 
     def describe(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             sets = list(shingle_sets(batch["text"], width))
-            rarest = [rarest_of(shingles).view(np.int64) for shingles in sets]
-            bounds = offsets_of([len(few) for few in rarest])
+            signed = [signatures(own, rarities[_counters_of(own)], ratio) for own in sets]
+            bounds = offsets_of([len(own) for own in signed])
             yield pa.record_batch(
                 {
                     "row_id": batch["row_id"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [blake2b(shingles, digest_size=16).hexdigest() for shingles in sets],
-                    "rarest": pa.ListArray.from_arrays(bounds, np.concatenate(rarest)),
+                    "signatures": pa.ListArray.from_arrays(bounds, np.concatenate(signed)),
                 }
             )
 
-    columns = "row_id bigint, n_shingles bigint, digest string, rarest array<bigint>"
+    columns = "row_id bigint, n_shingles bigint, digest string, signatures array<bigint>"
     described = materialize(texts.mapInArrow(describe, columns))
     classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("row_id").alias("first"))
-    class_id = F.coalesce("first", "row_id").alias("class_id")
-    return lookup(described, classes, "digest").select("row_id", "n_shingles", class_id, "rarest")
+    classed = lookup(described, classes, "digest")
+    return classed.withColumn("class_id", F.coalesce("first", "row_id")).drop("first", "digest")
 
 
 def _first_regions(profiles: DataFrame) -> DataFrame:
     """``region, row_id, weight``. The weight is a set's share in the load of a task."""
     lightest, heaviest = REGION_SHINGLES // REGION_SETS, REGION_SHINGLES // 4
     weight = F.least(F.greatest("n_shingles", F.lit(lightest)), F.lit(heaviest)).alias("weight")
-    distinct = profiles.where("row_id = class_id")
-    holders = distinct.select("row_id", F.explode("rarest").alias("shingle"))
+    distinct = profiles.where("row_id = class_id AND n_shingles > 0")
+    holders = distinct.select("row_id", F.explode("signatures").alias("signature"))
     pivots = (
-        holders.groupBy("shingle")
+        holders.groupBy("signature")
         .agg(F.min("row_id").alias("region"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    members = lookup(holders, pivots, "shingle", "inner").select("region", "row_id").distinct()
+    members = lookup(holders, pivots, "signature", "inner").select("region", "row_id").distinct()
     return members.join(distinct.select("row_id", weight), "row_id")
 
 
