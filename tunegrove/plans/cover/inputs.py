@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.operators.cover_lines import parse_cover
@@ -31,13 +31,22 @@ def with_categories(examples: Examples) -> Examples:
     return replace(examples, rows=rows, features=DECODED_FEATURES, categorical=True)
 
 
+def is_training_plot() -> Column:
+    """True for a plot that has every feature and a valid class."""
+    is_valid = F.col(COVER_TYPE).between(COVER_CLASSES[0], COVER_CLASSES[-1])
+    return all_present(WIDE_FEATURES) & is_valid
+
+
 def cover_examples(rows: DataFrame, size: int, key: str) -> Examples:
     """Examples for learning the cover type from the ten measures and the 44 indicators."""
     return Examples(rows, size, key, WIDE_FEATURES, COVER_TYPE, COVER_CLASSES)
 
 
 class LandCover:
-    """Lazy views of the inputs. Jobs that need only the CSV file also accept its own path."""
+    """Lazy views of the inputs.
+
+    Jobs that need only the CSV file also accept its own path: a file, a folder of parts or a glob.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = InputFolder(spark, path)
@@ -46,7 +55,7 @@ class LandCover:
     def lines(self) -> DataFrame:
         """The lines of the labelled CSV file."""
         location = self.folder.location
-        if location.is_folder():
+        if location.is_folder() and self.folder.has("cover_lines"):
             return self.folder.lines("cover_lines")
         return read_lines(location.spark, location.path)
 
@@ -63,9 +72,8 @@ class LandCover:
 
     @cached_property
     def training_plots(self) -> DataFrame:
-        """The plots that have every feature and a valid class."""
-        is_valid = F.col(COVER_TYPE).between(COVER_CLASSES[0], COVER_CLASSES[-1])
-        return self.plots.where(all_present(WIDE_FEATURES) & is_valid)
+        """The plots that can be learned from."""
+        return self.plots.where(is_training_plot())
 
     @cached_property
     def line_examples(self) -> Examples:

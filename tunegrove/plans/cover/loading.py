@@ -8,7 +8,8 @@ from tunegrove.operators.joins import side_by_side
 from tunegrove.plans.cover.inputs import LandCover
 from tunegrove.session import spread
 from tunegrove.sources.folders import OutputFolder
-from tunegrove.sources.schemas import COVER_COLUMNS
+from tunegrove.sources.schemas import COVER_COLUMNS, COVER_TYPE
+from tunegrove.sources.text import name_columns, parse_csv
 
 PREVIEW_ROWS = 20
 
@@ -56,3 +57,14 @@ def cover_line_validation(
 def cover_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each CSV column's type from all of its values, and count those that are no ints."""
     return infer_column_types(LandCover(spark, folder).lines, COVER_COLUMNS)
+
+
+def scan_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every line of the CSV file, malformed ones too, with the inferred column types."""
+    columns = sorted(cover_schema_inference(spark, folder).collect())
+    return parse_csv(LandCover(spark, folder).lines, [column.inferred_type for column in columns])
+
+
+def name_and_cast_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the CSV file with inferred types, its columns named, and the class as a double."""
+    return name_columns(scan_csv_inferred(spark, folder), COVER_COLUMNS, COVER_TYPE)

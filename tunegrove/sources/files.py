@@ -42,6 +42,12 @@ class Location:
         system, path = self.hadoop
         return system.getContentSummary(path).getLength()
 
+    def stamp(self) -> str:
+        """A file's size and time of last change, which tell whether it is still the same."""
+        system, path = self.hadoop
+        status = system.getFileStatus(path)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def touch(self) -> None:
         """Create an empty file. It appears at once or not at all, also on object stores."""
         system, path = self.hadoop

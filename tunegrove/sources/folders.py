@@ -22,14 +22,22 @@ class InputFolder:
     def table_location(self, name: str) -> Location:
         return self.location / f"{name}.parquet"
 
+    def text_location(self, name: str) -> Location | None:
+        """The raw text file, or folder of parts, that takes the place of a table, if there is one."""
+        text = self.location / schemas.TEXT_FILES[name] if name in schemas.TEXT_FILES else None
+        return text if text and text.exists() else None
+
+    def has(self, name: str) -> bool:
+        return bool(self.text_location(name)) or self.table_location(name).exists()
+
     def table(self, name: str) -> DataFrame:
         """A Parquet table. Its schema is declared, so no job has to open files to find it."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.table_location(name).path)
 
     def lines(self, name: str) -> DataFrame:
         """``line_no, line`` from the raw text file, or else from the table that archives it."""
-        text = self.location / schemas.TEXT_FILES[name]
-        return read_lines(self.spark, text.path) if text.exists() else self.table(name)
+        text = self.text_location(name)
+        return read_lines(self.spark, text.path) if text else self.table(name)
 
 
 class OutputFolder:

@@ -1,47 +1,54 @@
 """Readers for headerless text and CSV files."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunegrove.session import small_table
-from tunegrove.sources.scratch import materialize
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 text as ``line_no, line``, counting from 1 in file order.
 
-    ``path`` may be one file of any size or a folder of parts, which are taken in name order. Tasks
-    count the lines of their own splits, and the size of each split then shifts those counts into
-    place. The text is read once and never shuffled.
+    ``path`` may be one file of any size, a folder of parts or a glob; parts are taken in name order.
     """
-    counted = materialize(
-        spark.read.text(path).selectExpr(
-            "value AS line",
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS byte",
-            "monotonically_increasing_id() AS position",
-        )
+    return number_lines(with_splits(spark.read.text(path)))
+
+
+def with_splits(text: DataFrame) -> DataFrame:
+    """``line, file, byte`` for a batch or stream of text files: each line with its split."""
+    return text.selectExpr(
+        "value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS byte"
     )
-    splits = sorted(counted.groupBy("file", "byte").agg(F.min("position"), F.count("*")).collect())
-    firsts = accumulate((lines for *_, lines in splits), initial=1)
-    shifts = small_table(
-        spark,
-        [(file, byte, first - start) for (file, byte, start, _), first in zip(splits, firsts)],
-        "file string, byte bigint, shift bigint",
+
+
+def number_lines(lines: DataFrame, first: int = 1) -> DataFrame:
+    """``line_no, line`` for lines ``with_splits`` that are still in the order of reading.
+
+    Tasks count the lines of their own splits, and the sizes of the splits, one row each, shift those
+    counts into place. The text is neither copied nor shuffled. A plan that uses ``line_no`` reads it
+    twice, and from any other plan the optimizer drops the counting.
+    """
+    counted = lines.withColumn("position", F.monotonically_increasing_id())
+    splits = counted.groupBy("file", "byte").agg(
+        F.min("position").alias("start"), F.count("*").alias("lines")
     )
-    return counted.join(shifts, ["file", "byte"]).selectExpr("position + shift AS line_no", "line")
+    earlier = F.sum("lines").over(Window.orderBy("file", "byte")) - F.col("lines")
+    shifts = splits.select("file", "byte", (first + earlier - F.col("start")).alias("shift"))
+    shifted = counted.join(F.broadcast(shifts), ["file", "byte"], "left")
+    return shifted.selectExpr("position + shift AS line_no", "line")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a headerless CSV file. Without ``schema``, an extra pass infers the column types."""
-    return spark.read.csv(path, schema=schema, header=False, inferSchema=schema is None)
+def parse_csv(lines: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Every line of unquoted CSV as the columns ``_c0``, ``_c1`` and so on, of the given types.
+
+    A field that is missing, empty or not of its type is null, and extra fields are ignored.
+    """
+    schema = ", ".join(f"_c{position} {kind}" for position, kind in enumerate(types))
+    return lines.select(F.inline(F.array(F.from_csv("line", schema, {"quote": ""}))))
 
 
 def name_columns(table: DataFrame, names: Sequence[str], label: str) -> DataFrame:
-    """Name the columns by position and give ``label`` the type that classifiers expect."""
+    """Name the columns by position, and make ``label`` a double, or null where it is no number."""
     if len(names) != len(table.columns):
         raise ValueError(f"Expected {len(names)} columns but found {len(table.columns)}")
-    return table.toDF(*names).withColumn(label, F.col(label).cast("double"))
+    return table.toDF(*names).withColumn(label, F.col(label).try_cast("double"))
