@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_rows, brute_force
-from tunegrove.operators import kernels, nearest
+from tunegrove.operators import directions, kernels, nearest
+from tunegrove.operators.cells import Cells, Rack, learn_axes, nearest_axes
 from tunegrove.operators.factors import FactorModel
 from tunegrove.session import small_table
 
@@ -68,13 +69,30 @@ def test_search_with_barred_pairs(spark, layout):
     assert_rows(found, brute_force(queries, candidates, 5, barred))
 
 
-def test_search_among_directions_of_equal_length(spark, layout):
-    vectors = random_vectors(np.random.default_rng(7), 800, 5, spread=0)
-    table = table_of(spark, vectors)
-    found = nearest.Search(3, 5, decimals=9, skip_self=True).run(table, table)
+@pytest.mark.parametrize("cell_rows, rack_rows", [(16, 10_000), (16, 90), (2, 90), (700, 90)])
+def test_nearest_directions(spark, monkeypatch, cell_rows, rack_rows):
+    for name, value in {"CELL_ROWS": cell_rows, "RACK_ROWS": rack_rows, "VISITOR_ROWS": 300}.items():
+        monkeypatch.setattr(directions, name, value)
+    drawn = random_vectors(np.random.default_rng(7), 800, 5, spread=0)
+    vectors = {key: vector for key, vector in drawn.items() if vector.any()}
+    found = directions.nearest_directions(table_of(spark, vectors), k=3, size=5, decimals=9)
     assert_rows(found, brute_force(vectors, vectors, 3, {(own, own) for own in vectors}, 9))
 
 
+def test_the_share_of_pairs_scored_falls_as_the_catalogue_grows():
+    def share_scored(count):
+        vectors = np.random.default_rng(count).normal(size=(count, 10))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        axes = learn_axes(vectors[: count // 16], count // 256)
+        homes, cosines = nearest_axes(vectors, axes)
+        extents = [(c, (homes == c).sum(), cosines[homes == c].min()) for c in np.unique(homes)]
+        rack = Rack(Cells.measured(axes, extents, count), np.arange(count), vectors, homes)
+        rack.best(np.arange(500), vectors[:500], homes[:500], np.full(500, -np.inf), 5, 9)
+        return rack.scored / (500 * count)
+
+    assert share_scored(100_000) < share_scored(10_000) / 2
+
+
 def test_search_where_every_score_is_negative(spark, layout):
     vectors = random_vectors(np.random.default_rng(8), 200, 3)
     candidates = {key: np.abs(vector) + 0.1 for key, vector in vectors.items()}

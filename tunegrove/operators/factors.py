@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED, uniform
 from tunegrove.functions.vectors import dot, norm
+from tunegrove.operators.directions import nearest_directions
 from tunegrove.operators.joins import keep_ids, lookup
 from tunegrove.operators.nearest import Search
 from tunegrove.operators.ordering import top_rows
@@ -14,7 +15,7 @@ from tunegrove.sources.scratch import materialize
 
 # Similarities are compared at this precision, so that parallel vectors tie.
 SIMILARITY_DECIMALS = 9
-# About this many random users show how much of the catalogue a near-best search needs.
+# At most this many random users show how much of the catalogue a near-best search needs.
 PANEL_USERS = 1_000
 
 
@@ -84,19 +85,19 @@ class FactorModel:
         Short vectors seldom score best. An exact search for a random panel of users shows how
         short an artist can be before it hardly ever does, so the cut adapts to the model.
         """
-        user_count = self.users.count()
-        if user_count <= PANEL_USERS:
-            return self
         length = norm("features", self.size)
-        drawn = uniform(seed, "panel", "user_id") < PANEL_USERS / user_count
-        panel = replace(self, users=self.users.where(drawn & (length > 0)))
-        chosen = lookup(panel.top_artists(k), self.artists, "artist_id", "inner")
-        choices = chosen.groupBy("user_id").agg(F.collect_list(length).alias("lengths"))
+        drawn = self.users.where(length > 0).orderBy(uniform(seed, "panel", "user_id"))
+        panel = drawn.limit(PANEL_USERS).select("user_id", "features").toArrow()
+        best = Search(k, self.size).scan(panel, self.artists.select("artist_id", "features"))
+        chosen = self.artists.join(F.broadcast(best), F.col("artist_id") == F.col("match_id"))
+        choices = chosen.groupBy("query_id").agg(F.collect_list(length).alias("lengths")).collect()
+        if not choices:
+            return self
+        lengths = sorted(value for user in choices for value in user.lengths)
         # A cut at any one user's shortest choice is sure to leave k artists.
-        highest_cut = F.max(F.array_min("lengths"))
-        cuts = choices.withColumn("length", F.explode("lengths"))
-        cut = cuts.agg(F.least(F.percentile("length", 1 - recall), highest_cut)).first()[0]
-        return replace(self, artists=self.artists.where(length >= (cut or 0.0)))
+        highest_cut = max(min(user.lengths) for user in choices)
+        cut = min(lengths[int((1 - recall) * (len(lengths) - 1))], highest_cut)
+        return replace(self, artists=materialize(self.artists.where(length >= cut)))
 
 
 def _directions(artists: DataFrame, size: int) -> DataFrame:
@@ -109,8 +110,7 @@ def _directions(artists: DataFrame, size: int) -> DataFrame:
 def nearest_artists(artists: DataFrame, k: int) -> DataFrame:
     """``artist_id, rank, similar_id, similarity``: the ``k`` others with the highest cosine."""
     size = vector_size(artists)
-    directions = _directions(artists, size)
-    matches = Search(k, size, SIMILARITY_DECIMALS, skip_self=True).run(directions, directions)
+    matches = nearest_directions(_directions(artists, size), k, size, SIMILARITY_DECIMALS)
     return matches.toDF("artist_id", "rank", "similar_id", "similarity")
 
 

@@ -187,8 +187,8 @@ class Shelf(NamedTuple):
             rows, hits = active[hopeful[passed // len(tile)]], tile[passed % len(tile)]
             allowed = ~_among(rows * len(self.ids) + hits, barred)
             rows, hits = rows[allowed], hits[allowed]
-            exact = _ordered_dot(queries[rows], self.vectors[hits], decimals)
-            _admit(ids, scores, rows, self.ids[hits], exact)
+            exact = ordered_dot(queries[rows], self.vectors[hits], decimals)
+            admit(ids, scores, rows, self.ids[hits], exact)
         return ids, scores
 
 
@@ -210,7 +210,7 @@ def _among(keys: Array, sorted_keys: Array) -> Array:
     return np.searchsorted(sorted_keys, keys) < np.searchsorted(sorted_keys, keys, side="right")
 
 
-def _ordered_dot(left: Array, right: Array, decimals: int | None) -> Array:
+def ordered_dot(left: Array, right: Array, decimals: int | None) -> Array:
     """Dot products summed first to last, so that equal vectors tie wherever they are scored."""
     products = np.cumsum(left * right, axis=1)[:, -1]
     if decimals is not None:
@@ -219,7 +219,7 @@ def _ordered_dot(left: Array, right: Array, decimals: int | None) -> Array:
     return products + 0.0
 
 
-def _admit(ids: Array, scores: Array, rows: Array, new_ids: Array, new_scores: Array) -> None:
+def admit(ids: Array, scores: Array, rows: Array, new_ids: Array, new_scores: Array) -> None:
     """Merge new matches into the sorted best lists of their ``rows``, in place."""
     k = ids.shape[1]
     touched = np.unique(rows)

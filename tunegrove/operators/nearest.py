@@ -12,10 +12,14 @@ Matrix Product" (2015), and Ram and Gray, "Maximum Inner-Product Search using Co
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -47,13 +51,12 @@ class Search:
     """A search for the ``k`` best matches among vectors of one ``size``.
 
     Ties go to the smaller ``match_id``. With ``decimals``, scores are rounded before they are
-    ranked. With ``skip_self``, a query never matches the candidate that has its own id.
+    ranked.
     """
 
     k: int
     size: int
     decimals: int | None = None
-    skip_self: bool = False
 
     def run(
         self, queries: DataFrame, candidates: DataFrame, barred: DataFrame | None = None
@@ -63,17 +66,51 @@ class Search:
         Both are read several times, so they should be stored tables. ``barred`` lists pairs of
         query id and candidate id that must not match.
         """
-        queries = queries.toDF("query_id", "vector")
-        candidates = candidates.toDF("match_id", "vector")
+        with self.among(candidates, barred) as best_for:
+            return materialize(best_for(queries))
+
+    @contextmanager
+    def among(
+        self, candidates: DataFrame, barred: DataFrame | None = None
+    ) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Prepare ``candidates`` once, and give a function that matches any queries to them.
+
+        Its results must be stored within the block, at whose end the broadcast head is destroyed.
+        """
+        spark, candidates = candidates.sparkSession, candidates.toDF("match_id", "vector")
         barred = None if barred is None else barred.toDF("query_id", "match_id")
-        candidate_count = candidates.count()
-        if not candidate_count:
-            return queries.sparkSession.createDataFrame([], MATCHES)
-        if candidate_count * self.size <= WHOLE_HEAD_VALUES:
-            return self._search_head(queries, candidates, barred)
-        head, tail = self._divide(candidates, candidate_count, any_barred=barred is not None)
-        found = materialize(self._search_head(queries, head, barred))
-        return self._search_tail(queries, tail, barred, found)
+        count = candidates.count()
+        if not count:
+            yield lambda _: spark.createDataFrame([], MATCHES)
+            return
+        head, tail = candidates, None
+        if count * self.size > WHOLE_HEAD_VALUES:
+            head, rest = self._divide(candidates, count, any_barred=barred is not None)
+            tail = _Tail(rest, self.size)
+        shelve, _ = self._matcher()
+        shelf = spark.sparkContext.broadcast(tuple(shelve(head.toArrow())))
+
+        def best_for(queries: DataFrame) -> DataFrame:
+            queries = queries.toDF("query_id", "vector")
+            found = self._search_head(queries, head, shelf, barred)
+            return self._search_tail(queries, tail, barred, materialize(found)) if tail else found
+
+        try:
+            yield best_for
+        finally:
+            shelf.destroy()
+
+    def scan(self, queries: pa.Table, candidates: DataFrame) -> DataFrame:
+        """Like ``run`` for a short list of queries, which visits the candidates where they lie."""
+        shelve, match = self._matcher()
+        asking = queries.rename_columns(["query_id", "vector"]).combine_chunks().to_batches()
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from (match(some, shelve(pa.table(batch))) for some in filter(len, asking))
+
+        found = candidates.toDF("match_id", "vector").mapInArrow(search, MATCHES)
+        return top_per_group(found, "query_id", "score", "match_id", self.k)
 
     def _divide(
         self, candidates: DataFrame, count: int, any_barred: bool
@@ -94,16 +131,15 @@ class Search:
         return head, drop_ids(rest, "match_id", smallest).drop("place")
 
     def _search_head(
-        self, queries: DataFrame, head: DataFrame, barred: DataFrame | None
+        self, queries: DataFrame, head: DataFrame, shelf: Broadcast, barred: DataFrame | None
     ) -> DataFrame:
-        """Every query's best matches within ``head``, whose size the caller has bounded."""
+        """Every query's best matches within ``head``, which lies on the ``shelf``."""
         spark = queries.sparkSession
-        shelve, match = self._matcher()
-        arrays = spark.sparkContext.broadcast(tuple(shelve(head.toArrow())))
+        _, match = self._matcher()
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield match(batch, Shelf(*arrays.value))
+                yield match(batch, Shelf(*shelf.value))
 
         tasks = task_count(spark, queries.count(), fewest_rows=2_000, most_rows=500_000)
         if barred is not None:
@@ -114,21 +150,18 @@ class Search:
         return queries.repartition(tasks, "query_id").mapInArrow(search, MATCHES)
 
     def _search_tail(
-        self, queries: DataFrame, tail: DataFrame, barred: DataFrame | None, found: DataFrame
+        self, queries: DataFrame, tail: "_Tail", barred: DataFrame | None, found: DataFrame
     ) -> DataFrame:
         """Improve the matches ``found`` in the head wherever the tail has better ones."""
-        tail, extent = materialize_measured(
-            tail, rows=F.count("*"), length=F.max("length"), first_id=F.min("match_id")
-        )
-        if not extent["rows"]:
+        if not tail.extent["rows"]:
             return found
-        cones, settled = None, []
+        settled = []
         for own_cone in (True, False):
-            queries, count = materialize_counted(self._unsettled(queries, found, extent))
+            queries, count = materialize_counted(self._unsettled(queries, found, tail.extent))
             if not count:
                 break
             settled.append(drop_ids(found, "query_id", queries))
-            cones = cones or _Cones(tail, extent["rows"], self.size)
+            cones = tail.cones
             more = self._search_packs(cones.visits(queries, own_cone), cones.members, barred)
             rivals = lookup(found, queries, "query_id", "left_semi").unionByName(more)
             found = materialize(top_per_group(rivals, "query_id", "score", "match_id", self.k))
@@ -179,7 +212,7 @@ class Search:
 
     def _matcher(self) -> tuple[Callable, Callable]:
         """Functions for tasks: one shelves Arrow candidates, one matches Arrow queries to them."""
-        k, size, decimals, skip_self = self.k, self.size, self.decimals, self.skip_self
+        k, size, decimals = self.k, self.size, self.decimals
 
         def shelve(candidates: pa.Table) -> Shelf:
             vectors = matrix(candidates["vector"].combine_chunks(), size)
@@ -190,11 +223,10 @@ class Search:
             floors = np.full(len(batch), -np.inf)
             if "floor" in batch.column_names:
                 floors = batch["floor"].to_numpy()
-            rows = np.arange(len(batch) if skip_self else 0)
-            banned = query_ids[rows]
+            rows = banned = np.zeros(0, np.int64)
             if "barred" in batch.column_names:
-                rows = np.r_[rows, batch["barred"].value_parent_indices().to_numpy()]
-                banned = np.r_[banned, batch["barred"].flatten().to_numpy()]
+                rows = batch["barred"].value_parent_indices().to_numpy()
+                banned = batch["barred"].flatten().to_numpy()
             vectors = matrix(batch["vector"], size)
             ids, scores = shelf.best(vectors, floors, rows, banned, k, decimals)
             rows, places = np.nonzero(scores > -np.inf)
@@ -210,6 +242,21 @@ class Search:
         return shelve, match
 
 
+class _Tail:
+    """The stored candidates outside the head, whose cones are built when first needed."""
+
+    def __init__(self, candidates: DataFrame, size: int):
+        self._rows, self.extent = materialize_measured(
+            candidates, rows=F.count("*"), length=F.max("length"), first_id=F.min("match_id")
+        )
+        self._size, self._context = size, copy_context()
+
+    @cached_property
+    def cones(self) -> "_Cones":
+        """Their tables are stored beside the tail's, so they outlast the search that asks."""
+        return self._context.run(_Cones, self._rows, self.extent["rows"], self._size)
+
+
 class _Cones:
     """The tail's vectors as ``members`` of packs, and a way to find the packs worth a visit."""
 
