@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -118,6 +119,29 @@ def brute_force(queries, candidates, k, barred=frozenset(), decimals=None):
             yield query_id, rank, int(ids[at]), float(scores[at])
 
 
+def solve_side(plays, others, alpha=40.0, reg_param=1.0):
+    """The vector of each id of ``(id, other_id, count)`` rows, one play at a time."""
+    gram = sum(np.outer(vector, vector) for vector in others.values())
+    by_id, solved = defaultdict(list), {}
+    for own, other, count in plays:
+        by_id[own].append((others[other], count))
+    for own, rows in by_id.items():
+        liked = [(1 + alpha * count) * vector for vector, count in rows if count > 0]
+        system = gram + sum(alpha * abs(count) * np.outer(vector, vector) for vector, count in rows)
+        system += reg_param * len(liked) * np.eye(len(gram))
+        solved[own] = np.linalg.solve(system, sum(liked)) if liked else np.zeros(len(gram))
+    return solved
+
+
+def assert_one_side_is_solved(plays, users, artists, **weights):
+    swapped = [(artist, user, count) for user, artist, count in plays]
+    solved = solve_side(plays, artists, **weights), solve_side(swapped, users, **weights)
+    assert any(
+        all(np.linalg.norm(side[key] - x) <= 0.01 * np.linalg.norm(x) for key, x in exact.items())
+        for side, exact in zip((users, artists), solved)
+    )
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

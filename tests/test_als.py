@@ -1,35 +1,38 @@
 """Factor models against a direct NumPy solution of their equations."""
 
+import re
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, brute_force, rows_of, select, settings
-from tunegrove.operators import als
+from tests.support import (
+    assert_one_side_is_solved,
+    assert_rows,
+    brute_force,
+    final_plan,
+    rows_of,
+    select,
+    solve_side,
+)
+from tunegrove.operators import als, als_blocks
 from tunegrove.plans.music.serving import factor_top_artists
-from tunegrove.plans.music.training import factor_model_fit, factor_model_refresh, new_user_factors
+from tunegrove.plans.music.training import (
+    factor_model_fit,
+    factor_model_refresh,
+    new_user_factors,
+    recommender_grid_search,
+)
 from tunegrove.session import small_table
+from tunegrove.sources.scratch import LatestState
 from tunegrove.streaming.music import stream_recommendations
 
 PLAYS = "user_id bigint, artist_id bigint, play_count int"
 
 
-def solve_side(plays, others, alpha=40.0, reg_param=1.0):
-    """The vector of each id of ``(id, other_id, count)`` rows, one play at a time."""
-    gram = sum(np.outer(vector, vector) for vector in others.values())
-    by_id, solved = defaultdict(list), {}
-    for own, other, count in plays:
-        by_id[own].append((others[other], count))
-    for own, rows in by_id.items():
-        liked = [(1 + alpha * count) * vector for vector, count in rows if count > 0]
-        system = gram + sum(alpha * abs(count) * np.outer(vector, vector) for vector, count in rows)
-        system += reg_param * len(liked) * np.eye(len(gram))
-        solved[own] = np.linalg.solve(system, sum(liked)) if liked else np.zeros(len(gram))
-    return solved
-
-
 def reports_of(folder):
     return select(folder, "SELECT user_id, artist_id, play_count FROM reports")
 
@@ -47,15 +50,6 @@ def folded_in(folder):
     return users, artists, plays
 
 
-def assert_one_side_is_solved(plays, users, artists):
-    swapped = [(artist, user, count) for user, artist, count in plays]
-    sides = (users, solve_side(plays, artists)), (artists, solve_side(swapped, users))
-    assert any(
-        all(np.linalg.norm(side[key] - x) <= 0.01 * np.linalg.norm(x) for key, x in exact.items())
-        for side, exact in sides
-    )
-
-
 def test_new_users_solve_their_equations(spark, folder):
     users, _, plays = folded_in(folder)
     known = {user for user, _ in select(folder, "FROM user_factors")}
@@ -73,9 +67,10 @@ def test_live_recommendations_equal_those_from_all_plays_at_once(spark, folder):
     assert_rows(stream_recommendations(spark, folder), expected, tolerance=2e-9)
 
 
-@pytest.mark.parametrize("broadcast_values", [als.BROADCAST_VALUES, 0])
-def test_refresh_alternates_from_the_stored_artists(spark, tiny, monkeypatch, broadcast_values):
-    monkeypatch.setattr(als, "BROADCAST_VALUES", broadcast_values)
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_refresh_alternates_from_the_stored_artists(spark, tiny, monkeypatch, blocks):
+    monkeypatch.setattr(als, "task_count", lambda *_, **__: blocks)
+    monkeypatch.setattr(als_blocks, "CHUNK_PAIRS", 37)
     plays, stored = reports_of(tiny), vectors_of(select(tiny, "FROM artist_factors"))
     artists = {artist: stored.get(artist, np.zeros(10)) for _, artist, _ in plays}
     for _ in range(5):
@@ -86,8 +81,7 @@ def test_refresh_alternates_from_the_stored_artists(spark, tiny, monkeypatch, br
         for side, vectors in {"user": users, "artist": artists}.items()
         for key, vector in vectors.items()
     ]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        assert_rows(factor_model_refresh(spark, tiny), expected, tolerance=1e-8)
+    assert_rows(factor_model_refresh(spark, tiny), expected, tolerance=1e-8)
 
 
 def test_a_fitted_model_is_solved_saved_and_prefers_played_artists(spark, small, tmp_path):
@@ -111,30 +105,50 @@ def test_a_fitted_model_is_solved_saved_and_prefers_played_artists(spark, small,
     assert factor_top_artists(spark, str(tmp_path)).count() == 5 * len(users)
 
 
-@pytest.mark.parametrize(
-    "plays, plays_per_block",
-    [
-        pytest.param([(2**40, 1, 3), (2**40, -(2**50), 1), (5, 1, 2)], 100, id="wide ids"),
-        pytest.param([(1, 1, 3), (1, 2, 0), (2, 1, -1)], 100, id="singular for MLlib"),
-        pytest.param([(1, n % 7, n) for n in range(40)] + [(2, 1, 1)], 10, id="hot user"),
-    ],
-)
-def test_training_goes_on_where_mllib_cannot(spark, monkeypatch, plays, plays_per_block):
-    monkeypatch.setattr(als, "MLLIB_PLAYS_PER_BLOCK", plays_per_block)
-    model = als.AlsTrainer(small_table(spark, plays, PLAYS)).fit(replace(als.TUNED, iterations=2))
-    assert dict(model.users.dtypes)["features"] == "array<double>"
+def assert_small_fit_is_solved(spark, plays, solver):
+    trainer = als.AlsTrainer(small_table(spark, plays, PLAYS), solver)
+    model = trainer.fit(replace(als.TUNED, iterations=2))
     users, artists = vectors_of(rows_of(model.users)), vectors_of(rows_of(model.artists))
     assert_one_side_is_solved(plays, users, artists)
     assert users[plays[0][0]] @ artists[1] > 0.5
 
 
-@pytest.mark.parametrize("stride, vector_type", [(1, "array<float>"), (4, "array<double>")])
-def test_mllib_trains_only_if_ids_spread_over_its_blocks(spark, monkeypatch, stride, vector_type):
-    monkeypatch.setattr(als, "MLLIB_PLAYS_PER_BLOCK", 20)
-    monkeypatch.setattr(als.AlsTrainer, "tasks", lambda trainer, fits: 4)
-    plays = small_table(spark, [(stride * n, n % 20, 1) for n in range(40)], PLAYS)
-    model = als.AlsTrainer(plays).fit(replace(als.TUNED, iterations=1))
-    assert dict(model.users.dtypes)["features"] == vector_type
+def test_wide_ids_need_the_solver_that_takes_them(spark):
+    plays = [(2**40, 1, 3), (2**40, -(2**50), 1), (5, 1, 2)]
+    assert_small_fit_is_solved(spark, plays, als.SUMS)
+    with pytest.raises(ValueError, match="beyond 32 bits"):
+        als.AlsTrainer(small_table(spark, plays, PLAYS), als.MLLIB)
+
+
+def test_a_singular_matrix_is_logged_and_training_goes_on(spark, caplog):
+    assert_small_fit_is_solved(spark, [(1, 1, 3), (1, 2, 0), (2, 1, -1)], als.MLLIB)
+    assert "singular matrix" in caplog.text
+
+
+def test_a_hot_user_is_spread_and_the_loop_shuffles_only_letters(spark, monkeypatch):
+    plays = [(0, n, 1) for n in range(1_000)] + [(1 + n // 5, n % 1_000, 1) for n in range(2_000)]
+    alternate, store, sizes, plans = als._alternate, LatestState.store, [], []
+
+    def measure_blocks(users, artists, *others):
+        sizes.extend([len(block.packet) for block in side.collect()] for side in (users, artists))
+        return alternate(users, artists, *others)
+
+    monkeypatch.setattr(als, "task_count", lambda *_, **__: 8)
+    monkeypatch.setattr(als, "_alternate", measure_blocks)
+    monkeypatch.setattr(als, "ITERATIONS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(
+        LatestState, "store", lambda own, mail: plans.append(final_plan(mail)) or store(own, mail)
+    )
+    als.AlsTrainer(small_table(spark, plays, PLAYS), als.SUMS).fit(replace(als.QUICK, iterations=2))
+    assert all(max(side) < 1.5 * np.mean(side) for side in sizes)
+    assert re.search(r"CoGroupsInArrow.*\n.*Sort.*\n(.*Project.*\n)?.*TableCacheQueryStage", plans[0])
+
+
+@pytest.mark.parametrize("solver", [als.MLLIB, als.SUMS])
+def test_both_solvers_beat_the_baseline_on_held_out_plays(spark, small, solver):
+    searched = recommender_grid_search(spark, small, trials=[als.TUNED], solver=solver)
+    baseline, trial = sorted(searched.collect())
+    assert trial.auc > max(0.75, baseline.auc)
 
 
 def test_no_plays_give_an_empty_model(spark, empty):
@@ -142,9 +156,14 @@ def test_no_plays_give_an_empty_model(spark, empty):
     assert factor_model_refresh(spark, empty).isEmpty()
 
 
-def test_a_model_outlives_the_loss_of_every_cached_block(spark, tiny):
-    model = als.AlsTrainer(small_table(spark, reports_of(tiny), PLAYS)).fit(als.QUICK)
-    before = rows_of(model.top_artists(2))
-    for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-        cached.unpersist(True)
-    assert_rows(model.top_artists(2), before, tolerance=1e-5)
+@pytest.mark.parametrize("solver", [als.MLLIB, als.SUMS])
+def test_a_fit_leaves_no_cache_or_checkpoint_behind(spark, tiny, solver):
+    def held():
+        checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*")
+        return {*spark.sparkContext._jsc.getPersistentRDDs(), *checkpoints}
+
+    trainer = als.AlsTrainer(small_table(spark, reports_of(tiny), PLAYS), solver)
+    before = held()
+    model = trainer.fit(als.QUICK)
+    assert held() <= before
+    assert model.top_artists(2).count() == 2 * len({play[0] for play in reports_of(tiny)})

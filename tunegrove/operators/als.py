@@ -2,32 +2,50 @@
 
 Plays are rows of ``user_id, artist_id, play_count``. Rows of the same pair are separate evidence:
 two reports of 2 and 3 plays do not give the same model as one report of 5.
+
+The caller chooses between two solvers of the same equations, and the data's size never does:
+
+* ``"mllib"`` is Spark's own, in single precision. It takes only 32-bit ids, and one task holds all
+  plays of an id.
+* ``"sums"`` works in double precision on 64-bit ids, and spreads an id with very many plays over
+  all tasks (``als_blocks``).
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED, uniform
+from tunegrove.operators.als_blocks import PACKETS, RESULTS, BlockSolver, unpack_results
 from tunegrove.operators.factors import FactorModel
 from tunegrove.operators.joins import lookup
 from tunegrove.operators.least_squares import LeastSquares
-from tunegrove.operators.ordering import largest_group
-from tunegrove.session import concurrently, task_count
-from tunegrove.sources.scratch import LatestState, checkpoint_folder, materialize
+from tunegrove.session import concurrently, release_lineage, task_count
+from tunegrove.sources.scratch import (
+    LatestState,
+    checkpoint_folder,
+    materialize,
+    materialize_counted,
+    scratch_path,
+    scratch_scope,
+    write_table,
+)
 
 SIDES = ("user_id", "artist_id")
-# MLlib takes 32-bit ids and deals them into blocks by their remainder. One task holds all plays of
-# a block in memory, and every task has a buffer for each pair of a user and an artist block.
+MLLIB, SUMS = "mllib", "sums"
 MLLIB_IDS = range(-(2**31), 2**31)
-MLLIB_PLAYS_PER_BLOCK = 20_000_000
-MLLIB_BLOCKS = 1_000
-# Up to this many numbers, a table of vectors is broadcast to the plays: 32 MB.
-BROADCAST_VALUES = 4_000_000
+# An id is heavy if its pairs would be more than this share of a block's.
+HEAVY_SHARE = 1 / 16
+# Iterations between two stores of the vectors: the most that a lost executor can undo.
+ITERATIONS_PER_CHECKPOINT = 4
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -39,6 +57,10 @@ class AlsSettings:
     alpha: float
     iterations: int
 
+    def __post_init__(self):
+        if min(self.factor_count, self.iterations) < 1:
+            raise ValueError("Training needs at least one factor and one iteration")
+
     @property
     def equations(self) -> LeastSquares:
         return LeastSquares(self.factor_count, self.reg_param, self.alpha)
@@ -49,47 +71,52 @@ QUICK = AlsSettings(factor_count=10, reg_param=0.01, alpha=1.0, iterations=5)
 TUNED = AlsSettings(factor_count=10, reg_param=1.0, alpha=40.0, iterations=20)
 
 
+def fit_tasks(spark: SparkSession, plays: int, fits: int) -> int:
+    """Tasks for each of several fits to so many plays."""
+    return task_count(spark, plays, fewest_rows=60_000, most_rows=5_000_000, actions=fits)
+
+
 class AlsTrainer:
-    """Plays that are stored and measured once, for any number of fits."""
+    """Plays that are stored and measured once, for any number of fits by one ``solver``."""
 
-    def __init__(self, plays: DataFrame):
-        self.plays = materialize(plays)
+    def __init__(self, plays: DataFrame, solver: str = MLLIB):
+        if solver not in (MLLIB, SUMS):
+            raise ValueError(f"The solver is {MLLIB!r} or {SUMS!r}, not {solver!r}")
+        self.plays, self.solver = materialize(plays), solver
         is_wide = (F.least(*SIDES) < MLLIB_IDS[0]) | (F.greatest(*SIDES) > MLLIB_IDS[-1])
-        self.rows, self._wide_ids = self.plays.agg(F.count("*"), F.count_if(is_wide)).first()
-
-    def _suits_mllib(self, blocks: int) -> bool:
-        if not self.rows or self._wide_ids or blocks > MLLIB_BLOCKS:
-            return False
-        if self.rows <= MLLIB_PLAYS_PER_BLOCK:
-            return True
-        dealt = self.plays.select(F.posexplode(F.array(*(F.pmod(side, blocks) for side in SIDES))))
-        return largest_group(dealt, *dealt.columns) <= MLLIB_PLAYS_PER_BLOCK
+        self.rows, wide_ids = self.plays.agg(F.count("*"), F.count_if(is_wide)).first()
+        if wide_ids and solver == MLLIB:
+            raise ValueError(f"{wide_ids} plays have ids beyond 32 bits; use the solver {SUMS!r}")
 
     def tasks(self, fits: int) -> int:
         """Tasks for each of several fits."""
-        spark = self.plays.sparkSession
-        return task_count(spark, self.rows, fewest_rows=60_000, most_rows=5_000_000, actions=fits)
+        return fit_tasks(self.plays.sparkSession, self.rows, fits)
 
     def fit(self, settings: AlsSettings, seed: int = DEFAULT_SEED, fits: int = 1) -> FactorModel:
         """Train from a random start, as one of ``fits`` that run side by side.
 
-        MLlib does the work where it can. Plays that are too many, too skewed or too thin for it,
-        or have ids beyond 32 bits, go to ``refresh``, which solves the same equations.
+        The model consists of stored tables, and the fit leaves nothing cached. MLlib gives up on
+        plays so thin that an id's equations are singular; that is logged, and they are summed.
         """
-        blocks = self.tasks(fits)
-        if self._suits_mllib(blocks):
+        if not self.rows:
+            no_vector = F.lit(None).cast("array<double>").alias("features")
+            tables = (self.plays.select(side, no_vector) for side in SIDES)
+            return FactorModel(*tables, settings.factor_count)
+        if self.solver == MLLIB:
             try:
-                return self._fit_mllib(settings, seed, blocks)
+                return self._fit_mllib(settings, seed, self.tasks(fits))
             except Py4JJavaError as error:
                 if "SingularMatrixException" not in str(error):
                     raise
+                _log.warning("MLlib met a singular matrix; training again with the solver %r", SUMS)
         draws = [uniform(seed, f"start {i}", "artist_id") for i in range(settings.factor_count)]
         artists = self.plays.select("artist_id").distinct()
         start = artists.withColumn("features", F.array(*(draw - 0.5 for draw in draws)))
-        return refresh(self.plays, start, settings)
+        return refresh(self.plays, start, settings, fits)
 
     def _fit_mllib(self, settings: AlsSettings, seed: int, blocks: int) -> FactorModel:
-        checkpoint_folder(self.plays.sparkSession)
+        spark = self.plays.sparkSession
+        checkpoint_folder(spark)
         model = ALS(
             implicitPrefs=True,
             rank=settings.factor_count,
@@ -102,76 +129,103 @@ class AlsTrainer:
             ratingCol="play_count",
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-            # Short lineages make tasks quicker to send, and a lost executor cheaper to recover.
-            checkpointInterval=4,
+            checkpointInterval=ITERATIONS_PER_CHECKPOINT,
         ).fit(self.plays)
-        users = model.userFactors.selectExpr("bigint(id) AS user_id", "features")
-        artists = model.itemFactors.selectExpr("bigint(id) AS artist_id", "features")
-        return FactorModel(users, artists, settings.factor_count)
-
-
-class _Side:
-    """The weighed pairs laid out for solving users, or artists.
-
-    They lie in blocks of about equal size in the order of that side's ids. Most ids fall within one
-    block, and an id with very many pairs spreads over several.
+        cached = [
+            factors.selectExpr(f"bigint(id) AS {side}", "features")
+            for side, factors in zip(SIDES, (model.userFactors, model.itemFactors))
+        ]
+        try:
+            stored = concurrently(spark, [partial(materialize, table) for table in cached])
+        finally:
+            release_lineage(*cached)
+        return FactorModel(*stored, settings.factor_count)
+
+
+def refresh(
+    plays: DataFrame, start: DataFrame, settings: AlsSettings, fits: int = 1
+) -> FactorModel:
+    """Train by partial sums from the artist vectors in ``start``; missing ones start at zero.
+
+    Each iteration solves all users and then all artists. Only ids that have plays take part. The
+    pairs are dealt into blocks once. A half-iteration is then one stage that shuffles only vectors.
     """
-
-    def __init__(self, pairs: DataFrame, key: str, other_key: str):
-        self.key, self.other_key = key, other_key
-        ranges = pairs.repartitionByRange(key, other_key).sortWithinPartitions(key)
-        self.pairs = materialize(ranges.withColumn("block", F.spark_partition_id()))
-        self.state = LatestState(pairs.sparkSession)
-
-    def solve(self, others: DataFrame, equations: LeastSquares) -> DataFrame:
-        """This side's best vectors for the given vectors of the other side.
-
-        Partial sums are much wider than pairs, so an id's pairs should meet before they are
-        summed. A broadcast leaves them together; after a shuffled join they return to their block.
-        """
-        gram = equations.gram(others)
-        if gram.vectors * equations.size <= BROADCAST_VALUES:
-            joined = self.pairs.join(F.broadcast(others), self.other_key)
-        else:
-            joined = lookup(self.pairs, others, self.other_key, "inner")
-            joined = joined.repartition("block").sortWithinPartitions(self.key)
-        solved = equations.solve(equations.partial_sums(joined, self.key), self.key, gram)
-        return self.state.store(solved.select(self.key, "features"))
-
-
-def refresh(plays: DataFrame, start: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Train in double precision from the artist vectors in ``start``; missing ones start at zero.
-
-    Each iteration solves all users and then all artists. Only ids that have plays take part.
-    """
-    if settings.iterations < 1:
-        raise ValueError("Training needs at least one iteration")
-    equations = settings.equations
-    pairs = materialize(equations.weigh(plays))
-    played = lookup(pairs.select("artist_id").distinct(), start, "artist_id")
-    vector = F.coalesce("features", F.array_repeat(F.lit(0.0), equations.size)).alias("features")
-    user_side, artist_side, artists = concurrently(
-        plays.sparkSession,
-        [
-            partial(_Side, pairs, "user_id", "artist_id"),
-            partial(_Side, pairs, "artist_id", "user_id"),
-            partial(materialize, played.select("artist_id", vector)),
-        ],
-    )
-    for _ in range(1 if pairs.isEmpty() else settings.iterations):
-        users = user_side.solve(artists, equations)
-        artists = artist_side.solve(users, equations)
-    return FactorModel(users, artists, equations.size)
-
-
-def user_sums(plays: DataFrame, artists: DataFrame, equations: LeastSquares) -> DataFrame:
-    """The partial sums of each user's equations, over their plays of artists with a vector."""
-    pairs = lookup(equations.weigh(plays), artists, "artist_id", "inner")
-    return equations.partial_sums(pairs.sortWithinPartitions("user_id"), "user_id")
+    spark = plays.sparkSession
+    paths = [scratch_path(spark) for _ in SIDES]
+    with scratch_scope(spark):
+        pairs, count = materialize_counted(settings.equations.weigh(plays))
+        blocks = task_count(spark, count, fewest_rows=50_000, most_rows=1_000_000, actions=fits)
+        solver = BlockSolver(blocks, settings.factor_count, settings.reg_param)
+        packings = [partial(_pack, pairs, count, solver, *keys) for keys in (SIDES, SIDES[::-1])]
+        sides = concurrently(spark, packings)
+        try:
+            solved = _alternate(*sides, start, solver, settings.iterations)
+        finally:
+            for side in sides:
+                side.unpersist()
+        tables = [
+            write_table(vectors.withColumnRenamed("id", side), path)
+            for side, vectors, path in zip(SIDES, solved, paths)
+        ]
+    return FactorModel(*tables, settings.factor_count)
+
+
+def _home(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), blocks).cast("int")
+
+
+def _pack(pairs: DataFrame, count: int, solver: BlockSolver, key: str, other_key: str) -> DataFrame:
+    """One side's blocks, each cached in the partition of its number, where its mail will arrive."""
+    rows = pairs.withColumns({"id": F.col(key), "other": F.col(other_key)})
+    heavy = {}
+    for name, flag in (("id", "is_heavy"), ("other", "other_is_heavy")):
+        degrees = rows.groupBy(name).count()
+        # There are at most 1 / HEAVY_SHARE of these for each block.
+        listed = degrees.where(F.col("count") > HEAVY_SHARE * count / solver.blocks)
+        heavy[name] = listed.select(name, F.lit(True).alias(flag))
+    for name, listed in heavy.items():
+        rows = rows.join(F.broadcast(listed), name, "left")
+    kept = rows.where("is_heavy IS NULL OR other_is_heavy").drop(key, other_key, "reports")
+    kept = kept.unionByName(heavy["id"], allowMissingColumns=True).fillna(0).fillna(False)
+    homes = {"block": _home("id", solver.blocks), "other_block": _home("other", solver.blocks)}
+
+    def pack(block_pairs: pa.Table) -> pa.Table:
+        return solver.pack(block_pairs)
+
+    dealt = kept.withColumns(homes).repartitionById(solver.blocks, "block")
+    packed = materialize(dealt.groupBy("block").applyInArrow(pack, PACKETS))
+    return packed.repartitionById(solver.blocks, "block").persist()
+
+
+def _alternate(
+    users: DataFrame, artists: DataFrame, start: DataFrame, solver: BlockSolver, iterations: int
+) -> list[DataFrame]:
+    """``id, features`` of the users and of the artists after the last iteration."""
+
+    def deliver(mail: DataFrame, side: DataFrame, act=solver.step, **options) -> DataFrame:
+        inboxes = mail.repartitionById(solver.blocks, "block").groupBy("block")
+        return side.groupBy("block").cogroup(inboxes).applyInArrow(
+            lambda packed, letters: act(packed, letters, **options), PACKETS
+        )
+
+    given = start.selectExpr("bigint(artist_id) AS id", "features")
+    mail = deliver(given.withColumn("block", _home("id", solver.blocks)), artists, solver.start)
+    checkpoint = LatestState(start.sparkSession)
+    for iteration in range(1, iterations):
+        mail = deliver(deliver(mail, users, hand_in=False), artists, hand_in=False)
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            mail = checkpoint.store(mail)
+    solved, is_result = [], F.col("block") == RESULTS
+    for side in (users, artists):
+        mail = materialize(deliver(mail.where(~is_result), side, hand_in=True))
+        vectors = mail.where(is_result).mapInArrow(unpack_results, "id bigint, features array<double>")
+        solved.append(vectors)
+    return solved
 
 
 def fold_in_users(plays: DataFrame, artists: DataFrame, equations: LeastSquares) -> DataFrame:
     """``user_id, reports, features`` of the users who liked an artist that has a vector."""
-    sums = user_sums(plays, artists, equations)
+    pairs = lookup(equations.weigh(plays), artists, "artist_id", "inner")
+    sums = equations.partial_sums(pairs.sortWithinPartitions("user_id"), "user_id")
     users = equations.solve(sums, "user_id", equations.gram(artists))
     return users.where("liked > 0").drop("liked")

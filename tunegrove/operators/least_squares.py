@@ -14,11 +14,11 @@ user's plays, and sums from different batches of a stream can be added later.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunegrove.operators.kernels import as_lists, equation_sums, matrix, solve_symmetric, sum_runs
@@ -30,13 +30,6 @@ Batches = Iterator[pa.RecordBatch]
 TALLIES = ("reports", "liked")
 
 
-class Gram(NamedTuple):
-    """The upper triangle of ``G``, and the number of vectors in it."""
-
-    upper: np.ndarray
-    vectors: int
-
-
 @dataclass(frozen=True)
 class LeastSquares:
     """The equations for vectors of ``size`` factors."""
@@ -45,15 +38,31 @@ class LeastSquares:
     reg_param: float
     alpha: float
 
+    def _weights(self) -> dict[str, Column]:
+        """What one play adds to the tallies, and its weights on the right and on the left."""
+        count = F.col("play_count").cast("double")
+        return {
+            "reports": F.lit(1),
+            "liked": (count > 0).cast("int"),
+            "preference": F.when(count > 0, 1 + self.alpha * count).otherwise(0.0),
+            "confidence": self.alpha * F.abs(count),
+        }
+
     def weigh(self, plays: DataFrame) -> DataFrame:
         """One row per ``user_id, artist_id`` that weighs exactly as its separate plays would."""
-        count = F.col("play_count").cast("double")
-        return plays.groupBy("user_id", "artist_id").agg(
-            F.count("*").alias("reports"),
-            F.count_if(count > 0).alias("liked"),
-            F.sum(F.when(count > 0, 1 + self.alpha * count).otherwise(0.0)).alias("preference"),
-            F.sum(self.alpha * F.abs(count)).alias("confidence"),
-        )
+        sums = [F.sum(weight).alias(name) for name, weight in self._weights().items()]
+        return plays.groupBy("user_id", "artist_id").agg(*sums)
+
+    def total_sums(self, plays: DataFrame, key: str) -> DataFrame:
+        """``key, sums`` for plays with ``features``, as an aggregate that a stream can keep."""
+        factors = [f"double(features[{i}])" for i in range(self.size)]
+        terms = [
+            *TALLIES,
+            *(f"preference * {y}" for y in factors),
+            *(f"confidence * {y} * {z}" for y, z in combinations_with_replacement(factors, 2)),
+        ]
+        sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+        return plays.withColumns(self._weights()).groupBy(key).agg(sums.alias("sums"))
 
     def partial_sums(self, pairs: DataFrame, key: str) -> DataFrame:
         """``key, sums`` for each run of weighed pairs that have the other side's ``features``.
@@ -74,55 +83,36 @@ class LeastSquares:
         used = pairs.selectExpr(f"bigint({key})", *TALLIES, "preference", "confidence", "features")
         return used.mapInArrow(add, f"{key} bigint, sums array<double>")
 
-    def add_up(self, partial_sums: DataFrame, key: str) -> DataFrame:
-        """One row of ``key, sums`` per id."""
-        return self._per_id(
-            partial_sums,
-            key,
-            lambda ids, sums: {key: ids, "sums": as_lists(sums)},
-            "sums array<double>",
-        )
-
-    def solve(self, partial_sums: DataFrame, key: str, gram: Gram) -> DataFrame:
-        """``key, reports, liked, features`` per id; the vector is zero where nothing was liked."""
-        size, reg_param, shared = self.size, self.reg_param, gram.upper
-
-        def solve_rows(ids: np.ndarray, sums: np.ndarray) -> dict:
-            tallies, targets, upper = np.hsplit(sums, [len(TALLIES), len(TALLIES) + size])
-            reports, liked = tallies.T.astype(np.int64)
-            solved = solve_symmetric(upper + shared, targets, reg_param * liked)
-            return {key: ids, "reports": reports, "liked": liked, "features": as_lists(solved)}
-
-        columns = "reports bigint, liked bigint, features array<double>"
-        return self._per_id(partial_sums, key, solve_rows, columns)
-
-    def _per_id(
-        self, partial_sums: DataFrame, key: str, finish: Callable, columns: str
-    ) -> DataFrame:
-        """Add each id's partial sums as they stream past, and ``finish`` the totals."""
-        width = len(TALLIES) + self.size * (self.size + 3) // 2
+    def solve(self, partial_sums: DataFrame, key: str, gram: np.ndarray) -> DataFrame:
+        """``key, reports, liked, features`` per id; the vector is zero where nothing was liked.
 
-        def add(batches: Batches) -> Batches:
+        An id's partial sums are added as they stream past.
+        """
+        size, reg_param, width = self.size, self.reg_param, len(TALLIES) + self.size + len(gram)
+
+        def solve_rows(batches: Batches) -> Batches:
             chunks = ((batch[key].to_numpy(), matrix(batch["sums"], width)) for batch in batches)
             for ids, sums in sum_runs(chunks):
-                yield pa.record_batch(finish(ids, sums))
+                tallies, targets, upper = np.hsplit(sums, [len(TALLIES), len(TALLIES) + size])
+                reports, liked = tallies.T.astype(np.int64)
+                solved = as_lists(solve_symmetric(upper + gram, targets, reg_param * liked))
+                yield pa.record_batch([ids, reports, liked, solved], [key, *TALLIES, "features"])
 
         gathered = partial_sums.repartition(key).sortWithinPartitions(key)
-        return gathered.mapInArrow(add, f"{key} bigint, {columns}")
+        columns = f"{key} bigint, reports bigint, liked bigint, features array<double>"
+        return gathered.mapInArrow(solve_rows, columns)
 
-    def gram(self, vectors: DataFrame) -> Gram:
-        """``G`` for a table of ``features``. Each task sends back one triangle."""
+    def gram(self, vectors: DataFrame) -> np.ndarray:
+        """The upper triangle of ``G`` for a table of ``features``. Each task sends back one."""
         size = self.size
         upper = np.triu_indices(size)
 
         def add(batches: Batches) -> Batches:
-            total, count = np.zeros((size, size)), 0
+            total = np.zeros((size, size))
             for batch in batches:
                 rows = matrix(batch["features"], size)
-                total, count = total + rows.T @ rows, count + len(rows)
-            yield pa.record_batch({"cells": as_lists(total[upper][None]), "rows": [count]})
+                total += rows.T @ rows
+            yield pa.record_batch({"cells": as_lists(total[upper][None])})
 
-        parts = vectors.select("features").mapInArrow(add, "cells array<double>, rows bigint")
-        tasks = parts.collect()
-        cells = sum((task.cells for task in tasks), np.zeros(len(upper[0])))
-        return Gram(cells, sum(task.rows for task in tasks))
+        tasks = vectors.select("features").mapInArrow(add, "cells array<double>").collect()
+        return sum((task.cells for task in tasks), np.zeros(len(upper[0])))

@@ -1,8 +1,9 @@
 """Small helpers around the caller's Spark session."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -64,3 +65,39 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give a value to each setting that the session has left open."""
+    open_keys = [key for key in values if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
+def release_lineage(*results: DataFrame) -> None:
+    """Have Spark drop the cached blocks and checkpoints that an MLlib fit left behind its results.
+
+    MLlib offers no call for this. The results cannot be read afterwards, so store them first.
+    """
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    plans = [result._jdf.queryExecution().analyzed() for result in results]
+    pending, seen = [leaf.rdd() for plan in plans for leaf in items(plan.collectLeaves())], set()
+    while pending:
+        rdd = pending.pop()
+        if (number := rdd.id()) in seen:
+            continue
+        seen.add(number)
+        if rdd.getStorageLevel().isValid():
+            rdd.unpersist(False)
+        if rdd.isCheckpointed() and rdd.context().cleaner().isDefined():
+            rdd.context().cleaner().get().doCleanCheckpoint(number)
+        pending += [dependency.rdd() for dependency in items(rdd.dependencies())]

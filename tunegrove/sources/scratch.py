@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -23,7 +24,7 @@ _scoped_folder: ContextVar["_OwnFolder | None"] = ContextVar("scoped_folder", de
 
 
 class _OwnFolder:
-    """A new, uniquely named folder: the only kind of path that this library ever removes."""
+    """A new, uniquely named folder, which can be removed without touching anything else."""
 
     def __init__(self, parent: Location):
         self.location = parent / f"tunegrove-{uuid.uuid4().hex}"
@@ -48,7 +49,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tunegrove-")
+            temporary = _OwnFolder(Location(spark, Path(tempfile.gettempdir()).as_uri()))
+            temporary.remove_at_exit()
+            folder = temporary.location.path
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
