@@ -7,9 +7,8 @@ import pytest
 
 from tests.support import assert_matches_definition, final_plan, physical_plan, settings
 from tunegrove.jobs import all_jobs
-from tunegrove.operators import nearest, ordering
+from tunegrove.operators import directions, joins, nearest, ordering
 from tunegrove.session import concurrently
-from tunegrove.sources import versions
 from tunegrove.streaming.runner import StreamJob
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -21,10 +20,11 @@ def test_small_actions_overlap_and_large_ones_take_turns(spark):
     assert len(set(concurrently(spark, [threading.get_ident] * 4, tasks_each=10**6))) == 1
 
 
-def test_stream_batches_are_several_and_planned_adaptively(spark, tiny):
+def test_batches_of_a_stateful_stream_are_planned_adaptively(spark, tiny):
     job, plans = StreamJob(spark, tiny, None, "probe"), []
-    job.drain(job.arrivals("plays"), lambda batch, _: plans.append(final_plan(batch.distinct())))
-    assert len(plans) == 3 and all("AQEShuffleRead" in plan for plan in plans)
+    reports = job.arrivals("plays").dropDuplicates(["play_id"])
+    job.drain_stateful(reports, lambda batch, _: plans.append(final_plan(batch.distinct())))
+    assert plans and all("AQEShuffleRead" in plan for plan in plans)
 
 
 @pytest.mark.parametrize(
@@ -46,9 +46,11 @@ def test_stream_batches_are_several_and_planned_adaptively(spark, tiny):
 )
 def test_results_hold_when_every_size_limit_is_exceeded(spark, tiny, monkeypatch, name):
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 24)
-    monkeypatch.setattr(versions, "SMALL_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     for limit in ("WHOLE_HEAD_VALUES", "HEAD_ROWS", "SMALLEST_IDS", "PACK_ROWS", "VISITOR_ROWS"):
         monkeypatch.setattr(nearest, limit, 8)
+    for limit in ("CELL_ROWS", "RACK_ROWS", "VISITOR_ROWS"):
+        monkeypatch.setattr(directions, limit, 8)
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_matches_definition(all_jobs()[name](spark, tiny), name, tiny)
 

@@ -9,15 +9,23 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, settings, write_text_files
+from tests.support import assert_rows, physical_plan, rows_of, settings, write_text_files
 from tunegrove.jobs import all_jobs
-from tunegrove.plans.cover.loading import cover_csv_load, cover_line_validation, preview_rows
-from tunegrove.plans.music.loading import alias_map_load
+from tunegrove.operators.trees import TreeSettings
+from tunegrove.plans.cover.loading import (
+    cover_csv_load,
+    cover_line_validation,
+    name_and_cast_columns,
+    preview_rows,
+    scan_csv_inferred,
+)
+from tunegrove.plans.cover.training import classifier_run
+from tunegrove.plans.music.loading import alias_map_load, id_range_stats
 from tunegrove.session import small_table
 from tunegrove.sources import scratch, versions
 from tunegrove.sources.files import Location
 from tunegrove.sources.schemas import TEXT_FILES
-from tunegrove.sources.text import name_columns, read_csv, read_lines
+from tunegrove.sources.text import name_columns, read_lines
 from tunegrove.sources.versions import VersionedTable
 
 
@@ -50,16 +58,44 @@ def test_jobs_read_raw_text_files_like_tables_of_lines(spark, awkward, tmp_path,
     assert_rows(job(spark, texts).drop("line_no"), rows_of(job(spark, awkward).drop("line_no")))
 
 
-def test_csv_types_are_inferred_and_columns_named(spark, tmp_path):
-    (tmp_path / "data.csv").write_text("1,2.5,a,7\n3000000000,4,b,1\n")
-    table = read_csv(spark, str(tmp_path / "data.csv"))
-    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", "int"]
-    named = name_columns(table, ["big", "real", "word", "label"], "label")
-    assert named.dtypes[-1] == ("label", "double")
+def test_csv_types_are_inferred_from_every_line_and_columns_named(spark, tmp_path):
+    zeros = ",0" * 50
+    lines = [f"1,2.5,a,{zeros},7", f"3000000000,4,b,5{zeros},?", "6,cut", ""]
+    (tmp_path / "data.csv").write_text("".join(f"{line}\n" for line in lines))
+    table = scan_csv_inferred(spark, str(tmp_path))
+    assert [kind for _, kind in table.dtypes[:4]] == ["bigint", "double", "string", "int"]
+    assert_rows(
+        name_and_cast_columns(spark, str(tmp_path)).select("elevation", "aspect", "cover_type"),
+        [(1, 2.5, 7.0), (3_000_000_000, 4.0, None), (6, None, None), (None, None, None)],
+    )
     with pytest.raises(ValueError, match="Expected 2 columns"):
         name_columns(table, ["a", "label"], "label")
 
 
+@pytest.mark.parametrize("pattern", ["", "/part-*.csv"])
+def test_a_csv_path_may_be_a_folder_of_parts_or_a_glob(spark, tiny, tmp_path, pattern):
+    file = Path(write_text_files(tiny, tmp_path / "in"), TEXT_FILES["cover_lines"])
+    lines, parts = file.read_bytes().splitlines(keepends=True), tmp_path / "parts"
+    parts.mkdir()
+    (parts / "part-0.csv").write_bytes(b"".join(lines[:100]))
+    (parts / "part-1.csv").write_bytes(b"".join(lines[100:]))
+    whole = rows_of(cover_csv_load(spark, str(file)))
+    assert_rows(cover_csv_load(spark, f"{parts}{pattern}"), whole)
+    if not pattern:
+        trials = [TreeSettings(max_bins=64)]
+        stages = classifier_run(spark, str(parts), tree_trials=trials, forest_trials=trials)
+        assert [stage.total_rows for stage in stages.collect()] == [len(whole)] * 5
+
+
+def test_text_is_read_once_and_not_copied_unless_numbers_are_used(
+    spark, awkward, tmp_path, monkeypatch
+):
+    texts = write_text_files(awkward, tmp_path)
+    monkeypatch.setattr(scratch, "write_table", None)
+    assert physical_plan(id_range_stats(spark, texts)).count("FileScan text") == 1
+    assert_rows(id_range_stats(spark, texts), rows_of(id_range_stats(spark, awkward)))
+
+
 def test_csv_load_delivers_rows_preview_and_counts(spark, awkward, tmp_path):
     file = f"{write_text_files(awkward, tmp_path / 'in')}/{TEXT_FILES['cover_lines']}"
     loaded = rows_of(cover_csv_load(spark, file, output=str(tmp_path)))
@@ -115,19 +151,25 @@ def test_a_failed_replacement_leaves_the_previous_version(spark, tmp_path):
     assert_rows(first, [(0,), (1,)])
 
 
-@pytest.mark.parametrize("small_bytes, rewrites", [(versions.SMALL_BYTES, 7), (0, 3)])
-def test_changes_merge_once_whether_rewritten_or_kept_beside(
-    spark, tmp_path, monkeypatch, small_bytes, rewrites
-):
-    monkeypatch.setattr(versions, "SMALL_BYTES", small_bytes)
-    monkeypatch.setattr(versions, "MAX_PENDING_CHANGES", 2)
-    table = VersionedTable(
-        Location(spark, str(tmp_path)),
-        lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
-        key="key",
-    )
-    for version in (0, 1, 1, 2, 3, 0, 4, 5, 6):
-        table.merge(small_table(spark, [(9, 1), (version, 1)], "key int, n bigint"), version)
-    assert_rows(table.read(), [(9, 7), *((key, 1) for key in range(7))])
-    assert_rows(table.read(small_table(spark, [(9,), (9,), (6,)], "key int"), as_of=5), [(9, 6)])
-    assert len(list(tmp_path.glob("*-whole-*"))) == rewrites
+def test_changes_merge_once_and_only_this_runs_old_writes_are_removed(spark, tmp_path, monkeypatch):
+    def open_table():
+        return VersionedTable(
+            Location(spark, str(tmp_path)),
+            lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
+            keep_versions=2,
+        )
+
+    def change(version):
+        return small_table(spark, [(-1, 1), (version, 1)], "key bigint, n bigint")
+
+    monkeypatch.setattr(versions, "FOLDED_WRITES", 5)
+    earlier_run, table = open_table(), open_table()
+    earlier_run.merge(spark.range(100, 90_000).selectExpr("id AS key", "1L AS n"), 0)
+    earlier_run.merge(change(1), 1)
+    for version in (1, 2, 3, 0, *range(4, 14)):
+        table.merge(change(version), version)
+    assert_rows(table.read(F.col("key") < 100), [(-1, 13), *((key, 1) for key in range(1, 14))])
+    assert_rows(table.read(F.col("key") < 0, as_of=12), [(-1, 12)])
+    assert any("000000000000-whole" in file for file in table.read().inputFiles())
+    assert [name[:19] for name in table.superseded()] == ["000000000001-change"]
+    assert len(list(tmp_path.glob("0*"))) == len(list(tmp_path.glob("_done/0*"))) < 12

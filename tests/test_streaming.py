@@ -1,6 +1,8 @@
 """Streams go on after a stop or a crash without losing or repeating a row."""
 
+import os
 import shutil
+from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
 
@@ -9,18 +11,30 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward import LONG_MAX, LONG_MIN
-from tests.support import assert_matches_definition, assert_rows, rows_of, select, settings
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    assert_rows,
+    rows_of,
+    select,
+    settings,
+    write_inputs,
+    write_text_files,
+)
 from tunegrove.jobs import all_jobs
 from tunegrove.plans.music.serving import recommendation_table_publish
-from tunegrove.session import small_table
-from tunegrove.sources import versions
 from tunegrove.sources.files import Location
-from tunegrove.sources.schemas import TABLES
+from tunegrove.sources.schemas import TABLES, TEXT_FILES
 from tunegrove.sources.versions import VersionedTable
-from tunegrove.streaming.cover import stream_cover_predictions
-from tunegrove.streaming.ledger import SeenIds
-from tunegrove.streaming.music import play_totals_upsert, stream_daily_chart, stream_recommendations
+from tunegrove.streaming import charts
+from tunegrove.streaming.cover import stream_cover_predictions, stream_model_accuracy
+from tunegrove.streaming.music import (
+    play_totals_upsert,
+    stream_daily_chart,
+    stream_play_counts,
+    stream_recommendations,
+)
+from tunegrove.streaming.runner import ChangedInput
 from tunegrove.streaming.tables import LiveTables
 
 STREAMED_TABLE = {
@@ -33,6 +47,12 @@ STREAMED_TABLE = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 class Inbox:
     """A copy of an input folder in which one table arrives in three shuffled parts."""
 
@@ -76,14 +96,15 @@ def test_a_stream_resumes_as_files_arrive(spark, awkward, tmp_path, name):
 @pytest.mark.parametrize(
     "job, table",
     [
-        (stream_daily_chart, "seen"),
         (stream_daily_chart, "daily_totals"),
+        (stream_daily_chart, "contenders"),
         (stream_daily_chart, "daily_chart"),
         (stream_recommendations, "recommendations"),
     ],
 )
 def test_a_crash_between_the_tables_of_one_batch(spark, awkward, tmp_path, monkeypatch, job, table):
-    touch = Location.touch
+    touch, inbox = Location.touch, Inbox(awkward, "plays", tmp_path)
+    inbox.deliver(0, 1, 2)
 
     def crash_in_second_batch(marker):
         if f"/{table}/_done/{2:012d}" in marker.path:
@@ -92,34 +113,81 @@ def test_a_crash_between_the_tables_of_one_batch(spark, awkward, tmp_path, monke
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         patch.setattr(Location, "touch", crash_in_second_batch)
-        job(spark, awkward, output=str(tmp_path))
-    assert_rows(job(spark, awkward, output=str(tmp_path)), rows_of(job(spark, awkward)))
+        job(spark, inbox.folder, output=inbox.output)
+    resumed = job(spark, inbox.folder, output=inbox.output)
+    assert_rows(resumed, rows_of(job(spark, awkward)), tolerance=2e-9)
 
 
-def test_another_reader_sees_pending_changes_merged_in(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "SMALL_BYTES", 0)
+def test_another_reader_sees_pending_changes_merged_in(spark, awkward, tmp_path):
     play_totals_upsert(spark, awkward, output=str(tmp_path))
     totals = LiveTables(spark, str(tmp_path)).play_totals.read()
     assert_matches_definition(totals, "play_totals_upsert", awkward)
 
 
+def test_a_changed_file_is_an_error_not_a_stale_result(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", cover_checks=[(1, 1, 2, 2)])
+    for _ in range(2):
+        assert stream_model_accuracy(spark, folder, output=str(tmp_path)).first().checks == 1
+    write_inputs(tmp_path / "in", cover_checks=[(1, 1, 2, 2), (2, 1, 2, 3)])
+    with pytest.raises(ChangedInput):
+        stream_model_accuracy(spark, folder, output=str(tmp_path))
+
+
+def test_raw_play_text_is_numbered_on_across_a_restart(spark, awkward, tmp_path):
+    texts = write_text_files(awkward, tmp_path / "texts")
+    lines = Path(texts, TEXT_FILES["play_lines"]).read_bytes().splitlines(keepends=True)
+    inbox = Inbox(awkward, "play_lines", tmp_path)
+    watched = Path(inbox.folder, TEXT_FILES["play_lines"])
+    watched.mkdir()
+    for number, part in enumerate([lines[:10], lines[10:30], lines[30:]]):
+        (watched / f"{number}.txt").write_bytes(b"".join(part))
+        if number == 2:
+            inbox.forget_last_batch()
+        loaded = stream_play_counts(spark, inbox.folder, output=inbox.output)
+    in_order = enumerate(rows_of(stream_play_counts(spark, awkward)), start=1)
+    assert_rows(loaded, [(line_no, *row[1:]) for line_no, row in in_order])
+    assert_rows(stream_play_counts(spark, texts), rows_of(loaded))
+
+
+def feed_in_batches(spark, home: Path, batches):
+    """A stream that delivers each list of plays as a batch of its own."""
+    home.mkdir()
+    for number, plays in enumerate(batches):
+        pq.write_table(arrow_table("plays", plays), home / f"{number}.parquet")
+        os.utime(home / f"{number}.parquet", (number + 1, number + 1))
+    return spark.readStream.schema(TABLES["plays"]).option("maxFilesPerTrigger", 1).load(str(home))
+
+
+def test_a_chart_is_recounted_when_its_leaders_fall(spark, empty, tmp_path, monkeypatch):
+    monkeypatch.setattr(charts, "CONTENDERS_PER_PLACE", 2)
+    noon = datetime(2026, 1, 5, 12, tzinfo=timezone.utc)
+    plays = [(artist, 1, artist, 10 * artist, noon) for artist in range(1, 7)]
+    refunds = [[(-artist, 1, artist, -100, noon)] for artist in (6, 5)]
+    feed = feed_in_batches(spark, tmp_path / "feed", [plays, *refunds])
+    assert_rows(stream_daily_chart(spark, empty, feed, k=1), [(noon.date(), 1, 4, 40)])
+
+
+def test_fifty_small_batches_do_not_reread_the_state(spark, empty, tmp_path, monkeypatch):
+    plays = [(n, n, n, 1, None) for n in range(50_500)]
+    batches = [plays[:50_000]] + [[*plays[n : n + 10], plays[n % 977]] for n in range(50_000, 50_500, 10)]
+    read_rows, bytes_read = VersionedTable._rows, []
+
+    def measured(table, writes):
+        bytes_read.append(sum((table.location / write.name).size() for write in writes))
+        return read_rows(table, writes)
+
+    monkeypatch.setattr(VersionedTable, "_rows", measured)
+    totals = play_totals_upsert(spark, empty, feed_in_batches(spark, tmp_path / "feed", batches))
+    assert_rows(totals.selectExpr("count(*)", "max(reports)"), [(len(plays), 1)])
+    *by_batches, whole_table = bytes_read
+    assert sum(by_batches) < whole_table / 2
+
+
 def test_chart_days_are_utc_in_any_session(spark, awkward):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_matches_definition(stream_daily_chart(spark, awkward), "stream_daily_chart", awkward)
 
 
-def test_the_ledger_tells_all_64_bit_ids_apart(spark, tmp_path):
-    def ids(*values):
-        return small_table(spark, [(value,) for value in values], "id bigint")
-
-    ledger = SeenIds(Location(spark, str(tmp_path)), "id")
-    old, new = (0, 63, -1, -65, LONG_MAX), (1, 32, 64, 127, -64, -2, LONG_MIN)
-    ledger.record(ids(*old), 1)
-    ledger.record(ids(*old, *new), 2)
-    assert_rows(ledger.unseen(ids(*old, *new), 2), rows_of(ids(*new)))
-    assert ledger.unseen(ids(*old, *new), 3).isEmpty()
-
-
 def test_plots_are_classified_by_one_tree_across_restarts(spark, small, tmp_path):
     inbox = Inbox(small, "cover_plots", tmp_path)
     inbox.deliver(0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunegrove.operators.joins import lookup
+from tunegrove.operators.joins import lookup, stream_lookup
 
 
 def alias_map(links: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def canonicalize(rows: DataFrame, aliases: DataFrame, column: str = "artist_id")
     Only one hop is taken, and rows that meet under one id stay separate rows.
     """
     targets = aliases.select(F.col("bad_id").alias(column), F.col("good_id").alias("_target"))
-    corrected = lookup(rows, targets, column).withColumn(column, F.coalesce("_target", column))
+    join = stream_lookup if rows.isStreaming else lookup
+    corrected = join(rows, targets, column).withColumn(column, F.coalesce("_target", column))
     return corrected.drop("_target")
 
 

@@ -6,6 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunegrove.sources.files import Location
+from tunegrove.sources.scratch import scratch_path, write_table
+
+# A table that a stream is joined to is broadcast up to this size, and else copied so many times.
+BROADCAST_BYTES = 32 * 2**20
+STREAM_SALTS = 16
+
 
 def lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``facts``, in which one integer or string ``key`` may be very frequent, to ``details``.
@@ -21,6 +28,21 @@ def lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "left") ->
     return facts.join(details.withColumnRenamed(key, "_key"), condition, how).drop("_key")
 
 
+def stream_lookup(facts: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``lookup`` for a stream with state, in which adaptive execution splits nothing.
+
+    ``details`` are stored once. If they measure too large to broadcast, a hot key's rows are dealt
+    among several copies of them.
+    """
+    stored = Location(details.sparkSession, scratch_path(details.sparkSession))
+    details = write_table(details, stored.path)
+    if stored.size() <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(details), key, how)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), STREAM_SALTS))
+    copies = details.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def keep_ids(rows: DataFrame, key: str, wanted: DataFrame | Iterable[int]) -> DataFrame:
     """The rows whose ``key`` is in ``wanted``: a table with that column, or a short list."""
     if isinstance(wanted, DataFrame):

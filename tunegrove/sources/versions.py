@@ -5,8 +5,9 @@ Every write goes to a new folder, which counts only once an empty marker file na
     TABLE/000000000007-whole-5f0c.../part-*.parquet
     TABLE/_done/000000000007-whole-5f0c...
 
-So a run that stops midway leaves the table as it was, and a numbered change that is made again is
-recognised and skipped. Nothing is overwritten or removed. A table has one writer at a time.
+A write holds the ``whole`` table, one ``change``, or all changes ``since`` some version. So a run that
+stops midway leaves the table as it was, and a numbered change that is made again is recognised and
+skipped. Nothing is overwritten. A table has one writer at a time.
 """
 
 import math
@@ -14,20 +15,40 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from tunegrove.sources.files import Location
 
-# A table up to this size is rewritten with every change.
-SMALL_BYTES = 32 * 2**20
-# A larger one gathers up to this many changes beside it, and reading merges them in.
-MAX_PENDING_CHANGES = 32
+# So many writes of similar size are folded into one.
+FOLDED_WRITES = 8
+# Rows that are only appended gain nothing from being folded beyond this size.
+SETTLED_BYTES = 2**30
+# The latest versions that stay readable by default, for readers that are still at work.
+KEEP_VERSIONS = 10
 
 
 class _Write(NamedTuple):
-    version: int
-    location: Location
+    """A folder with the changes of the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Write":
+        last, kind, _ = name.split("-")
+        first = {"whole": "0", "change": last}.get(kind, kind.removeprefix("since"))
+        return cls(int(first), int(last), name)
+
+
+def _live(writes: list[_Write], as_of: float = math.inf) -> list[_Write]:
+    """Those of all ``writes`` that make up a version, oldest first."""
+    live = []
+    for write in reversed(writes):
+        if write.last <= as_of:
+            live.insert(0, write)
+            as_of = write.first - 1
+    return live
 
 
 class VersionedTable:
@@ -35,87 +56,88 @@ class VersionedTable:
 
     ``combine`` turns stored rows and changed rows, taken together, into the new rows: a sum per
     id, say. It must return the columns that it gets, and give the same in one step as in several.
-    Files are sorted by ``key``, if there is one, so that reading a few keys can skip most of them.
+    Without it, changes are appended. A writer removes its own writes once none of the last
+    ``keep_versions`` versions needs them. It never removes those of an earlier run.
     """
 
     def __init__(
         self,
         location: Location,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        key: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        keep_versions: int = KEEP_VERSIONS,
     ):
-        self.location = location
-        self.combine = combine
-        self.key = key
+        if keep_versions < 2:
+            raise ValueError("A restart needs the last two versions")
+        self.location, self.keep_versions = location, keep_versions
+        self._combine = combine or (lambda rows: rows)
+        self._settled_bytes = math.inf if combine else SETTLED_BYTES
         self._written_schema = None
+        self._own_writes = set()
 
-    def _live_writes(self, as_of: float = math.inf) -> list[_Write]:
-        """The last whole version and the changes after it, oldest first."""
-        writes = []
-        for name in reversed((self.location / "_done").names()):
-            version, kind, _ = name.split("-")
-            if int(version) <= as_of:
-                writes.insert(0, _Write(int(version), self.location / name))
-                if kind == "whole":
-                    break
-        return writes
-
-    def _rows(self, writes: list[_Write]) -> DataFrame:
-        paths = [write.location.path for write in writes]
-        return self.location.spark.read.load(paths, "parquet", self._written_schema)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        laid_out = rows.sortWithinPartitions(self.key) if self.key else rows
-        laid_out.write.parquet((self.location / name).path)
-        (self.location / "_done" / name).touch()
-        self._written_schema = rows.schema
-
-    def version(self, as_of: float = math.inf) -> int:
+    def version(self) -> int:
         """The number of the last completed write, or -1 before the first."""
-        return max((write.version for write in self._live_writes(as_of)), default=-1)
+        return max((write.last for write in self._writes()), default=-1)
 
-    def folder(self) -> Location:
-        """The plain Parquet folder of the last whole version."""
-        return self._live_writes()[0].location
+    def read(self, where: Column | None = None, as_of: float = math.inf) -> DataFrame:
+        """The table as of a version, by default the last.
 
-    def is_small(self) -> bool:
-        """Whether the table is cheaper to go through in full than to treat in parts."""
-        writes = self._live_writes()
-        return len(writes) <= 1 and all(write.location.size() <= SMALL_BYTES for write in writes)
-
-    def read(self, touching: DataFrame | None = None, as_of: float = math.inf) -> DataFrame:
-        """The table as of a version, by default the last. Later writes do not disturb the result.
-
-        With ``touching``, only the rows whose ``key`` occurs in that table are read and combined.
+        ``where`` is a condition on the keys that rows are combined by, and applies before that.
         """
-        writes = self._live_writes(as_of)
-        if not writes:
-            raise FileNotFoundError(f"Nothing has been written to {self.location.path} yet")
-        rows = self._rows(writes)
-        if touching is not None:
-            if not self.is_small():
-                lowest, highest = touching.agg(F.min(self.key), F.max(self.key)).first()
-                rows = rows.where(F.col(self.key).between(lowest, highest))
-            rows = rows.join(touching.select(self.key).distinct(), self.key, "left_semi")
-        return rows if len(writes) == 1 else self.combine(rows)
+        writes = _live(self._writes(), as_of)
+        if not writes or writes[0].first > 0:
+            raise FileNotFoundError(f"{self.location.path} has no such version")
+        rows = self._rows(writes) if where is None else self._rows(writes).where(where)
+        return rows if len(writes) == 1 else self._combine(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the next version."""
         self._write(rows, self.version() + 1, "whole")
 
-    def append(self, changes: DataFrame, version: int) -> None:
-        """Store ``changes`` beside the table as ``version``, unless it has already got that far."""
-        if self.version() < version:
-            self._write(self.combine(changes), version, "change")
-
     def merge(self, changes: DataFrame, version: int) -> None:
-        """Like ``append``, but rewrite the table if it is small or has many changes beside it."""
-        writes = self._live_writes()
-        if writes and writes[-1].version >= version:
+        """Store ``changes`` as ``version``, unless the table has already got that far.
+
+        Earlier writes are read only to fold several of similar size together. So a row is rewritten
+        a logarithmic number of times, and a reader opens logarithmically many folders.
+        """
+        writes = _live(self._writes())
+        if writes and writes[-1].last >= version:
             return
-        if len(writes) > MAX_PENDING_CHANGES or self.is_small():
-            rows = self._rows(writes).unionByName(changes) if writes else changes
-            self._write(self.combine(rows), version, "whole")
-        else:
-            self.append(changes, version)
+        kind = "change" if writes else "whole"
+        if folded := self._worth_folding(writes):
+            changes, kind = self._rows(folded).unionByName(changes), f"since{folded[0].first}"
+        self._write(self._combine(changes), version, kind)
+
+    def superseded(self) -> list[str]:
+        """The folders, with markers of the same name, that no kept version needs any more."""
+        writes = self._writes()
+        kept = (_live(writes, write.last) for write in writes[-self.keep_versions :])
+        return sorted(write.name for write in set(writes).difference(*kept))
+
+    def _worth_folding(self, writes: list[_Write]) -> list[_Write]:
+        """The longest run of latest writes in which none has over a quarter of the bytes."""
+        if len(writes) < FOLDED_WRITES:
+            return []
+        sizes = [(self.location / write.name).size() for write in writes]
+        for start in range(len(writes) - FOLDED_WRITES + 1):
+            if max(sizes[start:]) <= min(sum(sizes[start:]) / 4, self._settled_bytes):
+                return writes[start:]
+        return []
+
+    def _writes(self) -> list[_Write]:
+        return [_Write.named(name) for name in (self.location / "_done").names()]
+
+    def _rows(self, writes: list[_Write]) -> DataFrame:
+        paths = [(self.location / write.name).path for write in writes]
+        return self.location.spark.read.load(paths, "parquet", self._written_schema)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        rows.write.parquet((self.location / name).path)
+        (self.location / "_done" / name).touch()
+        self._written_schema = rows.schema
+        self._own_writes.add(name)
+        for own in self._own_writes.intersection(self.superseded()):
+            for made in (self.location / "_done" / own, self.location / own):
+                system, path = made.hadoop
+                system.delete(path, True)
+            self._own_writes.remove(own)

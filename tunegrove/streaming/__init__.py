@@ -3,5 +3,8 @@
 A job takes in all that has arrived and then stops. Run it again with the same ``output`` and it
 goes on from its last completed batch, whether it ended or was interrupted, without losing or
 repeating a row. Other programs read the results through ``tables.LiveTables``.
-``play_counts``, ``play_quarantine`` and ``plot_predictions`` are plain Parquet folders.
+Only ``plot_predictions`` is a plain Parquet folder.
+
+A job watches its input in the folder, unless it is given ``arrivals``: any streaming DataFrame with
+that input's columns.
 """

@@ -10,6 +10,7 @@ from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import trees
 from tunegrove.plans.cover.inputs import LandCover
 from tunegrove.sources.schemas import COVER_TYPE
+from tunegrove.sources.versions import KEEP_VERSIONS
 from tunegrove.streaming.runner import StreamJob
 from tunegrove.streaming.tables import add_checks
 
@@ -27,7 +28,12 @@ def _saved_tree(job: StreamJob, land: LandCover, seed: int) -> PipelineModel:
 
 
 def stream_cover_predictions(
-    spark: SparkSession, folder: str, *, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    *,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Classify plots as they arrive with a saved tree, appending to ``plot_predictions``.
 
@@ -36,20 +42,25 @@ def stream_cover_predictions(
     """
     job = StreamJob(spark, folder, output, "cover_predictions")
     tree = _saved_tree(job, LandCover(spark, folder), seed)
-    predictions = trees.predict(tree, job.arrivals("cover_plots").drop(COVER_TYPE)).select(
+    predictions = trees.predict(tree, job.arrivals("cover_plots", arrivals).drop(COVER_TYPE)).select(
         "plot_id",
         F.col("prediction").isNotNull().alias("scored"),
         "prediction",
         F.array_max("probability").alias("confidence"),
     )
-    return job.append(plot_predictions=predictions)["plot_predictions"]
+    return job.append("plot_predictions", predictions)
 
 
 def stream_model_accuracy(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    *,
+    output: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> DataFrame:
     """Keep each classifier's accuracy over all field visits so far current as visits come in."""
-    job = StreamJob(spark, folder, output, "model_accuracy")
+    job = StreamJob(spark, folder, output, "model_accuracy", keep_versions)
     is_right = F.col("label") == F.col("prediction")
     tallies = {"checks": is_right.isNotNull(), "correct": is_right, "skipped": is_right.isNull()}
     ones = [F.when(holds, 1).otherwise(0).alias(name) for name, holds in tallies.items()]
@@ -58,5 +69,5 @@ def stream_model_accuracy(
     def update(visits: DataFrame, version: int) -> None:
         table.merge(add_checks(visits.select("model_id", *ones)), version)
 
-    job.drain(job.arrivals("cover_checks"), update)
+    job.drain(job.arrivals("cover_checks", arrivals), update)
     return table.read()

@@ -1,163 +1,190 @@
 """Streaming jobs of the music recommender.
 
 A play report may be delivered again at any later time, and counts however late it comes. So there
-is no watermark, and each job keeps a ledger of the ids that it has seen. Aliases and stored vectors
-are read once per run.
+is no watermark: Spark's state store keeps the ids seen and the running sums, and a batch looks up
+only its own keys. Aliases and stored vectors are prepared once per run.
 """
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.functions.bands import utc_date
 from tunegrove.operators import als
 from tunegrove.operators.aliases import canonicalize
-from tunegrove.operators.factors import FactorModel, vector_size
+from tunegrove.operators.factors import vector_size
+from tunegrove.operators.joins import stream_lookup
+from tunegrove.operators.least_squares import LeastSquares
 from tunegrove.operators.listening_lines import parse_plays, play_faults
-from tunegrove.operators.ordering import top_per_group
+from tunegrove.operators.nearest import Search
 from tunegrove.plans.music.inputs import TOP_K, Listening, unique_reports
-from tunegrove.session import concurrently
 from tunegrove.sources.scratch import materialize
-from tunegrove.sources.versions import VersionedTable
-from tunegrove.streaming.ledger import SeenIds
+from tunegrove.sources.text import number_lines
+from tunegrove.sources.versions import KEEP_VERSIONS, VersionedTable
+from tunegrove.streaming.charts import advance_charts
 from tunegrove.streaming.runner import StreamJob
 
 # Live scores are compared at this precision, so that the order of summing cannot change a rank.
 SCORE_DECIMALS = 9
 
 
-class _Batch(NamedTuple):
-    """Rows of the feed as they were ``delivered``, and the new, canonical ``reports`` in them."""
-
-    delivered: DataFrame
-    reports: DataFrame
-    version: int
-
-
-def _drain_feed(job: StreamJob, listening: Listening, update: Callable[[_Batch], None]) -> None:
-    aliases = materialize(listening.aliases)
-    seen = SeenIds(job.state / "seen", "play_id")
-
-    def handle(delivered: DataFrame, version: int) -> None:
-        reports = canonicalize(seen.unseen(unique_reports(delivered), version), aliases)
-        batch = _Batch(delivered, reports, version)
-        concurrently(job.spark, [partial(update, batch), partial(seen.record, delivered, version)])
-
-    job.drain(job.arrivals("plays"), handle)
-
-
 def _as_totals(reports: DataFrame, *keys: str) -> DataFrame:
     return reports.selectExpr(
         *keys, "play_count AS total_plays", "1 AS reports", "played_at AS last_played_at"
     )
 
 
-def stream_play_counts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_play_counts(
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    *,
+    output: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
+) -> DataFrame:
     """Parse play lines as they arrive, appending to ``play_counts`` and ``play_quarantine``.
 
-    Returns every line once, with the ``status`` 'loaded' or 'quarantined'.
+    Returns every line once, with the ``status`` 'loaded' or 'quarantined'. Lines of raw text are
+    numbered on from batch to batch, and keep their numbers when a batch comes again.
     """
-    job = StreamJob(spark, folder, output, "play_counts")
+    job = StreamJob(spark, folder, output, "play_counts", keep_versions)
     aliases = materialize(Listening(spark, folder).aliases)
-    lines = job.arrivals("play_lines")
-    tables = job.append(
-        play_counts=canonicalize(parse_plays(lines), aliases), play_quarantine=play_faults(lines)
-    )
-    loaded = tables["play_counts"].withColumn("status", F.lit("loaded"))
-    held = tables["play_quarantine"].select("line_no", F.lit("quarantined").alias("status"))
+    counts, quarantine = job.tables.play_counts, job.tables.play_quarantine
+    taken = VersionedTable(job.state / "lines", lambda rows: rows.agg(F.max("last").alias("last")))
+
+    def update(lines: DataFrame, version: int) -> None:
+        if "line_no" not in lines.columns:
+            last = taken.read(as_of=version - 1).first()[0] if version > 1 else None
+            lines = materialize(number_lines(lines, first=(last or 0) + 1))
+            taken.merge(lines.selectExpr("line_no AS last"), version)
+        counts.merge(canonicalize(parse_plays(lines), aliases), version)
+        quarantine.merge(play_faults(lines), version)
+
+    job.drain(job.arrivals("play_lines", arrivals), update)
+    loaded = counts.read().withColumn("status", F.lit("loaded"))
+    held = quarantine.read().select("line_no", F.lit("quarantined").alias("status"))
     return held.unionByName(loaded, allowMissingColumns=True)
 
 
-def play_totals_upsert(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def play_totals_upsert(
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    *,
+    output: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
+) -> DataFrame:
     """Keep total plays per user and artist current: start from the history, then merge the feed.
 
     Known pairs are updated and new ones inserted. A batch that comes again changes nothing.
     """
-    job, listening = StreamJob(spark, folder, output, "play_totals"), Listening(spark, folder)
-    totals = job.tables.play_totals
+    job = StreamJob(spark, folder, output, "play_totals", keep_versions)
+    listening, totals = Listening(spark, folder), job.tables.play_totals
+    aliases = materialize(listening.aliases)
     if totals.version() < 0:
         undated = listening.history.withColumn("played_at", F.lit(None).cast("timestamp"))
         totals.merge(_as_totals(undated, *als.SIDES).withColumn("reports", F.lit(0)), version=0)
 
-    def update(batch: _Batch) -> None:
-        totals.merge(_as_totals(batch.reports, *als.SIDES), batch.version)
+    def update(reports: DataFrame, version: int) -> None:
+        totals.merge(_as_totals(canonicalize(reports, aliases), *als.SIDES), version)
 
-    _drain_feed(job, listening, update)
+    job.drain_stateful(unique_reports(job.arrivals("plays", arrivals)), update)
     return totals.read()
 
 
 def stream_artist_popularity(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    *,
+    output: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> DataFrame:
     """Keep each artist's reports, total plays and time of last play current from the feed."""
-    job = StreamJob(spark, folder, output, "artist_popularity")
-    totals = job.tables.artist_totals
+    job = StreamJob(spark, folder, output, "artist_popularity", keep_versions)
+    aliases, totals = materialize(Listening(spark, folder).aliases), job.tables.artist_totals
 
-    def update(batch: _Batch) -> None:
-        totals.merge(_as_totals(batch.reports, "artist_id"), batch.version)
+    def update(reports: DataFrame, version: int) -> None:
+        totals.merge(canonicalize(reports, aliases), version)
 
-    _drain_feed(job, Listening(spark, folder), update)
+    reports = unique_reports(job.arrivals("plays", arrivals))
+    job.drain_stateful(_as_totals(reports, "artist_id"), update)
     return totals.read().select("artist_id", "reports", "total_plays", "last_played_at")
 
 
 def stream_daily_chart(
-    spark: SparkSession, folder: str, *, output: str | None = None, k: int = TOP_K
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    *,
+    output: str | None = None,
+    k: int = TOP_K,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> DataFrame:
     """Keep each UTC day's most-played artists current, correcting past days for late reports."""
-    job = StreamJob(spark, folder, output, "daily_chart")
-    totals, chart = job.tables.daily_totals, job.tables.daily_chart
-
-    def update(batch: _Batch) -> None:
-        date = utc_date(F.col("played_at")).alias("play_date")
-        dated = batch.reports.select(date, "artist_id", F.col("play_count").alias("total_plays"))
-        totals.merge(dated.where("play_date IS NOT NULL"), batch.version)
-        touched = totals.read(batch.delivered.select(date))
-        best = top_per_group(touched, "play_date", "total_plays", "artist_id", k)
-        chart.merge(best.withColumn("version", F.lit(batch.version)), batch.version)
-
-    _drain_feed(job, Listening(spark, folder), update)
-    return chart.read().select("play_date", "rank", "artist_id", "total_plays")
+    job = StreamJob(spark, folder, output, "daily_chart", keep_versions)
+    aliases, chart = Listening(spark, folder).aliases, job.tables.daily_chart
+    reports = unique_reports(job.arrivals("plays", arrivals).where("played_at IS NOT NULL"))
+    totals = (
+        canonicalize(reports, aliases)
+        .groupBy(utc_date(F.col("played_at")).alias("play_date"), "artist_id")
+        .agg(F.sum("play_count").alias("total_plays"))
+    )
+    job.drain_stateful(totals, lambda changed, version: advance_charts(job, changed, k, version))
+    return chart.read().drop("version")
 
 
 def stream_factor_scores(
-    spark: SparkSession, folder: str, *, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    *,
+    output: str | None = None,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> DataFrame:
     """Append each arriving report's score under the stored model to ``report_scores``."""
-    job, listening = StreamJob(spark, folder, output, "factor_scores"), Listening(spark, folder)
-    model, scores = listening.stored_model, job.tables.report_scores
+    job = StreamJob(spark, folder, output, "factor_scores", keep_versions)
+    listening, scores = Listening(spark, folder), job.tables.report_scores
+    model, aliases = listening.stored_model, materialize(listening.aliases)
 
-    def update(batch: _Batch) -> None:
-        scores.append(model.score(batch.reports.select("play_id", *als.SIDES)), batch.version)
+    def update(reports: DataFrame, version: int) -> None:
+        scores.merge(model.score(canonicalize(reports, aliases)), version)
 
-    _drain_feed(job, listening, update)
+    reports = unique_reports(job.arrivals("plays", arrivals))
+    job.drain_stateful(reports.select("play_id", *als.SIDES), update)
     return scores.read()
 
 
 def stream_recommendations(
-    spark: SparkSession, folder: str, *, output: str | None = None, k: int = TOP_K
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    *,
+    output: str | None = None,
+    k: int = TOP_K,
+    reg_param: float = als.TUNED.reg_param,
+    alpha: float = als.TUNED.alpha,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> DataFrame:
     """Keep each listener's best artists current as they play, with the artist vectors held fixed.
 
     A user's plays are kept only as the sums of their least-squares equations, a row of fixed size.
     Each batch adds to those sums, and solves and ranks again for just the users that it touches.
     """
-    job, listening = StreamJob(spark, folder, output, "recommendations"), Listening(spark, folder)
+    job = StreamJob(spark, folder, output, "recommendations", keep_versions)
+    listening, lists = Listening(spark, folder), job.tables.recommendations
     artists = listening.folder.table("artist_factors")
-    equations = replace(als.TUNED.equations, size=vector_size(artists))
+    equations = LeastSquares(vector_size(artists), reg_param, alpha)
     gram = equations.gram(artists)
-    lists = job.tables.recommendations
-    sums = VersionedTable(job.state / "sums", partial(equations.add_up, key="user_id"), "user_id")
+    reports = canonicalize(unique_reports(job.arrivals("plays", arrivals)), listening.aliases)
+    sums = equations.total_sums(stream_lookup(reports, artists, "artist_id", "inner"), "user_id")
+
+    with Search(k, equations.size, SCORE_DECIMALS).among(artists) as best_for:
 
-    def update(batch: _Batch) -> None:
-        sums.merge(als.user_sums(batch.reports, artists, equations), batch.version)
-        touched = sums.read(batch.delivered.select("user_id"))
-        users = materialize(equations.solve(touched, "user_id", gram).where("liked > 0"))
-        best = FactorModel(users, artists, equations.size).top_artists(k, decimals=SCORE_DECIMALS)
-        lists.merge(best.withColumn("version", F.lit(batch.version)), batch.version)
+        def update(changed: DataFrame, version: int) -> None:
+            users = materialize(equations.solve(changed, "user_id", gram).where("liked > 0"))
+            best = best_for(users.select("user_id", "features"))
+            named = best.toDF("user_id", "rank", "artist_id", "score")
+            lists.merge(named.withColumn("version", F.lit(version)), version)
 
-    _drain_feed(job, listening, update)
+        job.drain_stateful(sums, update)
     return lists.read().drop("version")

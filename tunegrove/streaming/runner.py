@@ -4,93 +4,127 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tunegrove.session import task_count
+from tunegrove.session import default_settings
 from tunegrove.sources import schemas
 from tunegrove.sources.files import Location
 from tunegrove.sources.folders import InputFolder, OutputFolder
-from tunegrove.sources.scratch import scratch_scope
-from tunegrove.sources.versions import VersionedTable
+from tunegrove.sources.scratch import scratch_path, scratch_scope
+from tunegrove.sources.text import with_splits
+from tunegrove.sources.versions import KEEP_VERSIONS
 from tunegrove.streaming.tables import LiveTables
 
 # A backlog is taken in about this many batches, unless a batch would then have too many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
+# Unless the session says otherwise, state lives on disk, and a batch saves only what it changes.
+_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+class ChangedInput(RuntimeError):
+    """A file that a stream has already taken in is no longer the same."""
+
+
+def watch(source: Location, reader: DataStreamReader) -> DataFrame:
+    """The files of a folder as they arrive, or a single file as the only arrival."""
+    files = [name for name in source.names() if not name.startswith(("_", "."))]
+    per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(len(files) / BACKLOG_BATCHES)))
+    # By default Spark would pass over a file that is dated a week before the newest one.
+    reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=per_batch)
+    parent, _, name = source.path.rpartition("/")
+    return reader.load(source.path if source.is_folder() else f"{parent}/{{{name}}}")
+
 
 class StreamJob:
     """One job's view of ``output``: the tables there, and its own ``state`` folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, output: str | None, name: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        output: str | None,
+        name: str,
+        keep_versions: int = KEEP_VERSIONS,
+    ):
         self.spark = spark
         self.inputs = InputFolder(spark, folder)
         self.output = OutputFolder(spark, output).location
-        self.tables = LiveTables(spark, self.output.path)
+        self.tables = LiveTables(spark, self.output.path, keep_versions)
         self.state = self.output / "state" / name
 
-    def arrivals(self, table: str) -> DataFrame:
-        """An input table as a stream with its declared schema.
+    def arrivals(self, table: str, given: DataFrame | None = None) -> DataFrame:
+        """The ``given`` stream, or else an input as a stream with its declared schema.
 
-        A table that is a folder is watched, and new files in it are new rows. A table that is a
-        single file cannot grow; it is cut into parts once and replayed.
+        Raw text comes as lines ``with_splits``. New rows must come as new files in a folder. A single
+        file is taken in once, and it is an error if a later run finds it changed.
         """
-        source = self.inputs.table_location(table)
+        if given is not None:
+            return given
+        text = self.inputs.text_location(table)
+        source = text or self.inputs.table_location(table)
         if not source.is_folder():
-            source = self._replay_parts(table)
-        files = [name for name in source.names() if not name.startswith(("_", "."))]
-        per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(len(files) / BACKLOG_BATCHES)))
-        reader = self.spark.readStream.schema(schemas.TABLES[table])
-        # By default Spark would pass over a file that is dated a week before the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(source.path)
-
-    def _replay_parts(self, table: str) -> Location:
-        parts = VersionedTable(self.state / "replay")
-        if parts.version() < 0:
-            rows = self.inputs.table(table)
-            tasks = task_count(self.spark, rows.count() // BACKLOG_BATCHES, 10_000, 2_000_000)
-            parts.replace(rows.repartition(BACKLOG_BATCHES * tasks))
-        return parts.folder()
-
-    def append(self, **streams: DataFrame) -> dict[str, DataFrame]:
-        """Append each stream to the Parquet table of its name, and return those tables."""
-        paths = {name: (self.output / name).path for name in streams}
-        queries = []
-        try:
-            for name, rows in streams.items():
-                writer = rows.writeStream.format("parquet").option("path", paths[name])
-                queries.append(self._start(writer, name))
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-        return {
-            name: self.spark.read.schema(rows.schema).parquet(paths[name])
-            for name, rows in streams.items()
-        }
+            self._pin(source)
+        if text:
+            return with_splits(watch(text, self.spark.readStream.format("text")))
+        return watch(source, self.spark.readStream.format("parquet").schema(schemas.TABLES[table]))
+
+    def _pin(self, file: Location) -> None:
+        taken, stamp = self.state / "taken", file.stamp()
+        if not taken.names():
+            (taken / stamp).touch()
+        elif taken.names() != [stamp]:
+            raise ChangedInput(f"{file.path} has changed; deliver new rows as files in a folder")
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append a stream to the plain Parquet table ``name``, and return that table."""
+        path = (self.output / name).path
+        self._run(rows.writeStream.format("parquet").option("path", path), name)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def drain(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply(batch, version)`` for each batch, with versions that count from 1.
 
-        After an interruption the last batch comes again under its old version, which a
-        ``VersionedTable`` recognises. If nothing has ever arrived, an empty version 0 lets the job
-        create its tables.
+        A batch of an aggregate has the rows that changed. After an interruption the last batch comes
+        again under its old version, which a ``VersionedTable`` recognises. If nothing has ever
+        arrived, an empty version 0 lets the job create its tables.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 apply(batch, batch_id + 1)
 
-        query = self._start(rows.writeStream.foreachBatch(handle), "batches")
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        self._run(rows.writeStream.outputMode("update").foreachBatch(handle), "batches")
         if not (self.state / "progress/batches/commits").names():
             apply(self.spark.createDataFrame([], rows.schema), 0)
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def drain_stateful(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """Like ``drain``, for a stream that uses the state store.
+
+        Each batch is stored first. So the state advances exactly once, however often ``apply`` reads
+        the batch, and the rest runs in the job's own session, where skewed joins are split.
+        """
+
+        def apply_stored(batch: DataFrame, version: int) -> None:
+            path = scratch_path(self.spark)
+            batch.write.parquet(path)
+            apply(self.spark.read.schema(batch.schema).parquet(path), version)
+
+        self.drain(rows, apply_stored)
+
+    def _run(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", (self.state / "progress" / name).path)
-        return writer.trigger(availableNow=True).start()
+        with default_settings(self.spark, STATE_SETTINGS):
+            query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -1,12 +1,13 @@
 """The tables that the streaming jobs keep current, and how a change merges into each."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunegrove.sources.files import Location
-from tunegrove.sources.versions import VersionedTable
+from tunegrove.sources.versions import KEEP_VERSIONS, VersionedTable
 
 
 def _add_plays(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -17,12 +18,9 @@ def _add_plays(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _add_daily_plays(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("play_date", "artist_id").agg(F.sum("total_plays").alias("total_plays"))
-
-
-def _keep_latest_list(rows: DataFrame, owner: str) -> DataFrame:
-    latest = F.max("version").over(Window.partitionBy(owner))
+def keep_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each value of ``keys``, the rows with its highest ``version``."""
+    latest = F.max("version").over(Window.partitionBy(*keys))
     return rows.withColumn("latest", latest).where("version = latest").drop("latest")
 
 
@@ -36,20 +34,17 @@ def add_checks(rows: DataFrame) -> DataFrame:
 class LiveTables:
     """The versioned tables of one ``output`` folder. Any may be read while its job is running."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        root = Location(spark, output)
-        self.play_totals = VersionedTable(
-            root / "play_totals", partial(_add_plays, keys=["user_id", "artist_id"])
-        )
-        self.artist_totals = VersionedTable(
-            root / "artist_totals", partial(_add_plays, keys=["artist_id"])
-        )
-        self.daily_totals = VersionedTable(root / "daily_totals", _add_daily_plays, key="play_date")
-        self.daily_chart = VersionedTable(
-            root / "daily_chart", partial(_keep_latest_list, owner="play_date")
-        )
-        self.report_scores = VersionedTable(root / "report_scores")
-        self.recommendations = VersionedTable(
-            root / "recommendations", partial(_keep_latest_list, owner="user_id")
-        )
-        self.model_accuracy = VersionedTable(root / "model_accuracy", add_checks)
+    def __init__(self, spark: SparkSession, output: str, keep_versions: int = KEEP_VERSIONS):
+        def table(name: str, combine: Callable | None = None, **options) -> VersionedTable:
+            location = Location(spark, output) / name
+            return VersionedTable(location, combine and partial(combine, **options), keep_versions)
+
+        self.play_counts = table("play_counts")
+        self.play_quarantine = table("play_quarantine")
+        self.play_totals = table("play_totals", _add_plays, keys=["user_id", "artist_id"])
+        self.artist_totals = table("artist_totals", _add_plays, keys=["artist_id"])
+        self.daily_totals = table("daily_totals", keep_latest, keys=["play_date", "artist_id"])
+        self.daily_chart = table("daily_chart", keep_latest, keys=["play_date"])
+        self.report_scores = table("report_scores")
+        self.recommendations = table("recommendations", keep_latest, keys=["user_id"])
+        self.model_accuracy = table("model_accuracy", add_checks)
