@@ -7,6 +7,7 @@ from tunegrove.operators.aliases import moved_plays
 from tunegrove.operators.catalogue import attach_all_names, latest_names
 from tunegrove.operators.graphs import connected_groups, follow_chains
 from tunegrove.operators.joins import drop_ids, keep_ids, lookup
+from tunegrove.operators.popularity import Popularity
 from tunegrove.plans.music.inputs import Listening
 from tunegrove.sources.scratch import materialize
 
@@ -64,29 +65,39 @@ def unnamed_artists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """Propose aliases between uncorrected ids whose names differ only in case or punctuation.
+    """Propose aliases between ids whose names differ only in case, spacing or punctuation.
 
-    Each id is judged by its latest name, and points to the most-played id of that spelling.
+    Each uncorrected id is judged by its latest name, and points to the most-played id of that
+    spelling. Aliases take one hop, so the ids that now lead to it are pointed there as well.
+    ``moved_plays`` are the plays written under ``bad_id``: those that the proposal would move.
     """
     listening = Listening(spark, folder)
-    corrected = listening.aliases.where("bad_id != good_id").selectExpr("bad_id AS artist_id")
-    spelling = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{M}\p{N}]", "")
-    named = drop_ids(latest_names(listening.catalogue), "artist_id", corrected)
+    corrections = listening.aliases.where("bad_id != good_id")
+    names = materialize(latest_names(listening.catalogue))
+    spelling = F.regexp_replace(F.lower("name"), r"[\p{P}\p{Z}\p{Cc}]", "")
     artists = materialize(
-        listening.popularity.score(named)
+        drop_ids(names, "artist_id", corrections.selectExpr("bad_id AS artist_id"))
+        .join(listening.popularity.totals, "artist_id", "left")
         .withColumns({"plays": F.zeroifnull("score"), "spelling": spelling})
         .where("spelling != ''")
     )
     leader = F.min(F.struct(-F.col("plays"), "artist_id", "name"))
     leaders = artists.groupBy("spelling").agg(leader.alias("leader"), F.count("*").alias("ids"))
-    return (
+    merged = materialize(
         lookup(artists, leaders.where("ids > 1"), "spelling", "inner")
         .where("artist_id != leader.artist_id")
+        .selectExpr("artist_id", "leader.artist_id AS target", "leader.name AS good_name")
+    )
+    followers = lookup(corrections, merged.withColumnRenamed("artist_id", "good_id"), "good_id", "inner")
+    return (
+        merged.unionByName(followers.selectExpr("bad_id AS artist_id", "target", "good_name"))
+        .join(names, "artist_id", "left")
+        .join(Popularity.of(listening.raw_history).totals, "artist_id", "left")
         .selectExpr(
             "artist_id AS bad_id",
-            "leader.artist_id AS good_id",
+            "target AS good_id",
             "name AS bad_name",
-            "leader.name AS good_name",
-            "plays AS moved_plays",
+            "good_name",
+            "zeroifnull(score) AS moved_plays",
         )
     )
