@@ -2,14 +2,28 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import asdict, astuple
+from datetime import datetime, timezone
 from itertools import product
 
 import numpy as np
 import pytest
 
-from tests.support import rows_of, select, write_text_files
+from tests.support import (
+    assert_one_side_is_solved,
+    assert_rows,
+    brute_force,
+    numbered,
+    rows_of,
+    select,
+    write_inputs,
+    write_text_files,
+)
+from tunegrove.cli import main
+from tunegrove.operators import als
 from tunegrove.operators.tuning import rank_trials
 from tunegrove.plans.music import training
+from tunegrove.plans.music.curation import alias_suggestions
 from tunegrove.plans.music.inputs import EXAMPLE_USER
 
 
@@ -34,6 +48,82 @@ def test_one_user_gets_five_ranked_artists_with_all_their_names(spark, folder, j
         assert row.names == names.get(row.artist_id, [])
 
 
+@pytest.fixture
+def fits(monkeypatch) -> list[tuple]:
+    """The settings and the model of every fit from now on."""
+    fit, made = als.AlsTrainer.fit, []
+
+    def recorded(trainer, settings, *others, **options):
+        made.append((astuple(settings), fit(trainer, settings, *others, **options)))
+        return made[-1][1]
+
+    monkeypatch.setattr(als.AlsTrainer, "fit", recorded)
+    return made
+
+
+@pytest.mark.parametrize(
+    "job, settings",
+    [(training.recommend_quick, (10, 0.01, 1, 5)), (training.recommend_tuned, (10, 1, 40, 20))],
+)
+def test_one_user_gets_the_true_best_of_the_right_model(spark, tiny, fits, job, settings):
+    found = job(spark, tiny).select("user_id", "rank", "artist_id", "score")
+    [(used, model)] = fits
+    user = {EXAMPLE_USER: dict(rows_of(model.users))[EXAMPLE_USER]}
+    assert used == settings
+    assert_rows(found, brute_force(user, dict(rows_of(model.artists)), 5))
+
+
+def test_a_winner_is_published_and_can_be_given_to_the_command_line(spark, tiny, tmp_path, request):
+    trials = [als.AlsSettings(3, 1.0, 40.0, 2), als.AlsSettings(4, 0.0001, 1.0, 2)]
+    rows = training.recommender_tune_and_publish(spark, tiny, output=str(tmp_path), trials=trials)
+    winner = spark.read.parquet(str(tmp_path / "trials.parquet")).where("rank = 1").first()
+    users, artists = (rows.where(rows.side == side).collect() for side in ("user", "artist"))
+    assert {row[5:] for row in users + artists} == {winner[1:5]}
+    vectors = [{row.id: np.array(row.features) for row in side} for side in (users, artists)]
+    plays = select(tiny, "SELECT user_id, artist_id, play_count FROM history")
+    assert_one_side_is_solved(plays, *vectors, alpha=winner.alpha, reg_param=winner.reg_param)
+    assert {row.id: row.play_rows for row in users} == Counter(play[0] for play in plays)
+    listed = [artist for row in users + artists for artist in row.top_artists]
+    assert listed == [artist for _, _, artist, _ in brute_force(*vectors, 5)]
+
+    settings, fits = trials[winner.trial_no - 1], request.getfixturevalue("fits")
+    flags = [f"--{name.replace('_', '-')}={value}" for name, value in asdict(settings).items()]
+    main(["recommend_all_users", tiny, *flags])
+    assert [used for used, _ in fits] == [astuple(settings)]
+
+
+def test_each_week_is_judged_by_a_model_of_the_time_before_it(spark, tmp_path):
+    def at(day, hour=12):
+        return datetime(2026, 1, day, hour, tzinfo=timezone.utc)
+
+    history = [f"{user} {user % 4 * 10 + n} 3" for user in range(40) for n in range(6) if n != user % 6]
+    missed = [(user, user, user % 4 * 10 + user % 6, 1, at(5, 0)) for user in range(40)]
+    newcomer = [(100, 99, 1, 2, at(11, 23)), (101, 99, 2, 2, at(12)), (102, 99, 3, 2, None)]
+    folder = write_inputs(tmp_path, play_lines=numbered(history), plays=missed + newcomer * 2)
+    settings = als.AlsSettings(4, 1.0, 40.0, 4)
+    weeks = rows_of(training.recommender_weekly_backtest(spark, folder, settings=settings))
+    assert [week[:5] for week in weeks] == [
+        (at(5).date(), len(history), 40, 40, 1),
+        (at(12).date(), len(history) + 41, 1, 1, 0),
+    ]
+    assert weeks[0][6] > 0.75 > weeks[0][5]
+
+
+def test_suggested_aliases_move_what_they_promise_and_leave_no_name_split(spark, tmp_path):
+    def load(name, aliases):
+        names = ["2\tThe Band", "3\tthe band!", "4\tthe band \N{GUITAR}"]
+        plays = ["7 1 50", "7 2 3", "7 3 90", "7 4 1"]
+        files = {"artist_lines": names, "play_lines": plays, "alias_lines": aliases}
+        return write_inputs(tmp_path / name, **{file: numbered(own) for file, own in files.items()})
+
+    before = load("before", ["1\t2"])
+    proposals = alias_suggestions(spark, before).select("bad_id", "good_id", "moved_plays")
+    assert_rows(proposals, [(1, 3, 50), (2, 3, 3)])
+    after = load("after", ["1\t2", *(f"{bad}\t{good}" for bad, good, _ in rows_of(proposals))])
+    assert select(after, "SELECT artist_id, score FROM popularity") == [(3, 90 + 53), (4, 1)]
+    assert alias_suggestions(spark, after).isEmpty()
+
+
 def test_a_user_without_history_gets_nothing(spark, tiny, empty):
     assert training.recommend_quick(spark, tiny, user_id=-1).isEmpty()
     assert training.recommend_tuned(spark, empty).isEmpty()

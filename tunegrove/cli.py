@@ -3,19 +3,26 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from tunegrove.jobs import all_jobs
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each keyword option of ``job`` that has a plain value."""
-    for name, default in (job.__kwdefaults__ or {}).items():
+def _defaults(job: Callable) -> dict:
+    return job.__kwdefaults__ or {}
+
+
+def _add_options(command: argparse.ArgumentParser, defaults: dict) -> None:
+    """Offer each option that has a plain value, and each field of a group of settings."""
+    for name, default in defaults.items():
         flag = "--" + name.replace("_", "-")
-        if isinstance(default, bool):
+        if is_dataclass(default):
+            _add_options(command, asdict(default))
+        elif isinstance(default, bool):
             command.add_argument(flag, action="store_true")
-        elif isinstance(default, int | float):
+        elif isinstance(default, int | float | str):
             kind = type(default)
             command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
         elif default is None:
@@ -32,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("folder", help="the folder of input files and tables")
         command.add_argument("--save", metavar="PATH", help="write the result as a new table")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-        _add_job_options(command, job)
+        _add_options(command, _defaults(job))
     return parser
 
 
@@ -40,6 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job and show the start of its result. The launcher decides where Spark runs."""
     options = vars(build_parser().parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    for name, default in _defaults(job).items():
+        if is_dataclass(default):
+            options[name] = replace(default, **{key: options.pop(key) for key in asdict(default)})
     spark = SparkSession.builder.appName(f"tunegrove {job.__name__}").getOrCreate()
     result = job(spark, **options)
     if save:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunegrove.functions.bands import power_of_ten_band
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import auc
-from tunegrove.operators.joins import keep_ids, lookup, stack
+from tunegrove.operators.joins import keep_ids, stack
 from tunegrove.operators.list_metrics import hit_rates, relevant_counts
 from tunegrove.operators.ordering import largest_group
 from tunegrove.operators.popularity import Popularity
@@ -92,7 +92,8 @@ def auc_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Show how per-user AUC changes with the size of a user's history, in powers of ten."""
     activity = Listening(spark, folder).raw_history.groupBy("user_id").count()
     return (
-        lookup(user_auc(spark, folder), activity, "user_id")
+        user_auc(spark, folder)
+        .join(activity, "user_id", "left")
         .groupBy(power_of_ten_band(F.col("count")).alias("min_lines"))
         .agg(F.count("*").alias("users"), F.avg("auc").alias("mean_auc"))
     )

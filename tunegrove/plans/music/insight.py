@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunegrove.functions.bands import power_of_ten_band
 from tunegrove.functions.shares import share
 from tunegrove.operators.factors import closest_played
-from tunegrove.operators.joins import lookup, with_totals
+from tunegrove.operators.joins import with_totals
 from tunegrove.operators.list_metrics import top_of_list_quality
 from tunegrove.plans.music.inputs import TOP_K, Listening
 from tunegrove.sources.folders import InputFolder
@@ -39,7 +39,8 @@ def recommendation_exposure(spark: SparkSession, folder: str, *, k: int = TOP_K)
     model = listening.stored_model
     slots = model.top_artists(k).groupBy("artist_id").agg(F.count("*").alias("slots"))
     bands = (
-        lookup(listening.popularity.score(model.artists), slots, "artist_id")
+        model.artists.join(listening.popularity.totals, "artist_id", "left")
+        .join(slots, "artist_id", "left")
         .groupBy(power_of_ten_band(F.col("score")).alias("min_plays"))
         .agg(
             F.count("*").alias("artists"),
