@@ -20,6 +20,7 @@ from tunegrove.operators.features import as_array, assembler, indexer
 from tunegrove.session import small_table, task_count
 from tunegrove.sources.scratch import checkpoint_folder, scratch_path
 
+MAX_MEMORY_MB = 256
 NODES = (
     "node_id int, depth int, feature string, threshold double, rows bigint, "
     "class_counts array<bigint>, prediction double, impurity double, gain double"
@@ -54,13 +55,17 @@ class Examples:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How a tree is grown, or a random forest if ``num_trees`` is given."""
+    """How a tree is grown, or a random forest if ``num_trees`` is given.
+
+    A task gathers statistics for as many nodes as fit ``max_memory_mb``, so more means fewer passes.
+    """
 
     impurity: str = "gini"
     max_depth: int = 5
     max_bins: int = 32
     min_info_gain: float = 0.0
     num_trees: int | None = None
+    max_memory_mb: int = MAX_MEMORY_MB
 
     @property
     def effort(self) -> tuple:
@@ -73,6 +78,7 @@ class TreeSettings:
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
             "minInfoGain": self.min_info_gain,
+            "maxMemoryInMB": self.max_memory_mb,
             "seed": seed,
         }
         if self.num_trees is None:

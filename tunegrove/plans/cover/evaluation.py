@@ -48,6 +48,12 @@ def model_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.withColumns({"rank": F.col("rank").cast("int"), "is_best": F.col("rank") == 1})
 
 
+def classifier_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Test whether one classifier really beats another, on the plots where both were checked."""
+    compared = class_metrics.head_to_head(LandCover(spark, folder).checks, "model_id", "plot_id")
+    return compared.withColumnRenamed("shared", "shared_plots")
+
+
 def accuracy_by_terrain(spark: SparkSession, folder: str) -> DataFrame:
     """Break each classifier's accuracy down by wilderness area and by soil type."""
     land = LandCover(spark, folder)

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.operators import class_metrics, trees, tuning
+from tunegrove.operators.features import all_present
 from tunegrove.operators.joins import stack
-from tunegrove.plans.cover.inputs import LandCover, decoded, with_categories
-from tunegrove.session import concurrently, spread
+from tunegrove.operators.sampling import is_held_out
+from tunegrove.plans.cover.inputs import (
+    LandCover,
+    cover_examples,
+    decoded,
+    is_training_plot,
+    with_categories,
+)
+from tunegrove.session import concurrently, small_table, spread
 from tunegrove.sources.folders import OutputFolder
-from tunegrove.sources.schemas import COVER_CLASSES, COVER_TYPE
+from tunegrove.sources.schemas import COVER_CLASSES, COVER_COLUMNS, COVER_TYPE, MEASURES
+from tunegrove.sources.scratch import materialize, materialize_counted
 
 
 def tree_nodes(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -58,18 +67,73 @@ def tree_cross_validation(
 
 
 def forest_predict_plots(
-    spark: SparkSession, folder: str, *, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    folder: str,
+    *,
+    output: str | None = None,
+    settings: trees.TreeSettings = trees.FOREST,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a random forest on the CSV file, save it, and predict all plots with the saved model.
 
     Writes ``forest_model``. A plot with a null measure gets a null prediction.
     """
     land = LandCover(spark, folder)
-    forest = trees.fit_model(with_categories(land.line_examples), trees.FOREST, seed)
+    forest = trees.fit_model(with_categories(land.line_examples), settings, seed)
     saved = PipelineModel.load(OutputFolder(spark, output).model("forest_model", forest))
     return trees.predict(saved, spread(decoded(land.plots.drop(COVER_TYPE))))
 
 
+def classifier_retrain_and_promote(
+    spark: SparkSession,
+    folder: str,
+    *,
+    csv: str | None = None,
+    output: str | None = None,
+    settings: trees.TreeSettings = trees.FOREST,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Retrain the forest with the visited plots added, and promote it only if it proves better.
+
+    The 'current' forest learns from the CSV file alone, which ``csv`` may name as a file, a folder
+    of parts or a glob. Neither forest sees a random tenth of the visited plots, and 'retrained' must
+    get more of those right. Writes ``holdout_accuracy``, ``promoted_model`` and, from that saved
+    model, ``promoted_predictions`` for every plot that has all its measures.
+    """
+    land, delivery = LandCover(spark, folder), OutputFolder(spark, output)
+    split = F.when(is_held_out("plot_id", seed), "holdout").otherwise("train")
+    plots = land.plots.withColumn("split", F.when(is_training_plot(), split).otherwise("other"))
+    plots = materialize(spread(plots.where(all_present(MEASURES))))
+    lines = LandCover(spark, csv or folder).labelled.withColumn("key", F.xxhash64("line_no"))
+    visited = plots.where("split = 'train'").withColumn("key", F.xxhash64("split", "plot_id"))
+
+    def fit(*sources: DataFrame) -> PipelineModel:
+        rows = stack(source.select("key", *COVER_COLUMNS) for source in sources)
+        examples = cover_examples(*materialize_counted(rows), "key")
+        return trees.fit_model(with_categories(examples), settings, seed)
+
+    def with_prediction(rows: DataFrame, model: PipelineModel, column: str) -> DataFrame:
+        predicted = trees.predict(model, decoded(plots))
+        return rows.join(predicted.select("plot_id", F.col("prediction").alias(column)), "plot_id")
+
+    fits = {"current": partial(fit, lines), "retrained": partial(fit, lines, visited)}
+    forests = dict(zip(fits, concurrently(spark, fits.values())))
+    compared = plots.select("plot_id", "split", COVER_TYPE)
+    for name, forest in forests.items():
+        compared = with_prediction(compared, forest, f"{name}_prediction")
+    compared = materialize(compared)
+    hits = [F.count_if(F.col(f"{name}_prediction") == F.col(COVER_TYPE)) for name in forests]
+    held_out, *correct = compared.where("split = 'holdout'").agg(F.count("*"), *hits).first()
+    scores = [(name, held_out, count) for name, count in zip(forests, correct)]
+    report = small_table(spark, scores, "forest string, plots bigint, correct bigint")
+    delivery.table("holdout_accuracy", report.withColumn("accuracy", F.try_divide("correct", "plots")))
+
+    promoted = "retrained" if correct[1] > correct[0] else "current"
+    saved = PipelineModel.load(delivery.model("promoted_model", forests[promoted]))
+    decided = compared.drop(COVER_TYPE).withColumn("promoted", F.lit(promoted))
+    return delivery.table("promoted_predictions", with_prediction(decided, saved, "prediction"))
+
+
 def tree_calibration(
     spark: SparkSession, folder: str, *, bands: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:

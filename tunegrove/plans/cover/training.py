@@ -1,8 +1,9 @@
 """Jobs that train and tune classifiers on the CSV file, holding a tenth out for testing."""
 
 from collections.abc import Sequence
-from dataclasses import astuple
+from dataclasses import replace
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ STAGES = (
     "accuracy double"
 )
 
+_reported = attrgetter("impurity", "max_depth", "max_bins", "min_info_gain", "num_trees")
+
 
 class Experiment:
     """The CSV file parsed and split once, and the stages that can be run on that split."""
@@ -72,13 +75,16 @@ class Experiment:
         )
         return {"simple_tree_predictions": predictions, **reports}
 
-    def search(self, name: str, examples: trees.Examples, trials: Grid) -> DataFrame:
+    def search(
+        self, name: str, examples: trees.Examples, trials: Grid, max_memory_mb: int
+    ) -> DataFrame:
         """Run one search and return its trials; only the winner has test and train accuracies.
 
         Writes the refitted winner as ``NAME_model``, with the tables ``NAME_trials``,
         ``NAME_importances`` and ``NAME_test_predictions``.
         """
         train, test = examples.where(~self.is_test), examples.where(self.is_test)
+        trials = [replace(settings, max_memory_mb=max_memory_mb) for settings in trials]
         search = tuning.search_trees(train, trials, self.seed)
         unlabelled = trees.predict(search.winner, test.rows.drop(test.label))
         test_accuracy, train_accuracy, *_ = concurrently(
@@ -94,7 +100,7 @@ class Experiment:
         for place, (settings, rank) in enumerate(zip(trials, search.ranks)):
             validated = search.validation_accuracies[place]
             refitted = (test_accuracy, train_accuracy) if rank == 1 else (None, None)
-            records.append((place + 1, *astuple(settings), validated, rank, *refitted))
+            records.append((place + 1, *_reported(settings), validated, rank, *refitted))
         table = small_table(self.spark, records, TRIALS)
         ranking = trees.importances(self.spark, search.winner)
         self.delivery.tables(**{f"{name}_trials": table, f"{name}_importances": ranking})
@@ -118,11 +124,12 @@ def tree_grid_search(
     *,
     output: str | None = None,
     trials: Grid = tuning.TREE_GRID,
+    max_memory_mb: int = trees.MAX_MEMORY_MB,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune a decision tree on the 54 features; the winner is saved as ``tuned_tree_model``."""
     experiment = Experiment(spark, folder, output, seed)
-    return experiment.search("tuned_tree", experiment.wide, trials).drop("num_trees")
+    return experiment.search("tuned_tree", experiment.wide, trials, max_memory_mb).drop("num_trees")
 
 
 def categorical_tree_search(
@@ -131,6 +138,7 @@ def categorical_tree_search(
     *,
     output: str | None = None,
     trials: Grid = tuning.TREE_GRID,
+    max_memory_mb: int = trees.MAX_MEMORY_MB,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune a decision tree on the twelve decoded features, and test the winner.
@@ -138,7 +146,7 @@ def categorical_tree_search(
     It is saved, with the categories that it learned, as ``categorical_tree_model``.
     """
     experiment = Experiment(spark, folder, output, seed)
-    searched = experiment.search("categorical_tree", experiment.decoded, trials)
+    searched = experiment.search("categorical_tree", experiment.decoded, trials, max_memory_mb)
     return searched.drop("num_trees", "train_accuracy")
 
 
@@ -148,6 +156,7 @@ def forest_grid_search(
     *,
     output: str | None = None,
     trials: Grid = tuning.FOREST_GRID,
+    max_memory_mb: int = trees.MAX_MEMORY_MB,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune a random forest on the twelve decoded features, and test the winner.
@@ -155,7 +164,7 @@ def forest_grid_search(
     Writes ``forest_model``, ``forest_importances`` and ``forest_test_predictions``.
     """
     experiment = Experiment(spark, folder, output, seed)
-    searched = experiment.search("forest", experiment.decoded, trials)
+    searched = experiment.search("forest", experiment.decoded, trials, max_memory_mb)
     return searched.drop("impurity", "max_depth", "max_bins", "train_accuracy")
 
 
@@ -166,6 +175,7 @@ def classifier_run(
     output: str | None = None,
     tree_trials: Grid = tuning.TREE_GRID,
     forest_trials: Grid = tuning.FOREST_GRID,
+    max_memory_mb: int = trees.MAX_MEMORY_MB,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Run the whole classifier on one split: a simple tree, guessing, and three searches.
@@ -184,7 +194,7 @@ def classifier_run(
         return "random_guess", 0, "test", classes.first().expected_accuracy
 
     def search(name: str, examples: trees.Examples, trials: Grid) -> tuple:
-        winner = experiment.search(name, examples, trials).where("rank = 1").first()
+        winner = experiment.search(name, examples, trials, max_memory_mb).where("rank = 1").first()
         return name, len(examples.features), "test", winner.test_accuracy
 
     stages = concurrently(
