@@ -32,7 +32,8 @@ needs_tokenizer = pytest.mark.skipif(
 
 def prose(seed, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def reworded(text: str, seed, changes: int) -> str:
@@ -83,7 +84,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = True)
 def assert_only_adds(result: DataFrame, given: DataFrame, *added: str) -> None:
     """The result has the given columns and the ``added`` ones, each once."""
     assert sorted(result.columns) == sorted({*given.columns, *added})
-    assert {kind for name, kind in result.dtypes if name in set(CLASHING) - set(added)} == {"string"}
+    assert {dict(result.dtypes)[name] for name in set(CLASHING) - set(added)} == {"string"}
 
 
 def stored_rows(folder: str, *columns: str) -> list[tuple]:

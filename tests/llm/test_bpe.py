@@ -27,7 +27,7 @@ from tunegrove.session import small_table
 
 pytestmark = needs_tokenizer
 
-FRAGMENTS = [*"'  \n\t\x1c\x85\xa0　strevmldaé0١½!.-=🙂", "'ll", "the", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*"'  \n\t\x1c\x85\xa0\u3000strevmldaé0١½!.-=🙂", "'ll", "the", "<|endoftext|>", "<|end"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -82,5 +82,6 @@ def test_job(spark, tiny):
     expected = []
     for doc_id, text in stored_rows(tiny):
         ids = np.array(library_ids(text), "<u4")
-        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+        digests = (sha256(data).hexdigest() for data in (ids, text.encode()))
+        expected.append((doc_id, len(ids), *digests))
     assert_rows(token_digests(spark, tiny), expected)

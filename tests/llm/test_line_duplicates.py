@@ -43,9 +43,8 @@ def without_repeats(rows, match=LineMatch()):
         lines, kept = text.split("\n") if text else [], []
         for line in lines:
             rivals = (other for other in seen if min(len(other), len(line)) >= match.min_chars)
-            if not line.strip(" \t\v\f\r") or not (
-                line in seen or any(distance_up_to(line, rival, match.max_edits) for rival in rivals)
-            ):
+            distances = (distance_up_to(line, rival, match.max_edits) for rival in rivals)
+            if not line.strip(" \t\v\f\r") or not (line in seen or any(distances)):
                 kept.append(line)
             seen.add(line)
         yield doc_id, len(lines), len(lines) - len(kept), text and "\n".join(kept)
@@ -84,7 +83,8 @@ def test_large_buckets_are_split_and_tiled(spark, monkeypatch):
 def test_odd_rows(odd):
     cleaned = remove_repeated_lines(odd)
     assert_only_adds(cleaned, odd, "n_lines", "n_removed")
-    assert_rows(cleaned.select("doc_id", "n_lines", "n_removed", "text"), without_repeats(odd_rows()))
+    found = cleaned.select("doc_id", "n_lines", "n_removed", "text")
+    assert_rows(found, without_repeats(odd_rows()))
 
 
 def test_no_rows(no_documents):

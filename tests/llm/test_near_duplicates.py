@@ -40,7 +40,8 @@ def clusters(monkeypatch):
     """A dense cluster and three small ones, all in one region that is too large for a task."""
 
     def one_region(profiles):
-        return profiles.where("row_id = class_id").selectExpr("0L AS region", "row_id", "1L AS weight")
+        distinct = profiles.where("row_id = class_id")
+        return distinct.selectExpr("0L AS region", "row_id", "1L AS weight")
 
     monkeypatch.setattr(near_duplicates, "_first_regions", one_region)
     monkeypatch.setattr(near_duplicates, "REGION_SHINGLES", 30)

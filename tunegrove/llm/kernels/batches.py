@@ -44,8 +44,9 @@ def text_bytes(texts: pa.Array) -> tuple[Array, Array]:
 
 def binary_column(values: Array, bounds: Array) -> pa.Array:
     """The bytes of ``values`` between consecutive ``bounds``, without a copy."""
-    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

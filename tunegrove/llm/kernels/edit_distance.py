@@ -53,7 +53,7 @@ def _differing_parts(left: str, right: str) -> tuple[str, str]:
 
 
 def pair_parities(lines: Sequence[str]) -> Array:
-    """64 bits per non-empty line: for 64 sorts of adjacent characters, whether their count is odd."""
+    """Per non-empty line, a bit for each of 64 sorts of character pairs: is their count odd?"""
     points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
     starts = offsets_of([len(line) for line in lines])[:-1]
     before = np.roll(points, 1)
@@ -64,7 +64,7 @@ def pair_parities(lines: Sequence[str]) -> Array:
 def close_pairs(
     lines: Sequence[str], parities: Array, lengths: Array, limit: int, every_link: bool
 ) -> Iterator[tuple[int, int, int]]:
-    """``(earlier, later, distance)`` within ``limit``: all, or just the first for each later line."""
+    """``(earlier, later, distance)`` within ``limit``: all, or the first for each later line."""
     for later in range(1, len(lines)):
         alike = np.bitwise_count(parities[:later] ^ parities[later]) <= PAIRS_PER_EDIT * limit
         alike &= np.abs(lengths[:later] - lengths[later]) <= limit

@@ -72,8 +72,8 @@ class SetSpace:
         if len(region) <= LEAF_SETS:
             return []
         distances = [self.compare(region[0], region)[0]]
-        while len(distances) < PIVOTS and (nearest := np.min(distances, axis=0)).max() > self.radius:
-            distances.append(self.compare(region[nearest.argmax()], region)[0])
+        while len(distances) < PIVOTS and (gaps := np.min(distances, axis=0)).max() > self.radius:
+            distances.append(self.compare(region[gaps.argmax()], region)[0])
         cells = voronoi_cells(np.transpose(distances), self.radius)
         if (cells.sum(axis=0) ** 2).sum() > PAIRS_LEFT * len(region) ** 2:
             return []

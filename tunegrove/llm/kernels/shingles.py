@@ -41,9 +41,9 @@ def _shingles(hashes: Array, width: int) -> Array:
 def signatures(shingles: Array, rarities: Array, threshold: Fraction) -> Array:
     """Hashes of which any set that is ``threshold`` alike has at least one too.
 
-    Two sets are dealt by hash into as many parts as the smaller one calls for. Each shingle in which
-    they differ spoils one part (Deng, Li, Wen and Feng, "An Efficient Partition Based Method for
-    Exact Set Similarity Joins", 2015). So if both sign one part more than can be spoilt, rarest
+    Two sets are dealt by hash into as many parts as the smaller one calls for. Each shingle in
+    which they differ spoils one part (Deng, Li, Wen and Feng, "An Efficient Partition Based Method
+    for Exact Set Similarity Joins", 2015). So if both sign one part more than can be spoilt, rarest
     first, both sign the rarest of their equal parts. Unrelated sets hardly ever have an equal part.
     """
     alike, whole = threshold.as_integer_ratio()

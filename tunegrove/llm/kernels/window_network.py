@@ -76,7 +76,8 @@ class WindowNetwork:
     """One task's own copy of the network."""
 
     def __init__(self, shape: Architecture, weights: Array, token_counts: Array):
-        self.weights, self._gradient = weights.astype(np.float32), np.zeros(len(weights), np.float32)
+        self.weights = weights.astype(np.float32)
+        self._gradient = np.zeros_like(self.weights)
         self._layers, self._gradients = shape.layers(self.weights), shape.layers(self._gradient)
         self._squares = np.ones(len(weights), np.float32)
         self._classes = shape.classes

@@ -1,9 +1,9 @@
 """Language identification by averaged subword embeddings and a linear softmax.
 
 A text is the bag of its words' byte n-grams, hashed into a fixed number of embeddings (Joulin,
-Grave, Bojanowski and Mikolov, "Bag of Tricks for Efficient Text Classification", 2017). The model is
-fitted by stochastic gradient descent to a bounded sample of labelled documents. It has a fixed size,
-and is applied to every whole text without a shuffle.
+Grave, Bojanowski and Mikolov, "Bag of Tricks for Efficient Text Classification", 2017). The model
+is fitted by stochastic gradient descent to a bounded sample of labelled documents. It has a fixed
+size, and is applied to every whole text without a shuffle.
 
 Part of the sample is set aside for calibration. It gives the temperature that makes a score the
 chance of being right, also for short texts, and the share of familiar subwords under which a text
@@ -126,7 +126,8 @@ def train_language_model(
     languages, targets = np.unique(labels, return_inverse=True)
     calibrates = np.zeros(len(bags), bool)
     for language in range(len(languages)):
-        calibrates[np.flatnonzero(targets == language)[CALIBRATE_EVERY - 1 :: CALIBRATE_EVERY]] = True
+        own = np.flatnonzero(targets == language)
+        calibrates[own[CALIBRATE_EVERY - 1 :: CALIBRATE_EVERY]] = True
     model = _descend(languages.tolist(), bags[~calibrates], targets[~calibrates], seed)
     return _calibrate(model, bags[calibrates], targets[calibrates]) if calibrates.any() else model
 
@@ -134,11 +135,11 @@ def train_language_model(
 def identify_languages(
     documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add ``lang_pred``, its calibrated ``score`` and ``rejected`` to every row, from ``text`` alone.
+    """Add ``lang_pred``, its calibrated ``score`` and ``rejected``, from ``text`` alone.
 
     A text is rejected if its score is under ``min_score`` or its subwords are unfamiliar; it still
-    gets its likeliest language, and ties go to the first in the alphabet. A text that is null or has
-    no letter, or any text if the model knows no language, is ``und``, scores 0 and is rejected.
+    gets its likeliest language, and ties go to the first in the alphabet. A text that is null or
+    has no letter, or any text if the model knows no language, is ``und``, scores 0 and is rejected.
     Other odd rows and columns are treated as ``corpus`` says.
     """
     verdict = unused_name(documents, "verdict")

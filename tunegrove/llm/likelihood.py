@@ -1,8 +1,8 @@
 """Scoring of documents by masked pseudo-likelihood.
 
 Each word in turn is hidden and predicted from the words on both sides of it, and a document's score
-is the sum of the logarithms of these chances (Salazar, Liang, Nguyen and Kirchhoff, "Masked Language
-Model Scoring", 2020). The network is ``kernels.window_network``.
+is the sum of the logarithms of these chances (Salazar, Liang, Nguyen and Kirchhoff, "Masked
+Language Model Scoring", 2020). The network is ``kernels.window_network``.
 
 Nothing is sampled. The vocabulary comes from exact counts of all words, and an epoch of training
 predicts every word of every document once. Tasks train copies of the network on their own rows,
@@ -83,7 +83,8 @@ def train_masked_model(
     """Fit a model to every ``text``, with so many ``averagings`` of the tasks' copies per epoch.
 
     Repeated rows count each time, and null texts not at all. With no epochs, this is the unigram
-    model; with no words, all tokens are equally likely. A seed repeats a fit on the same partitions.
+    model; with no words, all tokens are equally likely. A seed repeats a fit on the same
+    partitions.
     """
     texts = documents.select("text")
     with workspace(documents.sparkSession):
@@ -98,8 +99,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id, n_tokens, log_likelihood, pseudo_perplexity`` for every row, whatever its id.
 
     Words lie between ASCII white space, and A-Z count as lower case. A rare word, seen before or
-    not, has an equal share in the chance of its kind. Logarithms are natural. A text that is null or
-    has no words has likelihood 0 and no perplexity. Other columns are left out.
+    not, has an equal share in the chance of its kind. Logarithms are natural. A text that is null
+    or has no words has likelihood 0 and no perplexity. Other columns are left out.
     """
 
     def score(batches: Batches) -> Batches:

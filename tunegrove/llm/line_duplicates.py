@@ -36,7 +36,7 @@ LINKS = ("earlier_id", "line_id", "distance")
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines match if they are equal, or both have ``min_chars`` and are ``max_edits`` apart at most.
+    """Lines match if they are equal, or both have ``min_chars`` and lie within ``max_edits``.
 
     Lines end at line feeds. An edit inserts, deletes or replaces one character. Lines of nothing
     but white space only lay out a text, and match nothing.
@@ -118,11 +118,11 @@ def _distinct_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _probes(max_edits: int, entry: Callable[[Column, Column, Column], Column]) -> Column:
-    """An ``entry(key, start, size)`` for each substring that ``rest``, of ``chars``, is filed under.
+    """An ``entry(key, start, size)`` for each substring that files ``rest``, of ``chars``.
 
     Lines of nearly the same length share a segment size, and the last segment is counted from the
-    end, so one probe serves several lengths. Some segment ``i`` is intact with ``i`` edits before it
-    and ``max_edits - i`` after it at most, which bounds its shift. The key's lowest bit tells a
+    end, so one probe serves several lengths. Some segment ``i`` is intact with ``i`` edits before
+    it and ``max_edits - i`` after it at most, which bounds its shift. The key's lowest bit tells a
     line's own segments from its other probes.
     """
 
@@ -138,7 +138,8 @@ def _probes(max_edits: int, entry: Callable[[Column, Column, Column], Column]) -
         ]
         made = []
         for segment, start, shift in places:
-            hashed = F.xxhash64("bucket", size, F.lit(segment), F.substring("rest", start + 1, size))
+            substring = F.substring("rest", start + 1, size)
+            hashed = F.xxhash64("bucket", size, F.lit(segment), substring)
             made.append(entry(hashed.bitwiseAND(-2) + int(is_own_size and not shift), start, size))
         return F.array(*made)
 
@@ -185,6 +186,7 @@ def _links(texts: DataFrame, distinct: DataFrame, match: LineMatch, every_link:
         .withColumn("lines", F.split("text", "\n"))
         .select("row_id", "lines", F.inline("wanted"))
         .select("line_id", "row_id", "line_no", F.get("lines", "line_no").alias("line"))
+        .withColumn("line", F.make_valid_utf8("line"))
     )
     buckets = lookup(_bounded_buckets(members, lines, match.max_edits), lines, "line_id")
     ordered = buckets.repartition("bucket").sortWithinPartitions("bucket", "row_id", "line_no")
@@ -192,7 +194,7 @@ def _links(texts: DataFrame, distinct: DataFrame, match: LineMatch, every_link:
 
 
 def _bounded_buckets(members: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """``bucket, line_id`` in buckets that fit a task, and in which all matching lines still meet."""
+    """``bucket, line_id`` in buckets that fit a task, where all matching lines still meet."""
     is_large = F.col("bucket_lines") > BUCKET_LINES
     if members.where(is_large).isEmpty():
         return members.select("bucket", "line_id")

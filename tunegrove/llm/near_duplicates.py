@@ -70,7 +70,7 @@ class Similarity:
 
 
 class SimilarityJoin(NamedTuple):
-    """``doc_id, n_shingles, class_id`` per document, and ``left_id, right_id`` of linked classes."""
+    """``doc_id, n_shingles, class_id`` per document; ``left_id, right_id`` of linked classes."""
 
     members: DataFrame
     links: DataFrame
@@ -160,7 +160,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     columns = "row_id bigint, n_shingles bigint, digest string, signatures array<bigint>"
     described = materialize(texts.mapInArrow(describe, columns))
-    classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("row_id").alias("first"))
+    filled = described.where("n_shingles > 0")
+    classes = filled.groupBy("digest").agg(F.min("row_id").alias("first"))
     classed = lookup(described, classes, "digest")
     return classed.withColumn("class_id", F.coalesce("first", "row_id")).drop("first", "digest")
 
@@ -196,7 +197,8 @@ def _links(
         for batch, bounds in whole_groups(batches, "region"):
             row_ids, found = batch["row_id"].to_numpy().tolist(), []
             for first, end in pairwise(bounds):
-                space, everyone = _space(batch["shingles"][first:end], ratio), np.arange(end - first)
+                space = _space(batch["shingles"][first:end], ratio)
+                everyone = np.arange(end - first)
                 pairs = space.links(everyone, None if every_link else everyone.copy())
                 found += [sorted(row_ids[first + at] for at in pair) for pair in pairs]
             yield integer_rows(found, "left_id", "right_id")
@@ -228,7 +230,8 @@ def _divide_regions(
         regions.append(lookup(members, large, "region", "left_anti").select("region", "row_id"))
         if large.isEmpty():
             return stack(regions), known_links
-        placed = materialize(_place_by_pivots(lookup(members, large, "region", "inner"), sets, ratio))
+        crowd = lookup(members, large, "region", "inner")
+        placed = materialize(_place_by_pivots(crowd, sets, ratio))
         copies = placed.withColumn("cell", F.explode("cells"))
         dense = materialize(
             copies.groupBy("region", "cell")
@@ -254,7 +257,8 @@ def _place_by_pivots(members: DataFrame, sets: DataFrame, ratio: Fraction) -> Da
 
     def place(share: pa.Table, pivots: pa.Table) -> pa.Table:
         pivots = pivots.sort_by("row_id")
-        space = _space(pa.concat_arrays(pivots["shingles"].chunks + share["shingles"].chunks), ratio)
+        both = pa.concat_arrays(pivots["shingles"].chunks + share["shingles"].chunks)
+        space = _space(both, ratio)
         clans, others = np.arange(len(pivots)), np.arange(len(share)) + len(pivots)
         distances, linked = zip(*(space.compare(pivot, others) for pivot in range(len(pivots))))
         for left, right in space.links(np.arange(len(pivots))):
@@ -264,7 +268,7 @@ def _place_by_pivots(members: DataFrame, sets: DataFrame, ratio: Fraction) -> Da
         return pa.table(
             {
                 **{name: share[name] for name in ("region", "row_id", "weight", "load")},
-                "cells": pa.ListArray.from_arrays(offsets_of(cells.sum(axis=1)), cells.nonzero()[1]),
+                "cells": pa.ListArray.from_arrays(offsets_of(cells.sum(1)), cells.nonzero()[1]),
                 "clan": pa.array(clan, mask=~np.any(linked, axis=0)),
             }
         )

@@ -1,11 +1,11 @@
 """Packing of documents into training sequences by minimum bin slack.
 
 Each bin gets the fullest combination of the lengths still available, found by a subset-sum over a
-bitset (Gupta and Ho, "A New Heuristic Algorithm for the One-Dimensional Bin-Packing Problem", 1999).
-Pieces of one length are interchangeable, so the search needs only how many there are of each: at
-most ``capacity`` numbers, whatever the size of the corpus. Its plan says which ranks of each length
-go where, and Spark ranks the pieces and looks their places up. The packing is thus one for the
-whole corpus, and does not depend on how it is partitioned.
+bitset (Gupta and Ho, "A New Heuristic Algorithm for the One-Dimensional Bin-Packing Problem",
+1999). Pieces of one length are interchangeable, so the search needs only how many there are of
+each: at most ``capacity`` numbers, whatever the size of the corpus. Its plan says which ranks of
+each length go where, and Spark ranks the pieces and looks their places up. The packing is thus one
+for the whole corpus, and does not depend on how it is partitioned.
 """
 
 from collections import Counter
@@ -129,7 +129,7 @@ def _bin_count(plan: list[Pattern]) -> int:
 
 
 def _fill_bins(stock: Mapping[int, int], capacity: int, longest_first: bool) -> Iterator[Pattern]:
-    """A combination stays the fullest while its lengths last, so it fills all those bins at once."""
+    """A combination stays the fullest while its lengths last, so it fills many bins at once."""
     left = dict(sorted(stock.items(), reverse=True))
     while left:
         longest = next(iter(left))

@@ -111,5 +111,6 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, *, tokenizer: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    pieces = packing.cut_pieces(spread(read_documents(spark, folder)), bpe.load_vocabulary(tokenizer))
+    documents = spread(read_documents(spark, folder))
+    pieces = packing.cut_pieces(documents, bpe.load_vocabulary(tokenizer))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"))

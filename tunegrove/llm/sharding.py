@@ -117,11 +117,12 @@ def _directory(loads: DataFrame, max_bytes: int) -> list[Page]:
         if last_shard is not None:
             used = last_shard.bit_length() - 1
             slot = F.shiftright("slot", deeper - used).alias("slot")
-            page, size = materialize_counted(slots.where(~is_open).select(slot, "shard_id").distinct())
+            closed = slots.where(~is_open).select(slot, "shard_id")
+            page, size = materialize_counted(closed.distinct())
             pages.append(Page(used, F.broadcast(page) if size <= BROADCAST_SLOTS else page))
         if largest is not None:
             inside = _bucket("address", deeper) == F.col("slot")
-            loads = materialize(loads.join(slots.where(is_open).select("slot"), inside, "left_semi"))
+            loads = materialize(loads.join(slots.where(is_open), inside, "left_semi"))
         depth = deeper
     return pages
 
