@@ -141,7 +141,8 @@ def test_a_hot_user_is_spread_and_the_loop_shuffles_only_letters(spark, monkeypa
     )
     als.AlsTrainer(small_table(spark, plays, PLAYS), als.SUMS).fit(replace(als.QUICK, iterations=2))
     assert all(max(side) < 1.5 * np.mean(side) for side in sizes)
-    assert re.search(r"CoGroupsInArrow.*\n.*Sort.*\n(.*Project.*\n)?.*TableCacheQueryStage", plans[0])
+    straight_from_cache = r"CoGroupsInArrow.*\n.*Sort.*\n(.*Project.*\n)?.*TableCacheQueryStage"
+    assert re.search(straight_from_cache, plans[0])
 
 
 @pytest.mark.parametrize("solver", [als.MLLIB, als.SUMS])

@@ -71,7 +71,8 @@ def test_search_with_barred_pairs(spark, layout):
 
 @pytest.mark.parametrize("cell_rows, rack_rows", [(16, 10_000), (16, 90), (2, 90), (700, 90)])
 def test_nearest_directions(spark, monkeypatch, cell_rows, rack_rows):
-    for name, value in {"CELL_ROWS": cell_rows, "RACK_ROWS": rack_rows, "VISITOR_ROWS": 300}.items():
+    sizes = {"CELL_ROWS": cell_rows, "RACK_ROWS": rack_rows, "VISITOR_ROWS": 300}
+    for name, value in sizes.items():
         monkeypatch.setattr(directions, name, value)
     drawn = random_vectors(np.random.default_rng(7), 800, 5, spread=0)
     vectors = {key: vector for key, vector in drawn.items() if vector.any()}

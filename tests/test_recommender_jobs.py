@@ -96,7 +96,8 @@ def test_each_week_is_judged_by_a_model_of_the_time_before_it(spark, tmp_path):
     def at(day, hour=12):
         return datetime(2026, 1, day, hour, tzinfo=timezone.utc)
 
-    history = [f"{user} {user % 4 * 10 + n} 3" for user in range(40) for n in range(6) if n != user % 6]
+    heard = [(user, n) for user in range(40) for n in range(6) if n != user % 6]
+    history = [f"{user} {user % 4 * 10 + n} 3" for user, n in heard]
     missed = [(user, user, user % 4 * 10 + user % 6, 1, at(5, 0)) for user in range(40)]
     newcomer = [(100, 99, 1, 2, at(11, 23)), (101, 99, 2, 2, at(12)), (102, 99, 3, 2, None)]
     folder = write_inputs(tmp_path, play_lines=numbered(history), plays=missed + newcomer * 2)

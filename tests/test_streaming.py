@@ -169,7 +169,8 @@ def test_a_chart_is_recounted_when_its_leaders_fall(spark, empty, tmp_path, monk
 
 def test_fifty_small_batches_do_not_reread_the_state(spark, empty, tmp_path, monkeypatch):
     plays = [(n, n, n, 1, None) for n in range(50_500)]
-    batches = [plays[:50_000]] + [[*plays[n : n + 10], plays[n % 977]] for n in range(50_000, 50_500, 10)]
+    with_late_copies = [[*plays[n : n + 10], plays[n % 977]] for n in range(50_000, 50_500, 10)]
+    batches = [plays[:50_000], *with_late_copies]
     read_rows, bytes_read = VersionedTable._rows, []
 
     def measured(table, writes):

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED, uniform
-from tunegrove.operators.als_blocks import PACKETS, RESULTS, BlockSolver, unpack_results
+from tunegrove.operators.als_blocks import PACKETS, RESULTS, VECTORS, BlockSolver, unpack_results
 from tunegrove.operators.factors import FactorModel
 from tunegrove.operators.joins import lookup
 from tunegrove.operators.least_squares import LeastSquares
@@ -218,8 +218,7 @@ def _alternate(
     solved, is_result = [], F.col("block") == RESULTS
     for side in (users, artists):
         mail = materialize(deliver(mail.where(~is_result), side, hand_in=True))
-        vectors = mail.where(is_result).mapInArrow(unpack_results, "id bigint, features array<double>")
-        solved.append(vectors)
+        solved.append(mail.where(is_result).mapInArrow(unpack_results, VECTORS))
     return solved
 
 

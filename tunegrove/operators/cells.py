@@ -101,7 +101,7 @@ class Cells(NamedTuple):
 
 
 class Rack:
-    """A bounded set of vectors by cell. ``scored`` counts the pairs that searches have looked at."""
+    """A bounded set of vectors by cell. ``scored`` counts the pairs that searches looked at."""
 
     def __init__(self, cells: Cells, ids: Array, vectors: Array, homes: Array):
         self.cells, self.ids, self.vectors, self.scored = cells, ids, vectors, 0

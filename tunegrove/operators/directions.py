@@ -3,8 +3,8 @@
 The vectors are grouped into small *cells* around learned axes, and neighbouring cells into *racks*
 that fit a task. A vector is first compared with its own cell, which gives it a floor. After that it
 meets only the cells whose angular radius reaches that floor: first in its own rack, then in the
-other racks that have such a cell. Cells keep their size, so as the catalogue grows they get narrower
-and the share of all pairs that is scored falls.
+other racks that have such a cell. Cells keep their size, so as the catalogue grows they get
+narrower and the share of all pairs that is scored falls.
 """
 
 import math
@@ -77,11 +77,14 @@ def nearest_directions(directions: DataFrame, k: int, size: int, decimals: int)
     found = materialize(found)
     floors = found.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
     asking = homes.join(floors, "id", "left").fillna({"floor": -np.inf})
-    more = _search(materialize(asking.mapInArrow(route, asking.schema)), members, cells, k, decimals)
+    visits = materialize(asking.mapInArrow(route, asking.schema))
+    more = _search(visits, members, cells, k, decimals)
     return top_per_group(found.unionByName(more), "query_id", "score", "match_id", k)
 
 
-def _search(visits: DataFrame, members: DataFrame, cells: Cells, k: int, decimals: int) -> DataFrame:
+def _search(
+    visits: DataFrame, members: DataFrame, cells: Cells, k: int, decimals: int
+) -> DataFrame:
     """Score each rack's visitors. A busy rack is copied, and its visitors are shared out."""
     size = cells.axes.shape[1]
 

@@ -57,7 +57,8 @@ class Examples:
 class TreeSettings:
     """How a tree is grown, or a random forest if ``num_trees`` is given.
 
-    A task gathers statistics for as many nodes as fit ``max_memory_mb``, so more means fewer passes.
+    A task gathers statistics for as many nodes as fit ``max_memory_mb``, so more means fewer
+    passes.
     """
 
     impurity: str = "gini"

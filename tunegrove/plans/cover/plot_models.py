@@ -96,9 +96,9 @@ def classifier_retrain_and_promote(
     """Retrain the forest with the visited plots added, and promote it only if it proves better.
 
     The 'current' forest learns from the CSV file alone, which ``csv`` may name as a file, a folder
-    of parts or a glob. Neither forest sees a random tenth of the visited plots, and 'retrained' must
-    get more of those right. Writes ``holdout_accuracy``, ``promoted_model`` and, from that saved
-    model, ``promoted_predictions`` for every plot that has all its measures.
+    of parts or a glob. Neither forest sees a random tenth of the visited plots, and 'retrained'
+    must get more of those right. Writes ``holdout_accuracy``, ``promoted_model`` and, from that
+    saved model, ``promoted_predictions`` for every plot that has all its measures.
     """
     land, delivery = LandCover(spark, folder), OutputFolder(spark, output)
     split = F.when(is_held_out("plot_id", seed), "holdout").otherwise("train")
@@ -126,7 +126,8 @@ def classifier_retrain_and_promote(
     held_out, *correct = compared.where("split = 'holdout'").agg(F.count("*"), *hits).first()
     scores = [(name, held_out, count) for name, count in zip(forests, correct)]
     report = small_table(spark, scores, "forest string, plots bigint, correct bigint")
-    delivery.table("holdout_accuracy", report.withColumn("accuracy", F.try_divide("correct", "plots")))
+    accuracy = F.try_divide("correct", "plots")
+    delivery.table("holdout_accuracy", report.withColumn("accuracy", accuracy))
 
     promoted = "retrained" if correct[1] > correct[0] else "current"
     saved = PipelineModel.load(delivery.model("promoted_model", forests[promoted]))

@@ -88,7 +88,8 @@ def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
         .where("artist_id != leader.artist_id")
         .selectExpr("artist_id", "leader.artist_id AS target", "leader.name AS good_name")
     )
-    followers = lookup(corrections, merged.withColumnRenamed("artist_id", "good_id"), "good_id", "inner")
+    old_targets = merged.withColumnRenamed("artist_id", "good_id")
+    followers = lookup(corrections, old_targets, "good_id", "inner")
     return (
         merged.unionByName(followers.selectExpr("bad_id AS artist_id", "target", "good_name"))
         .join(names, "artist_id", "left")

@@ -23,7 +23,7 @@ class InputFolder:
         return self.location / f"{name}.parquet"
 
     def text_location(self, name: str) -> Location | None:
-        """The raw text file, or folder of parts, that takes the place of a table, if there is one."""
+        """The raw text file, or folder of parts, that takes the place of a table, if any."""
         text = self.location / schemas.TEXT_FILES[name] if name in schemas.TEXT_FILES else None
         return text if text and text.exists() else None
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 text as ``line_no, line``, counting from 1 in file order.
 
-    ``path`` may be one file of any size, a folder of parts or a glob; parts are taken in name order.
+    ``path`` may be one file of any size, a folder of parts or a glob; parts are taken in name
+    order.
     """
     return number_lines(with_splits(spark.read.text(path)))
 
@@ -24,9 +25,9 @@ def with_splits(text: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame, first: int = 1) -> DataFrame:
     """``line_no, line`` for lines ``with_splits`` that are still in the order of reading.
 
-    Tasks count the lines of their own splits, and the sizes of the splits, one row each, shift those
-    counts into place. The text is neither copied nor shuffled. A plan that uses ``line_no`` reads it
-    twice, and from any other plan the optimizer drops the counting.
+    Tasks count the lines of their own splits, and the sizes of the splits, one row each, shift
+    those counts into place. The text is neither copied nor shuffled. A plan that uses ``line_no``
+    reads it twice, and from any other plan the optimizer drops the counting.
     """
     counted = lines.withColumn("position", F.monotonically_increasing_id())
     splits = counted.groupBy("file", "byte").agg(

@@ -5,9 +5,9 @@ Every write goes to a new folder, which counts only once an empty marker file na
     TABLE/000000000007-whole-5f0c.../part-*.parquet
     TABLE/_done/000000000007-whole-5f0c...
 
-A write holds the ``whole`` table, one ``change``, or all changes ``since`` some version. So a run that
-stops midway leaves the table as it was, and a numbered change that is made again is recognised and
-skipped. Nothing is overwritten. A table has one writer at a time.
+A write holds the ``whole`` table, one ``change``, or all changes ``since`` some version. So a run
+that stops midway leaves the table as it was, and a numbered change that is made again is recognised
+and skipped. Nothing is overwritten. A table has one writer at a time.
 """
 
 import math

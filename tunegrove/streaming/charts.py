@@ -21,7 +21,7 @@ TOTALS = ["play_date", "artist_id", "total_plays"]
 
 
 def advance_charts(job: StreamJob, changed: DataFrame, k: int, version: int) -> None:
-    """Store the ``changed`` rows of ``TOTALS``, and the first ``k`` artists of each of their days."""
+    """Store the ``changed`` rows of ``TOTALS``, and the best ``k`` artists of their days."""
     totals, stamp = job.tables.daily_totals, F.lit(version).alias("version")
     contenders = VersionedTable(job.state / "contenders", partial(keep_latest, keys=["play_date"]))
     totals.merge(changed.select(*TOTALS, stamp), version)
@@ -52,5 +52,6 @@ def _rank_again(contenders: DataFrame, changed: DataFrame, k: int) -> DataFrame:
     touched = contenders.join(changed.select("play_date").distinct(), "play_date", "left_semi")
     unchanged = touched.join(changed, ["play_date", "artist_id"], "left_anti")
     before = touched.groupBy("play_date").agg(F.max("ceiling").alias("before"))
-    ranked = _rank(unchanged.select(TOTALS).unionByName(changed), k).join(before, "play_date", "left")
-    return ranked.withColumn("ceiling", F.greatest("ceiling", "before")).drop("before")
+    ranked = _rank(unchanged.select(TOTALS).unionByName(changed), k)
+    joined = ranked.join(before, "play_date", "left")
+    return joined.withColumn("ceiling", F.greatest("ceiling", "before")).drop("before")

@@ -42,7 +42,8 @@ def stream_cover_predictions(
     """
     job = StreamJob(spark, folder, output, "cover_predictions")
     tree = _saved_tree(job, LandCover(spark, folder), seed)
-    predictions = trees.predict(tree, job.arrivals("cover_plots", arrivals).drop(COVER_TYPE)).select(
+    plots = job.arrivals("cover_plots", arrivals).drop(COVER_TYPE)
+    predictions = trees.predict(tree, plots).select(
         "plot_id",
         F.col("prediction").isNotNull().alias("scored"),
         "prediction",

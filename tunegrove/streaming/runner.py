@@ -64,8 +64,8 @@ class StreamJob:
     def arrivals(self, table: str, given: DataFrame | None = None) -> DataFrame:
         """The ``given`` stream, or else an input as a stream with its declared schema.
 
-        Raw text comes as lines ``with_splits``. New rows must come as new files in a folder. A single
-        file is taken in once, and it is an error if a later run finds it changed.
+        Raw text comes as lines ``with_splits``. New rows must come as new files in a folder. A
+        single file is taken in once, and it is an error if a later run finds it changed.
         """
         if given is not None:
             return given
@@ -93,9 +93,9 @@ class StreamJob:
     def drain(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call ``apply(batch, version)`` for each batch, with versions that count from 1.
 
-        A batch of an aggregate has the rows that changed. After an interruption the last batch comes
-        again under its old version, which a ``VersionedTable`` recognises. If nothing has ever
-        arrived, an empty version 0 lets the job create its tables.
+        A batch of an aggregate has the rows that changed. After an interruption the last batch
+        comes again under its old version, which a ``VersionedTable`` recognises. If nothing has
+        ever arrived, an empty version 0 lets the job create its tables.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -109,8 +109,8 @@ class StreamJob:
     def drain_stateful(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Like ``drain``, for a stream that uses the state store.
 
-        Each batch is stored first. So the state advances exactly once, however often ``apply`` reads
-        the batch, and the rest runs in the job's own session, where skewed joins are split.
+        Each batch is stored first. So the state advances exactly once, however often ``apply``
+        reads the batch, and the rest runs in the job's own session, where skewed joins are split.
         """
 
         def apply_stored(batch: DataFrame, version: int) -> None:
