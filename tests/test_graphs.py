@@ -2,7 +2,10 @@
 
 import random
 
+import pytest
+
 from tests.support import assert_rows, settings
+from tunegrove.operators import graphs
 from tunegrove.operators.graphs import connected_groups, follow_chains
 from tunegrove.session import small_table
 
@@ -29,7 +32,9 @@ def test_long_chains_and_loops(spark):
     )
 
 
-def test_groups_that_span_many_batches(spark):
+@pytest.mark.parametrize("last_links", [0, 100])
+def test_groups_that_span_many_batches(spark, monkeypatch, last_links):
+    monkeypatch.setattr(graphs, "LAST_LINKS", last_links)
     chance = random.Random(5)
     path = chance.sample(range(10**6), 600)
     links = list(zip(path, path[1:])) + [(-1, -leaf) for leaf in range(1, 400)] + [(-999, -999)]

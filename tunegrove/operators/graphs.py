@@ -13,6 +13,8 @@ from tunegrove.sources.scratch import LatestState, materialize, materialize_coun
 
 # Pointers followed between two writes. With three, each pass covers four times the distance.
 JUMPS_PER_PASS = 3
+# Once no more links than this are left between merged sets, one task finishes them.
+LAST_LINKS = 100_000
 
 
 def follow_chains(pointers: DataFrame, source: str, target: str) -> DataFrame:
@@ -83,7 +85,8 @@ def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
         edges, remaining = materialize_counted(
             rivals.select(F.col("leader").alias("id"), "other").distinct()
         )
-        if not remaining:
+        if remaining <= LAST_LINKS:
+            levels.append(materialize(_merge_all(edges)))
             break
 
     members = levels.pop()
@@ -97,6 +100,17 @@ def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
     return lookup(members, groups, "leader", "inner").drop("leader")
 
 
+def _merge_all(edges: DataFrame) -> DataFrame:
+    """``id, leader`` for a table of links that the caller has found to be short."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            ends = [column.to_numpy() for column in pa.concat_batches(batches).columns]
+            yield pa.record_batch(list(representatives(*ends, *ends)), names=["id", "leader"])
+
+    return edges.coalesce(1).mapInArrow(merge, "id bigint, leader bigint")
+
+
 def _merge_neighbours(edges: DataFrame, level: int) -> DataFrame:
     """Link every id to one representative, ``other``, per batch that it appears in.
 
