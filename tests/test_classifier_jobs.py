@@ -227,3 +227,21 @@ def test_calibration_bands_hold_every_visited_plot(spark, small):
     assert all(0 <= band.mean_confidence - band.min_confidence + 1e-9 <= 0.11 for band in bands)
     misjudged = sum(band.checks * abs(band.mean_confidence - band.accuracy) for band in bands)
     assert misjudged < plots / 10
+
+
+def test_the_retrained_forest_is_promoted_only_if_it_is_better(spark, tiny, tmp_path):
+    rows = plot_models.classifier_retrain_and_promote(spark, tiny, output=str(tmp_path)).collect()
+    measured = "SELECT plot_id, label FROM plots WHERE list_count(features[:10]) = 10"
+    labels = dict(select(tiny, measured))
+    assert sorted(row.plot_id for row in rows) == sorted(labels)
+
+    def correct(forest, split):
+        own = [row for row in rows if row.split == split]
+        return sum(row[f"{forest}_prediction"] == labels[row.plot_id] for row in own)
+
+    assert correct("retrained", "train") > correct("current", "train")
+    winner = max(["current", "retrained"], key=lambda forest: correct(forest, "holdout"))
+    for row in rows:
+        assert (row.promoted, row.prediction) == (winner, row[f"{winner}_prediction"])
+    for report in spark.read.parquet(str(tmp_path / "holdout_accuracy.parquet")).collect():
+        assert report.correct == correct(report.forest, "holdout") and 0.6 < report.accuracy < 0.97

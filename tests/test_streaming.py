@@ -178,10 +178,16 @@ def test_fifty_small_batches_do_not_reread_the_state(spark, empty, tmp_path, mon
         return read_rows(table, writes)
 
     monkeypatch.setattr(VersionedTable, "_rows", measured)
-    totals = play_totals_upsert(spark, empty, feed_in_batches(spark, tmp_path / "feed", batches))
+    feed = feed_in_batches(spark, tmp_path / "feed", batches)
+    totals = play_totals_upsert(spark, empty, feed, output=str(tmp_path))
     assert_rows(totals.selectExpr("count(*)", "max(reports)"), [(len(plays), 1)])
     *by_batches, whole_table = bytes_read
     assert sum(by_batches) < whole_table / 2
+    early, late = (
+        sum(file.stat().st_size for file in tmp_path.glob(f"state/**/{version}.changelog"))
+        for version in (2, 51)
+    )
+    assert 0 < late < 2 * early
 
 
 def test_chart_days_are_utc_in_any_session(spark, awkward):
