@@ -7,7 +7,7 @@ from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from tunegrove.jobs import all_jobs
+from tunegrove.jobs import JOB_MODULES, all_jobs
 
 
 def _defaults(job: Callable) -> dict:
@@ -29,10 +29,10 @@ def _add_options(command: argparse.ArgumentParser, defaults: dict) -> None:
             command.add_argument(flag)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tunegrove", description="Run one Spark job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         manual = inspect.getdoc(job)
         command = commands.add_parser(name, help=manual.partition("\n")[0], description=manual)
         command.set_defaults(job=job)
@@ -43,9 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
     """Run the job and show the start of its result. The launcher decides where Spark runs."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     for name, default in _defaults(job).items():
         if is_dataclass(default):

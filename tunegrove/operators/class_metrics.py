@@ -131,16 +131,16 @@ def head_to_head(checks: DataFrame, model: str, item: str) -> DataFrame:
     A model is right on an item if all its checks of it are. Items are first tallied by which of the
     handful of models are right and wrong on them, so models are paired per tally, not per item.
     """
-    verdicts = (
+    marks = (
         checks.dropna(subset=[model, item, "label", "prediction"])
         .groupBy(item, model)
         .agg(F.bool_and(F.col("label") == F.col("prediction")).alias("right"))
         .groupBy(item)
-        .agg(F.sort_array(F.collect_list(F.struct(model, "right"))).alias("verdicts"))
+        .agg(F.sort_array(F.collect_list(F.struct(model, "right"))).alias("marks"))
     )
-    paired = verdicts.groupBy("verdicts").count()
+    paired = marks.groupBy("marks").count()
     for side in ("a", "b"):
-        paired = paired.select("*", F.inline("verdicts").alias(f"model_{side}", side))
+        paired = paired.select("*", F.inline("marks").alias(f"model_{side}", side))
     outcomes = {"shared": "true", "both_right": "a AND b", "only_a": "a > b", "only_b": "b > a"}
     tallies = [F.expr(f"sum(if({holds}, count, 0)) AS {name}") for name, holds in outcomes.items()]
     lead, disputed = F.col("only_a") - F.col("only_b"), F.col("only_a") + F.col("only_b")
