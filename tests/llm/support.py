@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tunegrove.llm.bpe import DEFAULT_TOKENIZER, load_vocabulary
 
 # Names that operators use for their own columns and results.
-CLASHING = """row_key row_id address slot found shard_id n_bytes spans remainder verdict score
+CLASHING = """row_key row_id address slot found shard_id n_bytes spans remainder prediction score
     rejected lang_pred kept lines n_lines keep_id group_size identity n_shingles component_id
     length piece ids rank value""".split()
 SYLLABLES = ("ka", "ri", "to", "men", "sul", "vo", "pré", "dan", "gü", "les", "or", "ib")

@@ -43,7 +43,7 @@ def test_unknown_scripts_are_rejected_and_clean_texts_kept(spark, model):
 
 def test_odd_rows(odd, model):
     judged = identify_languages(odd, model)
-    assert_only_adds(judged, odd, *language.VERDICT)
+    assert_only_adds(judged, odd, *language.PREDICTION)
     rows = judged.collect()
     assert len(rows) == len(odd_rows())
     for row in rows:
@@ -63,7 +63,8 @@ def test_a_long_text_has_the_same_subwords_in_chunks(monkeypatch):
 def test_nothing_to_learn_from(spark, no_documents):
     model = train_language_model(no_documents)
     assert identify_languages(no_documents, model).isEmpty()
-    assert identify_languages(documents(spark, [(1, "word")]), model).first().lang_pred == "und"
+    judged = identify_languages(documents(spark, [(1, "word"), (2, "42")]), model)
+    assert rows_of(judged.select(*language.PREDICTION)) == [("und", 0, False), ("und", 0, True)]
 
 
 def test_job_is_accurate_without_seeing_held_out_labels(spark, small, tmp_path):

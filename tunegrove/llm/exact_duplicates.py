@@ -40,16 +40,16 @@ def mark_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
     rows and columns are treated as ``corpus`` says.
     """
     corpus = Corpus.of(documents)
-    return corpus.annotate(_verdicts(corpus, block_bytes))
+    return corpus.annotate(_decisions(corpus, block_bytes))
 
 
 def drop_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that ``mark_exact_duplicates`` keeps, unchanged."""
     corpus = Corpus.of(documents)
-    return corpus.without(_verdicts(corpus, block_bytes).where(~F.col("kept")))
+    return corpus.without(_decisions(corpus, block_bytes).where(~F.col("kept")))
 
 
-def _verdicts(corpus: Corpus, block_bytes: int) -> DataFrame:
+def _decisions(corpus: Corpus, block_bytes: int) -> DataFrame:
     folded = corpus.texts.withColumn("text", fold_case(F.col("text")))
     members = text_identities(folded, block_bytes).join(corpus.ids, "row_id")
     with_id = F.when(F.col("doc_id").isNotNull(), F.col("row_id"))

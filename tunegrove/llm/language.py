@@ -27,7 +27,7 @@ from tunegrove.session import small_table
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 2_000
-VERDICT = ("lang_pred", "score", "rejected")
+PREDICTION = ("lang_pred", "score", "rejected")
 # By default, a prediction is rejected if it is likelier to be wrong than right.
 MIN_SCORE = 0.5
 
@@ -139,27 +139,29 @@ def identify_languages(
 
     A text is rejected if its score is under ``min_score`` or its subwords are unfamiliar; it still
     gets its likeliest language, and ties go to the first in the alphabet. A text that is null or
-    has no letter, or any text if the model knows no language, is ``und``, scores 0 and is rejected.
-    Other odd rows and columns are treated as ``corpus`` says.
+    has no letter is ``und``, scores 0 and is rejected. A model that knows no language calls other
+    texts ``und`` too, but has no ground to reject them. Other odd rows and columns are treated as
+    ``corpus`` says.
     """
-    verdict = unused_name(documents, "verdict")
-    judged = documents.withColumn(verdict, _verdict(model, min_score))
-    return judged.withColumns({name: F.col(verdict)[name] for name in VERDICT}).drop(verdict)
+    prediction = unused_name(documents, "prediction")
+    fields = {name: F.col(prediction)[name] for name in PREDICTION}
+    predicted = documents.withColumn(prediction, _prediction(model, min_score))
+    return predicted.withColumns(fields).drop(prediction)
 
 
 def drop_rejected(
     documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, unchanged."""
-    return documents.where(~_verdict(model, min_score)["rejected"])
+    return documents.where(~_prediction(model, min_score)["rejected"])
 
 
-def _verdict(model: LanguageModel, min_score: float) -> Column:
+def _prediction(model: LanguageModel, min_score: float) -> Column:
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        rejected = np.ones(len(texts), bool)
-        known = np.flatnonzero(texts.is_valid())
+        rejected = np.array(texts.is_null())
+        known = np.flatnonzero(~rejected)
         if model.languages and len(known):
             embedded = (model.embed(text.as_py()) for text in texts if text.is_valid)
             means, counts, familiarity = map(np.array, zip(*embedded))
@@ -167,7 +169,8 @@ def _verdict(model: LanguageModel, min_score: float) -> Column:
             names[known] = np.array(model.languages, object)[chances.argmax(axis=1)]
             scores[known] = chances.max(axis=1)
             rejected[known] = (scores[known] < min_score) | (familiarity < model.min_familiarity)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, rejected], VERDICT)
+        columns = [pa.array(names, pa.string()), scores, rejected]
+        return pa.StructArray.from_arrays(columns, PREDICTION)
 
     return predict(_readable_text())
 

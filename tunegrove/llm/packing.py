@@ -46,7 +46,8 @@ def cut_pieces(
 
     Only a document of over ``capacity`` ids is cut, into full pieces after a first that may be
     shorter. A null or empty text is one piece of ``end_id`` alone. Repeated rows and rows without
-    an id have their own pieces. ``packed_ids`` are little-endian unsigned 32-bit integers.
+    an id have their own pieces. ``packed_ids`` are little-endian unsigned 32-bit integers. Other
+    columns are left out, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")
@@ -79,6 +80,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Sequences are numbered from 0 and have no gaps. Pieces of equal length are dealt out in the
     order of their ids, and repeated rows each get a place. Lengths must be from 1 to ``capacity``.
+    Columns named like the new ones are replaced, and no pieces give no rows.
     """
     pieces = materialize(pieces)
     stock = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())

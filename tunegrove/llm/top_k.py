@@ -38,6 +38,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
     Rows are left out if their id or vector is null, a component is null or not finite, or their
     scores might not fit 64 bits. Rows that share an id count once, with their greatest vector.
+    Other columns are left out.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
