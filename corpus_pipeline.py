@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
 All but the last return documents again, with the same columns.
+
+Null, empty and letterless texts go in the first stage. Repeated rows are copies, so the second
+keeps one of them. A row with a null or repeated id is a document like any other, and a null id
+loses every tie. Texts of any length are processed whole. Other columns, null or however named, pass
+through unchanged, except that ``n_chars`` follows the text. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
