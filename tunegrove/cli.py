@@ -34,7 +34,8 @@ def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParse
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs(modules).items():
         manual = inspect.getdoc(job)
-        command = commands.add_parser(name, help=manual.partition("\n")[0], description=manual)
+        summary = manual.partition("\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=manual)
         command.set_defaults(job=job)
         command.add_argument("folder", help="the folder of input files and tables")
         command.add_argument("--save", metavar="PATH", help="write the result as a new table")
