@@ -6,9 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, rows_of
+from tunegrove.cli import build_parser
 from tunegrove.llm import queries
 
 
+def test_the_command_line_offers_the_jobs():
+    assert "near_duplicate_components" in build_parser([queries.__name__]).format_help()
+
+
 @pytest.mark.parametrize(
     "job",
     [queries.nearest_vectors, queries.near_duplicate_components, queries.exact_duplicate_groups],
