@@ -18,9 +18,8 @@ SMALL = Architecture(reach=1, embedding_size=4, hidden_size=5, classes=3)
 
 @pytest.fixture
 def network():
-    chance = np.random.default_rng(0)
-    weights = chance.normal(0, 0.5, len(SMALL.initial_weights(0)))
-    return WindowNetwork(SMALL, weights, chance.integers(50, size=SMALL.tokens))
+    size = len(SMALL.initial_weights(np.ones(SMALL.tokens), seed=0))
+    return WindowNetwork(SMALL, np.random.default_rng(0).normal(0, 0.5, size))
 
 
 def total_likelihood(table, model) -> float:
@@ -32,7 +31,9 @@ def test_a_context_is_both_neighbours_within_the_text():
     assert contexts.tolist() == [[9, 2], [1, 3], [2, 9], [9, 9]]
 
 
-def test_chances_of_all_tokens_sum_to_one(network):
+@pytest.mark.parametrize("scale", [1, 30])
+def test_chances_of_all_tokens_sum_to_one(network, scale):
+    network.weights *= scale
     contexts, targets = np.tile([2, 7], (SMALL.tokens, 1)), np.arange(SMALL.tokens)[::-1]
     assert np.exp(network.log_probabilities(contexts, targets)).sum() == pytest.approx(1, abs=1e-5)
 

@@ -7,17 +7,28 @@ so an untrained network is the unigram model and training learns only what the c
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tunegrove.llm.kernels.batches import Array, offsets_of, run_bounds
+from tunegrove.llm.kernels.batches import Array, offsets_of
+
+# Logits are taken to base 2, whose powers are cheaper than those of e.
+BITS_PER_NAT = math.log2(math.e)
+# Odds whose sum is beyond this factor of 1 could leave single precision.
+SAFE_SUM = 2.0**60
+# Narrow matrices multiply fastest in tiles of this many rows.
+TILE_ROWS = 128
 
 
 class Layers(NamedTuple):
-    """Views of one flat array of weights, or of their gradients."""
+    """Views of one flat array of weights, or of their gradients.
+
+    The last row of each output matrix is its bias.
+    """
 
     embeddings: Array
     hidden: Array
@@ -35,6 +46,10 @@ class Architecture:
     hidden_size: int = 32
     classes: int = 64
 
+    def __post_init__(self):
+        if self.embedding_size % 2:
+            raise ValueError("The size of an embedding must be even")
+
     @property
     def tokens(self) -> int:
         """The number of tokens. This id itself stands for what lies beyond the ends of a text."""
@@ -46,20 +61,23 @@ class Architecture:
             (self.tokens + 1, self.embedding_size),
             (2 * self.reach * self.embedding_size, self.hidden_size),
             (self.hidden_size,),
-            (self.hidden_size, self.classes),
-            (self.classes, self.hidden_size, self.classes),
+            (self.hidden_size + 1, self.classes),
+            (self.classes, self.hidden_size + 1, self.classes),
         ]
 
     def layers(self, flat: Array) -> Layers:
         parts = np.split(flat, offsets_of([math.prod(shape) for shape in self.shapes])[1:-1])
         return Layers(*(part.reshape(shape) for part, shape in zip(parts, self.shapes)))
 
-    def initial_weights(self, seed: int) -> Array:
+    def initial_weights(self, token_counts: Array, seed: int) -> Array:
         random = np.random.default_rng(seed)
         weights = np.zeros(sum(map(math.prod, self.shapes)), np.float32)
         layers = self.layers(weights)
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
+        counts = token_counts.reshape(self.classes, -1) + 0.5
+        layers.to_class[-1] = np.log(counts.sum(axis=1) / counts.sum())
+        layers.to_member[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return weights
 
     def contexts(self, tokens: Array, bounds: Array) -> Array:
@@ -72,78 +90,128 @@ class Architecture:
         return np.stack([padded[places + step] for step in steps], axis=1)
 
 
+class _Softmax(NamedTuple):
+    """One output step: the odds of all choices, their sums, and the true choices' logits."""
+
+    odds: Array
+    sums: Array
+    true_places: Array
+    true_logits: Array
+
+    @classmethod
+    def of(cls, make_logits: Callable[[], Array], truths: Array) -> "_Softmax":
+        """Logits are shifted by their maximum only if their plain powers turn out extreme."""
+        for shifted in (False, True):
+            logits = make_logits()
+            if shifted:
+                logits -= logits.max(axis=1, keepdims=True)
+            true_places = np.arange(0, logits.size, logits.shape[1]) + truths
+            true_logits = logits.take(true_places)
+            with np.errstate(over="ignore", invalid="ignore"):
+                sums = _row_sums(np.exp2(logits, out=logits))
+            if 1 / SAFE_SUM < sums.min() and sums.max() < SAFE_SUM:
+                break
+        return cls(logits, sums, true_places, true_logits)
+
+    def errors(self) -> Array:
+        """The loss's gradient by the logits, in the place of the odds."""
+        self.odds.ravel()[self.true_places] -= self.sums
+        return np.multiply(self.odds, 1 / (BITS_PER_NAT * self.sums[:, None]), out=self.odds)
+
+
 class WindowNetwork:
     """One task's own copy of the network."""
 
-    def __init__(self, shape: Architecture, weights: Array, token_counts: Array):
-        self.weights = weights.astype(np.float32)
-        self._gradient = np.zeros_like(self.weights)
+    def __init__(self, shape: Architecture, weights: Array):
+        self.weights, self._classes = weights.astype(np.float32), shape.classes
+        self._gradient, self._spare = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        self._squares = np.ones_like(self.weights)
         self._layers, self._gradients = shape.layers(self.weights), shape.layers(self._gradient)
-        self._squares = np.ones(len(weights), np.float32)
-        self._classes = shape.classes
-        counts = token_counts.reshape(shape.classes, -1) + 0.5
-        self._class_bias = np.log(counts.sum(axis=1) / counts.sum()).astype(np.float32)
-        self._member_bias = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+        # Embeddings are added up two numbers at a time, as complex ones, to halve the indexing.
+        self._pair_sums = self._gradients.embeddings.view(np.complex64)
+        self._pair_places = np.arange(self._pair_sums.size).reshape(self._pair_sums.shape)
 
     def log_probabilities(self, contexts: Array, targets: Array) -> Array:
         """The logarithm of each target's chance, given its context."""
-        order, classes, members = self._by_class(targets)
-        _, _, class_odds, member_odds = self._forward(contexts[order], classes)
-        result, rows = np.zeros(len(targets)), np.arange(len(targets))
-        for odds, truth in ((class_odds, classes), (member_odds, members)):
-            result[order] += np.log(odds[rows, truth] / _row_sums(odds))
-        return result
+        order, *examples = self._by_class(contexts, targets)
+        result = np.empty(len(order))
+        for start in range(0, len(order), 8 * TILE_ROWS):
+            part = slice(start, start + 8 * TILE_ROWS)
+            _, _, *steps = self._forward(*(values[part] for values in examples))
+            result[order[part]] = sum(step.true_logits - np.log2(step.sums) for step in steps)
+        return result / BITS_PER_NAT
 
     def gradient(self, contexts: Array, targets: Array) -> Array:
         """The gradient of the targets' negative log-likelihood; valid until the next call."""
-        order, classes, members = self._by_class(targets)
-        contexts, layers, gradients = contexts[order], self._layers, self._gradients
-        inputs, hidden, class_errors, member_errors = self._forward(contexts, classes)
-        for errors, truth in ((class_errors, classes), (member_errors, members)):
-            errors *= 1 / _row_sums(errors)[:, None]
-            errors[np.arange(len(truth)), truth] -= 1
+        layers, gradients = self._layers, self._gradients
+        _, contexts, classes, members = self._by_class(contexts, targets)
+        inputs, hidden, *steps = self._forward(contexts, classes, members)
+        member_errors, class_errors = (step.errors() for step in reversed(steps))
+
         self._gradient[:] = 0
-        gradients.to_class[:] = hidden.T @ class_errors
-        blame = class_errors @ layers.to_class.T
+        blame = np.empty((len(hidden), len(layers.hidden_bias)), np.float32)
+        backward = layers.to_member[:, :-1].mT
         for own, rows in _class_rows(classes):
-            np.matmul(hidden[rows].T, member_errors[rows], out=gradients.to_member[own])
-            blame[rows] += member_errors[rows] @ layers.to_member[own].T
-        blame *= hidden > 0
-        gradients.hidden[:], gradients.hidden_bias[:] = inputs.T @ blame, _row_sums(blame.T)
-        input_blame = (blame @ layers.hidden.T).reshape(contexts.size, -1)
-        used = contexts.ravel().astype(np.intp)
-        for column, values in zip(gradients.embeddings.T, input_blame.T):
-            np.add.at(column, used, values)
+            errors = member_errors[rows]
+            np.matmul(hidden[rows].T, errors, gradients.to_member[own])
+            np.matmul(errors, backward[own], blame[rows])
+        gradients.to_class[:] = _outer_sums(hidden, class_errors)
+        blame += _product(class_errors, layers.to_class[:-1].T)
+        blame *= (hidden > 0)[:, :-1]
+
+        gradients.hidden[:] = BITS_PER_NAT * _outer_sums(inputs, blame)
+        gradients.hidden_bias[:] = BITS_PER_NAT * _row_sums(blame.T)
+        input_blame = _product(blame, BITS_PER_NAT * layers.hidden.T).view(np.complex64)
+        places = self._pair_places.take(contexts, axis=0)
+        np.add.at(self._pair_sums.ravel(), places.ravel(), input_blame.ravel())
         return self._gradient
 
     def learn(self, contexts: Array, targets: Array, rate: float) -> None:
         """One step of AdaGrad, which lets the weights of rare tokens move faster."""
-        gradient = self.gradient(contexts, targets)
-        self._squares += gradient * gradient
-        gradient /= np.sqrt(self._squares)
-        self.weights -= rate * gradient
-
-    def _by_class(self, targets: Array) -> tuple[Array, Array, Array]:
-        order = np.argsort(targets)
-        return order, *np.divmod(targets[order], self._classes)
-
-    def _forward(self, contexts: Array, classes: Array) -> tuple[Array, Array, Array, Array]:
-        """Inputs, hidden values, and the odds of all classes and of the true class's members."""
+        step = self.gradient(contexts, targets)
+        self._squares += np.square(step, out=self._spare)
+        step /= np.sqrt(self._squares, out=self._spare)
+        step *= rate
+        self.weights -= step
+
+    def _by_class(self, contexts: Array, targets: Array) -> tuple[Array, Array, Array, Array]:
+        """The order of the targets, and in that order their contexts, classes and members."""
+        targets = targets.astype(np.min_scalar_type(self._classes**2))
+        order = np.argsort(targets, kind="stable")
+        return order, contexts.take(order, axis=0), *np.divmod(targets[order], self._classes)
+
+    def _forward(
+        self, contexts: Array, classes: Array, members: Array
+    ) -> tuple[Array, Array, _Softmax, _Softmax]:
+        """The inputs, the hidden values followed by a constant, and both output steps."""
         layers = self._layers
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = inputs @ layers.hidden
-        hidden += layers.hidden_bias
-        np.maximum(hidden, 0, out=hidden)
-        class_odds = hidden @ layers.to_class
-        class_odds += self._class_bias
-        member_odds = np.empty_like(class_odds)
-        for own, rows in _class_rows(classes):
-            np.matmul(hidden[rows], layers.to_member[own], out=member_odds[rows])
-        member_odds += self._member_bias.take(classes, axis=0)
-        for logits in (class_odds, member_odds):
-            # Keeps every ratio of two odds within single precision.
-            np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-        return inputs, hidden, class_odds, member_odds
+        hidden = np.zeros((len(inputs), len(layers.to_class)), np.float32)
+        np.matmul(_tiles(inputs), BITS_PER_NAT * layers.hidden, _tiles(hidden)[:, :, :-1])
+        hidden += BITS_PER_NAT * np.append(layers.hidden_bias, np.float32(1))
+        hidden.clip(0, np.inf, out=hidden)
+
+        def member_logits() -> Array:
+            logits = np.empty((len(hidden), self._classes), np.float32)
+            for own, rows in _class_rows(classes):
+                np.matmul(hidden[rows], layers.to_member[own], logits[rows])
+            return logits
+
+        which_class = _Softmax.of(lambda: _product(hidden, layers.to_class), classes)
+        return inputs, hidden, which_class, _Softmax.of(member_logits, members)
+
+
+def _tiles(matrix: Array) -> Array:
+    rows = len(matrix) if len(matrix) % TILE_ROWS else TILE_ROWS
+    return matrix.reshape(-1, rows, matrix.shape[1])
+
+
+def _product(rows: Array, matrix: Array) -> Array:
+    return (_tiles(rows) @ np.ascontiguousarray(matrix)).reshape(-1, matrix.shape[1])
+
+
+def _outer_sums(left: Array, right: Array) -> Array:
+    return (_tiles(left).mT @ _tiles(right)).sum(axis=0)
 
 
 def _row_sums(matrix: Array) -> Array:
@@ -151,6 +219,5 @@ def _row_sums(matrix: Array) -> Array:
 
 
 def _class_rows(classes: Array) -> list[tuple[int, slice]]:
-    bounds = run_bounds(classes)
-    runs = zip(classes[bounds[:-1]].tolist(), pairwise(bounds.tolist()))
-    return [(own, slice(*run)) for own, run in runs]
+    ends = np.bincount(classes).cumsum().tolist()
+    return [(own, slice(*run)) for own, run in enumerate(pairwise([0, *ends])) if run[0] < run[1]]

@@ -64,7 +64,7 @@ class MaskedModel:
     weights: Array
 
     def network(self) -> WindowNetwork:
-        return WindowNetwork(self.shape, self.weights, self.lexicon.counts)
+        return WindowNetwork(self.shape, self.weights)
 
     def examples(self, texts: pa.Array) -> tuple[Array, Array, Array]:
         """The context and the token of every word, and each text's offset among them."""
@@ -88,7 +88,8 @@ def train_masked_model(
     """
     texts = documents.select("text")
     with workspace(documents.sparkSession):
-        model = MaskedModel(shape, _build_lexicon(texts, shape.tokens), shape.initial_weights(seed))
+        lexicon = _build_lexicon(texts, shape.tokens)
+        model = MaskedModel(shape, lexicon, shape.initial_weights(lexicon.counts, seed))
         for turn in range(epochs * averagings):
             lot = F.pmod(F.xxhash64(F.lit(seed), F.lit(turn // averagings), "text"), averagings)
             model = _train_and_average(texts.where(lot == turn % averagings), model, [seed, turn])
@@ -100,17 +101,15 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     Words lie between ASCII white space, and A-Z count as lower case. A rare word, seen before or
     not, has an equal share in the chance of its kind. Logarithms are natural. A text that is null
-    or has no words has likelihood 0 and no perplexity. Other columns are left out.
+    or has no words has likelihood 0 and no perplexity. Texts of any length are scored whole, and
+    repeated rows alike. Other columns are left out, and no rows give no rows.
     """
 
     def score(batches: Batches) -> Batches:
         network, spelling_costs = model.network(), np.log(model.lexicon.spellings)
         for batch in text_slices(batches):
             contexts, tokens, bounds = model.examples(batch["text"])
-            logs = -spelling_costs[tokens]
-            for start in range(0, len(tokens), LAST_BATCH):
-                part = slice(start, start + LAST_BATCH)
-                logs[part] += network.log_probabilities(contexts[part], tokens[part])
+            logs = network.log_probabilities(contexts, tokens) - spelling_costs[tokens]
             counts, sums = np.diff(bounds), np.zeros(len(batch))
             sums[counts > 0] = np.add.reduceat(logs, bounds[:-1][counts > 0])
             yield pa.record_batch(
