@@ -13,6 +13,7 @@ from tests.llm.support import (
     reworded,
 )
 from tests.support import rows_of
+from tunegrove.llm import steps
 from tunegrove.sources.scratch import materialize
 
 pytestmark = needs_tokenizer
@@ -42,7 +43,8 @@ def test_planted_cases_are_caught_by_their_stages(spark):
         assert (row.text, row.n_chars, row.spans) == (texts[row.doc_id], len(row.text), "mine")
 
 
-def test_odd_rows_come_out_as_packed_ids(spark, odd, tmp_path):
+def test_odd_rows_come_out_packed_without_broadcast_findings(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "BROADCAST_ENTRIES", 0)
     odd.withColumn("lang", F.lit("xx")).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {row.doc_id for row in pieces}.isdisjoint({1, 4, 5, 6, 7, 12, 14})

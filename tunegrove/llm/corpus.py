@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunegrove.llm.steps import broadcast_if_few
 from tunegrove.sources.scratch import materialize
 
 
@@ -65,5 +66,5 @@ class Corpus:
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The documents whose ``row_id`` is not in ``dropped``."""
-        keys = dropped.select(F.col("row_id").alias(self.key))
-        return self.rows.join(keys, self.key, "left_anti").drop(self.key)
+        keys = materialize(dropped.select(F.col("row_id").alias(self.key)))
+        return self.rows.join(broadcast_if_few(keys), self.key, "left_anti").drop(self.key)

@@ -35,7 +35,14 @@ from tunegrove.llm.kernels.batches import (
 )
 from tunegrove.llm.kernels.metric_join import PAIRS_LEFT, PIVOTS, SetSpace, voronoi_cells
 from tunegrove.llm.kernels.shingles import shingle_sets, signatures
-from tunegrove.llm.steps import ARRAY_PARTS, array_parts, stored, sum_arrays, tiles_of
+from tunegrove.llm.steps import (
+    ARRAY_PARTS,
+    array_parts,
+    broadcast_if_few,
+    stored,
+    sum_arrays,
+    tiles_of,
+)
 from tunegrove.operators.graphs import connected_groups
 from tunegrove.operators.joins import lookup, stack
 from tunegrove.operators.ordering import top_per_group
@@ -172,7 +179,7 @@ def _first_regions(profiles: DataFrame) -> DataFrame:
     weight = F.least(F.greatest("n_shingles", F.lit(lightest)), F.lit(heaviest)).alias("weight")
     distinct = profiles.where("row_id = class_id AND n_shingles > 0")
     holders = distinct.select("row_id", F.explode("signatures").alias("signature"))
-    pivots = (
+    pivots = materialize(
         holders.groupBy("signature")
         .agg(F.min("row_id").alias("region"), F.count("*").alias("holders"))
         .where("holders > 1")
@@ -204,7 +211,7 @@ def _links(
             yield integer_rows(found, "left_id", "right_id")
 
     members = materialize(_first_regions(profiles))
-    involved = texts.join(members, "row_id", "left_semi")
+    involved = texts.join(broadcast_if_few(members.select("row_id")), "row_id", "left_semi")
     sets = materialize(involved.mapInArrow(pack_sets, "row_id bigint, shingles binary"))
     regions, known_links = _divide_regions(members, sets, ratio, every_link)
     filled = lookup(regions, sets, "row_id").repartition("region")

@@ -27,7 +27,7 @@ from tunegrove.llm.kernels.repeat_scanner import (
     report_cover,
     report_occurrences,
 )
-from tunegrove.llm.steps import stored
+from tunegrove.llm.steps import broadcast_if_few, stored
 from tunegrove.operators.joins import lookup
 from tunegrove.sources.scratch import materialize
 
@@ -71,7 +71,8 @@ def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame
 
 def _with_spans(documents: DataFrame, name: str, min_bytes: int) -> DataFrame:
     corpus = Corpus.of(documents)
-    marked = corpus.annotate(_span_lists(corpus.texts, min_bytes).toDF("row_id", name))
+    lists = _span_lists(corpus.texts, min_bytes).toDF("row_id", name)
+    marked = corpus.annotate(broadcast_if_few(lists, F.size(name)))
     return marked.withColumn(name, F.coalesce(name, F.array()))
 
 

@@ -14,6 +14,8 @@ from tunegrove.sources.scratch import scratch_path, scratch_scope, write_table
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Findings are broadcast to the texts up to this many entries, each of two or three integers.
+BROADCAST_ENTRIES = 1_000_000
 # An array that tasks add up travels in parts of this many values.
 PART_VALUES = 4_096
 ARRAY_PARTS = "first bigint, values binary"
@@ -46,6 +48,15 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def broadcast_if_few(findings: DataFrame, entries_per_row: Column | int = 1) -> DataFrame:
+    """Count narrow ``findings``, and mark them for a broadcast if they are within the bound.
+
+    That spares the wide table that they are joined to a shuffle. Beyond the bound, it is shuffled.
+    """
+    entries = findings.agg(F.sum(F.lit(entries_per_row))).first()[0] or 0
+    return F.broadcast(findings) if entries <= BROADCAST_ENTRIES else findings
+
+
 def array_parts(values: np.ndarray) -> pa.RecordBatch:
     """One task's array as rows of ``ARRAY_PARTS``."""
     firsts = range(0, len(values), PART_VALUES)
