@@ -20,6 +20,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows
 from tunegrove.llm import bpe
+from tunegrove.llm.kernels import word_trie
 from tunegrove.llm.kernels.pretokenizer import Pretokenizer
 from tunegrove.llm.kernels.word_trie import TrieEncoder, WordTrie
 from tunegrove.llm.queries import token_digests
@@ -40,20 +41,21 @@ def encoder() -> TrieEncoder:
 @settings(deadline=None, max_examples=500)
 def test_any_texts_are_split_and_encoded_as_by_the_library(texts):
     words, counts = Pretokenizer(vocabulary().special).split(pa.array(texts))
-    words = words.to_pylist()
-    distinct = sorted(set(words))
-    encodings = dict(zip(distinct, encoder().encode(WordTrie(distinct))))
+    words, distinct = words.to_pylist(), words.unique()
+    encodings = dict(zip(distinct.to_pylist(), encoder().encode(distinct).to_pylist()))
     for text, count in zip(texts, counts):
         own, words = words[:count], words[count:]
         assert [token for word in own for token in encodings[word]] == library_ids(text)
 
 
 def test_a_shared_prefix_is_in_the_trie_once():
-    trie = WordTrie([b"car", b"card", b"care", b"cat", b"dog"])
+    trie = WordTrie(pa.array([b"dog", b"card", b"car", b"cat", b"care"]))
     assert [word[depth:] for depth, word in trie.branches] == [b"car", b"d", b"e", b"t", b"dog"]
 
 
-def test_odd_rows_survive_the_round_trip(odd):
+def test_odd_rows_survive_the_round_trip(odd, monkeypatch):
+    monkeypatch.setattr(bpe, "TRIE_TEXT_BYTES", 500)
+    monkeypatch.setattr(word_trie, "REMEMBERED_BYTES", 5_000)
     encoded = bpe.encode(odd, vocabulary())
     assert_rows(encoded, [(doc_id, library_ids(text)) for doc_id, text in odd_rows()])
     assert_rows(bpe.decode(encoded, vocabulary()), [(i, text or "") for i, text in odd_rows()])

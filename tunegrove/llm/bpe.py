@@ -12,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from tunegrove.llm.kernels.batches import (
     text_slices,
 )
 from tunegrove.llm.kernels.pretokenizer import Pretokenizer
-from tunegrove.llm.kernels.word_trie import TrieEncoder, Vocabulary, WordTrie
+from tunegrove.llm.kernels.word_trie import TrieEncoder, Vocabulary
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The words of this much text share one trie.
@@ -72,8 +71,9 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, ids`` for every row, also for repeated rows and null ids.
 
-    A null or empty text has no ids. A special token's text becomes its id, and none is added.
-    Bytes that are not UTF-8 are read as U+FFFD. Other columns are left out.
+    A null or empty text has no ids. A special token's text becomes its id, and none is added. Bytes
+    that are not UTF-8 are read as U+FFFD. Texts of any length are encoded whole, other columns are
+    left out, and no rows give no rows.
     """
 
     def run(batches: Batches) -> Batches:
@@ -132,9 +132,7 @@ def encode_batches(
         parts = [batch[start:end] for start, end in sized_ranges(batch["text"], 1 << 20)]
         words, counts = zip(*(pretokenizer.split(part["text"]) for part in parts))
         coded = pa.concat_arrays(words).dictionary_encode()
-        order = pc.sort_indices(coded.dictionary).to_numpy()
-        trie = WordTrie(coded.dictionary.take(order).to_numpy(zero_copy_only=False))
-        encodings = _as_lists(encoder.encode(trie)).take(np.argsort(order))
+        encodings = encoder.encode(coded.dictionary)
         first = 0
         for part, word_counts in zip(parts, counts):
             word_bounds = offsets_of(word_counts)
@@ -144,14 +142,6 @@ def encode_batches(
             first += word_bounds[-1]
 
 
-def _as_lists(encodings: Iterator[list[int]]) -> pa.ListArray:
-    ids, bounds = [], [0]
-    for encoding in encodings:
-        ids += encoding
-        bounds.append(len(ids))
-    return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))
-
-
 def _decode(tokens: pa.Array, ids: Array, bounds: Array) -> pa.Array:
     data, offsets = text_bytes(tokens.take(ids))
     texts = binary_column(data, offsets[bounds]).to_pylist()

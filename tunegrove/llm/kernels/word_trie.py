@@ -7,13 +7,19 @@ Merwe, "Formalizing BPE Tokenization", 2023).
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from tunegrove.llm.kernels.words import common_prefix
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Verdicts on pairs of tokens are remembered, up to about 40 MB of them.
+from tunegrove.llm.kernels.batches import Array, text_bytes
+from tunegrove.llm.kernels.words import lanes
+
+# What a task remembers, about 40 MB of each: checked pairs of tokens, and encoded words.
 REMEMBERED_PAIRS = 500_000
+REMEMBERED_BYTES = 40 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -31,14 +37,27 @@ class WordTrie:
     for each of its remaining bytes.
     """
 
-    def __init__(self, sorted_words: Iterable[bytes]):
-        self.branches: list[tuple[int, bytes]] = []
-        self.height = 0
-        path = b""
-        for word in sorted_words:
-            self.branches.append((common_prefix(path, word), word))
-            self.height = max(self.height, len(word))
-            path = word
+    def __init__(self, words: pa.Array):
+        self.words = words.sort()
+        data, offsets = text_bytes(self.words)
+        self.height = int(np.diff(offsets).max(initial=0))
+        self._forks = _fork_depths(lanes(data), offsets)
+
+    @property
+    def branches(self) -> Iterator[tuple[int, bytes]]:
+        return zip(self._forks.tolist(), self.words.to_numpy(zero_copy_only=False))
+
+
+def _fork_depths(grams: Array, offsets: Array) -> Array:
+    """How many bytes each word shares with the one before it, compared eight at a time."""
+    lengths = np.diff(offsets)
+    limits, depths = np.minimum(lengths, np.r_[0, lengths][:-1]), np.zeros_like(lengths)
+    alike = np.flatnonzero(limits)
+    while len(alike):
+        changed = grams[offsets[alike] + depths[alike]] ^ grams[offsets[alike - 1] + depths[alike]]
+        depths[alike] += np.bitwise_count(~changed & (changed - 1)) // 8
+        alike = alike[(changed == 0) & (depths[alike] < limits[alike])]
+    return np.minimum(depths, limits)
 
 
 class _Suffix(dict):
@@ -48,7 +67,7 @@ class _Suffix(dict):
 
 
 class TrieEncoder:
-    """Encodes the words of tries, and keeps what it learns about the vocabulary between them."""
+    """Encodes batches of words, and keeps a bounded memory of what it worked out."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._special = vocabulary.special
@@ -63,12 +82,25 @@ class TrieEncoder:
             self._ranks.setdefault((left, right), rank)
         beginnings = (token[:size] for token in self._ids for size in range(len(token) + 1))
         self._suffixes = dict.fromkeys(beginnings)
-        self._verdicts = {}
-
-    def encode(self, trie: WordTrie) -> Iterator[list[int]]:
+        self._checked = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())}).empty_table()
+
+    def encode(self, distinct_words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Those that earlier calls did not have go into a new trie."""
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = self._known.schema.empty_table()
+        is_known = pc.is_in(distinct_words, self._known["word"])
+        trie = WordTrie(distinct_words.filter(pc.invert(is_known)))
+        learned = pa.table([trie.words, self._walk(trie)], schema=self._known.schema)
+        self._known = pa.concat_tables([self._known, learned])
+        places = pc.index_in(distinct_words, self._known["word"])
+        return self._known["ids"].take(places).combine_chunks()
+
+    def _walk(self, trie: WordTrie) -> pa.ListArray:
         """The ids of each word, in the trie's order. A shared prefix is worked out once."""
-        verdicts, sizes, id_count = self._verdicts, self._sizes, len(self._sizes)
+        checked, sizes, id_count = self._checked, self._sizes, len(self._sizes)
         last_tokens, suffixes = [0] * (trie.height + 1), [self._suffix(b"")] * (trie.height + 1)
+        backwards, bounds = [], [0]
         for depth, word in trie.branches:
             suffix = suffixes[depth]
             for byte in word[depth:]:
@@ -80,19 +112,24 @@ class TrieEncoder:
                     if size == depth or size == 1:
                         break
                     before = last_tokens[depth - size]
-                    apart = verdicts.get(pair := before * id_count + token)
+                    apart = checked.get(pair := before * id_count + token)
                     if apart is None:
-                        apart = verdicts[pair] = self._stay_apart(before, token)
+                        apart = checked[pair] = self._stay_apart(before, token)
                     if apart:
                         break
                 last_tokens[depth] = token
-            ids = []
+            if word in self._special:
+                backwards.append(self._special[word])
+                depth = 0
             while depth:
-                ids.append(token := last_tokens[depth])
+                backwards.append(token := last_tokens[depth])
                 depth -= sizes[token]
-            yield [self._special[word]] if word in self._special else ids[::-1]
-            if len(verdicts) > REMEMBERED_PAIRS:
-                verdicts.clear()
+            bounds.append(len(backwards))
+            if len(checked) > REMEMBERED_PAIRS:
+                checked.clear()
+        bounds = np.array(bounds)
+        mirrored = np.repeat(bounds[:-1] + bounds[1:] - 1, np.diff(bounds)) - np.arange(bounds[-1])
+        return pa.ListArray.from_arrays(bounds, np.array(backwards, np.int32)[mirrored])
 
     def _suffix(self, text: bytes) -> _Suffix:
         """The state after ``text``, with all tokens that end there, longest first."""
