@@ -72,7 +72,7 @@ def test_plan_beats_best_fit_and_does_not_grow_with_the_stock():
 
 @needs_tokenizer
 def test_odd_rows(odd):
-    packed = pack(cut_pieces(odd, vocabulary(), 64).selectExpr("*", "1 AS rank", "2 AS slot"), 64)
+    packed = pack(cut_pieces(odd, vocabulary(), 64).selectExpr("*", "1 offset", "2 piece_key"), 64)
     columns = ["doc_id", "piece", "start", "length", "packed_ids"]
     assert_rows(packed.select(columns), pieces_of(odd_rows(), 64))
     placed = packed.collect()

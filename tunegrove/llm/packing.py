@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunegrove.llm.bpe import encodable, encode_batches
-from tunegrove.llm.corpus import unused_name
+from tunegrove.llm.corpus import Corpus, unused_name
 from tunegrove.llm.kernels.batches import Batches, binary_column, offsets_of
 from tunegrove.llm.kernels.word_trie import Vocabulary
-from tunegrove.llm.steps import stored
+from tunegrove.llm.steps import broadcast_if_few, stored
 from tunegrove.operators.ordering import number_rows
 from tunegrove.session import small_table
-from tunegrove.sources.scratch import materialize
 
 CAPACITY = 2_048
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, packed_ids binary"
@@ -74,7 +73,6 @@ def cut_pieces(
     return encodable(documents).mapInArrow(cut, PIECES)
 
 
-@stored
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id, piece, length`` and anything else.
 
@@ -82,21 +80,31 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     order of their ids, and repeated rows each get a place. Lengths must be from 1 to ``capacity``.
     Columns named like the new ones are replaced, and no pieces give no rows.
     """
-    pieces = materialize(pieces)
+    key = unused_name(pieces, "piece_key")
+    keyed = Corpus(_with_keys(pieces, key), key)
+    lengths = keyed.rows.select(F.col(key).alias("row_id"), "doc_id", "piece", "length")
+    return keyed.annotate(broadcast_if_few(_places(lengths, capacity)))
+
+
+@stored
+def _with_keys(pieces: DataFrame, key: str) -> DataFrame:
+    return pieces.withColumn(key, F.monotonically_increasing_id())
+
+
+@stored
+def _places(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``row_id, sequence_id, offset``. Only lengths and keys are sorted, never the tokens."""
     stock = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     if not stock.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    rank, slot = unused_name(pieces, "rank"), unused_name(pieces, "slot")
-    ranked, _ = number_rows(pieces, ["length", "doc_id", "piece"], rank, first=0)
+    ranked, _ = number_rows(pieces, ["length", "doc_id", "piece", "row_id"], "rank", first=0)
     slots = small_table(pieces.sparkSession, _slots(stock, plan_bins(stock, capacity)), SLOTS)
-    due = f"length = {slot}.length AND {rank} BETWEEN {slot}.first AND {slot}.last"
-    placed = ranked.join(F.broadcast(slots.select(F.struct("*").alias(slot))), F.expr(due))
-    turn = f"({rank} - {slot}.first)"
-    places = {
-        "sequence_id": F.expr(f"{slot}.sequence_id + {turn} div {slot}.each"),
-        "offset": F.expr(f"{slot}.offset + {turn} % {slot}.each * length"),
-    }
-    return placed.withColumns(places).drop(rank, slot)
+    placed = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first AND last")
+    return placed.selectExpr(
+        "row_id",
+        "sequence_id + (rank - first) div each AS sequence_id",
+        "offset + (rank - first) % each * length AS offset",
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
