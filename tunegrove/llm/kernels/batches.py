@@ -29,6 +29,8 @@ def sized_ranges(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(batches: Batches, most_bytes: int = 1 << 20) -> Batches:
     """The same rows, in batches of about ``most_bytes`` of ``text``."""
+    # Workers are reused, and Arrow would hold on to the peak memory of the tasks before.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         for start, end in sized_ranges(batch["text"], most_bytes):
             yield batch[start:end]

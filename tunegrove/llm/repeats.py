@@ -121,7 +121,7 @@ def _remainder(spans: str, whole_characters: bool) -> Column:
     def cut(text: bytes | None, edges: list[int]) -> bytes:
         text, edges = text or b"", [0, *edges, None]
         parts = (text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        if whole_characters and len(edges) > 2:
+        if whole_characters:
             parts = (part.decode(errors="ignore").encode() for part in parts)
         return b"".join(parts)
 
@@ -130,9 +130,11 @@ def _remainder(spans: str, whole_characters: bool) -> Column:
         kept = [cut(text.as_py(), own) for text, own in zip(texts, edges.to_pylist())]
         return pa.array(kept, pa.binary())
 
+    text, has_spans = F.col("text").cast("binary"), F.size(spans) > 0
     edges = F.flatten(F.transform(spans, lambda span: F.array(span["start"], span["end"])))
     # Keeps the optimizer from cutting twice when the result is both filtered on and returned.
-    return cut_all.asNondeterministic()(F.col("text").cast("binary"), edges)
+    remainder = cut_all.asNondeterministic()(F.when(has_spans, text), edges)
+    return F.when(has_spans, remainder).otherwise(F.coalesce(text, F.lit(b"")))
 
 
 def _find(texts: DataFrame, min_bytes: int, report: Report) -> DataFrame:

@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegrove.llm.kernels.batches import Batches
+from tunegrove.session import default_settings
 from tunegrove.sources.scratch import scratch_path, scratch_scope, write_table
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go when their query ends, and Python gets long texts a few megabytes at a time.
+WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Findings are broadcast to the texts up to this many entries, each of two or three integers.
 BROADCAST_ENTRIES = 1_000_000
@@ -23,17 +28,12 @@ ARRAY_PARTS = "first bigint, values binary"
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, shuffle files go when their query ends. Scratch tables go with the block.
+    """A block whose scratch tables end with it, and whose defaults are ``WORKSPACE_SETTINGS``.
 
     So an operator of many passes needs the disk of its largest pass, not of all together.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, True)
-    try:
-        with scratch_scope(spark):
-            yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    with default_settings(spark, WORKSPACE_SETTINGS), scratch_scope(spark):
+        yield
 
 
 def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
