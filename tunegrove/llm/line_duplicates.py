@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,18 +106,30 @@ def _distinct_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     lines = (
         texts.select("row_id", F.posexplode(F.split("text", "\n")).alias("line_no", "rest"))
         .where(~_is_blank(F.col("rest")))
-        .withColumns({"chars": F.length("rest"), "bucket": F.lit(0)})
+        .withColumn("bucket", F.lit(0))
     )
     keys = _probes(match.max_edits, lambda key, _start, _size: key)
-    firsts = lines.groupBy(
+    measured = _measured(lines, match.max_edits)
+    firsts = measured.groupBy(
         F.unhex(F.substring(F.sha2("rest", 256), 1, 32)),
         F.when(F.col("chars") >= match.min_chars, keys).alias("keys"),
     ).agg(F.min(F.struct("row_id", "line_no")).alias("first"))
     return firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*", "keys")
 
 
+def _measured(rows: DataFrame, max_edits: int) -> DataFrame:
+    """Add the ``chars`` of ``rest``, and the segment size of it and of its shortest partners."""
+
+    def segment_size(chars: str) -> Column:
+        even = f"int(greatest({chars}, 0) div {max_edits + 1})"
+        return F.expr(f"{even} & if({even} < 16, -1, -4)")
+
+    sizes = {"size": segment_size("chars"), "shorter_size": segment_size(f"chars - {max_edits}")}
+    return rows.withColumn("chars", F.length("rest")).withColumns(sizes)
+
+
 def _probes(max_edits: int, entry: Callable[[Column, Column, Column], Column]) -> Column:
-    """An ``entry(key, start, size)`` for each substring that files ``rest``, of ``chars``.
+    """An ``entry(key, start, size)`` for each substring that files a ``_measured`` row.
 
     Lines of nearly the same length share a segment size, and the last segment is counted from the
     end, so one probe serves several lengths. Some segment ``i`` is intact with ``i`` edits before
@@ -126,10 +137,6 @@ def _probes(max_edits: int, entry: Callable[[Column, Column, Column], Column]) -
     line's own segments from its other probes.
     """
 
-    def segment_size(chars: Column) -> Column:
-        even = (F.greatest(chars, F.lit(0)) / (max_edits + 1)).cast("int")
-        return F.when(even < 16, even).otherwise(even - even % 4)
-
     def entries(size: Column, is_own_size: bool) -> Column:
         places = [(max_edits, F.col("chars") - size, 0)] + [
             (segment, F.greatest(size * segment + shift, F.lit(0)), shift)
@@ -143,7 +150,7 @@ def _probes(max_edits: int, entry: Callable[[Column, Column, Column], Column]) -
             made.append(entry(hashed.bitwiseAND(-2) + int(is_own_size and not shift), start, size))
         return F.array(*made)
 
-    own, shorter = segment_size(F.col("chars")), segment_size(F.col("chars") - max_edits)
+    own, shorter = F.col("size"), F.col("shorter_size")
     for_shorter = F.when(shorter < own, entries(shorter, False)).otherwise(F.array())
     return F.concat(entries(own, True), for_shorter)
 
@@ -205,13 +212,15 @@ def _bounded_buckets(members: DataFrame, lines: DataFrame, max_edits: int) -> Da
 
     probes = _probes(max_edits, without_segment)
     finished = [members.where(~is_large)]
+    whole_lines = _measured(lines.selectExpr("line_id", "line AS rest"), max_edits)
     large = materialize(
         members.where(is_large)
-        .join(lines.selectExpr("line_id", "line AS rest", "length(line) AS chars"), "line_id")
+        .join(whole_lines, "line_id")
         .select("bucket", "bucket_lines", "line_id", F.get(probes, "probe")["rest"].alias("rest"))
     )
     for _ in range(REFINEMENTS):
-        members = _in_buckets(_without_common_ends(large).select("line_id", F.inline(probes)))
+        rests = _measured(_without_common_ends(large), max_edits)
+        members = _in_buckets(materialize(rests.select("line_id", F.inline(probes))))
         finished.append(members.where(~is_large))
         large = members.where(is_large)
         if large.isEmpty():
@@ -223,7 +232,7 @@ def _bounded_buckets(members: DataFrame, lines: DataFrame, max_edits: int) -> Da
 
 
 def _without_common_ends(members: DataFrame) -> DataFrame:
-    """Cut off the start and the end that every ``rest`` of a bucket has, and add ``chars``."""
+    """Cut off the start and the end that every ``rest`` of a bucket has."""
 
     def common_start(text: Column) -> Column:
         lowest, highest = F.split(F.min(text), ""), F.split(F.max(text), "")
@@ -235,6 +244,5 @@ def _without_common_ends(members: DataFrame) -> DataFrame:
     tail = F.least(common_start(F.reverse("rest")), shortest - head)
     ends = members.groupBy("bucket").agg(head.alias("head"), tail.alias("tail"))
     chars = F.length("rest") - F.col("head") - F.col("tail")
-    return lookup(members, ends, "bucket").withColumns(
-        {"chars": chars, "rest": F.substring("rest", F.col("head") + 1, chars)}
-    )
+    middle = F.substring("rest", F.col("head") + 1, chars)
+    return lookup(members, ends, "bucket").withColumn("rest", middle)
