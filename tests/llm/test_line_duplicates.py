@@ -80,6 +80,20 @@ def test_large_buckets_are_split_and_tiled(spark, monkeypatch):
     assert_all_pairs(spark, templated + variants, LineMatch())
 
 
+def test_a_template_with_a_counter_is_not_compared_pair_by_pair(spark, monkeypatch):
+    bounded_buckets, filed = line_duplicates._bounded_buckets, []
+
+    def recorded(*arguments):
+        filed.append((buckets := bounded_buckets(*arguments)).count())
+        return buckets
+
+    monkeypatch.setattr(line_duplicates, "_bounded_buckets", recorded)
+    rows = [(i, f"You are visitor number {i} of this little page") for i in range(4_000)]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert_rows(cleaned.where("n_removed = 0").select("doc_id"), [(0,)])
+    assert filed[0] < 50 * len(rows)
+
+
 def test_odd_rows(odd):
     cleaned = remove_repeated_lines(odd)
     assert_only_adds(cleaned, odd, "n_lines", "n_removed")

@@ -64,11 +64,12 @@ def pair_parities(lines: Sequence[str]) -> Array:
 def close_pairs(
     lines: Sequence[str], parities: Array, lengths: Array, limit: int, every_link: bool
 ) -> Iterator[tuple[int, int, int]]:
-    """``(earlier, later, distance)`` within ``limit``: all, or the first for each later line."""
+    """``(earlier, later, distance)`` within ``limit``: all, or one for each later line."""
     for later in range(1, len(lines)):
-        alike = np.bitwise_count(parities[:later] ^ parities[later]) <= PAIRS_PER_EDIT * limit
-        alike &= np.abs(lengths[:later] - lengths[later]) <= limit
-        for earlier in alike.nonzero()[0].tolist():
+        changes = np.bitwise_count(parities[:later] ^ parities[later])
+        near_in_length = np.abs(lengths[:later] - lengths[later]) <= limit
+        (alike,) = (near_in_length & (changes <= PAIRS_PER_EDIT * limit)).nonzero()
+        for earlier in alike[changes[alike].argsort(kind="stable")]:
             if distance := banded_distance(lines[earlier], lines[later], limit):
                 yield earlier, later, distance
                 if not every_link:

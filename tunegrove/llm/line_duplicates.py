@@ -148,7 +148,8 @@ def _probes(max_edits: int, entry: Callable[[Column, Column, Column], Column]) -
             substring = F.substring("rest", start + 1, size)
             hashed = F.xxhash64("bucket", size, F.lit(segment), substring)
             made.append(entry(hashed.bitwiseAND(-2) + int(is_own_size and not shift), start, size))
-        return F.array(*made)
+        # Empty segments all say the same.
+        return F.slice(F.array(*made), 1, F.when(size > 0, len(made)).otherwise(1))
 
     own, shorter = F.col("size"), F.col("shorter_size")
     for_shorter = F.when(shorter < own, entries(shorter, False)).otherwise(F.array())
@@ -220,7 +221,7 @@ def _bounded_buckets(members: DataFrame, lines: DataFrame, max_edits: int) -> Da
     )
     for _ in range(REFINEMENTS):
         rests = _measured(_without_common_ends(large), max_edits)
-        members = _in_buckets(materialize(rests.select("line_id", F.inline(probes))))
+        members = _in_buckets(materialize(rests.select("line_id", F.inline(probes)).distinct()))
         finished.append(members.where(~is_large))
         large = members.where(is_large)
         if large.isEmpty():
