@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, odd_rows, stored_rows, words_of
@@ -61,6 +62,34 @@ def test_an_untrained_model_scores_by_exact_word_counts(spark):
     assert_rows(scored.select("doc_id", "log_likelihood"), expected, tolerance=1e-3)
 
 
+def test_words_beyond_the_networks_tokens_keep_their_own_counts(spark):
+    counts = Counter({f"w{n}": 20 + n % 90 for n in range(2 * Architecture().tokens)})
+    table = documents(spark, enumerate(f"{word} " * uses for word, uses in counts.items()))
+    model = train_masked_model(table, epochs=0)
+    scored = score_documents(documents(spark, enumerate(counts)), model).orderBy("doc_id")
+    expected = [math.log(uses / counts.total()) for uses in counts.values()]
+    # The network starts from half a use more for each token, and the rarest word has 20.
+    assert [row.log_likelihood for row in scored.collect()] == pytest.approx(expected, abs=0.5 / 20)
+
+
+def test_rare_words_share_their_kind_by_count_in_every_row(spark):
+    known = [(n, " ".join(f"w{word}" for word in range(n))) for n in range(40)]
+    counts = Counter(word for _, text in known for word in words_of(text))
+    model = train_masked_model(documents(spark, known), SMALL, averagings=1)
+    predictor = model.predictor
+
+    def by_hand(text: str | None) -> float:
+        contexts, tokens, _ = predictor.examples(pa.array([text], pa.string()))
+        uses = [counts.get(word, 1) for word in words_of(text)]
+        shares = uses / predictor.lexicon.counts[tokens]
+        return math.fsum(predictor.network().log_probabilities(contexts, tokens) + np.log(shares))
+
+    rows = [*known, known[30], (30, "w20 w20 W20 new w1"), (None, "w39 w12"), (None, None)]
+    scored = score_documents(documents(spark, rows), model).select("doc_id", "log_likelihood")
+    assert_rows(scored, [(doc_id, by_hand(text)) for doc_id, text in rows], tolerance=1e-4)
+    assert model.word_counts.count() == len(counts)
+
+
 def test_words_in_their_usual_order_score_higher(spark):
     def counting(start: int) -> list[str]:
         return [f"w{(start + step) % 30}" for step in range(100)]

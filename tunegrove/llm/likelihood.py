@@ -7,11 +7,16 @@ Language Model Scoring", 2020). The network is ``kernels.window_network``.
 Nothing is sampled. The vocabulary comes from exact counts of all words, and an epoch of training
 predicts every word of every document once. Tasks train copies of the network on their own rows,
 and the copies are averaged several times per epoch (McMahan and others, "Communication-Efficient
-Learning of Deep Networks from Decentralized Data", 2017). Texts are never shuffled.
+Learning of Deep Networks from Decentralized Data", 2017). Training never shuffles the texts.
+
+The network predicts a frequent word itself, and of any other word its kind. Such a rare word has
+the chance ``P(kind | context) * count(word) / count(kind)``. The counts of all words stay a table,
+which grows with the corpus and is joined to the rare words of the documents.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
-from tunegrove.llm.kernels.batches import Array, Batches, text_slices
+from tunegrove.llm.corpus import Corpus
+from tunegrove.llm.kernels.batches import Array, Batches, run_bounds, text_slices
 from tunegrove.llm.kernels.window_network import Architecture, WindowNetwork
 from tunegrove.llm.kernels.words import Words
-from tunegrove.llm.steps import ARRAY_PARTS, array_parts, sum_arrays, workspace
-from tunegrove.sources.scratch import materialize
+from tunegrove.llm.steps import ARRAY_PARTS, array_parts, stored, sum_arrays, workspace
+from tunegrove.operators.joins import lookup
 
 # The lowest bits of a word's key hash its first and last letters, and sort rare words into kinds.
 OUTLINE_MASK = 0xFFFF
@@ -32,32 +38,36 @@ OUTLINE_MASK = 0xFFFF
 TOKENS_PER_KIND = 4
 # Words that a task counts before it sends the counts on.
 COUNTED_WORDS = 4_000_000
+# Rows and uses of rare words that a task gathers before it sends each of those words on once.
+GATHERED_USES = 2_000_000
 # A task's training batches grow between these sizes, so that few words also make many steps.
 FIRST_BATCH, LAST_BATCH = 128, 2_048
 LEARNING_RATE = 0.1
 
+# A term of some scores: a rare word with the row of each use, or else all the rest of one row.
+TERMS = "word bigint, row_ids array<bigint>, doc_id bigint, n_tokens bigint, rest double"
+TERMS_PER_BATCH = 65_536
+
 
 @dataclass(frozen=True)
 class Lexicon:
     """The tokens of a corpus: first its most frequent words, then the kinds of all other words.
 
-    ``counts`` tells how often each token occurs, and ``spellings`` as how many different words.
+    ``counts`` tells how often each token occurs.
     """
 
     frequent: Array
     kinds: int
     counts: Array
-    spellings: Array
 
-    def tokens(self, words: Words) -> Array:
-        keys = _word_keys(words)
+    def tokens(self, keys: Array) -> Array:
         places = pc.index_in(keys, pa.array(self.frequent)).fill_null(-1).to_numpy()
         return np.where(places < 0, len(self.frequent) + (keys & OUTLINE_MASK) % self.kinds, places)
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A trained network with its lexicon. Its size depends on the architecture alone."""
+class Predictor:
+    """A network with its lexicon, as tasks get it. Its size depends on the architecture alone."""
 
     shape: Architecture
     lexicon: Lexicon
@@ -69,10 +79,18 @@ class MaskedModel:
     def examples(self, texts: pa.Array) -> tuple[Array, Array, Array]:
         """The context and the token of every word, and each text's offset among them."""
         words = Words.of(texts)
-        tokens = self.lexicon.tokens(words)
+        tokens = self.lexicon.tokens(_word_keys(words))
         return self.shape.contexts(tokens, words.bounds), tokens, words.bounds
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A trained predictor of tokens, and the stored table ``word, uses`` of every word's key."""
+
+    predictor: Predictor
+    word_counts: DataFrame
+
+
 def train_masked_model(
     documents: DataFrame,
     shape: Architecture = Architecture(),
@@ -87,39 +105,88 @@ def train_masked_model(
     partitions.
     """
     texts = documents.select("text")
+    word_counts = _count_words(texts)
     with workspace(documents.sparkSession):
-        lexicon = _build_lexicon(texts, shape.tokens)
-        model = MaskedModel(shape, lexicon, shape.initial_weights(lexicon.counts, seed))
+        lexicon = _build_lexicon(word_counts, shape.tokens)
+        model = Predictor(shape, lexicon, shape.initial_weights(lexicon.counts, seed))
         for turn in range(epochs * averagings):
             lot = F.pmod(F.xxhash64(F.lit(seed), F.lit(turn // averagings), "text"), averagings)
             model = _train_and_average(texts.where(lot == turn % averagings), model, [seed, turn])
-    return model
+    return MaskedModel(model, word_counts)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id, n_tokens, log_likelihood, pseudo_perplexity`` for every row, whatever its id.
 
-    Words lie between ASCII white space, and A-Z count as lower case. A rare word, seen before or
-    not, has an equal share in the chance of its kind. Logarithms are natural. A text that is null
-    or has no words has likelihood 0 and no perplexity. Texts of any length are scored whole, and
-    repeated rows alike. Other columns are left out, and no rows give no rows.
+    Words lie between ASCII white space, and A-Z count as lower case. A rare word shares in the
+    chance of its kind by its count, and an unknown one is scored as if it had been seen once.
+    Logarithms are natural. A text that is null or has no words has likelihood 0 and no perplexity.
+    Texts of any length are scored whole, and repeated rows alike. Other columns are left out, and
+    no rows give no rows.
     """
-
-    def score(batches: Batches) -> Batches:
-        network, spelling_costs = model.network(), np.log(model.lexicon.spellings)
-        for batch in text_slices(batches):
-            contexts, tokens, bounds = model.examples(batch["text"])
-            logs = network.log_probabilities(contexts, tokens) - spelling_costs[tokens]
-            counts, sums = np.diff(bounds), np.zeros(len(batch))
-            sums[counts > 0] = np.add.reduceat(logs, bounds[:-1][counts > 0])
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_tokens": counts, "log_likelihood": sums}
-            )
-
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    scored = texts.mapInArrow(score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+    corpus = Corpus.of(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    texts = corpus.rows.withColumnRenamed(corpus.key, "row_id")
+    terms = texts.mapInArrow(partial(_score_terms, model.predictor), TERMS)
+    # A count of 1 adds nothing. Single-precision logarithms add up alike in any order as doubles.
+    log_uses = F.log("uses").cast("float").alias("log_uses")
+    repeated = model.word_counts.where("uses > 1").select("word", log_uses)
+    scored = (
+        lookup(terms, repeated, "word")
+        .withColumn("value", F.coalesce("rest", "log_uses"))
+        .where("value IS NOT NULL")
+        .select(F.explode("row_ids").alias("row_id"), "doc_id", "n_tokens", "value")
+        .groupBy("row_id")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_tokens").alias("n_tokens"),
+            F.sum("value").alias("log_likelihood"),
+        )
+    )
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return scored.withColumn("pseudo_perplexity", perplexity)
+    return scored.drop("row_id").withColumn("pseudo_perplexity", perplexity)
+
+
+def _score_terms(model: Predictor, batches: Batches) -> Batches:
+    """The ``TERMS`` of the texts, which lack only the logarithms of the rare words' counts."""
+    network, lexicon = model.network(), model.lexicon
+    kind_costs = np.log(np.maximum(lexicon.counts, 1))
+    kind_costs[: len(lexicon.frequent)] = 0
+    held, gathered = [], 0
+    for batch in text_slices(batches):
+        words, row_ids = Words.of(batch["text"]), batch["row_id"].to_numpy()
+        keys, counts = _word_keys(words), np.diff(words.bounds)
+        tokens, sums = lexicon.tokens(keys), np.zeros(len(batch))
+        logs = network.log_probabilities(model.shape.contexts(tokens, words.bounds), tokens)
+        sums[counts > 0] = np.add.reduceat(logs - kind_costs[tokens], words.bounds[:-1][counts > 0])
+        # A row's own term needs no count. Its id takes the word's place only to spread the join.
+        yield _terms(row_ids, row_ids, np.arange(len(batch) + 1), batch["doc_id"], counts, sums)
+
+        rare = np.flatnonzero(tokens >= len(lexicon.frequent))
+        held.append((keys[rare], np.repeat(row_ids, counts)[rare]))
+        gathered += len(batch) + len(rare)
+        if gathered >= GATHERED_USES:
+            yield from _word_terms(held)
+            held, gathered = [], 0
+    if held:
+        yield from _word_terms(held)
+
+
+def _word_terms(uses: list[tuple[Array, Array]]) -> Batches:
+    """One term for each distinct word among these keys and row ids."""
+    keys, row_ids = map(np.concatenate, zip(*uses))
+    order = np.argsort(keys)
+    keys, row_ids = keys[order], row_ids[order]
+    all_bounds = run_bounds(keys)
+    for first in range(0, len(all_bounds) - 1, TERMS_PER_BATCH):
+        bounds = all_bounds[first : first + TERMS_PER_BATCH + 1]
+        blanks = (pa.nulls(len(bounds) - 1, kind) for kind in ("int64", "int64", "float64"))
+        rows = row_ids[bounds[0] : bounds[-1]]
+        yield _terms(keys[bounds[:-1]], rows, bounds - bounds[0], *blanks)
+
+
+def _terms(words: Array, row_ids: Array, bounds: Array, *own: Array | pa.Array) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), row_ids)
+    return pa.record_batch([words, lists, *own], ["word", "row_ids", "doc_id", "n_tokens", "rest"])
 
 
 def _word_keys(words: Words) -> Array:
@@ -138,29 +205,31 @@ def _key_runs(batches: Batches) -> Iterator[Array]:
         yield np.concatenate(held)
 
 
-def _build_lexicon(texts: DataFrame, tokens: int) -> Lexicon:
+@stored
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for keys in _key_runs(batches):
             yield pa.record_batch(list(np.unique(keys, return_counts=True)), names=["word", "uses"])
 
     counted = texts.mapInArrow(count, "word bigint, uses bigint")
-    words = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+    return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
+def _build_lexicon(words: DataFrame, tokens: int) -> Lexicon:
     kinds = max(1, tokens // TOKENS_PER_KIND)
     top = words.orderBy(F.desc("uses"), "word").limit(tokens - kinds).toArrow()
     frequent, uses = top["word"].to_numpy(), top["uses"].to_numpy()
 
-    counts, spellings = np.zeros(tokens), np.zeros(tokens)
+    counts = np.zeros(tokens)
     kind = len(frequent) + F.col("word").bitwiseAND(OUTLINE_MASK) % kinds
-    for token, total, distinct in words.groupBy(kind).agg(F.sum("uses"), F.count("*")).collect():
-        counts[token], spellings[token] = total, distinct
-    own_kinds = len(frequent) + (frequent & OUTLINE_MASK) % kinds
-    counts -= np.bincount(own_kinds, uses, tokens)
-    spellings -= np.bincount(own_kinds, minlength=tokens)
+    for token, total in words.groupBy(kind).agg(F.sum("uses")).collect():
+        counts[token] = total
+    counts -= np.bincount(len(frequent) + (frequent & OUTLINE_MASK) % kinds, uses, tokens)
     counts[: len(frequent)] = uses
-    return Lexicon(frequent, kinds, counts, np.maximum(spellings, 1))
+    return Lexicon(frequent, kinds, counts)
 
 
-def _train_and_average(texts: DataFrame, model: MaskedModel, seed: list[int]) -> MaskedModel:
+def _train_and_average(texts: DataFrame, model: Predictor, seed: list[int]) -> Predictor:
     """Let every task learn from its texts, and weigh the results by the words that they saw."""
 
     def train(batches: Batches) -> Batches:
