@@ -30,6 +30,7 @@ from tunegrove.streaming import charts
 from tunegrove.streaming.cover import stream_cover_predictions, stream_model_accuracy
 from tunegrove.streaming.music import (
     play_totals_upsert,
+    stream_artist_popularity,
     stream_daily_chart,
     stream_play_counts,
     stream_recommendations,
@@ -167,6 +168,19 @@ def test_a_chart_is_recounted_when_its_leaders_fall(spark, empty, tmp_path, monk
     assert_rows(stream_daily_chart(spark, empty, feed, k=1), [(noon.date(), 1, 4, 40)])
 
 
+@pytest.mark.parametrize(
+    "job, table, total",
+    [(play_totals_upsert, "play_totals", 107), (stream_artist_popularity, "artist_totals", 7)],
+)
+def test_a_batch_publishes_the_finished_totals_of_its_own_keys(spark, tmp_path, job, table, total):
+    folder = write_inputs(tmp_path / "in", play_lines=[(1, "1 5 100"), (2, "2 6 1")])
+    first, other, second = (1, 1, 5, 3, None), (2, 2, 6, 9, None), (3, 1, 5, 4, None)
+    feed = feed_in_batches(spark, tmp_path / "feed", [[first, other], [first, second]])
+    job(spark, folder, feed, output=str(tmp_path))
+    written = spark.read.parquet(str(max((tmp_path / table).glob("0*"))))
+    assert_rows(written.select("artist_id", "total_plays", "reports"), [(5, total, 2)])
+
+
 def test_fifty_small_batches_do_not_reread_the_state(spark, empty, tmp_path, monkeypatch):
     plays = [(n, n, n, 1, None) for n in range(50_500)]
     with_late_copies = [[*plays[n : n + 10], plays[n % 977]] for n in range(50_000, 50_500, 10)]

@@ -27,9 +27,12 @@ from tunegrove.streaming.runner import StreamJob
 SCORE_DECIMALS = 9
 
 
-def _as_totals(reports: DataFrame, *keys: str) -> DataFrame:
-    return reports.selectExpr(
-        *keys, "play_count AS total_plays", "1 AS reports", "played_at AS last_played_at"
+def _play_totals(plays: DataFrame, *keys: str) -> DataFrame:
+    """Running totals by ``keys``. Plays without a ``play_id`` are summed, but are no reports."""
+    return plays.groupBy(*keys).agg(
+        F.sum("play_count").alias("total_plays"),
+        F.count("play_id").alias("reports"),
+        F.max("played_at").alias("last_played_at"),
     )
 
 
@@ -79,15 +82,10 @@ def play_totals_upsert(
     """
     job = StreamJob(spark, folder, output, "play_totals", keep_versions)
     listening, totals = Listening(spark, folder), job.tables.play_totals
-    aliases = materialize(listening.aliases)
-    if totals.version() < 0:
-        undated = listening.history.withColumn("played_at", F.lit(None).cast("timestamp"))
-        totals.merge(_as_totals(undated, *als.SIDES).withColumn("reports", F.lit(0)), version=0)
-
-    def update(reports: DataFrame, version: int) -> None:
-        totals.merge(_as_totals(canonicalize(reports, aliases), *als.SIDES), version)
-
-    job.drain_stateful(unique_reports(job.arrivals("plays", arrivals)), update)
+    history = job.opening("history", lambda: listening.history.select(*als.SIDES, "play_count"))
+    reports = canonicalize(unique_reports(job.arrivals("plays", arrivals)), listening.aliases)
+    plays = reports.unionByName(history, allowMissingColumns=True)
+    job.drain_stateful(_play_totals(plays, *als.SIDES), totals.merge)
     return totals.read()
 
 
@@ -101,13 +99,9 @@ def stream_artist_popularity(
 ) -> DataFrame:
     """Keep each artist's reports, total plays and time of last play current from the feed."""
     job = StreamJob(spark, folder, output, "artist_popularity", keep_versions)
-    aliases, totals = materialize(Listening(spark, folder).aliases), job.tables.artist_totals
-
-    def update(reports: DataFrame, version: int) -> None:
-        totals.merge(canonicalize(reports, aliases), version)
-
-    reports = unique_reports(job.arrivals("plays", arrivals))
-    job.drain_stateful(_as_totals(reports, "artist_id"), update)
+    aliases, totals = Listening(spark, folder).aliases, job.tables.artist_totals
+    reports = canonicalize(unique_reports(job.arrivals("plays", arrivals)), aliases)
+    job.drain_stateful(_play_totals(reports, "artist_id"), totals.merge)
     return totals.read().select("artist_id", "reports", "total_plays", "last_played_at")
 
 

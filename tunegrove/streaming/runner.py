@@ -1,6 +1,7 @@
 """Reading an input as a stream of files, and draining a stream into tables exactly once."""
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,19 @@ class StreamJob:
             return with_splits(watch(text, self.spark.readStream.format("text")))
         return watch(source, self.spark.readStream.format("parquet").schema(schemas.TABLES[table]))
 
+    def opening(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """A stream that delivers ``rows()`` in the job's first batch, and nothing after that.
+
+        Only the first run computes and stores them; a write that was cut short does not count.
+        """
+        copies = self.state / name
+        if not (copies / "_done").names():
+            copy = uuid.uuid4().hex
+            rows().write.parquet((copies / copy).path)
+            (copies / "_done" / copy).touch()
+        path = (copies / (copies / "_done").names()[0]).path
+        return self.spark.readStream.schema(self.spark.read.parquet(path).schema).parquet(path)
+
     def _pin(self, file: Location) -> None:
         taken, stamp = self.state / "taken", file.stamp()
         if not taken.names():

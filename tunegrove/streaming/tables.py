@@ -1,23 +1,16 @@
 """The tables that the streaming jobs keep current, and how a change merges into each."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunegrove.sources.files import Location
 from tunegrove.sources.versions import KEEP_VERSIONS, VersionedTable
 
 
-def _add_plays(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.sum("total_plays").alias("total_plays"),
-        F.sum("reports").alias("reports"),
-        F.max("last_played_at").alias("last_played_at"),
-    )
-
-
 def keep_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """For each value of ``keys``, the rows with its highest ``version``."""
     latest = F.max("version").over(Window.partitionBy(*keys))
@@ -31,6 +24,19 @@ def add_checks(rows: DataFrame) -> DataFrame:
     return totals.withColumn("accuracy", F.try_divide("correct", "checks"))
 
 
+class LatestRows(VersionedTable):
+    """The rows that a stream emits in update mode, each in place of the last with its ``keys``."""
+
+    def __init__(self, location: Location, keys: list[str], keep_versions: int = KEEP_VERSIONS):
+        super().__init__(location, partial(keep_latest, keys=keys), keep_versions)
+
+    def read(self, where: Column | None = None, as_of: float = math.inf) -> DataFrame:
+        return super().read(where, as_of).drop("version")
+
+    def merge(self, changes: DataFrame, version: int) -> None:
+        super().merge(changes.withColumn("version", F.lit(version)), version)
+
+
 class LiveTables:
     """The versioned tables of one ``output`` folder. Any may be read while its job is running."""
 
@@ -39,10 +45,13 @@ class LiveTables:
             location = Location(spark, output) / name
             return VersionedTable(location, combine and partial(combine, **options), keep_versions)
 
+        def latest(name: str, *keys: str) -> LatestRows:
+            return LatestRows(Location(spark, output) / name, list(keys), keep_versions)
+
         self.play_counts = table("play_counts")
         self.play_quarantine = table("play_quarantine")
-        self.play_totals = table("play_totals", _add_plays, keys=["user_id", "artist_id"])
-        self.artist_totals = table("artist_totals", _add_plays, keys=["artist_id"])
+        self.play_totals = latest("play_totals", "user_id", "artist_id")
+        self.artist_totals = latest("artist_totals", "artist_id")
         self.daily_totals = table("daily_totals", keep_latest, keys=["play_date", "artist_id"])
         self.daily_chart = table("daily_chart", keep_latest, keys=["play_date"])
         self.report_scores = table("report_scores")
