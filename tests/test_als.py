@@ -168,3 +168,34 @@ def test_a_fit_leaves_no_cache_or_checkpoint_behind(spark, tiny, solver):
     model = trainer.fit(als.QUICK)
     assert held() <= before
     assert model.top_artists(2).count() == 2 * len({play[0] for play in reports_of(tiny)})
+
+
+def test_blocks_that_share_mail_agree_and_drop_their_shuffle_files(spark, monkeypatch):
+    plays = [(0, n, 1 + n % 3) for n in range(120)]
+    plays += [(1 + n % 170, n * n % 131, n % 7 - 1) for n in range(900)]
+    draw = np.random.default_rng(1)
+    artists = {artist: draw.normal(size=10) for _, artist, _ in plays}
+    start = [(artist, vector.tolist()) for artist, vector in artists.items()]
+    start = small_table(spark, start, "artist_id bigint, features array<double>")
+    for _ in range(4):
+        users = solve_side(plays, artists)
+        artists = solve_side([(artist, user, count) for user, artist, count in plays], users)
+
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, store, held = list(manager.localDirsString()), LatestState.store, []
+
+    def store_and_look(own, mail):
+        stored = store(own, mail)
+        held.append({file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")})
+        return stored
+
+    monkeypatch.setattr(als, "task_count", lambda *_, **__: 6)
+    monkeypatch.setattr(als, "SHARED_MAIL_PAIRS", 0)
+    monkeypatch.setattr(als, "ITERATIONS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(LatestState, "store", store_and_look)
+    model = als.refresh(small_table(spark, plays, PLAYS), start, replace(als.TUNED, iterations=4))
+    for table, vectors in ((model.users, users), (model.artists, artists)):
+        assert_rows(table, [(key, x.tolist()) for key, x in vectors.items()], tolerance=1e-8)
+    second_iteration = held[1] - held[0]
+    assert len({file.name.split("_")[1] for file in second_iteration}) == 2
+    assert not second_iteration & held[2]
