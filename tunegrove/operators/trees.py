@@ -1,11 +1,13 @@
 """Decision trees and random forests: fitting, prediction and a look inside.
 
 A fitted model is a plain ``PipelineModel`` that starts from named feature columns, so it can be
-saved, loaded and applied without this package.
+saved, loaded and applied without this package. MLlib grows the trees of a small training set. Its
+passes over the rows multiply with the nodes, so a large set goes to ``tree_growth``, which follows
+the same rules.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
@@ -17,10 +19,13 @@ from pyspark.sql import functions as F
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.functions.vectors import has_no_nulls
 from tunegrove.operators.features import as_array, assembler, indexer
+from tunegrove.operators.tree_growth import Grower
 from tunegrove.session import small_table, task_count
 from tunegrove.sources.scratch import checkpoint_folder, scratch_path
 
 MAX_MEMORY_MB = 256
+# The most rows whose trees MLlib grows itself.
+MLLIB_ROWS = 100_000
 NODES = (
     "node_id int, depth int, feature string, threshold double, rows bigint, "
     "class_counts array<bigint>, prediction double, impurity double, gain double"
@@ -102,10 +107,13 @@ class TrainingSet:
 
     vectors: DataFrame
     stages: Sequence[Transformer]
+    grower: Grower | None = None
 
     def fit(self, settings: TreeSettings, seed: int = DEFAULT_SEED) -> PipelineModel:
         estimator = settings.estimator(seed).setFeaturesCol(self.stages[-1].getOutputCol())
-        return PipelineModel([*self.stages, estimator.setLabelCol("_label").fit(self.vectors)])
+        estimator.setLabelCol("_label")
+        model = self.grower.fit(estimator) if self.grower else estimator.fit(self.vectors)
+        return PipelineModel([*self.stages, model])
 
 
 @contextmanager
@@ -123,15 +131,20 @@ def training_set(examples: Examples, fits: int = 1) -> Iterator[TrainingSet]:
     laid_out = examples.rows.repartition(tasks, examples.key).sortWithinPartitions(examples.key)
     vectors = packer.transform(laid_out).select(packer.getOutputCol(), label).persist()
     try:
-        if not vectors.count():
+        if not (rows := vectors.count()):
             raise ValueError("There are no rows to train on")
+        prepared = TrainingSet(vectors, [packer])
         if examples.categorical:
             categories = indexer().fit(vectors)
             # Only later rows need an index for unseen values. In training it would take up a bin.
             lenient = categories.copy({categories.handleInvalid: "keep"})
-            yield TrainingSet(categories.transform(vectors), [packer, lenient])
+            prepared = TrainingSet(categories.transform(vectors), [packer, lenient])
+        if rows <= MLLIB_ROWS:
+            yield prepared
         else:
-            yield TrainingSet(vectors, [packer])
+            labelled = prepared.vectors.select(prepared.stages[-1].getOutputCol(), "_label")
+            with closing(Grower(labelled, rows, examples.classes.stop, tasks)) as grower:
+                yield replace(prepared, grower=grower)
     finally:
         vectors.unpersist()
 
