@@ -69,3 +69,16 @@ def test_a_deep_forest_takes_few_passes_and_is_the_same_wherever_it_is_cut(examp
         forests.append([tree.toDebugString.partition("\n")[2] for tree in forest.trees])
     assert forests[0] == forests[1] and len(set(forests[0])) == 3
     assert len(passes) < 12 < min(tree.depth for tree in forest.trees)
+
+
+def test_a_large_forest_is_saved_with_its_categories(examples, monkeypatch, tmp_path):
+    treat_as_large(monkeypatch, ROWS)
+    forest = trees.fit_model(replace(examples, categorical=True), trees.FOREST)
+    forest.save(str(tmp_path / "forest"))
+    loaded = PipelineModel.load(str(tmp_path / "forest"))
+    assert (loaded.stages[-1].getNumTrees, loaded.stages[-1].getImpurity()) == (10, "entropy")
+    predicted = trees.predict(loaded, examples.rows)
+    assert_rows(predicted, rows_of(trees.predict(forest, examples.rows)))
+    assert predicted.where("label = prediction").count() > 0.9 * ROWS
+    unseen = trees.predict(loaded, examples.rows.replace(3, 99, "soil"))
+    assert unseen.where("prediction BETWEEN 1 AND 7").count() == ROWS
