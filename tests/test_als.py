@@ -18,6 +18,7 @@ from tests.support import (
     select,
     solve_side,
 )
+from tunegrove.jobs import all_jobs
 from tunegrove.operators import als, als_blocks
 from tunegrove.plans.music.serving import factor_top_artists
 from tunegrove.plans.music.training import (
@@ -199,3 +200,25 @@ def test_blocks_that_share_mail_agree_and_drop_their_shuffle_files(spark, monkey
     second_iteration = held[1] - held[0]
     assert len({file.name.split("_")[1] for file in second_iteration}) == 2
     assert not second_iteration & held[2]
+
+
+def test_compact_vectors_give_nearly_the_same_model(spark):
+    plays = small_table(spark, [(n % 70, n * n % 131, n % 7 - 1) for n in range(900)], PLAYS)
+    exact, compact = (als.AlsTrainer(plays, kind).fit(BRIEF) for kind in (als.SUMS, als.COMPACT))
+    assert_rows(compact.artists, rows_of(exact.artists), tolerance=1e-4)
+
+
+BRIEF = replace(als.TUNED, iterations=2)
+HISTORY_JOBS = {
+    "recommender_grid_search": {"trials": [BRIEF]},
+}
+
+
+@pytest.mark.parametrize("job", HISTORY_JOBS)
+def test_a_long_history_is_fitted_with_compact_vectors(spark, tiny, monkeypatch, job):
+    refresh, precisions = als.refresh, []
+    monkeypatch.setattr(als, "MLLIB_PLAYS", 100)
+    monkeypatch.delattr(als.AlsTrainer, "_fit_mllib")
+    monkeypatch.setattr(als, "refresh", lambda *fit: precisions.append(fit[-1]) or refresh(*fit))
+    assert not all_jobs()[job](spark, tiny, **HISTORY_JOBS[job]).isEmpty()
+    assert "float32" in precisions
