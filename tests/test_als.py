@@ -211,6 +211,7 @@ def test_compact_vectors_give_nearly_the_same_model(spark):
 BRIEF = replace(als.TUNED, iterations=2)
 HISTORY_JOBS = {
     "recommender_grid_search": {"trials": [BRIEF]},
+    "recommender_run": {"trials": [BRIEF], "settings": BRIEF},
 }
 
 
