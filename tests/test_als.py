@@ -212,6 +212,7 @@ BRIEF = replace(als.TUNED, iterations=2)
 HISTORY_JOBS = {
     "recommender_grid_search": {"trials": [BRIEF]},
     "recommender_run": {"trials": [BRIEF], "settings": BRIEF},
+    "recommender_tune_and_publish": {"trials": [BRIEF]},
 }
 
 
