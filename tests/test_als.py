@@ -224,3 +224,17 @@ def test_a_long_history_is_fitted_with_compact_vectors(spark, tiny, monkeypatch,
     monkeypatch.setattr(als, "refresh", lambda *fit: precisions.append(fit[-1]) or refresh(*fit))
     assert not all_jobs()[job](spark, tiny, **HISTORY_JOBS[job]).isEmpty()
     assert "float32" in precisions
+
+
+@pytest.mark.parametrize("size, reg_param", [(10, 1.0), (30, 0.0001), (5, 0.0)])
+def test_stacked_equations_are_solved_for_few_and_for_many_plays(size, reg_param):
+    draw, degrees = np.random.default_rng(3), np.repeat([1, 2, 9, 10, 45], 3)
+    others, rows = draw.normal(size=(60, size)), np.arange(len(degrees))
+    owners = np.repeat(rows, degrees)
+    columns, counts = draw.integers([0, -1], [60, 9], (len(owners), 2)).T
+    weights = np.where(counts > 0, 1 + 40.0 * counts, 0), 40.0 * abs(counts)
+    liked = np.bincount(owners, counts > 0)
+    equations = als_blocks._Equations(rows, degrees, liked, columns, *weights)
+    found = np.vstack([x for _, x in equations.solve(others, others.T @ others, reg_param)])
+    exact = solve_side(zip(owners, columns, counts), dict(enumerate(others)), reg_param=reg_param)
+    assert found == pytest.approx(np.array(list(exact.values())), abs=1e-9)
