@@ -82,3 +82,14 @@ def test_a_large_forest_is_saved_with_its_categories(examples, monkeypatch, tmp_
     assert predicted.where("label = prediction").count() > 0.9 * ROWS
     unseen = trees.predict(loaded, examples.rows.replace(3, 99, "soil"))
     assert unseen.where("prediction BETWEEN 1 AND 7").count() == ROWS
+
+
+def test_deep_trees_of_large_folds_are_as_accurate_as_those_of_mllib(examples, monkeypatch):
+    def accuracy():
+        predicted = tuning.cross_predict(examples, trees.DEEP_TREE, folds=2)
+        assert sorted(row.id for row in predicted.collect()) == list(range(ROWS))
+        return predicted.where("label = prediction").count() / ROWS
+
+    expected, fits = accuracy(), calls_of(monkeypatch, tree_growth.Grower, "fit")
+    treat_as_large(monkeypatch)
+    assert accuracy() == pytest.approx(expected, abs=0.02) and len(fits) == 2
