@@ -93,3 +93,12 @@ def test_deep_trees_of_large_folds_are_as_accurate_as_those_of_mllib(examples, m
     expected, fits = accuracy(), calls_of(monkeypatch, tree_growth.Grower, "fit")
     treat_as_large(monkeypatch)
     assert accuracy() == pytest.approx(expected, abs=0.02) and len(fits) == 2
+
+
+def test_trials_with_equal_bins_share_their_binned_rows(examples, monkeypatch):
+    treat_as_large(monkeypatch, ROWS)
+    binnings = calls_of(monkeypatch, tree_growth.Grower, "_bin")
+    trials = tuning.grid(trees.SIMPLE_TREE, max_depth=(1, 6), max_bins=(40, 300))
+    search = tuning.search_trees(examples, trials)
+    assert sorted(bins for bins, _ in binnings[:-1]) == [40, 300]
+    assert search.winner.stages[-1].getMaxDepth() == search.winner.stages[-1].depth == 6
