@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 
 from tests.support import assert_rows, rows_of
 from tunegrove.operators import tree_growth, trees, tuning
+from tunegrove.plans.cover.plot_models import classifier_retrain_and_promote
 from tunegrove.session import small_table
 
 FEATURES = ["height", "slope", "shaded", "area", "soil", "flat"]
@@ -102,3 +103,11 @@ def test_trials_with_equal_bins_share_their_binned_rows(examples, monkeypatch):
     search = tuning.search_trees(examples, trials)
     assert sorted(bins for bins, _ in binnings[:-1]) == [40, 300]
     assert search.winner.stages[-1].getMaxDepth() == search.winner.stages[-1].depth == 6
+
+
+def test_a_large_forest_is_promoted_and_predicts_from_its_saved_form(spark, tiny, monkeypatch):
+    treat_as_large(monkeypatch, ROWS)
+    fits = calls_of(monkeypatch, tree_growth.Grower, "fit")
+    rows = classifier_retrain_and_promote(spark, tiny).collect()
+    assert len(fits) == 2 and len({row.prediction for row in rows}) > 2
+    assert all(row.prediction == row[f"{row.promoted}_prediction"] for row in rows)
