@@ -111,3 +111,11 @@ def test_a_large_forest_is_promoted_and_predicts_from_its_saved_form(spark, tiny
     rows = classifier_retrain_and_promote(spark, tiny).collect()
     assert len(fits) == 2 and len({row.prediction for row in rows}) > 2
     assert all(row.prediction == row[f"{row.promoted}_prediction"] for row in rows)
+
+
+@pytest.mark.parametrize("min_info_gain", [0.05, 5.0])
+def test_a_large_forest_of_one_tree_sees_all_rows_and_features(examples, monkeypatch, min_info_gain):
+    settings = replace(trees.FOREST, num_trees=1, max_depth=4, min_info_gain=min_info_gain)
+    expected = rows_of(trees.predict(trees.fit_model(examples, settings), examples.rows))
+    treat_as_large(monkeypatch, ROWS)
+    assert_rows(trees.predict(trees.fit_model(examples, settings), examples.rows), expected)
