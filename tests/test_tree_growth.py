@@ -119,3 +119,10 @@ def test_a_large_forest_of_one_tree_sees_all_rows_and_features(examples, monkeyp
     expected = rows_of(trees.predict(trees.fit_model(examples, settings), examples.rows))
     treat_as_large(monkeypatch, ROWS)
     assert_rows(trees.predict(trees.fit_model(examples, settings), examples.rows), expected)
+
+
+def test_a_large_fit_leaves_nothing_cached(spark, examples, monkeypatch):
+    treat_as_large(monkeypatch, ROWS)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert trees.fit_model(examples, trees.SIMPLE_TREE).stages[-1].depth == 5
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
