@@ -4,10 +4,13 @@ import re
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, final_plan, physical_plan, settings
+from tunegrove import session
 from tunegrove.jobs import all_jobs
-from tunegrove.operators import directions, joins, nearest, ordering
+from tunegrove.operators import auc, directions, joins, nearest, ordering
+from tunegrove.operators.sampling import ArtistPool
 from tunegrove.session import concurrently
 from tunegrove.streaming.runner import StreamJob
 
@@ -67,3 +70,18 @@ def test_results_hold_when_every_size_limit_is_exceeded(spark, tiny, monkeypatch
 def test_scans_read_only_the_columns_in_use(spark, tiny, name, columns):
     plan = physical_plan(all_jobs()[name](spark, tiny))
     assert columns in re.findall(r"ReadSchema: struct<(.*?)>", plan)
+
+
+def test_light_users_of_a_large_catalogue_are_judged_without_slicing(spark, monkeypatch):
+    positives = spark.range(300).selectExpr("id % 60 user_id", "id artist_id", "1 positives")
+    pool = ArtistPool.of(positives)
+
+    def measure():
+        labelled = auc.with_sampled_negatives(positives, pool)
+        score = F.col("artist_id") % 17
+        return auc.mean_auc(labelled, lambda rows: rows.withColumn("score", score), pool).first()
+
+    expected = measure()
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 24)
+    monkeypatch.delattr(ordering, "slice_large_groups")
+    assert tuple(measure()) == pytest.approx(tuple(expected))

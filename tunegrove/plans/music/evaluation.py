@@ -52,7 +52,7 @@ def negative_sample(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEE
     """
     listening = Listening(spark, folder)
     pool = _whole_pool(listening)
-    return sample_negatives(listening.reported_pairs, pool, seed, limited_tries=True)
+    return sample_negatives(materialize(listening.reported_pairs), pool, seed, limited_tries=True)
 
 
 def popularity_scores(spark: SparkSession, folder: str) -> DataFrame:
