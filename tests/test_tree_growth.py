@@ -126,3 +126,13 @@ def test_a_large_fit_leaves_nothing_cached(spark, examples, monkeypatch):
     before = set(spark.sparkContext._jsc.getPersistentRDDs())
     assert trees.fit_model(examples, trees.SIMPLE_TREE).stages[-1].depth == 5
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_forty_categories_of_a_large_table_fit_forty_bins(spark, monkeypatch):
+    treat_as_large(monkeypatch)
+    rows = spark.range(400).selectExpr("id", "id % 40 AS kind", "1 + id % 40 DIV 20 AS label")
+    kinds = trees.Examples(rows, 400, "id", ["kind"], "label", range(1, 8), categorical=True)
+    model = trees.fit_model(kinds, trees.TreeSettings(max_depth=1, max_bins=40))
+    assert trees.predict(model, rows).where("label != prediction").isEmpty()
+    with pytest.raises(ValueError, match="one for each category"):
+        trees.fit_model(kinds, trees.TreeSettings(max_bins=39))
