@@ -85,3 +85,13 @@ def test_light_users_of_a_large_catalogue_are_judged_without_slicing(spark, monk
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 24)
     monkeypatch.delattr(ordering, "slice_large_groups")
     assert tuple(measure()) == pytest.approx(tuple(expected))
+
+
+def test_windows_get_tasks_by_rows_and_a_hot_group_is_left_to_slicing(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 500)
+    rows = spark.range(6_000).selectExpr("id % 2000 AS user_id")
+    dealt, most = ordering.in_small_tasks(rows, "user_id", like=rows, times=2)
+    placed = dealt.withColumn("task", F.spark_partition_id())
+    assert most == 6 and ordering.largest_group(placed, "task") < 500
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 5)
+    assert ordering.in_small_tasks(rows, "user_id", like=rows, times=2)[0] is rows

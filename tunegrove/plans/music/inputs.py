@@ -10,6 +10,7 @@ from tunegrove.operators.aliases import alias_map, canonicalize
 from tunegrove.operators.factors import FactorModel, vector_size
 from tunegrove.operators.joins import stack
 from tunegrove.operators.popularity import Popularity
+from tunegrove.session import deal
 from tunegrove.sources.folders import InputFolder
 
 # The listener shown when no other is asked for, and the length of a list of recommendations.
@@ -88,7 +89,8 @@ class Listening:
     @cached_property
     def reports(self) -> DataFrame:
         """The feed's complete reports, each once, with canonical artist ids."""
-        return canonicalize(unique_reports(self.feed), self.aliases)
+        dealt = deal(self.feed, self.feed.count(), "play_id")
+        return canonicalize(unique_reports(dealt), self.aliases)
 
     @cached_property
     def reported_pairs(self) -> DataFrame:
