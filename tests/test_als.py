@@ -213,6 +213,7 @@ HISTORY_JOBS = {
     "recommender_grid_search": {"trials": [BRIEF]},
     "recommender_run": {"trials": [BRIEF], "settings": BRIEF},
     "recommender_tune_and_publish": {"trials": [BRIEF]},
+    "trained_model_pair_scores": {"settings": BRIEF},
 }
 
 
