@@ -214,6 +214,7 @@ HISTORY_JOBS = {
     "recommender_run": {"trials": [BRIEF], "settings": BRIEF},
     "recommender_tune_and_publish": {"trials": [BRIEF]},
     "trained_model_pair_scores": {"settings": BRIEF},
+    "recommend_all_users": {"settings": BRIEF},
 }
 
 
