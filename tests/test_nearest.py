@@ -113,3 +113,20 @@ def test_a_shortlist_keeps_its_recall_whatever_the_lengths(spark, spread, most_k
     assert len(rows) == 5 * len(users)
     assert np.mean([row.score >= fifth[row.user_id] for row in rows]) > 0.95
     assert shortlisted.artists.select("features").distinct().count() <= most_kept * len(artists)
+
+
+def test_a_high_floor_rules_out_racks_and_loses_no_match():
+    vectors = np.random.default_rng(5).normal(size=(3_000, 10))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    axes = learn_axes(vectors, 24)
+    homes, closeness = nearest_axes(vectors, axes)
+    extents = [(n, (homes == n).sum(), closeness[homes == n].min()) for n in np.unique(homes)]
+    cells = Cells.measured(axes, extents, 500)
+    racks = cells.rack_of(homes, np.arange(len(homes)))
+    for floor in (0.7, 0.9, 0.999):
+        reached = np.zeros((len(vectors), cells.rack_count), bool)
+        for pairs in cells.racks_in_reach(vectors, np.full(len(vectors), floor)):
+            reached[pairs] = True
+        queries, matches = np.nonzero(vectors @ vectors.T >= floor)
+        assert reached[queries, racks[matches]].all()
+    assert reached.sum(axis=1).mean() < 2

@@ -89,13 +89,25 @@ class Cells(NamedTuple):
         return asking.astype(np.float32), offering.astype(np.float32)
 
     def racks_in_reach(self, vectors: Array, floors: Array) -> Iterator[tuple[Array, Array]]:
-        """Pairs of a vector's row and a rack with a cell that may reach its floor, in portions."""
+        """Pairs of a vector's row and a rack with a cell that may reach its floor, in portions.
+
+        A cell lies within its radius, and also beyond the plane halfway between its axis and the
+        vector's own. The floor must reach past both.
+        """
         asking, offering = self.reach(vectors, floors)
+        axes, rough = self.axes.astype(np.float32), vectors.astype(np.float32)
+        chords = np.sqrt(2 - 2 * (floors - SLACK).clip(-1, 1)).astype(np.float32)
         edges = np.arange(self.rack_count + 1) * self.rack_rows
         firsts = np.searchsorted(self.offsets, edges[:-1], side="right") - 1
         lasts = np.searchsorted(self.offsets[:-1], edges[1:]) - 1
         for tile in _tiles(np.arange(len(vectors)), len(offering)):
             near = asking[tile] @ offering.T >= 0
+            closeness = rough[tile] @ axes.T
+            rows, cells = np.divmod(np.flatnonzero(near), len(axes))
+            homes = closeness.argmax(axis=1)[rows]
+            gaps = axes.take(homes, axis=0) - axes.take(cells, axis=0)
+            leeway = chords[tile][rows] * np.sqrt(np.einsum("ij,ij->i", gaps, gaps)) + SLACK
+            near[rows, cells] = closeness[rows, homes] - closeness[rows, cells] <= leeway
             rows, racks = np.nonzero(np.logical_or.reduceat(near, firsts, axis=1) | near[:, lasts])
             yield tile[rows], racks
 

@@ -24,8 +24,10 @@ from tunegrove.sources.scratch import materialize
 
 CELL_ROWS = 256
 RACK_ROWS = 131_072
-# The queries that one call compares with a rack.
-VISITOR_ROWS = 16_384
+# The queries that one call compares with a copy of a rack. With as many as the rack has vectors,
+# the copies weigh no more than the queries; fewer are taken only to occupy the cores.
+VISITOR_ROWS = RACK_ROWS
+FEWEST_VISITORS = 16_384
 # The most cells, whose axes are sent to every task, and the sampled vectors that place each axis.
 MAX_CELLS = 16_384
 SAMPLES_PER_CELL = 16
@@ -71,6 +73,8 @@ def nearest_directions(directions: DataFrame, k: int, size: int, decimals: int)
     # Of many equal vectors, only the first few can be anyone's match.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     members = homes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    if cells.rack_count > 1:
+        members = materialize(members)
     found = _search(homes.withColumn("floor", F.lit(-np.inf)), members, cells, k, decimals)
     if cells.rack_count == 1:
         return found
@@ -100,7 +104,9 @@ def _search(
         names = ["query_id", "rank", "match_id", "score"]
         return pa.table([*found, scores[rows, places]], names=names)
 
-    copies = visits.groupBy("rack").agg(F.ceil(F.count("*") / VISITOR_ROWS).alias("copies"))
+    per_core = visits.count() // visits.sparkSession.sparkContext.defaultParallelism
+    per_copy = min(VISITOR_ROWS, max(FEWEST_VISITORS, per_core))
+    copies = visits.groupBy("rack").agg(F.ceil(F.count("*") / per_copy).alias("copies"))
     visitors = lookup(visits, copies, "rack", "inner").withColumn(
         "copy", F.pmod(F.hash("id"), F.col("copies"))
     )
