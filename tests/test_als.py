@@ -20,6 +20,7 @@ from tests.support import (
 )
 from tunegrove.jobs import all_jobs
 from tunegrove.operators import als, als_blocks
+from tunegrove.operators.least_squares import LeastSquares
 from tunegrove.plans.music.serving import factor_top_artists
 from tunegrove.plans.music.training import (
     factor_model_fit,
@@ -240,3 +241,13 @@ def test_stacked_equations_are_solved_for_few_and_for_many_plays(size, reg_param
     found = np.vstack([x for _, x in equations.solve(others, others.T @ others, reg_param)])
     exact = solve_side(zip(owners, columns, counts), dict(enumerate(others)), reg_param=reg_param)
     assert found == pytest.approx(np.array(list(exact.values())), abs=1e-9)
+
+
+def test_plays_travel_narrow_and_a_hot_user_as_one_row_of_sums(spark):
+    plays = [(0, 2, [1.0, 2.0])] * 50 + [(1, 2, [1.0, 2.0]), (2, -1, [3.0, 1.0])]
+    table = small_table(spark, plays, "user_id bigint, play_count int, features array<float>")
+    equations, one = LeastSquares(2, 1.0, 1.0), [1.0, 1.0, 3.0, 6.0, 2.0, 4.0, 8.0]
+    sent = equations._fold_frequent(table, "user_id").selectExpr("user_id", "sums IS NULL")
+    assert_rows(sent, [(0, False), (1, True), (2, True)])
+    expected = [(0, [50 * x for x in one]), (1, one), (2, [1.0, 0.0, 0.0, 0.0, 9.0, 3.0, 1.0])]
+    assert_rows(equations.total_sums(table, "user_id"), expected)

@@ -28,6 +28,8 @@ Batches = Iterator[pa.RecordBatch]
 # A row of sums starts with the number of plays and with ``n``. The right-hand side follows, and
 # then the upper triangle of the left-hand sum.
 TALLIES = ("reports", "liked")
+# So many plays take about as much room as one row of their sums.
+FOLDED_PLAYS = 8
 
 
 @dataclass(frozen=True)
@@ -54,15 +56,45 @@ class LeastSquares:
         return plays.groupBy("user_id", "artist_id").agg(*sums)
 
     def total_sums(self, plays: DataFrame, key: str) -> DataFrame:
-        """``key, sums`` for plays with ``features``, as an aggregate that a stream can keep."""
+        """``key, sums`` for plays with ``features``, as an aggregate that a stream can keep.
+
+        A row of sums is many times wider than a play, so plays are shuffled first and summed after.
+        """
         factors = [f"double(features[{i}])" for i in range(self.size)]
         terms = [
             *TALLIES,
             *(f"preference * {y}" for y in factors),
             *(f"confidence * {y} * {z}" for y, z in combinations_with_replacement(factors, 2)),
         ]
-        sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
-        return plays.withColumns(self._weights()).groupBy(key).agg(sums.alias("sums"))
+        folded = [f"sums[{place}]" for place in range(len(terms))]
+        folded[: len(TALLIES)] = [f"int({tally})" for tally in folded[: len(TALLIES)]]
+        sums = ", ".join(f"sum(coalesce({some}, {one}))" for some, one in zip(folded, terms))
+        gathered = self._fold_frequent(plays, key).repartition(key).withColumns(self._weights())
+        return gathered.groupBy(key).agg(F.expr(f"array({sums})").alias("sums"))
+
+    def _fold_frequent(self, plays: DataFrame, key: str) -> DataFrame:
+        """Put one row of ``sums`` for an id's many plays in a batch, so that no task gets all."""
+        size, fewest, weights = self.size, FOLDED_PLAYS, self._weights()
+        plays = plays.select(key, "play_count", "features")
+
+        def fold(batches: Batches) -> Batches:
+            for batch in batches:
+                ids = batch[key].to_numpy()
+                _, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+                is_frequent = counts[places] >= fewest
+                rare = batch.select(range(3)).filter(~is_frequent)
+                rare = rare.append_column("sums", pa.nulls(len(rare), pa.list_(pa.float64())))
+                yield pa.record_batch(rare.columns, rare.column_names)
+                if is_frequent.any():
+                    frequent = batch.filter(is_frequent).sort_by(key)
+                    *tallies, preference, confidence = (c.to_numpy() for c in frequent.columns[3:])
+                    ids, vectors = frequent[key].to_numpy(), matrix(frequent["features"], size)
+                    ids, sums = equation_sums(ids, tallies, preference, confidence, vectors)
+                    blanks = [pa.nulls(len(ids), column.type) for column in rare.columns[1:3]]
+                    yield pa.record_batch([ids, *blanks, as_lists(sums)], rare.column_names)
+
+        columns = ", ".join(f"{name} {kind}" for name, kind in plays.dtypes)
+        return plays.withColumns(weights).mapInArrow(fold, f"{columns}, sums array<double>")
 
     def partial_sums(self, pairs: DataFrame, key: str) -> DataFrame:
         """``key, sums`` for each run of weighed pairs that have the other side's ``features``.
