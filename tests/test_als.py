@@ -216,6 +216,7 @@ HISTORY_JOBS = {
     "recommender_tune_and_publish": {"trials": [BRIEF]},
     "trained_model_pair_scores": {"settings": BRIEF},
     "recommend_all_users": {"settings": BRIEF},
+    "recommend_tuned": {"settings": BRIEF},
 }
 
 
