@@ -95,3 +95,11 @@ def test_windows_get_tasks_by_rows_and_a_hot_group_is_left_to_slicing(spark, mon
     assert most == 6 and ordering.largest_group(placed, "task") < 500
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 5)
     assert ordering.in_small_tasks(rows, "user_id", like=rows, times=2)[0] is rows
+
+
+def test_reasons_are_sorted_without_their_vectors(spark, tiny):
+    steps = physical_plan(all_jobs()["recommendation_reasons"](spark, tiny)).splitlines()
+    aggregate = next(place for place, step in enumerate(steps) if "partial_min" in step)
+    sorted_columns = steps[aggregate + 2]
+    assert "AS unlike" in sorted_columns
+    assert not re.search(r"(direction|listed)#\d+[,\]]", sorted_columns)

@@ -131,7 +131,9 @@ def closest_played(lists: DataFrame, plays: DataFrame, artists: DataFrame) -> Da
     played = lookup(plays.select("user_id", "artist_id"), directions, "artist_id", "inner")
     compared = lookup(played, packed, "user_id", "inner").select("*", F.inline("entries"))
     unlike = -F.round(dot("direction", "listed", size), SIMILARITY_DECIMALS)
-    closest = F.min(F.struct(unlike.alias("unlike"), "artist_id"))
+    # This aggregate sorts its input, so the vectors are dropped first.
+    compared = compared.select("user_id", "rank", unlike.alias("unlike"), "artist_id")
+    closest = F.min(F.struct("unlike", "artist_id"))
     return compared.groupBy("user_id", "rank").agg(
         closest.artist_id.alias("played_id"), (-closest.unlike).alias("similarity")
     )
