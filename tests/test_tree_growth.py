@@ -4,10 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, classification
 
 from tests.support import assert_rows, rows_of
 from tunegrove.operators import tree_growth, trees, tuning
+from tunegrove.plans.cover import plot_models
 from tunegrove.plans.cover.plot_models import classifier_retrain_and_promote
 from tunegrove.session import small_table
 
@@ -136,3 +137,32 @@ def test_forty_categories_of_a_large_table_fit_forty_bins(spark, monkeypatch):
     assert trees.predict(model, rows).where("label != prediction").isEmpty()
     with pytest.raises(ValueError, match="one for each category"):
         trees.fit_model(kinds, trees.TreeSettings(max_bins=39))
+
+
+@pytest.fixture
+def no_node_objects(monkeypatch):
+    """Treat every table as large, and fail if a tree is rebuilt as MLlib's objects."""
+    treat_as_large(monkeypatch, ROWS)
+    for kind in (
+        PipelineModel,
+        classification.DecisionTreeClassificationModel,
+        classification.RandomForestClassificationModel,
+    ):
+        monkeypatch.setattr(kind, "load", lambda path: pytest.fail(f"{path} was loaded as objects"))
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_stored_nodes_predict_exactly_as_mllib(spark, examples, monkeypatch, tmp_path, is_large):
+    if is_large:
+        treat_as_large(monkeypatch, ROWS)
+    path, settings = str(tmp_path / "forest"), replace(trees.FOREST, num_trees=3, max_depth=9)
+    trees.fit_model(replace(examples, categorical=True), settings).save(path)
+    rows = examples.rows.replace(3, 99, ["soil", "area"]).replace(5, None, "slope")
+    expected = sorted(trees.predict(PipelineModel.load(path), rows).collect())
+    assert sorted(trees.predict(trees.load_model(spark, path), rows).collect()) == expected
+
+
+def test_plots_are_predicted_from_the_saved_table_of_nodes(spark, awkward, no_node_objects):
+    rows = plot_models.forest_predict_plots(spark, awkward).collect()
+    assert {row.prediction is None for row in rows} == {False, True}
+    assert all(sum(row.probability) == pytest.approx(1) for row in rows if row.prediction)

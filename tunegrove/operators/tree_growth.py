@@ -4,20 +4,19 @@ The *crown* of a tree consists of the nodes that have too many rows for one task
 levels, tasks count classes by node and bin, and a grouping by node adds these up and picks the
 splits. The rows are then shuffled once to the nodes below the crown, and each such group of bounded
 size grows its whole subtree. This follows Panda, Herbach, Basu and Bayardo, "PLANET: Massively
-Parallel Learning of Tree Ensembles with MapReduce" (2009). The result is an ordinary MLlib model.
+Parallel Learning of Tree Ensembles with MapReduce" (2009). The result is a saved MLlib model.
 """
 
 import json
 import pickle
 import threading
-import time
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunegrove.operators.kernels import Array, matrix
+from tunegrove.operators.stored_trees import StoredTrees, describe, write_metadata
 from tunegrove.operators.tree_splits import GROWN_NODES, Nodes, Rows, Splitter, thresholds
 from tunegrove.session import small_table
 from tunegrove.sources.scratch import materialize, scratch_path, scratch_scope
@@ -64,7 +64,7 @@ class Grower:
         for _, blocks in self._binned.values():
             blocks.unpersist()
 
-    def fit(self, estimator: Estimator) -> Model:
+    def fit(self, estimator: Estimator) -> StoredTrees:
         """The model for the settings of a tree or forest classifier."""
         trees = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
         binning = max_bins, seed = estimator.getMaxBins(), estimator.getSeed() % 2**63
@@ -90,10 +90,11 @@ class Grower:
             seed,
         )
         most_rows = min(SUBTREE_ROWS, self._rows * trees // self._tasks)
+        path = scratch_path(blocks.sparkSession)
         with scratch_scope(blocks.sparkSession):
             crown = _Crown(blocks, splitter)
             below = crown.grow(most_rows, estimator.getMaxMemoryInMB())
-            return _as_model(crown.with_subtrees(below), estimator, splitter)
+            return _store(crown.with_subtrees(below), estimator, splitter, path)
 
     def _bin(self, max_bins: int, seed: int) -> tuple[dict[int, Array], DataFrame]:
         """The thresholds of the ordered features, and all rows as cached blocks of bin numbers."""
@@ -239,9 +240,9 @@ class _Crown:
         return crown.unionByName(subtrees.drop("is_top")) if grown else crown
 
 
-def _as_model(nodes: DataFrame, estimator: Estimator, splitter: Splitter) -> Model:
-    """Save ``GROWN_NODES`` in MLlib's format, which numbers parents first, and load them."""
-    spark, path = nodes.sparkSession, scratch_path(nodes.sparkSession)
+def _store(nodes: DataFrame, estimator: Estimator, splitter: Splitter, path: str) -> StoredTrees:
+    """Save ``GROWN_NODES`` in MLlib's format, which numbers parents first."""
+    spark = nodes.sparkSession
     order = Window.partitionBy("tree").orderBy("path")
     is_split = F.col("feature") >= 0
     right_child = (2 * F.count_if(is_split).over(order)).cast("int")
@@ -263,30 +264,26 @@ def _as_model(nodes: DataFrame, estimator: Estimator, splitter: Splitter) -> Mod
     data = nodes.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData"))
     params = {param.name: value for param, value in estimator.extractParamMap().items()}
 
-    def metadata(kind: type, values: dict) -> str:
-        return json.dumps(
-            {
-                "class": f"org.apache.spark.ml.classification.{kind.__name__}",
-                "timestamp": round(1000 * time.time()),
-                "sparkVersion": spark.version,
-                "uid": estimator.uid,
-                "paramMap": values,
-                "defaultParamMap": {},
-                "numFeatures": len(splitter.widths),
-                "numClasses": splitter.classes,
-                "numTrees": splitter.trees,
-            }
+    def metadata(kind: type, values: dict) -> dict:
+        return describe(
+            spark,
+            f"classification.{kind.__name__}",
+            estimator.uid,
+            values,
+            numFeatures=len(splitter.widths),
+            numClasses=splitter.classes,
+            numTrees=splitter.trees,
         )
 
     kind = DecisionTreeClassificationModel
     if estimator.hasParam("numTrees"):
         own = {name: params[name] for name in params if hasattr(DecisionTreeClassifier, name)}
-        members = [(tree, metadata(kind, own), 1.0) for tree in range(splitter.trees)]
+        members = [(tree, json.dumps(metadata(kind, own)), 1.0) for tree in range(splitter.trees)]
         listed = small_table(spark, members, "treeID int, metadata string, weights double")
         listed.write.parquet(f"{path}/treesMetadata")
         kind = RandomForestClassificationModel
     else:
         data = data.select("nodeData.*")
     data.write.parquet(f"{path}/data")
-    small_table(spark, [(metadata(kind, params),)], "value string").write.text(f"{path}/metadata")
-    return kind.load(path)
+    write_metadata(spark, described := metadata(kind, params), path)
+    return StoredTrees(spark, path, described)

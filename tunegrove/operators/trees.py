@@ -1,9 +1,9 @@
 """Decision trees and random forests: fitting, prediction and a look inside.
 
-A fitted model is a plain ``PipelineModel`` that starts from named feature columns, so it can be
-saved, loaded and applied without this package. MLlib grows the trees of a small training set. Its
+A fitted model is a ``PipelineModel`` that starts from named feature columns, and once saved it can
+be loaded and applied without this package. MLlib grows the trees of a small training set. Its
 passes over the rows multiply with the nodes, so a large set goes to ``tree_growth``, which follows
-the same rules.
+the same rules and leaves the nodes in a table (``stored_trees``).
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.functions.vectors import has_no_nulls
-from tunegrove.operators.features import as_array, assembler, indexer
+from tunegrove.operators.features import all_present, as_array, assembler, indexer
+from tunegrove.operators.stored_trees import StoredPipeline, StoredTrees
 from tunegrove.operators.tree_growth import Grower
 from tunegrove.session import small_table, task_count
 from tunegrove.sources.scratch import checkpoint_folder, scratch_path
@@ -112,8 +113,9 @@ class TrainingSet:
     def fit(self, settings: TreeSettings, seed: int = DEFAULT_SEED) -> PipelineModel:
         estimator = settings.estimator(seed).setFeaturesCol(self.stages[-1].getOutputCol())
         estimator.setLabelCol("_label")
-        model = self.grower.fit(estimator) if self.grower else estimator.fit(self.vectors)
-        return PipelineModel([*self.stages, model])
+        if self.grower:
+            return StoredPipeline([*self.stages, self.grower.fit(estimator)])
+        return PipelineModel([*self.stages, estimator.fit(self.vectors)])
 
 
 @contextmanager
@@ -157,6 +159,11 @@ def fit_model(
         return prepared.fit(settings, seed)
 
 
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """Load a saved tree or forest, whatever its size. Its nodes are read when they are needed."""
+    return StoredPipeline.at(spark, path)
+
+
 def feature_names(model: PipelineModel) -> list[str]:
     """The columns that a model reads."""
     return model.stages[0].getInputCols()
@@ -170,6 +177,18 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """
     features = feature_names(model)
     others = [name for name in rows.columns if name not in features]
+    _, *indexers, classifier = model.stages
+    if isinstance(classifier, StoredTrees):
+        shares = classifier.probability(features, indexers[0].categoryMaps if indexers else {})
+        predicted = rows.select(*others, F.when(all_present(features), shares).alias("probability"))
+    else:
+        predicted = _mllib_probabilities(model, rows, others)
+    likeliest = F.expr("double(array_position(probability, array_max(probability)) - 1)")
+    return predicted.select(*others, likeliest.alias("prediction"), "probability")
+
+
+def _mllib_probabilities(model: PipelineModel, rows: DataFrame, others: Sequence[str]) -> DataFrame:
+    features = feature_names(model)
     # This stands in for the model's first stage, which fails on a null.
     packer, *later_stages = model.stages
     values = rows.select(*others, as_array(features).alias("_values"))
@@ -178,10 +197,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     packed = checked.withColumn(packer.getOutputCol(), vector)
     predicted = PipelineModel(later_stages).transform(packed)
     probability = F.when(F.col("_complete"), vector_to_array("probability")).alias("probability")
-    likeliest = F.expr("double(array_position(probability, array_max(probability)) - 1)")
-    return predicted.select(*others, probability).select(
-        *others, likeliest.alias("prediction"), "probability"
-    )
+    return predicted.select(*others, probability)
 
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -80,7 +80,7 @@ def forest_predict_plots(
     """
     land = LandCover(spark, folder)
     forest = trees.fit_model(with_categories(land.line_examples), settings, seed)
-    saved = PipelineModel.load(OutputFolder(spark, output).model("forest_model", forest))
+    saved = trees.load_model(spark, OutputFolder(spark, output).model("forest_model", forest))
     return trees.predict(saved, spread(decoded(land.plots.drop(COVER_TYPE))))
 
 
