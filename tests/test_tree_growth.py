@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel, classification
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, final_plan, rows_of
 from tunegrove.operators import tree_growth, trees, tuning
 from tunegrove.plans.cover import plot_models
 from tunegrove.plans.cover.plot_models import classifier_retrain_and_promote
@@ -166,3 +166,10 @@ def test_plots_are_predicted_from_the_saved_table_of_nodes(spark, awkward, no_no
     rows = plot_models.forest_predict_plots(spark, awkward).collect()
     assert {row.prediction is None for row in rows} == {False, True}
     assert all(sum(row.probability) == pytest.approx(1) for row in rows if row.prediction)
+
+
+def test_large_folds_are_binned_and_predicted_without_vectors(examples, monkeypatch, no_node_objects):
+    crowns = calls_of(monkeypatch, tree_growth._Crown, "__init__")
+    predicted = tuning.cross_predict(examples, trees.SIMPLE_TREE, folds=2)
+    assert predicted.where("prediction BETWEEN 1 AND 7").count() == ROWS
+    assert len(crowns) == 2 and not any("UDF(" in final_plan(blocks) for blocks, _ in crowns)

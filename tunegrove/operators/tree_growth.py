@@ -22,12 +22,12 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     RandomForestClassificationModel,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunegrove.operators.kernels import Array, matrix
+from tunegrove.operators.kernels import Array
 from tunegrove.operators.stored_trees import StoredTrees, describe, write_metadata
+from tunegrove.operators.tree_arrays import CategoryMaps, feature_lines
 from tunegrove.operators.tree_splits import GROWN_NODES, Nodes, Rows, Splitter, thresholds
 from tunegrove.session import small_table
 from tunegrove.sources.scratch import materialize, scratch_path, scratch_scope
@@ -46,17 +46,26 @@ FEWEST_SAMPLES = 10_000
 
 
 class Grower:
-    """Fits to one cached table of a vector and a label. Fits with equal bins share their blocks."""
-
-    def __init__(self, labelled: DataFrame, rows: int, classes: int, tasks: int):
-        vector, label = labelled.schema
-        described = vector.metadata["ml_attr"]
+    """Fits to one cached table of features and, last, a label. Fits with equal bins share blocks.
+
+    ``described`` is MLlib's metadata of the vector that the features would form.
+    """
+
+    def __init__(
+        self,
+        labelled: DataFrame,
+        described: dict,
+        category_maps: CategoryMaps,
+        rows: int,
+        classes: int,
+        tasks: int,
+    ):
         kinds = described.get("attrs", {})
         arities = {kind["idx"]: 2 for kind in kinds.get("binary", [])}
         for kind in kinds.get("nominal", []):
             arities[kind["idx"]] = kind.get("num_vals") or len(kind["vals"])
         self._categories = {feature: arity for feature, arity in arities.items() if arity > 1}
-        self._table = labelled.select(vector_to_array(vector.name), label.name).toDF("x", "label")
+        self._table, self._category_maps = labelled, category_maps
         self._size, self._rows, self._classes = described["num_attrs"], rows, classes
         self._tasks, self._binned, self._lock = tasks, {}, threading.Lock()
 
@@ -98,15 +107,15 @@ class Grower:
 
     def _bin(self, max_bins: int, seed: int) -> tuple[dict[int, Array], DataFrame]:
         """The thresholds of the ordered features, and all rows as cached blocks of bin numbers."""
-        size, classes, portion = self._size, self._classes, BLOCK_BATCHES
+        size, classes, portion, maps = self._size, self._classes, BLOCK_BATCHES, self._category_maps
         share = min(1.0, max(max_bins**2, FEWEST_SAMPLES) / self._rows)
-        sample = matrix(self._table.sample(share, seed).toArrow()["x"].combine_chunks(), size)
+        sample = feature_lines(self._table.sample(share, seed).toArrow().columns[:size], maps)
         ordered = [feature for feature in range(size) if feature not in self._categories]
-        cuts = {feature: thresholds(sample[:, feature], max_bins) for feature in ordered}
+        cuts = {feature: thresholds(sample[feature], max_bins) for feature in ordered}
 
         def binned(batch: pa.RecordBatch) -> tuple[Array, Array]:
-            values = matrix(batch["x"], size).T.copy()
-            labels = batch["label"].to_numpy(zero_copy_only=False)
+            values = feature_lines(batch.columns[:size], maps)
+            labels = batch.column(size).to_numpy(zero_copy_only=False)
             if not (np.isfinite(values).all() and np.isin(labels, range(classes)).all()):
                 raise ValueError(f"Features must be finite, and labels from 0 to {classes - 1}")
             for feature, edges in cuts.items():

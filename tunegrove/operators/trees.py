@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.functions.vectors import has_no_nulls
 from tunegrove.operators.features import all_present, as_array, assembler, indexer
 from tunegrove.operators.stored_trees import StoredPipeline, StoredTrees
+from tunegrove.operators.tree_arrays import CategoryMaps
 from tunegrove.operators.tree_growth import Grower
 from tunegrove.session import small_table, task_count
 from tunegrove.sources.scratch import checkpoint_folder, scratch_path
@@ -123,7 +125,8 @@ def training_set(examples: Examples, fits: int = 1) -> Iterator[TrainingSet]:
     """Assemble, index and cache ``examples`` once, for the given number of fits in the block.
 
     Rows are laid out by their key. MLlib samples by position, so this makes a seed repeat its
-    model, and lets a lost partition be rebuilt with the same samples.
+    model, and lets a lost partition be rebuilt with the same samples. A large set is binned straight
+    from its columns, since making a vector of each row costs more than growing a tree.
     """
     checkpoint_folder(examples.rows.sparkSession)
     tasks = examples.tasks(fits)
@@ -131,10 +134,13 @@ def training_set(examples: Examples, fits: int = 1) -> Iterator[TrainingSet]:
     label = F.col(examples.label).cast("double").alias("_label", metadata=classes)
     packer = assembler(examples.features)
     laid_out = examples.rows.repartition(tasks, examples.key).sortWithinPartitions(examples.key)
-    vectors = packer.transform(laid_out).select(packer.getOutputCol(), label).persist()
+    columns = laid_out.select(*(f"`{name}`" for name in examples.features), label).persist()
+    vectors = packer.transform(columns).select(packer.getOutputCol(), "_label")
     try:
-        if not (rows := vectors.count()):
+        if not (rows := columns.count()):
             raise ValueError("There are no rows to train on")
+        if rows <= MLLIB_ROWS:
+            vectors.persist()
         prepared = TrainingSet(vectors, [packer])
         if examples.categorical:
             categories = indexer().fit(vectors)
@@ -144,11 +150,18 @@ def training_set(examples: Examples, fits: int = 1) -> Iterator[TrainingSet]:
         if rows <= MLLIB_ROWS:
             yield prepared
         else:
-            labelled = prepared.vectors.select(prepared.stages[-1].getOutputCol(), "_label")
-            with closing(Grower(labelled, rows, examples.classes.stop, tasks)) as grower:
+            vector = prepared.vectors.schema[prepared.stages[-1].getOutputCol()]
+            features = vector.metadata["ml_attr"], _category_maps(prepared.stages)
+            with closing(Grower(columns, *features, rows, examples.classes.stop, tasks)) as grower:
                 yield replace(prepared, grower=grower)
     finally:
         vectors.unpersist()
+        columns.unpersist()
+
+
+def _category_maps(stages: Sequence[Transformer]) -> CategoryMaps:
+    indexers = [stage for stage in stages if isinstance(stage, VectorIndexerModel)]
+    return indexers[0].categoryMaps if indexers else {}
 
 
 def fit_model(
@@ -177,9 +190,8 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """
     features = feature_names(model)
     others = [name for name in rows.columns if name not in features]
-    _, *indexers, classifier = model.stages
-    if isinstance(classifier, StoredTrees):
-        shares = classifier.probability(features, indexers[0].categoryMaps if indexers else {})
+    if isinstance(classifier := model.stages[-1], StoredTrees):
+        shares = classifier.probability(features, _category_maps(model.stages))
         predicted = rows.select(*others, F.when(all_present(features), shares).alias("probability"))
     else:
         predicted = _mllib_probabilities(model, rows, others)
