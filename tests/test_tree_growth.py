@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel, classification
 
 from tests.support import assert_rows, final_plan, rows_of
 from tunegrove.operators import tree_growth, trees, tuning
+from tunegrove.operators.sampling import is_validation
 from tunegrove.plans.cover import plot_models
 from tunegrove.plans.cover.plot_models import classifier_retrain_and_promote
 from tunegrove.session import small_table
@@ -173,3 +174,16 @@ def test_large_folds_are_binned_and_predicted_without_vectors(examples, monkeypa
     predicted = tuning.cross_predict(examples, trees.SIMPLE_TREE, folds=2)
     assert predicted.where("prediction BETWEEN 1 AND 7").count() == ROWS
     assert len(crowns) == 2 and not any("UDF(" in final_plan(blocks) for blocks, _ in crowns)
+
+
+def test_large_trials_read_only_the_validation_rows(spark, examples, monkeypatch, no_node_objects):
+    measure, read = tuning.model_accuracy, []
+
+    def count_and_measure(model, unseen):
+        read.append(spark.read.parquet(*unseen.rows.inputFiles()).count())
+        return measure(model, unseen)
+
+    monkeypatch.setattr(tuning, "model_accuracy", count_and_measure)
+    search = tuning.search_trees(examples, tuning.grid(trees.SIMPLE_TREE, max_depth=(1, 5)))
+    assert read == 2 * [examples.rows.where(is_validation("id")).count()]
+    assert search.ranks == [2, 1] and measure(search.winner, examples) > 0.3
