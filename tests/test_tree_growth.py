@@ -187,3 +187,11 @@ def test_large_trials_read_only_the_validation_rows(spark, examples, monkeypatch
     search = tuning.search_trees(examples, tuning.grid(trees.SIMPLE_TREE, max_depth=(1, 5)))
     assert read == 2 * [examples.rows.where(is_validation("id")).count()]
     assert search.ranks == [2, 1] and measure(search.winner, examples) > 0.3
+
+
+def test_forests_are_compared_without_joining_the_plots(spark, awkward, monkeypatch, no_node_objects):
+    joins = calls_of(monkeypatch, type(spark.range(0)), "join")
+    settings = replace(trees.FOREST, num_trees=2, max_depth=4)
+    rows = classifier_retrain_and_promote(spark, awkward, settings=settings).collect()
+    assert rows and all(row.prediction == row[f"{row.promoted}_prediction"] for row in rows)
+    assert not joins

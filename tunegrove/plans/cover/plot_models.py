@@ -20,7 +20,13 @@ from tunegrove.plans.cover.inputs import (
 )
 from tunegrove.session import concurrently, small_table, spread
 from tunegrove.sources.folders import OutputFolder
-from tunegrove.sources.schemas import COVER_CLASSES, COVER_COLUMNS, COVER_TYPE, MEASURES
+from tunegrove.sources.schemas import (
+    COVER_CLASSES,
+    COVER_COLUMNS,
+    COVER_TYPE,
+    DECODED_FEATURES,
+    MEASURES,
+)
 from tunegrove.sources.scratch import materialize, materialize_counted
 
 
@@ -113,12 +119,13 @@ def classifier_retrain_and_promote(
         return trees.fit_model(with_categories(examples), settings, seed)
 
     def with_prediction(rows: DataFrame, model: PipelineModel, column: str) -> DataFrame:
-        predicted = trees.predict(model, decoded(plots))
-        return rows.join(predicted.select("plot_id", F.col("prediction").alias(column)), "plot_id")
+        predicted = trees.predict(model, rows.withColumn("_kept", F.struct(*DECODED_FEATURES)))
+        named = predicted.withColumnRenamed("prediction", column)
+        return named.select("*", "_kept.*").drop("_kept", "probability")
 
     fits = {"current": partial(fit, lines), "retrained": partial(fit, lines, visited)}
     forests = dict(zip(fits, concurrently(spark, fits.values())))
-    compared = plots.select("plot_id", "split", COVER_TYPE)
+    compared = decoded(plots).select("plot_id", "split", COVER_TYPE, *DECODED_FEATURES)
     for name, forest in forests.items():
         compared = with_prediction(compared, forest, f"{name}_prediction")
     compared = materialize(compared)
@@ -130,9 +137,10 @@ def classifier_retrain_and_promote(
     delivery.table("holdout_accuracy", report.withColumn("accuracy", accuracy))
 
     promoted = "retrained" if correct[1] > correct[0] else "current"
-    saved = PipelineModel.load(delivery.model("promoted_model", forests[promoted]))
+    saved = trees.load_model(spark, delivery.model("promoted_model", forests[promoted]))
     decided = compared.drop(COVER_TYPE).withColumn("promoted", F.lit(promoted))
-    return delivery.table("promoted_predictions", with_prediction(decided, saved, "prediction"))
+    predictions = trees.predict(saved, decided).drop("probability")
+    return delivery.table("promoted_predictions", predictions)
 
 
 def tree_calibration(
