@@ -195,3 +195,14 @@ def test_forests_are_compared_without_joining_the_plots(spark, awkward, monkeypa
     rows = classifier_retrain_and_promote(spark, awkward, settings=settings).collect()
     assert rows and all(row.prediction == row[f"{row.promoted}_prediction"] for row in rows)
     assert not joins
+
+
+def test_importances_of_a_large_forest_are_summed_from_its_table(
+    spark, examples, monkeypatch, no_node_objects, tmp_path
+):
+    forest = trees.fit_model(examples, replace(trees.FOREST, num_trees=3, max_depth=6))
+    summed = trees.importances(spark, forest)
+    forest.save(str(tmp_path / "forest"))
+    monkeypatch.undo()
+    expected = trees.importances(spark, PipelineModel.load(str(tmp_path / "forest")))
+    assert_rows(summed, rows_of(expected), tolerance=1e-12)

@@ -10,10 +10,14 @@ import pickle
 import time
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml import Model, PipelineModel, classification
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReader, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +98,21 @@ class StoredTrees:
 
         return mean_shares(*(F.col(f"`{name}`") for name in features))
 
+    @cached_property
+    def featureImportances(self) -> DenseVector:
+        """Each feature's share of a tree's gains, weighed by rows, as a mean over the trees."""
+        rows = F.expr("aggregate(impurityStats, 0D, (a, b) -> a + b)")
+        splits = self._nodes.where("leftChild >= 0")
+        gains = splits.select("treeID", "split.featureIndex", (F.col("gain") * rows).alias("gain"))
+        # Decimals add up to the same in any order.
+        total = F.sum(F.col("gain").cast("decimal(38, 20)"))
+        sums = gains.groupBy("treeID", "featureIndex").agg(total).collect()
+        weights = np.zeros(self._metadata["numFeatures"])
+        for _, own in groupby(sorted(sums), key=itemgetter(0)):
+            _, features, totals = zip(*own)
+            weights[list(features)] += np.array(totals, np.float64) / float(sum(totals) or 1)
+        return DenseVector(weights / (weights.sum() or 1))
+
     def save(self, path: str) -> None:
         write_metadata(self._spark, self._metadata, path)
         for table in ("data", "treesMetadata") if self._is_forest else ("data",):
