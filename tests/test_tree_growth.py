@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel, classification
 from tests.support import assert_rows, final_plan, rows_of
 from tunegrove.operators import tree_growth, trees, tuning
 from tunegrove.operators.sampling import is_validation
-from tunegrove.plans.cover import plot_models
+from tunegrove.plans.cover import plot_models, training
 from tunegrove.plans.cover.plot_models import classifier_retrain_and_promote
 from tunegrove.session import small_table
 
@@ -206,3 +206,12 @@ def test_importances_of_a_large_forest_are_summed_from_its_table(
     monkeypatch.undo()
     expected = trees.importances(spark, PipelineModel.load(str(tmp_path / "forest")))
     assert_rows(summed, rows_of(expected), tolerance=1e-12)
+
+
+def test_a_whole_large_run_keeps_its_models_as_tables(spark, awkward, no_node_objects, tmp_path):
+    tree, forest = replace(trees.DEEP_TREE, max_depth=3), replace(trees.FOREST, num_trees=2)
+    stages = training.classifier_run(
+        spark, awkward, output=str(tmp_path), tree_trials=[tree], forest_trials=[forest]
+    )
+    assert stages.where("accuracy BETWEEN 0 AND 1").count() == 5
+    assert len(list(tmp_path.glob("*_model"))) == 3
