@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel, classification
+from pyspark.ml.feature import VectorIndexer
 
 from tests.support import assert_rows, final_plan, rows_of
 from tunegrove.operators import tree_growth, trees, tuning
@@ -215,3 +216,17 @@ def test_a_whole_large_run_keeps_its_models_as_tables(spark, awkward, no_node_ob
     )
     assert stages.where("accuracy BETWEEN 0 AND 1").count() == 5
     assert len(list(tmp_path.glob("*_model"))) == 3
+
+
+def test_categories_of_a_large_table_are_exact_from_few_vectors(spark, monkeypatch):
+    values = {"forty": "id % 40 - 7", "more": "if(id = 5, 40, id % 40)", "rare": "int(id = 9)"}
+    columns = [f"{value} AS {name}" for name, value in values.items()]
+    rows = spark.range(12_000).selectExpr("id", "1 AS label", *columns)
+    kinds = trees.Examples(rows, 12_000, "id", list(values), "label", range(1, 8), categorical=True)
+    with trees.training_set(kinds) as prepared:
+        expected = prepared.stages[1].categoryMaps
+    treat_as_large(monkeypatch)
+    fits = calls_of(monkeypatch, VectorIndexer, "fit")
+    with trees.training_set(kinds) as prepared:
+        assert prepared.stages[1].categoryMaps == expected and set(expected) == {0, 2}
+        assert fits[0][0].count() <= 41 * kinds.tasks(1)

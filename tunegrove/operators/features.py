@@ -1,7 +1,9 @@
 """Preparation of feature columns for tree models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,30 @@ def indexer(max_categories: int = MAX_CATEGORIES) -> VectorIndexer:
     return VectorIndexer(maxCategories=max_categories, inputCol="_features", outputCol="_indexed")
 
 
+def category_evidence(
+    rows: DataFrame, features: Sequence[str], max_categories: int = MAX_CATEGORIES
+) -> DataFrame:
+    """A few rows from which the ``indexer`` learns exactly what it would from all of ``rows``.
+
+    Each task reads all its rows and lists the distinct values of every feature, or else one more
+    than ``max_categories``, which proves that the feature is no category.
+    """
+    names = list(features)
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [np.empty(0) for _ in names]
+        for batch in batches:
+            for no, column in enumerate(batch.columns):
+                if len(seen[no]) <= max_categories:
+                    values = column.unique().to_numpy(zero_copy_only=False).astype(np.float64)
+                    seen[no] = np.union1d(seen[no], values)[: max_categories + 1]
+        if longest := max(map(len, seen)):
+            yield pa.record_batch([np.resize(values, longest) for values in seen], names)
+
+    quoted = [f"`{name}`" for name in names]
+    return rows.select(*quoted).mapInArrow(distinct, ", ".join(f"{q} double" for q in quoted))
+
+
 def learn_categories(
     rows: DataFrame, features: Sequence[str], max_categories: int = MAX_CATEGORIES
 ) -> dict[str, list[float]]:

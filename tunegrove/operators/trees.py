@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from tunegrove.functions.chance import DEFAULT_SEED
 from tunegrove.functions.vectors import has_no_nulls
-from tunegrove.operators.features import all_present, as_array, assembler, indexer
+from tunegrove.operators.features import (
+    all_present,
+    as_array,
+    assembler,
+    category_evidence,
+    indexer,
+)
 from tunegrove.operators.stored_trees import StoredPipeline, StoredTrees
 from tunegrove.operators.tree_arrays import CategoryMaps
 from tunegrove.operators.tree_growth import Grower
@@ -143,7 +149,8 @@ def training_set(examples: Examples, fits: int = 1) -> Iterator[TrainingSet]:
             vectors.persist()
         prepared = TrainingSet(vectors, [packer])
         if examples.categorical:
-            categories = indexer().fit(vectors)
+            evidence = packer.transform(category_evidence(columns, examples.features))
+            categories = indexer().fit(vectors if rows <= MLLIB_ROWS else evidence)
             # Only later rows need an index for unseen values. In training it would take up a bin.
             lenient = categories.copy({categories.handleInvalid: "keep"})
             prepared = TrainingSet(categories.transform(vectors), [packer, lenient])
