@@ -252,3 +252,24 @@ def test_plays_travel_narrow_and_a_hot_user_as_one_row_of_sums(spark):
     assert_rows(sent, [(0, False), (1, True), (2, True)])
     expected = [(0, [50 * x for x in one]), (1, one), (2, [1.0, 0.0, 0.0, 0.0, 9.0, 3.0, 1.0])]
     assert_rows(equations.total_sums(table, "user_id"), expected)
+
+
+def test_a_task_holds_a_bounded_block_and_only_the_vectors_that_it_needs(spark, monkeypatch):
+    plays = [(n % 500, n * 7 % 1_009, 1 + n % 3) for n in range(2_000)]
+    start = [(artist, [1.0, artist / 1_000]) for artist in range(1_009)]
+    start = small_table(spark, start, "artist_id bigint, features array<double>")
+    fit = small_table(spark, plays, PLAYS), start, replace(als.TUNED, factor_count=2, iterations=5)
+    expected = rows_of(als.refresh(*fit).artists)
+
+    class WatchedSolver(als_blocks.BlockSolver):
+        def _solve(self, block, mail):
+            received = sum(len(parcel) for ids in mail["ids"].to_pylist() for parcel in ids) // 8
+            if self.lanes != 10 or not received <= len(block.needed_ids) < 200:
+                raise MemoryError(f"{received} vectors for {len(block.needed_ids)} ids")
+            return super()._solve(block, mail)
+
+    monkeypatch.setattr(als, "BlockSolver", WatchedSolver)
+    monkeypatch.setattr(als, "SHARED_MAIL_PAIRS", 0)
+    monkeypatch.setattr(als, "BLOCK_PAIRS", {"float64": 100})
+    monkeypatch.setattr(als, "ADDRESS_PAIRS", 1_000)
+    assert_rows(als.refresh(*fit).artists, expected, tolerance=1e-9)
