@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     arrow_table,
     assert_matches_definition,
     assert_rows,
+    physical_plan,
     rows_of,
     select,
     settings,
@@ -181,6 +183,20 @@ def test_a_batch_publishes_the_finished_totals_of_its_own_keys(spark, tmp_path,
     assert_rows(written.select("artist_id", "total_plays", "reports"), [(5, total, 2)])
 
 
+def test_totals_are_written_once_a_batch_and_read_without_a_sort(spark, empty, tmp_path, monkeypatch):
+    first, other, second = (1, 1, 5, 3, None), (2, 2, 6, 9, None), (3, 1, 5, 4, None)
+    feed = feed_in_batches(spark, tmp_path / "feed", [[first, other], [first, second]])
+    write, written = DataFrameWriter.parquet, []
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda own, path: written.append(own._df) or write(own, path)
+    )
+    totals = play_totals_upsert(spark, empty, feed, output=str(tmp_path))
+    batches = [frame for frame in written if "total_plays" in frame.columns]
+    assert len(batches) == 2
+    assert not any("Sort" in physical_plan(frame) for frame in (*batches, totals))
+    assert_rows(totals, [(1, 5, 7, 2, None), (2, 6, 9, 1, None)])
+
+
 def test_fifty_small_batches_do_not_reread_the_state(spark, empty, tmp_path, monkeypatch):
     plays = [(n, n, n, 1, None) for n in range(50_500)]
     with_late_copies = [[*plays[n : n + 10], plays[n % 977]] for n in range(50_000, 50_500, 10)]

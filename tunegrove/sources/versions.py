@@ -104,8 +104,10 @@ class VersionedTable:
             return
         kind = "change" if writes else "whole"
         if folded := self._worth_folding(writes):
-            changes, kind = self._rows(folded).unionByName(changes), f"since{folded[0].first}"
-        self._write(self._combine(changes), version, kind)
+            rows = self._combine(self._rows(folded).unionByName(changes))
+            self._write(rows, version, f"since{folded[0].first}")
+        else:
+            self._write(self._combine_change(changes), version, kind)
 
     def superseded(self) -> list[str]:
         """The folders, with markers of the same name, that no kept version needs any more."""
@@ -113,6 +115,9 @@ class VersionedTable:
         kept = (_live(writes, write.last) for write in writes[-self.keep_versions :])
         return sorted(write.name for write in set(writes).difference(*kept))
 
+    def _combine_change(self, changes: DataFrame) -> DataFrame:
+        return self._combine(changes)
+
     def _worth_folding(self, writes: list[_Write]) -> list[_Write]:
         """The longest run of latest writes in which none has over a quarter of the bytes."""
         if len(writes) < FOLDED_WRITES:

@@ -85,7 +85,7 @@ def play_totals_upsert(
     history = job.opening("history", lambda: listening.history.select(*als.SIDES, "play_count"))
     reports = canonicalize(unique_reports(job.arrivals("plays", arrivals)), listening.aliases)
     plays = reports.unionByName(history, allowMissingColumns=True)
-    job.drain_stateful(_play_totals(plays, *als.SIDES), totals.merge)
+    job.upsert(_play_totals(plays, *als.SIDES), totals)
     return totals.read()
 
 
@@ -101,7 +101,7 @@ def stream_artist_popularity(
     job = StreamJob(spark, folder, output, "artist_popularity", keep_versions)
     aliases, totals = Listening(spark, folder).aliases, job.tables.artist_totals
     reports = canonicalize(unique_reports(job.arrivals("plays", arrivals)), aliases)
-    job.drain_stateful(_play_totals(reports, "artist_id"), totals.merge)
+    job.upsert(_play_totals(reports, "artist_id"), totals)
     return totals.read().select("artist_id", "reports", "total_plays", "last_played_at")
 
 

@@ -13,7 +13,7 @@ from tunegrove.sources.files import Location
 from tunegrove.sources.folders import InputFolder, OutputFolder
 from tunegrove.sources.scratch import scratch_path, scratch_scope
 from tunegrove.sources.text import with_splits
-from tunegrove.sources.versions import KEEP_VERSIONS
+from tunegrove.sources.versions import KEEP_VERSIONS, VersionedTable
 from tunegrove.streaming.tables import LiveTables
 
 # A backlog is taken in about this many batches, unless a batch would then have too many files.
@@ -134,6 +134,20 @@ class StreamJob:
 
         self.drain(rows, apply_stored)
 
+    def upsert(self, rows: DataFrame, table: VersionedTable) -> None:
+        """Merge a stream that uses the state store into ``table``, writing each batch only once.
+
+        A batch that the table has already got is still computed, so that the state advances.
+        """
+
+        def merge(batch: DataFrame, version: int) -> None:
+            if table.version() < version:
+                table.merge(batch, version)
+            else:
+                batch.write.format("noop").mode("append").save()
+
+        self.drain(rows, merge)
+
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", (self.state / "progress" / name).path)
         with default_settings(self.spark, STATE_SETTINGS):

@@ -17,6 +17,13 @@ def keep_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("latest", latest).where("version = latest").drop("latest")
 
 
+def latest_row(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keep_latest`` without a sort, where a version has at most one row for each of ``keys``."""
+    latest = [F.max_by(name, "version").alias(name) for name in rows.columns if name not in keys]
+    # A key never repeats within a file, so there is nothing to merge ahead of the shuffle.
+    return rows.repartition(*keys).groupBy(*keys).agg(*latest).select(rows.columns)
+
+
 def add_checks(rows: DataFrame) -> DataFrame:
     """Each model's summed ``checks, correct, skipped``, with the ``accuracy`` that follows."""
     sums = [F.sum(name).alias(name) for name in ("checks", "correct", "skipped")]
@@ -28,7 +35,7 @@ class LatestRows(VersionedTable):
     """The rows that a stream emits in update mode, each in place of the last with its ``keys``."""
 
     def __init__(self, location: Location, keys: list[str], keep_versions: int = KEEP_VERSIONS):
-        super().__init__(location, partial(keep_latest, keys=keys), keep_versions)
+        super().__init__(location, partial(latest_row, keys=keys), keep_versions)
 
     def read(self, where: Column | None = None, as_of: float = math.inf) -> DataFrame:
         return super().read(where, as_of).drop("version")
@@ -36,6 +43,10 @@ class LatestRows(VersionedTable):
     def merge(self, changes: DataFrame, version: int) -> None:
         super().merge(changes.withColumn("version", F.lit(version)), version)
 
+    def _combine_change(self, changes: DataFrame) -> DataFrame:
+        """A batch has each key once already."""
+        return changes
+
 
 class LiveTables:
     """The versioned tables of one ``output`` folder. Any may be read while its job is running."""
