@@ -3,10 +3,12 @@
 import re
 from collections import defaultdict
 from dataclasses import replace
+from datetime import datetime, timezone
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import (
@@ -14,9 +16,11 @@ from tests.support import (
     assert_rows,
     brute_force,
     final_plan,
+    numbered,
     rows_of,
     select,
     solve_side,
+    write_inputs,
 )
 from tunegrove.jobs import all_jobs
 from tunegrove.operators import als, als_blocks
@@ -27,6 +31,7 @@ from tunegrove.plans.music.training import (
     factor_model_refresh,
     new_user_factors,
     recommender_grid_search,
+    recommender_weekly_backtest,
 )
 from tunegrove.session import small_table
 from tunegrove.sources.scratch import LatestState
@@ -273,3 +278,26 @@ def test_a_task_holds_a_bounded_block_and_only_the_vectors_that_it_needs(spark,
     monkeypatch.setattr(als, "BLOCK_PAIRS", {"float64": 100})
     monkeypatch.setattr(als, "ADDRESS_PAIRS", 1_000)
     assert_rows(als.refresh(*fit).artists, expected, tolerance=1e-9)
+
+
+def test_a_backtest_fits_in_few_large_blocks_with_the_same_result(spark, monkeypatch, tmp_path):
+    history = [f"{n % 70} {n * n % 131} {1 + n % 5}" for n in range(600)]
+    monday = datetime(2026, 1, 5, tzinfo=timezone.utc)
+    plays = [(n, n, (n + 3) ** 2 % 131, 1, monday) for n in range(70)]
+    folder = write_inputs(tmp_path, play_lines=numbered(history), plays=plays)
+    alternate, solvers = als._alternate, []
+    monkeypatch.setattr(als, "_alternate", lambda *fit: solvers.append(fit[3]) or alternate(*fit))
+    monkeypatch.setattr(als, "BLOCK_PAIRS", {"float64": 200})
+    weeks = rows_of(recommender_weekly_backtest(spark, folder, settings=BRIEF))
+    assert [(solver.blocks, solver.precision) for solver in solvers] == [(1, "float64")]
+    assert_rows(recommender_weekly_backtest(spark, folder, settings=BRIEF, block_pairs=200), weeks)
+    assert solvers[1].blocks == 3
+
+
+@pytest.mark.parametrize("extreme", [0, 128, -129, 2**31, 2**63 - 1, -(2**63)])
+def test_pairs_are_dealt_unchanged_in_one_packet_for_each_block(extreme):
+    pairs = pa.record_batch({"block": [1, 0, 1], "id": [extreme, 7, 0], "weight": [0.1, 2.0, 3.0]})
+    [packets] = als_blocks.BlockSolver(2, 10, 1.0).deal(iter([pairs, pairs]))
+    first, second = map(dict, als_blocks._contents(packets))
+    assert packets["block"].to_pylist() == [0, 1] and first["id"].tolist() == [7, 7]
+    assert second["id"].tolist() == 2 * [extreme, 0] and second["weight"].tolist() == 2 * [0.1, 3.0]
