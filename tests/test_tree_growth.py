@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel, classification
 from pyspark.ml.feature import VectorIndexer
 
 from tests.support import assert_rows, final_plan, rows_of
-from tunegrove.operators import tree_growth, trees, tuning
+from tunegrove.operators import tree_growth, tree_splits, trees, tuning
 from tunegrove.operators.sampling import is_validation
 from tunegrove.plans.cover import plot_models, training
 from tunegrove.plans.cover.plot_models import classifier_retrain_and_promote
@@ -230,3 +230,34 @@ def test_categories_of_a_large_table_are_exact_from_few_vectors(spark, monkeypat
     with trees.training_set(kinds) as prepared:
         assert prepared.stages[1].categoryMaps == expected and set(expected) == {0, 2}
         assert fits[0][0].count() <= 41 * kinds.tasks(1)
+
+
+def test_trials_that_only_stop_earlier_are_not_grown_again(examples, monkeypatch, no_node_objects):
+    trials = tuning.grid(trees.SIMPLE_TREE, max_depth=(1, 6), min_info_gain=(0.0, 0.015))
+    fits = calls_of(monkeypatch, tree_growth.Grower, "fit")
+    accuracies = tuning.search_trees(examples, trials).validation_accuracies
+    assert len(fits) == 2 and len(set(accuracies)) > 2
+    monkeypatch.setattr(trees.TreeSettings, "covers", lambda *_: False)
+    assert tuning.search_trees(examples, trials).validation_accuracies == accuracies
+
+
+@pytest.mark.parametrize("num_trees", [None, 2])
+def test_a_cut_model_equals_the_fitted_one(examples, monkeypatch, num_trees):
+    treat_as_large(monkeypatch, ROWS)
+    full = replace(trees.DEEP_TREE, num_trees=num_trees)
+    strict = replace(full, max_depth=7, min_info_gain=0.05)
+    with trees.training_set(replace(examples, categorical=True)) as prepared:
+        cut = prepared.cut(prepared.fit(full), strict).stages[-1]
+        fitted = prepared.fit(strict).stages[-1]
+    found, expected = (m.saved_nodes.select("*", "split.*").drop("split") for m in (cut, fitted))
+    assert_rows(found, rows_of(expected), tolerance=1e-12)
+    assert cut.saved_nodes.count() > 7 and (cut.getMaxDepth(), cut.getMinInfoGain()) == (7, 0.05)
+
+
+def test_bins_of_the_main_class_alone_are_tried_as_one():
+    splitter = tree_splits.Splitter({0: np.arange(9.0)}, {}, 2, "gini", 5, 10, 0.0, 1, 0)
+    bins = np.arange(10, dtype=np.uint8)
+    rows = tree_splits.Rows(bins[None], (bins == 6).astype(np.uint8), np.ones(10, np.uint8))
+    level = np.zeros(10, np.intp), np.ones((1, 1), bool), np.array([[9.0, 1.0]])
+    [(_, cells, tallies)] = splitter._histograms(rows, *level)
+    assert cells.tolist() == [5, 6, 9] and tallies.tolist() == [[6, 0, 3], [0, 1, 0]]

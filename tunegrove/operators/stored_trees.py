@@ -23,6 +23,7 @@ from pyspark.ml.util import DefaultParamsReader, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunegrove.operators.features import as_array
 from tunegrove.operators.kernels import as_lists
 from tunegrove.operators.tree_arrays import CategoryMaps, FlatTree, feature_lines
 from tunegrove.session import small_table
@@ -67,7 +68,8 @@ class StoredTrees:
         return self._kind.load(self._path)
 
     @cached_property
-    def _nodes(self) -> DataFrame:
+    def saved_nodes(self) -> DataFrame:
+        """``treeID`` and the fields that MLlib saves for a node."""
         saved = self._spark.read.parquet(f"{self._path}/data")
         if self._is_forest:
             return saved.select("treeID", "nodeData.*")
@@ -82,27 +84,27 @@ class StoredTrees:
             return pa.table({"tree": nodes["treeID"][:1], "packet": [packet]})
 
         used = "treeID", "id", "leftChild", "rightChild", "impurityStats", "split.*"
-        trees = self._nodes.select(*used).groupBy("treeID")
+        trees = self.saved_nodes.select(*used).groupBy("treeID")
         packets = sorted(trees.applyInArrow(flatten, "tree int, packet binary").collect())
         return self._spark.sparkContext.broadcast([pickle.loads(packet) for _, packet in packets])
 
     def probability(self, features: Sequence[str], category_maps: CategoryMaps) -> Column:
         """The mean over the trees of the class shares in a row's leaf, from its named columns."""
-        trees = self._flat_trees
+        trees, size = self._flat_trees, len(features)
 
         @F.arrow_udf("array<double>")
-        def mean_shares(*columns: pa.Array) -> pa.Array:
-            lines = feature_lines(columns, category_maps)
+        def mean_shares(rows: pa.Array) -> pa.Array:
+            lines = feature_lines(rows, size, category_maps)
             votes = sum(FlatTree(*tree).class_shares(lines) for tree in trees.value)
             return as_lists(votes / sum(votes.T)[:, None])
 
-        return mean_shares(*(F.col(f"`{name}`") for name in features))
+        return mean_shares(as_array(features))
 
     @cached_property
     def featureImportances(self) -> DenseVector:
         """Each feature's share of a tree's gains, weighed by rows, as a mean over the trees."""
         rows = F.expr("aggregate(impurityStats, 0D, (a, b) -> a + b)")
-        splits = self._nodes.where("leftChild >= 0")
+        splits = self.saved_nodes.where("leftChild >= 0")
         gains = splits.select("treeID", "split.featureIndex", (F.col("gain") * rows).alias("gain"))
         # Decimals add up to the same in any order.
         total = F.sum(F.col("gain").cast("decimal(38, 20)"))

@@ -4,7 +4,7 @@ The module travels with the tasks that use it, so executors need no copy of the
 """
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +19,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CategoryMaps = Mapping[int, Mapping[float, int]]
 
 
-def feature_lines(columns: Sequence[pa.Array], category_maps: CategoryMaps) -> Array:
-    """One line of doubles for each feature. An unseen category gets the first free index."""
-    lines = np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64)
+def feature_lines(rows: pa.ListArray, size: int, category_maps: CategoryMaps) -> Array:
+    """One line of doubles for each feature. An unseen category gets the first free index.
+
+    A row's features come as one list, which Spark hands over faster than so many columns.
+    """
+    lines = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, size).T.copy()
     for feature, indexes in category_maps.items():
         known, codes = np.array(sorted(indexes.items())).T
         places = known.searchsorted(lines[feature]).clip(max=len(known) - 1)
@@ -29,6 +32,29 @@ def feature_lines(columns: Sequence[pa.Array], category_maps: CategoryMaps) -> A
     return lines
 
 
+def cut_back(nodes: pa.Table, max_depth: int, min_info_gain: float) -> pa.Table:
+    """Those of a tree's saved nodes that stricter limits leave, numbered anew in the same order.
+
+    As in growing, a split whose leaves all agree is undone.
+    """
+    order = nodes["id"].to_numpy().argsort()
+    names = "leftChild", "rightChild", "gain", "prediction"
+    left, right, gains, labels = (nodes[name].to_numpy()[order] for name in names)
+    reached, levels, is_split = np.array([0]), [], np.zeros(len(order), bool)
+    for _ in range(max_depth):
+        levels.append(parents := reached[(left[reached] >= 0) & (gains[reached] >= min_info_gain)])
+        reached = np.r_[left[parents], right[parents]]
+    for parents in reversed(levels):
+        first, second = left[parents], right[parents]
+        is_split[parents] = is_split[first] | is_split[second] | (labels[first] != labels[second])
+    kept = np.sort(np.r_[0, left[is_split], right[is_split]])
+    nodes = nodes.take(order[kept]).drop_columns(["id", "leftChild", "rightChild"])
+    for name, children in (("leftChild", left), ("rightChild", right)):
+        numbers = np.where(is_split[kept], kept.searchsorted(children[kept]), -1)
+        nodes = nodes.append_column(name, pa.array(numbers, pa.int32()))
+    return nodes.append_column("id", pa.array(np.arange(len(kept)), pa.int32()))
+
+
 class FlatTree(NamedTuple):
     """Each node's feature, test and two children. The root is node 0, and a leaf has feature -1.
 

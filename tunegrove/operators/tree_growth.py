@@ -22,13 +22,22 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     RandomForestClassificationModel,
 )
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunegrove.operators.features import as_array
 from tunegrove.operators.kernels import Array
 from tunegrove.operators.stored_trees import StoredTrees, describe, write_metadata
-from tunegrove.operators.tree_arrays import CategoryMaps, feature_lines
-from tunegrove.operators.tree_splits import GROWN_NODES, Nodes, Rows, Splitter, thresholds
+from tunegrove.operators.tree_arrays import CategoryMaps, cut_back, feature_lines
+from tunegrove.operators.tree_splits import (
+    GROWN_NODES,
+    Nodes,
+    Rows,
+    Splitter,
+    pack_bins,
+    thresholds,
+    unpack_bins,
+)
 from tunegrove.session import small_table
 from tunegrove.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -75,7 +84,7 @@ class Grower:
 
     def fit(self, estimator: Estimator) -> StoredTrees:
         """The model for the settings of a tree or forest classifier."""
-        trees = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
+        trees = _tree_count(estimator)
         binning = max_bins, seed = estimator.getMaxBins(), estimator.getSeed() % 2**63
         if estimator.getImpurity().lower() not in estimator.supportedImpurities:
             raise ValueError(f"Unknown impurity {estimator.getImpurity()!r}")
@@ -103,19 +112,42 @@ class Grower:
         with scratch_scope(blocks.sparkSession):
             crown = _Crown(blocks, splitter)
             below = crown.grow(most_rows, estimator.getMaxMemoryInMB())
-            return _store(crown.with_subtrees(below), estimator, splitter, path)
+            nodes = _numbered(crown.with_subtrees(below))
+            return _store(nodes, estimator, self._size, self._classes, path)
+
+    def cut(self, grown: StoredTrees, estimator: Estimator) -> StoredTrees:
+        """What ``fit`` would give, from a fit that differs only by laxer limits on depth and gain.
+
+        These limits decide whether a node is split but never how, so no row is read again.
+        """
+        limits = max_depth, _ = estimator.getMaxDepth(), estimator.getMinInfoGain()
+
+        def cut_tree(nodes: pa.Table) -> pa.Table:
+            return cut_back(nodes, *limits).select(nodes.column_names)
+
+        # Nodes are numbered level by level, so later ones lie too deep.
+        upper = grown.saved_nodes.where(F.col("id") < 2 ** (max_depth + 1))
+        kept = upper.groupBy("treeID").applyInArrow(cut_tree, upper.schema.toNullable())
+        no_split = _split_fields(F.lit(-1), F.array().cast("array<double>"), F.lit(-1))
+        for name, at_leaf in (("gain", F.lit(-1.0)), ("split", no_split)):
+            value = F.when(F.col("leftChild") < 0, at_leaf).otherwise(F.col(name))
+            kept = kept.withColumn(name, value)
+        nodes = kept.select("treeID", F.struct(*kept.drop("treeID").columns).alias("nodeData"))
+        return _store(nodes, estimator, self._size, self._classes, scratch_path(nodes.sparkSession))
 
     def _bin(self, max_bins: int, seed: int) -> tuple[dict[int, Array], DataFrame]:
         """The thresholds of the ordered features, and all rows as cached blocks of bin numbers."""
         size, classes, portion, maps = self._size, self._classes, BLOCK_BATCHES, self._category_maps
         share = min(1.0, max(max_bins**2, FEWEST_SAMPLES) / self._rows)
-        sample = feature_lines(self._table.sample(share, seed).toArrow().columns[:size], maps)
+        *features, label = self._table.columns
+        sampled = self._table.sample(share, seed).select(as_array(features)).toArrow()
+        sample = feature_lines(sampled.column(0).combine_chunks(), size, maps)
         ordered = [feature for feature in range(size) if feature not in self._categories]
         cuts = {feature: thresholds(sample[feature], max_bins) for feature in ordered}
 
         def binned(batch: pa.RecordBatch) -> tuple[Array, Array]:
-            values = feature_lines(batch.columns[:size], maps)
-            labels = batch.column(size).to_numpy(zero_copy_only=False)
+            values = feature_lines(batch.column(0), size, maps)
+            labels = batch.column(1).to_numpy(zero_copy_only=False)
             if not (np.isfinite(values).all() and np.isin(labels, range(classes)).all()):
                 raise ValueError(f"Features must be finite, and labels from 0 to {classes - 1}")
             for feature, edges in cuts.items():
@@ -126,10 +158,12 @@ class Grower:
         def pack(batches: Batches) -> Batches:
             parts = map(binned, batches)
             for no, some in enumerate(iter(lambda: list(islice(parts, portion)), [])):
-                block = (TaskContext.get().partitionId(), no), *map(np.hstack, zip(*some))
+                bins, labels = map(np.hstack, zip(*some))
+                block = (TaskContext.get().partitionId(), no), pack_bins(bins), labels
                 yield pa.record_batch({"packet": [pickle.dumps(block, 5)]})
 
-        return cuts, self._table.mapInArrow(pack, "packet binary").persist()
+        rows = self._table.select(as_array(features).alias("_values"), label)
+        return cuts, rows.mapInArrow(pack, "packet binary").persist()
 
 
 class _Crown:
@@ -168,7 +202,8 @@ class _Crown:
 
         def route(batches: Batches) -> Iterator[tuple[int, Rows]]:
             for packet in (packet for batch in batches for packet in batch["packet"]):
-                block, bins, labels = pickle.loads(packet.as_buffer())
+                block, packed, labels = pickle.loads(packet.as_buffer())
+                bins = unpack_bins(*packed)
                 for tree, tests in ways.items():
                     rows = Rows(bins, labels, splitter.bag(tree, block, len(labels)))
                     pending = [(1, np.flatnonzero(rows.weights))]
@@ -194,9 +229,16 @@ class _Crown:
             sums = np.zeros((len(places), edges[-1] * classes))
             for no, rows in route(batches):
                 weights = rows.weights.astype(np.float64)
+                totals = np.bincount(rows.labels, weights, classes)
                 for feature in offers[no]:
-                    slots = rows.bins[feature] * np.intp(classes) + rows.labels
-                    tallies, start = np.bincount(slots, weights), edges[feature] * classes
+                    if splitter.widths[feature] == 2:
+                        own = np.flatnonzero(rows.bins[feature] > 0)
+                        ones = np.bincount(rows.labels.take(own), weights.take(own), classes)
+                        tallies = np.concatenate([totals - ones, ones])
+                    else:
+                        slots = rows.bins[feature] * np.intp(classes) + rows.labels
+                        tallies = np.bincount(slots, weights)
+                    start = edges[feature] * classes
                     sums[no, start : start + len(tallies)] += tallies
             for no, own in enumerate(sums):
                 yield pa.record_batch({"no": pa.array([no], pa.int32()), "packet": [own.tobytes()]})
@@ -223,13 +265,14 @@ class _Crown:
 
         def deal(batches: Batches) -> Batches:
             for no, rows in route(batches):
-                packet = pickle.dumps(tuple(rows), 5)
+                packet = pickle.dumps((pack_bins(rows.bins), rows.labels, rows.weights), 5)
                 yield pa.record_batch({"no": pa.array([no], pa.int32()), "packet": [packet]})
 
         def grow(packets: pa.Table) -> pa.Table:
             tree, path = places[packets["no"][0].as_py()]
             parts = (pickle.loads(packet.as_buffer()) for packet in packets["packet"])
-            rows = Rows(*map(np.hstack, zip(*parts)))
+            packed, *others = zip(*parts)
+            rows = Rows(np.hstack([unpack_bins(*bins) for bins in packed]), *map(np.hstack, others))
             nodes = splitter.table(tree, splitter.subtree(tree, path, rows))
             nodes = nodes.append_column("is_top", pa.array(np.arange(len(nodes)) == 0))
             # A node that stays a leaf is listed with the crown.
@@ -249,9 +292,20 @@ class _Crown:
         return crown.unionByName(subtrees.drop("is_top")) if grown else crown
 
 
-def _store(nodes: DataFrame, estimator: Estimator, splitter: Splitter, path: str) -> StoredTrees:
-    """Save ``GROWN_NODES`` in MLlib's format, which numbers parents first."""
-    spark = nodes.sparkSession
+def _tree_count(estimator: Estimator) -> int:
+    return estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
+
+
+def _split_fields(feature: Column, test: Column, categories: Column) -> Column:
+    return F.struct(
+        feature.cast("int").alias("featureIndex"),
+        test.alias("leftCategoriesOrThreshold"),
+        categories.cast("int").alias("numCategories"),
+    )
+
+
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """``GROWN_NODES`` as ``treeID, nodeData`` in MLlib's format, which numbers parents first."""
     order = Window.partitionBy("tree").orderBy("path")
     is_split = F.col("feature") >= 0
     right_child = (2 * F.count_if(is_split).over(order)).cast("int")
@@ -264,13 +318,16 @@ def _store(nodes: DataFrame, estimator: Estimator, splitter: Splitter, path: str
         "gain",
         F.when(is_split, right_child - 1).otherwise(-1).alias("leftChild"),
         F.when(is_split, right_child).otherwise(-1).alias("rightChild"),
-        F.struct(
-            F.col("feature").cast("int").alias("featureIndex"),
-            F.col("test").alias("leftCategoriesOrThreshold"),
-            F.col("categories").cast("int").alias("numCategories"),
-        ).alias("split"),
+        _split_fields(F.col("feature"), F.col("test"), F.col("categories")).alias("split"),
     )
-    data = nodes.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData"))
+    return nodes.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData"))
+
+
+def _store(
+    data: DataFrame, estimator: Estimator, size: int, classes: int, path: str
+) -> StoredTrees:
+    """Save ``treeID, nodeData`` as the ``estimator``'s model on ``size`` features."""
+    spark, trees = data.sparkSession, _tree_count(estimator)
     params = {param.name: value for param, value in estimator.extractParamMap().items()}
 
     def metadata(kind: type, values: dict) -> dict:
@@ -279,15 +336,15 @@ def _store(nodes: DataFrame, estimator: Estimator, splitter: Splitter, path: str
             f"classification.{kind.__name__}",
             estimator.uid,
             values,
-            numFeatures=len(splitter.widths),
-            numClasses=splitter.classes,
-            numTrees=splitter.trees,
+            numFeatures=size,
+            numClasses=classes,
+            numTrees=trees,
         )
 
     kind = DecisionTreeClassificationModel
     if estimator.hasParam("numTrees"):
         own = {name: params[name] for name in params if hasattr(DecisionTreeClassifier, name)}
-        members = [(tree, json.dumps(metadata(kind, own)), 1.0) for tree in range(splitter.trees)]
+        members = [(tree, json.dumps(metadata(kind, own)), 1.0) for tree in range(trees)]
         listed = small_table(spark, members, "treeID int, metadata string, weights double")
         listed.write.parquet(f"{path}/treesMetadata")
         kind = RandomForestClassificationModel

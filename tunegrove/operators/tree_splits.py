@@ -27,6 +27,8 @@ GROWN_NODES = (
 )
 # Gains that differ by less than this differ only by rounding.
 GAIN_SLACK = 1e-13
+# Rows that have reached a leaf are carried along until they are more than this share of all.
+SETTLED_SHARE = 0.3
 
 
 def thresholds(values: Array, bins: int) -> Array:
@@ -44,6 +46,18 @@ def thresholds(values: Array, bins: int) -> Array:
     return middles[cuts]
 
 
+def pack_bins(bins: Array) -> tuple[Array, Array, Array]:
+    """Lines of bin numbers, with those that hold nothing but 0 and 1 as single bits."""
+    is_flag = bins.max(axis=1, initial=0) <= 1
+    return is_flag, np.packbits(bins[is_flag] > 0, axis=1), bins[~is_flag]
+
+
+def unpack_bins(is_flag: Array, flags: Array, others: Array) -> Array:
+    bins = np.empty((len(is_flag), others.shape[1]), others.dtype)
+    bins[is_flag], bins[~is_flag] = np.unpackbits(flags, axis=1, count=others.shape[1]), others
+    return bins
+
+
 class Rows(NamedTuple):
     """Training rows, with one line of ``bins`` for each feature."""
 
@@ -128,15 +142,17 @@ class Splitter:
     def choose(self, paths: Array, counts: Array, histograms: Iterable[tuple]) -> Nodes:
         """Give each node its best split; ties go to the earlier feature and the earlier bin.
 
-        A histogram has a feature, its filled cells ``node * width + bin`` and their class counts.
-        Few categories are tried in all subsets, and many in the order of their impurity.
+        A histogram has a feature, its filled cells ``node * width + bin`` in rising order, and
+        their class counts. Few categories are tried in all subsets, and many in the order of their
+        impurity.
         """
         best, totals = self.leaves(paths, counts), np.ascontiguousarray(counts.T)
         sizes, disorder = counts.sum(axis=1), self._disorder(totals)
         for feature, cells, tallies in histograms:
             width, subsets = self.widths[feature], None
             nodes, bins = np.divmod(cells, width)
-            present, starts, runs = np.unique(nodes, return_index=True, return_inverse=True)
+            is_first = np.diff(nodes, prepend=-1) > 0
+            present, starts, runs = nodes[is_first], np.flatnonzero(is_first), is_first.cumsum() - 1
             if feature in self.categories and 2 ** (width - 1) <= self.max_bins // 2 + 1:
                 subsets = (np.arange(1, 2 ** (width - 1))[:, None] >> np.arange(width)) & 1
                 dense = np.zeros((self.classes, len(present), width))
@@ -170,43 +186,70 @@ class Splitter:
         return best
 
     def _histograms(self, rows: Rows, nodes: Array, offered: Array, counts: Array) -> Iterator:
-        """Only filled cells are kept, so a node costs no more than its rows."""
+        """Histograms of the ``offered`` features. Rows beyond the last node take no part.
+
+        Only the *strays*, which are not of their node's main class, are counted by class. The best
+        threshold never lies between two bins of one and the same class (Fayyad and Irani, 1992), so
+        each run of ordered bins without strays is merged into its last cell.
+        """
+        classes, main = self.classes, counts.argmax(axis=1)
         labels, weights = rows.labels.astype(np.intp), rows.weights.astype(np.float64)
+        strays = np.flatnonzero((nodes < len(counts)) & (labels != main.take(nodes, mode="clip")))
+        stray_nodes = nodes.take(strays)
         for feature in np.flatnonzero(rows.bins.min(axis=1) < rows.bins.max(axis=1)).tolist():
-            width, bins = self.widths[feature], rows.bins[feature]
-            if width == 2 and feature not in self.categories and self.trees == 1:
+            width, bins, is_offered = self.widths[feature], rows.bins[feature], offered[:, feature]
+            if width == 2 and feature not in self.categories:
                 # Indicators are mostly unset, so it is quicker to count the other rows.
                 own = np.flatnonzero(bins > 0)
-                ones = np.bincount(nodes[own] * self.classes + labels[own], minlength=counts.size)
+                slots = nodes.take(own) * classes + labels.take(own)
+                ones = np.bincount(slots, weights.take(own), counts.size)[: counts.size]
                 ones = ones.reshape(counts.shape)
-                met = np.flatnonzero(ones.any(axis=1))
-                tallies = np.stack([(counts - ones)[met].T, ones[met].T], axis=2)
-                yield feature, (2 * met[:, None] + [0, 1]).ravel(), tallies.reshape(self.classes, -1)
+                if len(met := np.flatnonzero(is_offered & (ones @ np.ones(classes) > 0))):
+                    tallies = np.stack([(counts[met] - ones[met]).T, ones[met].T], axis=2)
+                    yield feature, (2 * met[:, None] + [0, 1]).ravel(), tallies.reshape(classes, -1)
+                continue
+            if not len(met := np.flatnonzero(is_offered)):
                 continue
-            own = np.flatnonzero(offered[:, feature][nodes]) if self.trees > 1 else slice(None)
-            keys = nodes[own] * width + bins[own]
-            is_filled = np.zeros(len(counts) * width, bool)
-            is_filled[keys] = True
-            if len(cells := np.flatnonzero(is_filled)):
-                places = np.empty(len(is_filled), np.int32)
-                places[cells] = np.arange(len(cells))
-                slots = labels[own] * len(cells) + places[keys]
-                tallies = np.bincount(slots, weights[own], self.classes * len(cells))
-                yield feature, cells, tallies.reshape(self.classes, -1)
+            firsts = np.full(len(counts) + 1, size := len(met) * width)
+            firsts[met] = np.arange(0, size, width)
+            keys = firsts.take(nodes, mode="clip")
+            keys += bins
+            totals = np.bincount(keys, weights, size)[:size]
+            cells, own = np.flatnonzero(totals > 0), strays.compress(is_offered.take(stray_nodes))
+            totals, keys = totals.take(cells), keys.take(own)
+            if feature not in self.categories:
+                has_strays = np.zeros(size, bool)
+                has_strays[keys] = True
+                is_mixed = has_strays.take(cells)
+                is_end = is_mixed[:-1] | is_mixed[1:] | (np.diff(cells // width) > 0)
+                ends = np.append(np.flatnonzero(is_end), len(cells) - 1)
+                cells, totals = cells.take(ends), np.diff(totals.cumsum().take(ends), prepend=0)
+            places, count = np.empty(size, np.int32), len(cells)
+            places[cells] = np.arange(count)
+            slots = labels.take(own) * count + places.take(keys)
+            tallies = np.bincount(slots, weights.take(own), classes * count)
+            tallies = tallies.astype(np.float64, copy=False).reshape(classes, -1)
+            owners = met.take(ranks := cells // width)
+            tallies[main.take(owners), np.arange(count)] = totals - tallies.sum(axis=0)
+            yield feature, cells + (owners - ranks) * width, tallies
 
     def subtree(self, tree: int, path: int, rows: Rows) -> Iterator[Nodes]:
         """A node and everything below it, level by level, from all rows that reach it."""
         paths, counts = np.array([path]), np.bincount(rows.labels, rows.weights, self.classes)[None]
         nodes = np.zeros(len(rows.labels), np.intp)
-        while len(nodes):
-            histograms = self._histograms(rows, nodes, self.offered(tree, paths), counts)
-            yield (level := self.choose(paths, counts, histograms))
+        while (is_open := self.may_split(paths, counts)).any():
+            goes_on = np.append(is_open, False).take(nodes, mode="clip")
+            if np.count_nonzero(~goes_on) > SETTLED_SHARE * len(nodes):
+                rows, nodes = rows.take(np.flatnonzero(goes_on)), nodes.compress(goes_on)
+            offered = self.offered(tree, paths) & is_open[:, None]
+            level = self.choose(paths, counts, self._histograms(rows, nodes, offered, counts))
+            yield level
             paths, counts = level.children()
-            bins = rows.bins[level.features[nodes], np.arange(len(nodes))]
+            lines = (level.features * len(nodes)).take(nodes, mode="clip")
+            bins = rows.bins.take(lines + np.arange(len(nodes)))
+            is_left = level.left_bins.take(nodes * level.left_bins.shape[1] + bins, mode="clip")
             first_child = np.where(level.gains > 0, paths.searchsorted(2 * level.paths), len(paths))
-            nodes = first_child[nodes] + ~level.left_bins[nodes, bins]
-            going_on = np.flatnonzero(np.r_[self.may_split(paths, counts), False, False][nodes])
-            rows, nodes = rows.take(going_on), nodes[going_on]
+            nodes = np.append(first_child, len(paths)).take(nodes, mode="clip") + ~is_left
         yield self.leaves(paths, counts)
 
     def table(self, tree: int, levels: Iterable[Nodes], grown: Sequence[int] = ()) -> pa.Table:
